@@ -1,0 +1,168 @@
+"""Team and player ratings that allow for the strength of the opposition."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scorebook.distributed import graphs, linear
+from scorebook.distributed.joins import attach, union_all
+from scorebook.functions import measures
+from scorebook.functions.arithmetic import sigmoid
+from scorebook.sources.scratch import materialize, materialize_with
+
+MAX_NEWTON_STEPS = 100
+
+INITIAL_RATING = 1500.0
+RATING_SCALE = 400.0
+
+
+def _pairings(matches: DataFrame, *keys: Column) -> DataFrame:
+    """Per team and opponent (and ``keys``): matches and score, which is 1 a win and a half if neither side won."""
+    sides = [F.struct(F.col(a).alias("team"), F.col(b).alias("opponent")) for a, b in (("team1", "team2"), ("team2", "team1"))]
+    winner = F.col("winner")
+    score = F.when(winner == F.col("team"), 1.0).when(winner == F.col("opponent"), 0.0).otherwise(0.5)
+    both_sides = matches.where(measures.has_two_sides()).select("*", F.inline(F.array(*sides)))
+    return both_sides.groupBy("team", "opponent", *keys).agg(F.count("*").alias("matches"), F.sum(score).alias("score"))
+
+
+def _with_both_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
+    own = ratings.select("team", "rating")
+    other = ratings.select(F.col("team").alias("opponent"), F.col("rating").alias("opponent_rating"))
+    return pairings.join(own, "team", "left").join(other, "opponent", "left")
+
+
+def team_strength_ratings(matches: DataFrame, prior_wins: int = 5, tolerance: float = 2e-3) -> DataFrame:
+    """Bradley-Terry strengths: a team of strength s beats one of strength t with chance s / (s + t).
+
+    Each team is also given ``prior_wins`` wins and as many losses against a side of strength 1, which keeps
+    unbeaten teams finite and separate leagues comparable. Log-strengths are fitted by Newton's method to within
+    ``tolerance``. The classic fixed-point update would need hundreds of passes for busy teams.
+    """
+    pairings = materialize(_pairings(matches.where(measures.won_by_a_side())))
+    played, wins, rating = F.col("match_count"), F.col("wins"), F.col("rating")
+    records = pairings.groupBy("team").agg(F.sum("matches").alias("match_count"), F.sum("score").alias("wins"))
+    ratings = materialize(records.withColumn("rating", F.log((wins + prior_wins) / (played - wins + prior_wins))))
+
+    chance, prior_chance = sigmoid(rating - F.col("opponent_rating")), sigmoid(rating)
+    prior_curvature = 2 * prior_wins * prior_chance * (1 - prior_chance)
+    for _ in range(MAX_NEWTON_STEPS):
+        games = materialize(
+            _with_both_ratings(pairings, ratings).withColumns(
+                {"expected": F.col("matches") * chance, "weight": -F.col("matches") * chance * (1 - chance)}
+            )
+        )
+        equations, seen = materialize_with(
+            games.groupBy(F.col("team").alias("node"), "rating").agg(
+                F.sum("matches").alias("match_count"),
+                F.sum("score").cast("long").alias("wins"),
+                (F.sum("score") - F.sum("expected") + prior_wins * (1 - 2 * prior_chance)).alias("right"),
+                (prior_curvature - F.sum("weight")).alias("diagonal"),
+                prior_curvature.alias("margin"),
+            ),
+            error=F.max(F.abs("right") / F.col("margin")),
+        )
+        if (seen["error"] or 0.0) <= tolerance:
+            return equations.select(F.col("node").alias("team"), played, wins, F.exp(rating).alias("strength"))
+        couplings = games.select(F.col("opponent").alias("source"), F.col("team").alias("target"), "weight")
+        # Far from the answer a rough step will do, and a long one could overshoot.
+        steps = linear.solve(equations, couplings, max(seen["error"] / 30, tolerance / 2))
+        step = F.greatest(F.least("solution", F.lit(1.0)), F.lit(-1.0))
+        ratings = steps.select(F.col("node").alias("team"), (rating + step).alias("rating"))
+    raise linear.NotConvergedError(f"team strengths did not settle in {MAX_NEWTON_STEPS} steps")
+
+
+def team_ratings_by_year(matches: DataFrame, responsiveness: float = 200.0) -> DataFrame:
+    """Elo ratings that move once a year, by ``responsiveness`` times the mean of result minus expectation.
+
+    Years depend on each other and run in turn; within a year all teams are rated in parallel.
+    """
+    rated = matches.where(F.col("match_date").isNotNull() & (measures.won_by_a_side() | (F.col("result_type") == "tie")))
+    pairings, seen = materialize_with(
+        _pairings(rated, F.year("match_date").alias("year")).sortWithinPartitions("year"), years=F.collect_set("year")
+    )
+    expected = F.col("matches") / (1 + F.pow(F.lit(10.0), (F.col("opponent_rating") - F.col("rating")) / RATING_SCALE))
+    move = responsiveness * F.sum(F.col("score") - expected) / F.sum("matches")
+
+    def rate(games: DataFrame, ratings: DataFrame) -> DataFrame:
+        return (
+            _with_both_ratings(games, ratings)
+            .fillna(INITIAL_RATING, ["rating", "opponent_rating"])
+            .groupBy("team", "year")
+            .agg(
+                F.sum("matches").alias("match_count"),
+                F.max("rating").alias("rating_before"),
+                (F.max("rating") + move).alias("rating_after"),
+            )
+        )
+
+    latest = rate(pairings.limit(0), pairings.select("team", F.lit(INITIAL_RATING).alias("rating")))
+    history = [latest]
+    for year in sorted(seen["years"]):
+        this_year = F.col("year") == year
+        games = pairings.where(this_year)
+        idle = latest.join(games, "team", "left_anti")
+        latest = materialize(rate(games, latest.withColumnRenamed("rating_after", "rating")).unionByName(idle))
+        history.append(latest.where(this_year))
+    return union_all(history)
+
+
+def player_contest_rank(deliveries: DataFrame) -> DataFrame:
+    """PageRank over who got the better of whom: a wicket links batter to bowler, a boundary bowler to batter."""
+
+    def link(loser: str, victor: str, count: str) -> Column:
+        return F.struct(F.col(loser).alias("source"), F.col(victor).alias("target"), F.col(count).alias("weight"))
+
+    links = (
+        deliveries.where(F.col("batter") != F.col("bowler"))
+        .groupBy("batter", "bowler")
+        .agg(measures.bowler_wickets().alias("wickets"), F.count_if(measures.is_boundary()).alias("boundaries"))
+        .select(F.inline(F.array(link("batter", "bowler", "wickets"), link("bowler", "batter", "boundaries"))))
+    )
+    return graphs.page_rank(links).withColumnRenamed("node", "player")
+
+
+def adjusted_player_rates(deliveries: DataFrame, shrinkage: float = 120.0, tolerance: float = 5e-4) -> DataFrame:
+    """Each batter's and bowler's runs per ball against an average opponent.
+
+    A ridge regression explains every ball as the overall mean plus a batter's and a bowler's effect. ``shrinkage``
+    acts like that many average balls added to each record. Effects are found to ``tolerance`` times the mean.
+    """
+
+    def node(role: str) -> Column:
+        return F.concat(F.lit(f"{role}:"), role)
+
+    pairs, seen = materialize_with(
+        deliveries.dropna(subset=["batter", "bowler", "batsman_runs"])
+        .groupBy("batter", "bowler")
+        .agg(F.count("*").alias("weight"), F.sum("batsman_runs").alias("runs"))
+        .select(node("batter").alias("source"), node("bowler").alias("target"), "weight", "runs"),
+        mean=F.sum("runs") / F.sum("weight"),
+    )
+    mean = seen["mean"] or 0.0
+    couplings = graphs.both_ways(pairs)
+    balls, runs = F.sum("weight"), F.sum("runs")
+    equations = couplings.groupBy(F.col("source").alias("node")).agg(
+        balls.alias("ball_count"),
+        (runs / balls).alias("raw_rate"),
+        (runs - mean * balls).alias("right"),
+        (balls + shrinkage).alias("diagonal"),
+        F.lit(shrinkage).alias("margin"),
+    )
+    role_and_name = F.split("node", ":", 2)
+    return linear.solve(materialize(equations), couplings, max(tolerance * abs(mean), 1e-9)).select(
+        role_and_name[0].alias("role"),
+        role_and_name[1].alias("player"),
+        "ball_count",
+        "raw_rate",
+        (mean + F.col("solution")).alias("adjusted_rate"),
+    )
+
+
+def batting_partner_groups(deliveries: DataFrame) -> DataFrame:
+    """Groups of players connected through any chain of batting partners, named after their first member."""
+    ends = ("batter", "non_striker")
+    pairs = materialize(deliveries.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).dropna().distinct())
+    partner_count = F.count_if(F.col("source") != F.col("target"))
+    players = graphs.both_ways(pairs).groupBy(F.col("source").alias("player")).agg(partner_count.alias("partner_count"))
+    members = materialize(graphs.connected_components(materialize(players), "player", pairs))
+    groups = members.groupBy("component").agg(F.min("player").alias("group_name"), F.count("*").alias("group_size"))
+    return attach(members, groups, "component").select("player", "group_name", "group_size", "partner_count")
