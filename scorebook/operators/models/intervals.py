@@ -1,87 +1,107 @@
 """Bootstrap ranges for strike rates, with the match as the unit of chance.
 
 A long, even career needs no resampling: the resampled rate is below t exactly when the resampled sum of
-(runs - t * balls) is negative, and the moments of that sum follow from plain aggregates. Short careers, for which
-moments are a poor guide, are resampled for real with hashes as repeatable random numbers.
+(runs - t * balls) is negative, and the moments of that sum follow from plain aggregates. Moments are a poor
+guide to a career that a few matches dominate. Those are resampled for real, with hashes as repeatable chance.
 """
 
+import itertools
+import math
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.arithmetic import total
-from scorebook.sources.scratch import materialize_with
+from scorebook.sources.scratch import materialize, materialize_with
 
-SHORT_CAREER = 30
 RESAMPLES = 1000
 
+# A career is resampled if its spread comes, in effect, from fewer matches than this.
+MIN_EFFECTIVE_MATCHES = 4
+
+# Up to this many matches are drawn one by one. In longer careers each match's count is as good as Poisson.
+_SHORT_CAREER = 12
+_POISSON_CUMULATIVE = list(itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
+
 _REFINEMENTS = 3
-_POWERS = [(runs, degree - runs) for degree in (2, 3) for runs in range(degree + 1)]
+_POWERS = [(runs, degree - runs) for degree in (2, 3, 4) for runs in range(degree + 1)]
+
+
+def _moment(degree: int, rate: str) -> Column:
+    """The mean of (runs - rate * balls) ^ degree over a batter's matches, by the binomial theorem."""
+    terms = [f"{math.comb(degree, power)} * pow(-{rate}, {power}) * r{degree - power}b{power}" for power in range(degree + 1)]
+    return F.expr(" + ".join(terms))
 
 
 def _from_moments(careers: DataFrame, name: str, level: float) -> DataFrame:
     """Add the quantile as column ``name``: the rate at which the Cornish-Fisher quantile of the sum is zero."""
     z = NormalDist().inv_cdf(level)
-    t, n, runs, balls = F.col(name), F.col("match_count"), F.col("runs"), F.col("balls")
-    moment = {powers: F.col("r{}b{}".format(*powers)) for powers in _POWERS}
-    first = (runs - t * balls) / n
-    second = moment[2, 0] - 2 * t * moment[1, 1] + t**2 * moment[0, 2]
-    third = moment[3, 0] - 3 * t * moment[2, 1] + 3 * t**2 * moment[1, 2] - t**3 * moment[0, 3]
-    shape = {"variance": second - first**2, "lean": third - 3 * first * second + 2 * first**3}
-    variance = F.col("variance")
-    reach = F.when(variance > 1e-6, z * F.sqrt(n * variance) + (z * z - 1) * F.col("lean") / (6 * variance)).otherwise(0.0)
-    careers = careers.withColumn(name, runs / balls)
+    matches, runs, balls, variance = map(F.col, ("match_count", "runs", "balls", "variance"))
+    first, second = (runs - F.col(name) * balls) / matches, _moment(2, name)
+    shape = {"variance": second - first**2, "lean": _moment(3, name) - 3 * first * second + 2 * first**3}
+    reach = z * F.sqrt(matches * variance) + (z * z - 1) * F.col("lean") / (6 * variance)
+    refined = (runs + F.when(variance > 1e-6, reach).otherwise(0.0)) / balls
+    careers = careers.withColumn(name, F.col("rate"))
     for _ in range(_REFINEMENTS):
-        careers = careers.withColumns(shape).withColumn(name, (runs + reach) / balls)
+        careers = careers.withColumns(shape).withColumn(name, refined)
     return careers
 
 
+def _times_drawn(seed: int) -> Column:
+    """How often the row's match, the ``place``-th of its batter's, is drawn in the row's resample."""
+    draws = [
+        f"CAST({draw} < match_count AND pmod(xxhash64({seed}, resample, {draw}), match_count) + 1 = place AS INT)"
+        for draw in range(_SHORT_CAREER)
+    ]
+    uniform = f"pmod(xxhash64({seed}, resample, match_id), {2**40}) / {2**40}D"
+    poisson = [f"CAST({uniform} >= {share}D AS INT)" for share in _POISSON_CUMULATIVE]
+    return F.expr(f"if(match_count <= {_SHORT_CAREER}, {' + '.join(draws)}, {' + '.join(poisson)})")
+
+
 def _from_resampling(innings: DataFrame, levels: dict[str, float], seed: int) -> DataFrame:
-    """Quantiles per batter. Each has at most ``SHORT_CAREER`` matches, which bounds the lists built here."""
-    drawn = F.get("matches", F.pmod(F.xxhash64(F.lit(seed), "batter", "resample", "draw"), F.array_size("matches")).cast("int"))
+    """Quantiles per batter. Each task sums its own matches into all resamples, so no career is gathered whole."""
+    if_short = Window.partitionBy("batter", F.when(F.col("match_count") > _SHORT_CAREER, F.col("match_id")))
+    times = F.col("times")
     return (
-        innings.groupBy("batter")
-        .agg(F.sort_array(F.collect_list(F.struct("match_id", "runs", "balls"))).alias("matches"))
+        innings.withColumn("place", F.row_number().over(if_short.orderBy("match_id")))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(RESAMPLES))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.array_size("matches"))))
+        .withColumn("times", _times_drawn(seed))
         .groupBy("batter", "resample")
-        .agg((F.sum(drawn["runs"]) / F.sum(drawn["balls"])).alias("rate"))
+        .agg(F.try_divide(F.sum(times * F.col("runs")), F.sum(times * F.col("balls"))).alias("rate"))
         .groupBy("batter")
         .agg(*[F.percentile("rate", level).alias(name) for name, level in levels.items()])
     )
 
 
-def strike_rate_intervals(deliveries: DataFrame, min_runs: int = 1000, confidence: float = 0.95, seed: int = 0) -> DataFrame:
+def strike_rate_intervals(
+    deliveries: DataFrame, min_runs: int = 1000, confidence: float = 0.95, seed: int = 0
+) -> DataFrame:
     """Each leading batter's strike rate, with the central range that redrawing their matches would give."""
-
-    def per_hundred(rate: Column, name: str) -> Column:
-        return (100 * rate).alias(name)
-
     levels = {"rate_low": (1 - confidence) / 2, "rate_high": (1 + confidence) / 2}
-    innings = deliveries.dropna(subset=["batter"]).groupBy("batter", "match_id")
-    innings = innings.agg(total("batsman_runs").alias("runs"), F.count("*").alias("balls"))
-    short = F.col("match_count") <= SHORT_CAREER
+    per_match = deliveries.where(F.col("batter").isNotNull()).groupBy("batter", "match_id")
+    innings = materialize(per_match.agg(total("batsman_runs").alias("runs"), F.count("*").alias("balls")))
+    matches = F.col("match_count")
+    lopsided = matches * _moment(2, "rate") ** 2 < MIN_EFFECTIVE_MATCHES * _moment(4, "rate")
     careers, seen = materialize_with(
         innings.groupBy("batter")
         .agg(
             F.count("*").alias("match_count"),
             F.sum("runs").alias("runs"),
             F.sum("balls").alias("balls"),
-            *[F.avg(F.pow("runs", r) * F.pow("balls", b)).alias(f"r{r}b{b}") for r, b in _POWERS],
+            *[F.expr(f"avg(pow(runs, {runs}) * pow(balls, {balls})) AS r{runs}b{balls}") for runs, balls in _POWERS],
         )
-        .where(F.col("runs") >= min_runs),
-        short_careers=F.count_if(short),
+        .where(F.col("runs") >= min_runs)
+        .withColumn("rate", F.col("runs") / F.col("balls"))
+        .withColumn("resampled", (matches <= _SHORT_CAREER) | lopsided),
+        resampled=F.count_if("resampled"),
     )
-    ranges = careers.where(~short)
+    ranges = careers.where(~F.col("resampled"))
     for name, level in levels.items():
         ranges = _from_moments(ranges, name, level)
-    if seen["short_careers"]:
-        resampled = _from_resampling(innings.join(careers.where(short), "batter", "left_semi"), levels, seed)
-        ranges = ranges.unionByName(careers.join(resampled, "batter"), allowMissingColumns=True)
-    return ranges.select(
-        "batter",
-        "match_count",
-        (100 * F.col("runs") / F.col("balls")).alias("strike_rate"),
-        *[per_hundred(F.col(name), name) for name in levels],
-    )
+    if seen["resampled"]:
+        chosen = innings.join(careers.where("resampled").select("batter", "match_count"), "batter")
+        resampled = careers.join(_from_resampling(chosen, levels, seed), "batter")
+        ranges = ranges.unionByName(resampled, allowMissingColumns=True)
+    rates = {"strike_rate": "rate", **{name: name for name in levels}}
+    return ranges.select("batter", "match_count", *[(100 * F.col(rate)).alias(name) for name, rate in rates.items()])

@@ -22,13 +22,13 @@ def read_match_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
     """One row (drop_no, file_name, doc) for each ``*.json`` file directly inside each numbered folder.
 
     ``doc`` is the file's content, byte for byte. Spark's reader passes over empty files and names that start
-    with ``_`` or ``.``; none of those can be a match, but they get a row with no text so that they are reported.
+    with ``_`` or ``.``. Neither can be a match, but both get a row so that they are reported, the latter with a null text.
     """
     drops = {drop_no: Location(spark, folder) for drop_no, folder in folders.items()}
     listed = union_all(_list_drop(folder, drop_no) for drop_no, folder in drops.items())
     read = _packed(union_all(_read_drop(folder, drop_no) for drop_no, folder in drops.items()))
-    passed_over = listed.join(read, ["drop_no", "file_name"], "left_anti").withColumn("doc", F.lit(""))
-    return read.unionByName(passed_over)
+    passed_over = listed.join(read, ["drop_no", "file_name"], "left_anti")
+    return read.unionByName(passed_over.withColumn("doc", F.when(~F.col("file_name").rlike("^[_.]"), "")))
 
 
 def _list_drop(folder: Location, drop_no: int) -> DataFrame:

@@ -28,6 +28,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published to the store after this one had started."""
 
 
+class MissingTableError(LookupError):
+    """A table was asked of a store that has not published it."""
+
+
 class Rewritten(NamedTuple):
     """The rows of the rewritten matches as they were and as they are now, both read from files."""
 
@@ -79,7 +83,7 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise LookupError(f"{self.store.root} has no published table '{name}'")
+            raise MissingTableError(f"{self.store.root} has no published table '{name}'")
         return self.store.scan(self.tables[name])
 
     def paths(self, name: str) -> list[str]:
