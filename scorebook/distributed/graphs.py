@@ -1,22 +1,46 @@
 """Graph algorithms as repeated joins. Each pass is written to the checkpoint folder, so none is ever redone."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.sources.scratch import materialize, materialize_with
 
+ENDS = ("source", "target")
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each (source, target) link in both directions, with its other columns."""
-    ends = [F.struct(F.col(a).alias("source"), F.col(b).alias("target")) for a, b in (("source", "target"), ("target", "source"))]
-    others = [name for name in links.columns if name not in ("source", "target")]
-    return links.select(F.inline(F.array(*ends)), *others)
+    return links.unionByName(links.withColumns({"source": F.col("target"), "target": F.col("source")}))
+
+
+def numbered(nodes: DataFrame) -> DataFrame:
+    """The rows with a unique number in ``node``. Loops join far faster on these than on names."""
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
-    ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-    edges, seen = materialize_with(links.where(F.col("source") != F.col("target")).select(*ends).distinct(), count=F.count("*"))
-    return edges, seen["count"]
+    edges = links.where(F.col("source") != F.col("target"))
+    edges = edges.select(F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target")).distinct()
+    written, seen = materialize_with(edges, count=F.count("*"))
+    return written, seen["count"]
+
+
+def _leaders(edges: DataFrame, draw: int, hops: int) -> DataFrame:
+    """For each node, as its ``component``, the node with the lowest random ticket within ``hops`` of it."""
+
+    def ticket(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(draw), end).alias("number"), F.col(end).alias("holder"))
+
+    def lowest(offers: DataFrame, ticket: Column) -> DataFrame:
+        at_both_ends = offers.select(F.explode(F.array(*ENDS)).alias("node"), ticket.alias("ticket"))
+        return at_both_ends.groupBy("node").agg(F.min("ticket").alias("ticket"))
+
+    best = lowest(edges, F.least(*map(ticket, ENDS)))
+    for _ in range(hops - 1):
+        best = lowest(both_ways(edges).join(best.withColumnRenamed("node", "source"), "source"), F.col("ticket"))
+    return best.select("node", F.col("ticket.holder").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -25,22 +49,18 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def connected_components(nodes: DataFrame, column: str, links: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, column: str, links: DataFrame, hops: int = 3) -> DataFrame:
     """Add ``component`` to ``nodes``: one member of its group, the same for all nodes that links connect.
 
-    In each pass every node joins the neighbour (or itself) with the lowest random ticket, and the graph is
-    contracted. It shrinks by a constant factor whatever its shape, so a long chain needs logarithmically
-    many passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every node joins the nearby node with the lowest random ticket, and the graph is contracted.
+    It shrinks by a constant factor whatever its shape, so a long chain needs logarithmically many passes
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first pass looks one
+    hop away. Later ones work on a far smaller graph and look ``hops`` away, to finish sooner.
     """
-
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(len(contractions)), end).alias("ticket"), F.col(end).alias("node"))
-
     contractions = []
     edges, remaining = _distinct_edges(links)
     while remaining:
-        leader = F.min(F.least(ticket("source"), ticket("target")))["node"]
-        leaders = materialize(both_ways(edges).groupBy(F.col("source").alias("node")).agg(leader.alias("component")))
+        leaders = materialize(_leaders(edges, len(contractions), hops if contractions else 1))
         contractions.append(leaders)
         edges, remaining = _distinct_edges(_relabel(_relabel(edges, "source", leaders), "target", leaders))
 
@@ -61,7 +81,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     longer chain with an end would have a tail short enough to have ended in that pass.
     """
     moves = F.col("source") != F.col("target")
-    chains = pointers.select("source", "target", moves.cast("long").alias("steps"), (~moves).alias("ended"))
+    chains = pointers.select(*ENDS, moves.cast("long").alias("steps"), (~moves).alias("ended"))
     open_before = None
     while True:
         onward = chains.select(F.col("source").alias("_at"), F.struct("target", "steps", "ended").alias("_onward"))
@@ -77,35 +97,40 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         open_before = seen["open"]
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-3, steps_per_pass: int = 6) -> DataFrame:
-    """Weighted PageRank (node, score) of (source, target, weight) links. A link of weight 0 only declares its ends.
+def _walk_step(shares: DataFrame, values: DataFrame, momentum: float) -> DataFrame:
+    """From each node's ``value`` and ``previous`` value, its next ones; ``stepped`` is the step without momentum."""
+    inflow = shares.join(values.withColumnRenamed("node", "source"), "source").groupBy(F.col("target").alias("node"))
+    return inflow.agg(
+        F.expr("1 + sum(share * value) AS stepped"),
+        F.expr("max(if(source = target, value, NULL)) AS previous"),
+        F.expr("max(if(source = target, previous, NULL)) AS older"),
+    ).withColumn("value", F.expr(f"stepped + {momentum}D * (stepped - older)"))
 
-    Iterates x = 1 + damping * P'x, whose solution is proportional to PageRank even when some nodes have no
-    outgoing links, so no global sum is needed between steps. It stops once the largest relative change,
-    continued geometrically, is within ``tolerance``.
+
+def page_rank(
+    nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 2e-3, steps_per_pass: int = 5
+) -> DataFrame:
+    """Add the PageRank ``score`` to ``numbered`` nodes, given the ``chance`` of each (source, target) move.
+
+    Solves x = 1 + damping * P'x, whose solution is proportional to PageRank even if some nodes have no moves, so
+    the steps of a pass need no global sum between them. Momentum (second-order Richardson iteration) saves most
+    of the steps when links tend to run both ways; on other graphs it is dropped as soon as it fails to help.
+    It stops once the largest relative change, continued geometrically, is within ``tolerance``.
     """
-    links = materialize(links)
-    nodes = materialize(
-        links.select(F.posexplode(F.array("source", "target")).alias("end", "node"), "weight")
-        .groupBy(F.col("node").alias("source"))
-        .agg(F.sum(F.when(F.col("end") == 0, F.col("weight"))).alias("outgoing"))
-    )
-    moves = links.where(F.col("weight") > 0).join(nodes, "source")
-    # A link of share 0 from each node to itself keeps it in every step, along with its previous value.
-    shares = materialize(
-        moves.select("source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")).union(
-            nodes.select("source", "source", F.lit(0.0))
-        )
-    )
-    value, previous = F.col("value"), F.col("previous")
-    values = nodes.select(F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("value"))
+    # A move of chance 0 from each node to itself keeps it in every step, along with its earlier values.
+    stays = nodes.select("node", "node", F.lit(0.0))
+    shares = materialize(moves.select(*ENDS, (damping * F.col("chance")).alias("share")).union(stays))
+    values = nodes.select("node", *[F.lit(1 / (1 - damping)).alias(name) for name in ("value", "previous")])
+    momentum, earlier_residual = 2 / (1 + math.sqrt(1 - damping**2)) - 1, math.inf
+    change = F.abs(F.col("stepped") - F.col("previous"))
     while True:
         for _ in range(steps_per_pass):
-            inflow = shares.join(values, F.col("source") == F.col("node")).groupBy(F.col("target").alias("node"))
-            values = inflow.agg(
-                (1 + F.sum(F.col("share") * value)).alias("value"),
-                F.max(F.when(F.col("source") == F.col("target"), value)).alias("previous"),
-            )
-        values, seen = materialize_with(values, change=F.max(F.abs(value - previous) / value), total=F.sum(value))
-        if (seen["change"] or 0.0) * damping / (1 - damping) <= tolerance:
-            return values.select("node", (value / F.lit(seen["total"])).alias("score"))
+            values = _walk_step(shares, values, momentum)
+        values, seen = materialize_with(
+            values, worst=F.max(change / F.greatest("stepped", F.lit(1.0))), residual=F.sum(change), total=F.sum("stepped")
+        )
+        if (seen["worst"] or 0.0) * damping / (1 - damping) <= tolerance:
+            return nodes.join(values.select("node", (F.col("stepped") / F.lit(seen["total"])).alias("score")), "node")
+        if seen["residual"] > damping**steps_per_pass * earlier_residual:
+            momentum = 0.0
+        earlier_residual = seen["residual"]

@@ -12,45 +12,44 @@ class NotConvergedError(RuntimeError):
     """An iterative fit ran out of steps before it reached its tolerance."""
 
 
+def _with_product(state: DataFrame, couplings: DataFrame) -> DataFrame:
+    """Add ``product``: the matrix times residual / diagonal. The state rides along in the same shuffle."""
+    sent = state.selectExpr("node AS source", "residual / diagonal AS guess")
+    received = couplings.join(sent, "source").selectExpr("target AS node", "weight * guess AS product")
+    terms = state.selectExpr("*", "residual AS product").unionByName(received, allowMissingColumns=True)
+    return terms.groupBy("node").agg(*[F.expr(f"sum({name}) AS {name}") for name in terms.columns if name != "node"])
+
+
 def solve(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
     """Solve a symmetric, diagonally dominant system by preconditioned conjugate gradients.
 
-    ``equations`` has one row per unknown: node, diagonal, right (the right-hand side) and margin, by which the
-    diagonal exceeds the rest of its row. ``couplings`` has the other entries as (source, target, weight), in
-    both directions. The result is ``equations`` with a ``solution`` column that is within ``tolerance`` of the
-    truth in every row, since no error can exceed the largest residual divided by its margin.
+    ``equations`` has one row per unknown: node, diagonal, right (the right-hand side), margin (by which the
+    diagonal exceeds the rest of its row) and any other numbers. ``couplings`` has the other entries as (source,
+    target, weight), in both directions. The result is ``equations`` with a ``solution`` that is within
+    ``tolerance`` of the truth in every row, since no error can exceed the largest residual over its margin.
 
     The recurrences are those of Chronopoulos and Gear (1989). They need both inner products at the same
     point, so a step is one join, one aggregation and one write.
     """
-    residual, diagonal, product = F.col("residual"), F.col("diagonal"), F.col("product")
-    guess = residual / diagonal
-    zero = F.lit(0.0)
-    state = equations.withColumns({"solution": zero, "residual": F.col("right"), "direction": zero, "image": zero})
-    earlier = None
+    state = equations.selectExpr("*", "0D AS solution", "right AS residual", "0D AS direction", "0D AS image")
+    size, stride = float("inf"), 1.0
     for _ in range(MAX_STEPS):
-        sent = state.select(F.col("node").alias("source"), guess.alias("guess"))
-        received = couplings.join(sent, "source").groupBy(F.col("target").alias("node"))
-        coupled = received.agg(F.sum(F.col("weight") * F.col("guess")).alias("coupled"))
         state, seen = materialize_with(
-            state.join(coupled, "node", "left").withColumn("product", residual + F.coalesce("coupled", zero)).drop("coupled"),
-            size=F.sum(residual * guess),
-            curvature=F.sum(product * guess),
-            error=F.max(F.abs(residual) / F.col("margin")),
+            _with_product(state, couplings),
+            size=F.expr("sum(residual * residual / diagonal)"),
+            curvature=F.expr("sum(product * residual / diagonal)"),
+            error=F.expr("max(abs(residual) / margin)"),
         )
         if (seen["error"] or 0.0) <= tolerance:
             return state.select(*equations.columns, "solution")
-        momentum = seen["size"] / earlier["size"] if earlier else 0.0
-        stride = seen["size"] / (seen["curvature"] - (momentum * seen["size"] / earlier["stride"] if earlier else 0.0))
-        earlier = {"size": seen["size"], "stride": stride}
-        direction = guess + momentum * F.col("direction")
-        image = product + momentum * F.col("image")
-        state = state.withColumns(
-            {
-                "solution": F.col("solution") + stride * direction,
-                "residual": residual - stride * image,
-                "direction": direction,
-                "image": image,
-            }
+        momentum, size = seen["size"] / size, seen["size"]
+        stride = size / (seen["curvature"] - momentum * size / stride)
+        direction, image = f"residual / diagonal + {momentum}D * direction", f"product + {momentum}D * image"
+        state = state.selectExpr(
+            *equations.columns,
+            f"solution + {stride}D * ({direction}) AS solution",
+            f"residual - {stride}D * ({image}) AS residual",
+            f"{direction} AS direction",
+            f"{image} AS image",
         )
-    raise NotConvergedError(f"the residual is still {seen['error']} after {MAX_STEPS} steps")
+    raise NotConvergedError(f"the error may still be {seen['error']} after {MAX_STEPS} steps")

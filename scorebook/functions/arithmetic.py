@@ -1,4 +1,7 @@
-"""Exact arithmetic on counts."""
+"""Arithmetic on columns: null handling, exactly rounded ratios and log-odds."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def all_known(*names: str) -> Column:
+    """None of the columns is null. Unlike ``dropna``, this filter is pushed down to the files."""
+    return reduce(and_, [F.col(name).isNotNull() for name in names])
+
+
 def or_zero(column: ColumnOrName) -> Column:
     return F.coalesce(column, F.lit(0))
 

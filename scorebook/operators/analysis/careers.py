@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.distributed.joins import attach
+from scorebook.distributed.joins import attach, first_per_group
 from scorebook.distributed.ordering import consecutive_runs, moving_sum, running_totals
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import ratio, total
+from scorebook.functions.arithmetic import all_known, ratio, total
 from scorebook.functions.cleaning import FIELDER_SEPARATOR
 
 PLAYING_ORDER = ("match_date", "match_id")
 
-# The team column that goes with each player column of a delivery.
-TEAM_OF_ROLE = {"batter": "batting_team", "non_striker": "batting_team", "bowler": "bowling_team"}
-
 # The kinds of dismissal that make up each fielding tally.
 FIELDING_CREDITS = {"catches": ("caught", "caught and bowled"), "stumpings": ("stumped",), "run_outs": ("run out",)}
 
@@ -24,8 +21,10 @@ def match_dates(matches: DataFrame) -> DataFrame:
 
 def line_ups(deliveries: DataFrame) -> DataFrame:
     """The distinct (match_id, player, team) seen at either end or bowling, where both names are known."""
-    roles = [F.struct(F.col(role).alias("player"), F.col(team).alias("team")) for role, team in TEAM_OF_ROLE.items()]
-    return deliveries.select("match_id", F.inline(F.array(*roles))).dropna().distinct()
+    stands = deliveries.select("match_id", "batter", "non_striker", "batting_team").distinct()
+    batting = stands.select("match_id", F.explode(F.array("batter", "non_striker")), "batting_team")
+    seen = batting.union(deliveries.select("match_id", "bowler", "bowling_team")).toDF("match_id", "player", "team")
+    return seen.where(all_known("player", "team")).distinct()
 
 
 def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def career_progress(
 
 def player_team_history(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """A slowly changing player dimension: one row per unbroken spell with a team, valid until the next begins."""
-    teams = line_ups(deliveries).groupBy("match_id", "player").agg(F.min("team").alias("team"))
+    teams = first_per_group(line_ups(deliveries), ["match_id", "player"], ["team"])
     spells = consecutive_runs(teams.join(match_dates(matches), "match_id"), ["player"], PLAYING_ORDER, "team").select(
         "player",
         F.col("run_no").alias("spell_no"),

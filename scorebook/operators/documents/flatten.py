@@ -7,10 +7,11 @@ from scorebook.distributed.ordering import running_totals
 from scorebook.distributed.sizing import fits_broadcast
 from scorebook.functions import cleaning
 from scorebook.functions.arithmetic import or_zero
-from scorebook.operators.documents.rules import CleaningRules, canonical_teams
+from scorebook.operators.documents.rules import CleaningRules, apply_renames, canonical_teams, with_renames
 from scorebook.schemas import BALL_COLUMNS, BALL_KEY, MATCHES
 
 TEAM_COLUMNS = ("team1", "team2", "toss_winner", "winner")
+_SIDES = ("batting_team", "team1", "team2")
 
 
 def match_fields(rules: CleaningRules) -> list[Column]:
@@ -103,77 +104,64 @@ def explode_deliveries(documents: DataFrame, *kept: str) -> DataFrame:
 
 def _with_listed_sides(documents: DataFrame) -> DataFrame:
     teams = cleaning.listed_teams(F.col("info"))
-    return documents.withColumns({side: teams[side] for side in ("team1", "team2")})
+    return documents.withColumns({side: teams[side] for side in _SIDES[1:]})
 
 
-def _with_clean_sides(rows: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """Turn the spelled batting_team, team1 and team2 into clean batting_team and bowling_team columns."""
-    sides = ("batting_team", "team1", "team2")
-    renamed = canonical_teams(rows, team_aliases, sides)
-    return renamed.withColumn("bowling_team", cleaning.bowling_side(*map(F.col, sides))).drop("team1", "team2")
+def _with_bowling_team(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bowling_team", cleaning.bowling_side(*map(F.col, _SIDES))).drop(*_SIDES[1:])
 
 
 def innings_sides(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
     """Who batted and who bowled in each innings: match_id, inning, batting_team, bowling_team."""
-    listed = _with_listed_sides(documents).select(
-        "match_id", "team1", "team2", F.posexplode("innings.team").alias("inning", "batting_team")
-    )
-    return _with_clean_sides(listed.withColumn("inning", F.col("inning") + 1), team_aliases)
+    innings = F.posexplode("innings.team").alias("inning", "batting_team")
+    listed = _with_listed_sides(documents).select("match_id", innings, *_SIDES[1:])
+    return _with_bowling_team(canonical_teams(listed.withColumn("inning", F.col("inning") + 1), team_aliases, _SIDES))
 
 
-def innings_with_play(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """The match_id and clean batting_team of each innings in which a ball was bowled."""
-    played = F.filter("innings", lambda innings: F.exists(innings["overs"], lambda over: F.array_size(over["deliveries"]) > 0))
-    return canonical_teams(documents.select("match_id", F.explode(played["team"]).alias("batting_team")), team_aliases, ["batting_team"])
+def _spelled_balls(documents: DataFrame, *kept: str) -> DataFrame:
+    """Balls that are clean except for their three ``_SIDES``, which are as the document spells them."""
+    balls = explode_deliveries(_with_listed_sides(documents), *kept, *_SIDES[1:])
+    return balls.withColumns(cleaning.ball_details(F.col("delivery")))
 
 
-def _ball_rows(documents: DataFrame, team_aliases: DataFrame, per_match: DataFrame | None = None) -> DataFrame:
-    """Exploded, cleaned balls, with the columns of the optional ``per_match`` frame attached.
+def build_deliveries(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """One clean row per ball, repeats kept, without ids.
 
-    With a small alias table this needs no shuffle. With a large one, names are resolved on one narrow row per
-    innings and joined back by match, so that the balls themselves are never shuffled by team.
+    With a small alias table this needs no shuffle. With a large one each match looks up its own few names first,
+    so that the balls themselves are never shuffled by team.
     """
-    kept = [name for name in per_match.columns if name != "match_id"] if per_match else []
-    enriched = documents.join(per_match, "match_id") if per_match else documents
     if fits_broadcast(team_aliases):
-        balls = _with_clean_sides(explode_deliveries(_with_listed_sides(enriched), *kept, "team1", "team2"), team_aliases)
+        balls = canonical_teams(_spelled_balls(documents), team_aliases, _SIDES)
     else:
-        in_order = F.sort_array(F.collect_list(F.struct("inning", "batting_team", "bowling_team")))
-        sides = innings_sides(documents, team_aliases).groupBy("match_id").agg(in_order.alias("sides"))
-        side = F.element_at("sides", F.col("inning"))
-        balls = explode_deliveries(enriched.join(sides, "match_id"), *kept, "sides").withColumns(
-            {name: side[name] for name in ("batting_team", "bowling_team")}
-        )
-    return balls.withColumns(cleaning.ball_details(F.col("delivery")))
+        balls = apply_renames(_spelled_balls(with_renames(documents, team_aliases), "renames"), _SIDES)
+    return _with_bowling_team(balls).select(*BALL_COLUMNS)
 
 
-def build_deliveries(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """One clean row per ball, repeats kept, without ids."""
-    return _ball_rows(documents, team_aliases).select(*BALL_COLUMNS)
+def with_id_offsets(matches: DataFrame, last_used_id: int = 0) -> DataFrame:
+    """The matches that have a ``delivery_count``, each with the ``id_offset`` after which its balls are numbered.
 
+    Only one row per match is sorted, by match id; the balls get their ids by addition.
+    """
+    count = F.col("delivery_count")
+    totals = running_totals(matches.where(count > 0), [], ["match_id"], id_offset=count)
+    return totals.withColumn("id_offset", F.col("id_offset") - count + last_used_id)
 
-def id_offsets(counts: DataFrame, last_used_id: int = 0) -> DataFrame:
-    """For each (match_id, delivery_count), the ``id_offset`` after which its balls are numbered, by match id.
 
-    Only one row per match is sorted; the balls get their ids by addition.
-    """
-    played = counts.select("match_id", "delivery_count").where(F.col("delivery_count") > 0)
-    totals = running_totals(played, [], ["match_id"], ids_used=F.col("delivery_count"))
-    return totals.select("match_id", (F.col("ids_used") - F.col("delivery_count") + last_used_id).alias("id_offset"))
+def _delivery_id() -> Column:
+    return (F.col("id_offset") + F.col("place")).alias("delivery_id")
 
 
-def numbered_deliveries(documents: DataFrame, team_aliases: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The full delivery table of the matches in ``offsets``."""
-    delivery_id = F.col("id_offset") + F.col("place")
-    return _ball_rows(documents, team_aliases, offsets).select(delivery_id.alias("delivery_id"), *BALL_COLUMNS)
+def numbered_deliveries(documents: DataFrame) -> DataFrame:
+    """The full delivery table of documents that come with their ``id_offset`` and ``renames``."""
+    balls = apply_renames(_spelled_balls(documents, "id_offset", "renames"), _SIDES)
+    return _with_bowling_team(balls).select(_delivery_id(), *BALL_COLUMNS)
 
 
 def over_layout(documents: DataFrame) -> DataFrame:
     """The documents cut down to what numbering needs: their lists keep their lengths and lose their content."""
 
     def hollow(over: Column) -> Column:
-        balls = F.array_repeat(F.lit(True), F.array_size(over["deliveries"]))
-        return F.struct(over["over"].alias("over"), balls.alias("deliveries"))
+        return over.withField("deliveries", F.array_repeat(F.lit(True), F.array_size(over["deliveries"])))
 
     innings = F.transform("innings", lambda one: one.withField("overs", F.transform(one["overs"], hollow)))
     return documents.select("match_id", innings.alias("innings"), delivery_count().alias("delivery_count"))
@@ -181,5 +169,5 @@ def over_layout(documents: DataFrame) -> DataFrame:
 
 def assign_delivery_id(layout: DataFrame) -> DataFrame:
     """The id and position of every ball of an ``over_layout``, which is read twice."""
-    balls = explode_deliveries(layout.join(id_offsets(layout), "match_id"), "id_offset")
-    return balls.select((F.col("id_offset") + F.col("place")).alias("delivery_id"), *BALL_KEY)
+    offsets = with_id_offsets(layout.select("match_id", "delivery_count")).drop("delivery_count")
+    return explode_deliveries(layout.join(offsets, "match_id"), "id_offset").select(_delivery_id(), *BALL_KEY)

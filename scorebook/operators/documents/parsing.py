@@ -34,14 +34,15 @@ def _without_quoted_sign(info: Column, doc: Column) -> Column:
     return F.when(quoted, info.withField("event.match_number", F.lit(None).cast("string"))).otherwise(info)
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("doc", "reason")
+def scan_raw(raw: DataFrame) -> DataFrame:
+    """The loadable documents of a raw table as nested records (match_id, info, innings)."""
+    return parse_documents(raw).where(F.col("reason").isNull()).drop("doc", "reason")
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("match_id", "reason", "doc")
+def reject_bad_documents(raw: DataFrame) -> DataFrame:
+    return parse_documents(raw).where(F.col("reason").isNotNull()).select("match_id", "reason")
 
 
-def scan_raw(raw: DataFrame) -> DataFrame:
-    """The loadable documents of a raw table as nested records (match_id, info, innings)."""
-    return accepted(parse_documents(raw))
+def reparse(raw: DataFrame) -> DataFrame:
+    """``scan_raw`` without its checks, for documents that have already passed them."""
+    return raw.select("*", F.inline(F.array(F.from_json("doc", MATCH_DOCUMENT)))).drop("doc")

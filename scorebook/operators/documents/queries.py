@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorebook.functions import cleaning
 from scorebook.functions.arithmetic import or_zero
 from scorebook.operators.documents import census, files, flatten, parsing, profiling
-from scorebook.operators.documents.rules import CleaningRules, canonical_teams, ordered_city_rules
+from scorebook.operators.documents.rules import CleaningRules, all_team_names, canonical_teams, ordered_city_rules
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import Tables
 
@@ -55,15 +55,14 @@ def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents that cannot be loaded, with the reason: bad_json, bad_type or bad_date."""
-    return parsing.rejected(parsing.parse_documents(Tables(spark, data_dir).raw_matches)).drop("doc")
+    return parsing.reject_bad_documents(Tables(spark, data_dir).raw_matches)
 
 
 def canonical_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a team in the documents, with its clean name and how often it is used."""
-    listed = F.array(*cleaning.listed_teams(F.col("info")).values())
     spellings = (
         _documents(spark, data_dir)
-        .select(F.explode(F.concat(listed, F.coalesce("innings.team", F.array()))).alias("raw_name"))
+        .select(F.explode(all_team_names()).alias("raw_name"))
         .groupBy("raw_name")
         .agg(F.col("raw_name").alias("team"), F.count("*").alias("mentions"))
     )

@@ -4,11 +4,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.distributed.sizing import fits_broadcast
-from scorebook.functions.cleaning import blank_to_null
+from scorebook.functions.cleaning import blank_to_null, listed_teams
 
 # Former and variant franchise names, with the name now in use.
 DEFAULT_TEAM_ALIASES = {
@@ -60,16 +60,43 @@ def ordered_city_rules(city_rules: DataFrame) -> tuple[tuple[str, str], ...]:
     return tuple((rule.venue_text, rule.city) for rule in rules)
 
 
-def canonical_teams(rows: DataFrame, team_aliases: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Clean team name columns in place: blank becomes null, and a listed name becomes its successor (one step).
+def _lookup(team_aliases: DataFrame) -> DataFrame:
+    """A small alias table is broadcast. A large one is joined by shuffle, where Spark splits hot teams."""
+    lookup = team_aliases.select(F.col("old_name").alias("_old"), F.col("new_name").alias("_new"))
+    return F.broadcast(lookup) if fits_broadcast(team_aliases) else lookup
+
 
-    A small alias table is broadcast. A large one is joined by shuffle, where Spark splits hot teams.
-    """
-    renames = team_aliases.select(F.col("old_name").alias("_old"), F.col("new_name").alias("_new"))
-    if fits_broadcast(team_aliases):
-        renames = F.broadcast(renames)
+def canonical_teams(rows: DataFrame, team_aliases: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Clean team name columns in place: blank becomes null, and a listed name becomes its successor (one step)."""
+    lookup = _lookup(team_aliases)
     for column in columns:
         name = blank_to_null(F.col(column))
-        renamed = rows.join(renames, name == F.col("_old"), "left")
-        rows = renamed.select(*[F.coalesce("_new", name).alias(kept) if kept == column else kept for kept in rows.columns])
+        found = rows.join(lookup, name == F.col("_old"), "left")
+        rows = found.withColumn(column, F.coalesce("_new", name)).drop("_old", "_new")
     return rows
+
+
+def all_team_names() -> Column:
+    """Every team name that a parsed document uses, as a list."""
+    return F.concat(F.array(*listed_teams(F.col("info")).values()), F.coalesce("innings.team", F.array()))
+
+
+def with_renames(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """Add ``renames``: the few entries of the alias table that each document needs. Reads the documents twice."""
+    needed = (
+        documents.select("match_id", F.explode(all_team_names()).alias("_old"))
+        .join(_lookup(team_aliases), "_old")
+        .groupBy("match_id")
+        .agg(F.map_from_entries(F.collect_set(F.struct("_old", "_new"))).alias("renames"))
+    )
+    return documents.join(needed, "match_id", "left")
+
+
+def renamed(name: Column) -> Column:
+    """The clean form of a team name, on a row that carries its ``renames``."""
+    return F.when(name != "", F.coalesce(F.try_element_at("renames", name), name))
+
+
+def apply_renames(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``canonical_teams`` without a join, for rows that carry their ``renames``."""
+    return rows.withColumns({column: renamed(F.col(column)) for column in columns})

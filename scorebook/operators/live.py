@@ -1,16 +1,14 @@
 """What the scorers' live feed says, as plain DataFrame functions. The streaming jobs keep these up to date."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import first_per_group, top_per_group
-from scorebook.distributed.ordering import before
 from scorebook.functions import measures
 from scorebook.functions.arithmetic import or_zero, total
 from scorebook.schemas import BALL_KEY, INNINGS_KEY
 
 MICROS_PER_SECOND = 1_000_000
-PLAY_SUMS = ("balls", "runs", "wickets")
 
 
 def current_messages(messages: DataFrame) -> DataFrame:
@@ -19,8 +17,8 @@ def current_messages(messages: DataFrame) -> DataFrame:
 
 
 def first_reports(messages: DataFrame) -> DataFrame:
-    """The original, timed reports of balls, without corrections."""
-    return messages.where((F.col("revision") == 0) & F.col("bowled_at").isNotNull())
+    """The original, timed reports of balls, each once, without corrections."""
+    return messages.where((F.col("revision") == 0) & F.col("bowled_at").isNotNull()).distinct()
 
 
 def scoreboard(balls: DataFrame) -> DataFrame:
@@ -43,53 +41,31 @@ def cap_race(season_batting: DataFrame, places: int = 10) -> DataFrame:
     return leaders.select("season", "race_position", "batter", "total_runs", "balls_faced")
 
 
+def _play_sums() -> list[Column]:
+    return [F.count("*").alias("balls"), total("total_runs").alias("runs"), F.sum("is_wicket").alias("wickets")]
+
+
 def scoring_windows(
     reports: DataFrame, length: str = "30 minutes", every: str = "10 minutes", late_after_seconds: int = 600
 ) -> DataFrame:
     """Balls, runs and wickets of each match in sliding windows of playing time, and how many were reported late."""
     delay = F.unix_micros("sent_at") - F.unix_micros("bowled_at")
     return (
-        reports.groupBy("match_id", F.window("bowled_at", length, every))
-        .agg(
-            F.count("*").alias("balls"),
-            total("total_runs").alias("runs"),
-            F.sum("is_wicket").alias("wickets"),
-            F.count_if(delay > late_after_seconds * MICROS_PER_SECOND).alias("late_balls"),
-        )
-        .select("match_id", F.col("window.start").alias("window_start"), *PLAY_SUMS, "late_balls")
+        reports.groupBy("match_id", F.window("bowled_at", length, every)["start"].alias("window_start"))
+        .agg(*_play_sums(), F.count_if(delay > late_after_seconds * MICROS_PER_SECOND).alias("late_balls"))
     )
 
 
-def as_sessions(reports: DataFrame) -> DataFrame:
-    """Each report as a session of one ball, ready for ``merge_sessions``."""
-    return reports.select(
-        "match_id",
-        F.col("bowled_at").alias("session_start"),
-        F.col("bowled_at").alias("session_end"),
-        F.lit(1).cast("long").alias("balls"),
-        or_zero("total_runs").cast("long").alias("runs"),
-        F.col("is_wicket").cast("long").alias("wickets"),
-    )
-
-
-def merge_sessions(sessions: DataFrame, break_seconds: int = 600) -> DataFrame:
-    """Fuse a match's sessions wherever they overlap or the pause between them is at most ``break_seconds``."""
-    in_time = Window.partitionBy("match_id").orderBy("session_start")
-    pause = F.unix_micros("session_start") - F.unix_micros(F.max("session_end").over(before(in_time)))
+def play_sessions(reports: DataFrame, longest_pause: str = "600 seconds") -> DataFrame:
+    """Each match's unbroken periods of play. A pause of exactly ``longest_pause`` does not end one."""
     return (
-        sessions.withColumn("resumes", pause > break_seconds * MICROS_PER_SECOND)
-        .withColumn("session", F.count_if("resumes").over(in_time))
-        .groupBy("match_id", "session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *[F.sum(name).alias(name) for name in PLAY_SUMS],
-        )
-        .drop("session")
+        reports.groupBy("match_id", F.session_window("bowled_at", longest_pause))
+        .agg(F.min("bowled_at").alias("session_start"), F.max("bowled_at").alias("session_end"), *_play_sums())
+        .drop("session_window")
     )
 
 
-def correction_pairs(corrections: DataFrame, amended: DataFrame, within_seconds: int = 3600) -> DataFrame:
+def correction_pairs(messages: DataFrame, within_seconds: int = 3600) -> DataFrame:
     """Pair each correction with the messages one revision lower on its ball that were sent close to it in time.
 
     The period of sending is part of the join key, so messages far apart in time are never compared.
@@ -98,14 +74,17 @@ def correction_pairs(corrections: DataFrame, amended: DataFrame, within_seconds:
     sent = F.unix_micros("sent_at")
     period = F.floor(sent / reach)
     facts = F.struct("message_id", sent.alias("sent"), or_zero("total_runs").alias("runs"), "is_wicket")
-    revision = F.col("revision").cast("long")
-    later = corrections.select(
-        *BALL_KEY, (revision - 1).alias("revision"), F.explode(F.sequence(period - 1, period + 1)).alias("period"), facts.alias("new")
+    corrections = messages.where(F.col("revision") > 0).distinct()
+    seeking = corrections.select(
+        *BALL_KEY,
+        (F.col("revision") - 1).alias("revision"),
+        F.explode(F.sequence(period - 1, period + 1)).alias("period"),
+        facts.alias("new"),
     )
-    earlier = amended.select(*BALL_KEY, revision.alias("revision"), period.alias("period"), facts.alias("old"))
+    amended = messages.select(*BALL_KEY, "revision", period.alias("period"), facts.alias("old"))
     change = {name: F.col(f"new.{name}") - F.col(f"old.{name}") for name in ("sent", "runs", "is_wicket")}
     return (
-        later.join(earlier, [*BALL_KEY, "revision", "period"])
+        amended.join(seeking, [*BALL_KEY, "revision", "period"])
         .where(F.abs(change["sent"]) <= reach)
         .select(
             "new.message_id",
@@ -114,4 +93,5 @@ def correction_pairs(corrections: DataFrame, amended: DataFrame, within_seconds:
             change["runs"].alias("runs_change"),
             change["is_wicket"].alias("wickets_change"),
         )
+        .distinct()
     )

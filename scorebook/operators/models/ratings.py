@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from scorebook.distributed import graphs, linear
 from scorebook.distributed.joins import attach, union_all
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import sigmoid
+from scorebook.functions.arithmetic import all_known, or_zero, sigmoid
+from scorebook.schemas import DOUBLE, INT, LONG, TEXT, record
+from scorebook.sources.file_formats import empty_frame
 from scorebook.sources.scratch import materialize, materialize_with
 
 MAX_NEWTON_STEPS = 100
 
 INITIAL_RATING = 1500.0
 RATING_SCALE = 400.0
+YEARLY_RATINGS = record(team=TEXT, year=INT, match_count=LONG, rating_before=DOUBLE, rating_after=DOUBLE)
 
 
 def _pairings(matches: DataFrame, *keys: Column) -> DataFrame:
@@ -79,45 +82,46 @@ def team_ratings_by_year(matches: DataFrame, responsiveness: float = 200.0) -> D
     pairings, seen = materialize_with(
         _pairings(rated, F.year("match_date").alias("year")).sortWithinPartitions("year"), years=F.collect_set("year")
     )
-    expected = F.col("matches") / (1 + F.pow(F.lit(10.0), (F.col("opponent_rating") - F.col("rating")) / RATING_SCALE))
-    move = responsiveness * F.sum(F.col("score") - expected) / F.sum("matches")
-
-    def rate(games: DataFrame, ratings: DataFrame) -> DataFrame:
-        return (
-            _with_both_ratings(games, ratings)
-            .fillna(INITIAL_RATING, ["rating", "opponent_rating"])
-            .groupBy("team", "year")
-            .agg(
-                F.sum("matches").alias("match_count"),
-                F.max("rating").alias("rating_before"),
-                (F.max("rating") + move).alias("rating_after"),
-            )
-        )
-
-    latest = rate(pairings.limit(0), pairings.select("team", F.lit(INITIAL_RATING).alias("rating")))
+    gap = F.coalesce("opponent_rating", F.lit(INITIAL_RATING)) - F.coalesce("rating", F.lit(INITIAL_RATING))
+    surprise = F.col("score") - F.col("matches") / (1 + F.pow(F.lit(10.0), gap / RATING_SCALE))
+    rating_before = F.coalesce(F.max("rating"), F.lit(INITIAL_RATING))
+    year_end = [
+        F.sum("matches").alias("match_count"),
+        rating_before.alias("rating_before"),
+        (rating_before + or_zero(responsiveness * F.sum("surprise") / F.sum("matches"))).alias("rating_after"),
+    ]
+    latest = empty_frame(matches.sparkSession, YEARLY_RATINGS)
     history = [latest]
     for year in sorted(seen["years"]):
-        this_year = F.col("year") == year
-        games = pairings.where(this_year)
-        idle = latest.join(games, "team", "left_anti")
-        latest = materialize(rate(games, latest.withColumnRenamed("rating_after", "rating")).unionByName(idle))
-        history.append(latest.where(this_year))
-    return union_all(history)
+        ratings = latest.select("team", F.col("rating_after").alias("rating"))
+        games = _with_both_ratings(pairings.where(F.col("year") == year), ratings)
+        ledger = games.select("team", "matches", surprise.alias("surprise")).unionByName(ratings, allowMissingColumns=True)
+        latest = materialize(ledger.groupBy("team").agg(*year_end))
+        history.append(latest.withColumn("year", F.lit(year)))
+    return union_all(history).where(F.col("match_count").isNotNull())
 
 
-def player_contest_rank(deliveries: DataFrame) -> DataFrame:
-    """PageRank over who got the better of whom: a wicket links batter to bowler, a boundary bowler to batter."""
+def _number_of(nodes: DataFrame, player: str, end: str, *more: str) -> DataFrame:
+    return nodes.select(F.col("player").alias(player), F.col("node").alias(end), *more)
 
-    def link(loser: str, victor: str, count: str) -> Column:
-        return F.struct(F.col(loser).alias("source"), F.col(victor).alias("target"), F.col(count).alias("weight"))
 
-    links = (
+def player_contest_rank(deliveries: DataFrame) -> DataFrame:
+    """PageRank over who got the better of whom: a wicket links batter to bowler, a boundary bowler to batter."""
+    contests = materialize(
         deliveries.where(F.col("batter") != F.col("bowler"))
         .groupBy("batter", "bowler")
         .agg(measures.bowler_wickets().alias("wickets"), F.count_if(measures.is_boundary()).alias("boundaries"))
-        .select(F.inline(F.array(link("batter", "bowler", "wickets"), link("bowler", "batter", "boundaries"))))
     )
-    return graphs.page_rank(links).withColumnRenamed("node", "player")
+    links = contests.select("batter", "bowler", "wickets").union(contests.select("bowler", "batter", "boundaries"))
+    links = links.toDF("player", "victor", "weight")
+    players = graphs.numbered(links.groupBy("player").agg(F.sum("weight").alias("defeats")))
+    moves = (
+        links.where(F.col("weight") > 0)
+        .join(_number_of(players, "player", "source", "defeats"), "player")
+        .join(_number_of(players, "victor", "target"), "victor")
+        .withColumn("chance", F.col("weight") / F.col("defeats"))
+    )
+    return graphs.page_rank(players, moves).select("player", "score")
 
 
 def adjusted_player_rates(deliveries: DataFrame, shrinkage: float = 120.0, tolerance: float = 5e-4) -> DataFrame:
@@ -126,35 +130,32 @@ def adjusted_player_rates(deliveries: DataFrame, shrinkage: float = 120.0, toler
     A ridge regression explains every ball as the overall mean plus a batter's and a bowler's effect. ``shrinkage``
     acts like that many average balls added to each record. Effects are found to ``tolerance`` times the mean.
     """
-
-    def node(role: str) -> Column:
-        return F.concat(F.lit(f"{role}:"), role)
-
     pairs, seen = materialize_with(
-        deliveries.dropna(subset=["batter", "bowler", "batsman_runs"])
+        deliveries.where(all_known("batter", "bowler", "batsman_runs"))
         .groupBy("batter", "bowler")
-        .agg(F.count("*").alias("weight"), F.sum("batsman_runs").alias("runs"))
-        .select(node("batter").alias("source"), node("bowler").alias("target"), "weight", "runs"),
+        .agg(F.count("*").alias("weight"), F.sum("batsman_runs").alias("runs")),
         mean=F.sum("runs") / F.sum("weight"),
     )
-    mean = seen["mean"] or 0.0
-    couplings = graphs.both_ways(pairs)
-    balls, runs = F.sum("weight"), F.sum("runs")
-    equations = couplings.groupBy(F.col("source").alias("node")).agg(
-        balls.alias("ball_count"),
-        (runs / balls).alias("raw_rate"),
-        (runs - mean * balls).alias("right"),
+    mean, balls, role = seen["mean"] or 0.0, F.col("ball_count"), F.col("role")
+    players = graphs.numbered(
+        pairs.unpivot(["weight", "runs"], ["batter", "bowler"], "role", "player")
+        .groupBy("role", "player")
+        .agg(F.sum("weight").alias("ball_count"), (F.sum("runs") / F.sum("weight")).alias("raw_rate"))
+    )
+    couplings = materialize(
+        pairs.join(_number_of(players.where(role == "batter"), "batter", "source"), "batter")
+        .join(_number_of(players.where(role == "bowler"), "bowler", "target"), "bowler")
+        .select(*graphs.ENDS, "weight")
+    )
+    equations = players.select(
+        "node",
+        (balls * (F.col("raw_rate") - mean)).alias("right"),
         (balls + shrinkage).alias("diagonal"),
         F.lit(shrinkage).alias("margin"),
     )
-    role_and_name = F.split("node", ":", 2)
-    return linear.solve(materialize(equations), couplings, max(tolerance * abs(mean), 1e-9)).select(
-        role_and_name[0].alias("role"),
-        role_and_name[1].alias("player"),
-        "ball_count",
-        "raw_rate",
-        (mean + F.col("solution")).alias("adjusted_rate"),
-    )
+    effects = linear.solve(equations, graphs.both_ways(couplings), max(tolerance * abs(mean), 1e-9))
+    adjusted_rate = mean + F.col("solution")
+    return players.join(effects, "node").select(role, "player", balls, "raw_rate", adjusted_rate.alias("adjusted_rate"))
 
 
 def batting_partner_groups(deliveries: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.concurrency import run_together
-from scorebook.operators.documents import flatten
-from scorebook.operators.documents.parsing import accepted, parse_documents, rejected
+from scorebook.operators.documents import loading
 from scorebook.operators.documents.rules import CleaningRules
 from scorebook.plans.rebuild import REJECTED_DOCUMENTS
-from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, RAW_MATCHES
+from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE
 from scorebook.sources.scratch import materialize
 from scorebook.sources.store import Store, match_ids
 
@@ -21,23 +20,21 @@ def merge_corrected_matches(warehouse: Store, raw: DataFrame, rules: CleaningRul
     """
     draft = warehouse.draft()
     known = draft.base.read(MATCH_TABLE).select("match_id", F.lit("replaced").alias("action"))
-    kept_text = F.when(F.col("reason").isNotNull(), F.col("doc"))
-    parsed = parse_documents(raw.select(*RAW_MATCHES.names))
-    parsed = materialize(parsed.withColumns({"doc": kept_text, "delivery_count": flatten.delivery_count()}))
-    documents = accepted(parsed)
-    ids = match_ids(documents)
+    verdicts = materialize(loading.verdicts(materialize(loading.outlines(raw)), rules, enforce_limits=False))
+    matches = loading.match_rows(verdicts)
+    ids = match_ids(matches)
 
     def merge_deliveries() -> None:
         last_used_id = draft.read(DELIVERY_TABLE).agg(F.max("delivery_id")).first()[0] or 0
-        offsets = materialize(flatten.id_offsets(documents, last_used_id))
-        draft.replace_matches(DELIVERY_TABLE, ids, flatten.numbered_deliveries(documents, rules.team_aliases, offsets))
+        numbering = materialize(loading.numbering(verdicts, last_used_id))
+        draft.replace_matches(DELIVERY_TABLE, ids, loading.delivery_rows(raw, numbering))
 
     run_together(
         warehouse.spark,
         [
             merge_deliveries,
-            lambda: draft.replace_matches(MATCH_TABLE, ids, flatten.build_matches(documents, rules)),
-            lambda: draft.replace_matches(REJECTED_DOCUMENTS, parsed, rejected(parsed)),
+            lambda: draft.replace_matches(MATCH_TABLE, ids, matches),
+            lambda: draft.replace_matches(REJECTED_DOCUMENTS, match_ids(verdicts), loading.quarantine_rows(raw, verdicts)),
         ],
     )
     draft.publish()

@@ -13,7 +13,7 @@ from scorebook.operators.documents import files as match_files
 from scorebook.schemas import RAW_STORE, RAW_TABLE
 from scorebook.sources.match_files import read_match_files
 from scorebook.sources.scratch import materialize
-from scorebook.sources.store import Draft, Rewritten, Store
+from scorebook.sources.store import Draft, Rewritten, Store, match_ids
 
 REJECTED_FILES = "rejected_files"
 INGEST_LOG = "ingest_log"
@@ -47,11 +47,12 @@ def screen_into_quarantine(store: Store, files: DataFrame) -> DataFrame:
 def load_screened_files(draft: Draft, screened: DataFrame) -> Rewritten:
     """Upsert the good files into the raw table and quarantine the bad ones."""
     incoming = match_files.good_files(screened)
+    ids = match_ids(incoming)
     draft.create(RAW_TABLE, RAW_STORE)
     upserted, _ = run_together(
         draft.store.spark,
         [
-            lambda: draft.rewrite_matches(RAW_TABLE, incoming, lambda stored: match_files.upsert_raw(stored, incoming)),
+            lambda: draft.rewrite_matches(RAW_TABLE, ids, lambda stored: match_files.upsert_raw(stored, incoming)),
             lambda: quarantine_files(draft, screened),
         ],
     )

@@ -9,17 +9,15 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.concurrency import run_together
 from scorebook.distributed.sizing import spread_if_small
-from scorebook.functions.cleaning import ball_details
-from scorebook.operators.documents import flatten
-from scorebook.operators.documents.parsing import accepted, parse_documents, rejected
+from scorebook.operators.documents import loading
 from scorebook.operators.documents.rules import CleaningRules
-from scorebook.operators.quality.integrity import length_fault, require_integrity
-from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, MATCHES, RAW_MATCHES, RAW_TABLE
+from scorebook.operators.quality.integrity import require_integrity
+from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, RAW_TABLE
 from scorebook.sources.store import Draft, Store, Table, Version
 
 REJECTED_DOCUMENTS = "rejected_documents"
@@ -61,29 +59,6 @@ class _Steps:
             (self._draft.store.root / folder).remove_when_spark_exits()
 
 
-def _first(faults: Column) -> Column:
-    return F.get(F.array_compact(faults), 0)
-
-
-def _screened(raw: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Parsed documents with every ``reason`` for quarantine that needs no join. Only those keep their text."""
-    match = F.struct(*flatten.match_fields(rules))
-    in_match = length_fault(MATCH_TABLE, {name: match[name] for name in MATCHES.names[1:] if name not in flatten.TEAM_COLUMNS})
-    in_balls = _first(F.transform(flatten.all_deliveries(), lambda ball: length_fault(DELIVERY_TABLE, ball_details(ball))))
-    reason = F.coalesce("reason", in_match, in_balls)
-    screened = parse_documents(raw).withColumns({"reason": reason, "delivery_count": flatten.delivery_count()})
-    return screened.withColumn("doc", F.when(F.col("reason").isNotNull(), F.col("doc")))
-
-
-def _team_faults(documents: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The matches with a team name that is over its limit once it is cleaned."""
-    in_match = length_fault(MATCH_TABLE, {name: F.col(name) for name in flatten.TEAM_COLUMNS})
-    in_innings = length_fault(DELIVERY_TABLE, {"batting_team": F.col("batting_team")})
-    matches = flatten.build_matches(documents, rules).select("match_id", in_match.alias("reason"))
-    innings = flatten.innings_with_play(documents, rules.team_aliases).select("match_id", in_innings.alias("reason"))
-    return matches.union(innings).dropna().groupBy("match_id").agg(F.max("reason").alias("reason"))
-
-
 def rebuild_warehouse(raw_store: Store, warehouse: Store, rules: CleaningRules) -> Version:
     """Replace both tables with the cleaned, flattened and numbered documents of the raw store.
 
@@ -91,22 +66,21 @@ def rebuild_warehouse(raw_store: Store, warehouse: Store, rules: CleaningRules)
     reason. Raises ``IntegrityError``, and publishes nothing, if the new tables break a constraint.
     """
     source = raw_store.version()
-    raw = spread_if_small(source.read(RAW_TABLE).select(*RAW_MATCHES.names), "match_id")
+    raw = spread_if_small(source.read(RAW_TABLE), "match_id")
     draft = warehouse.draft()
     steps = _Steps(draft, source, rules)
 
-    screened = steps.working_table("documents", lambda: _screened(raw, rules))
-    misnamed = steps.working_table("team_faults", lambda: _team_faults(accepted(screened), rules))
-    documents = accepted(screened).join(misnamed, "match_id", "left_anti")
-    matches, offsets, _ = run_together(
+    outlines = steps.working_table("outlines", lambda: loading.outlines(raw))
+    verdicts = steps.working_table("verdicts", lambda: loading.verdicts(outlines, rules, enforce_limits=True))
+    matches, numbering, _ = run_together(
         warehouse.spark,
         [
-            lambda: steps.table(MATCH_TABLE, lambda: flatten.build_matches(documents, rules)),
-            lambda: steps.working_table("id_offsets", lambda: flatten.id_offsets(documents)),
-            lambda: steps.table(REJECTED_DOCUMENTS, lambda: rejected(screened).unionByName(misnamed.join(raw, "match_id"))),
+            lambda: steps.table(MATCH_TABLE, lambda: loading.match_rows(verdicts)),
+            lambda: steps.working_table("numbering", lambda: loading.numbering(verdicts)),
+            lambda: steps.table(REJECTED_DOCUMENTS, lambda: loading.quarantine_rows(source.read(RAW_TABLE), verdicts)),
         ],
     )
-    deliveries = steps.table(DELIVERY_TABLE, lambda: flatten.numbered_deliveries(accepted(screened), rules.team_aliases, offsets))
+    deliveries = steps.table(DELIVERY_TABLE, lambda: loading.delivery_rows(raw, numbering))
 
     require_integrity(matches, deliveries)
     version = draft.publish(raw_store=str(raw_store.root), raw_version=source.number)

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     MapType,
@@ -13,7 +14,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, INT, LONG, DATE, INSTANT = StringType(), IntegerType(), LongType(), DateType(), TimestampType()
+TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+DATE, INSTANT = DateType(), TimestampType()
 
 
 def record(**fields: DataType) -> StructType:

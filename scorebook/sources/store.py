@@ -7,7 +7,7 @@ earlier version can still be read. A store expects one writer at a time; a secon
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
@@ -20,8 +20,10 @@ from scorebook.sources.file_formats import read_files, write_files
 from scorebook.sources.scratch import materialize, scratch_path
 from scorebook.sources.storage import Location, is_hidden
 
-# Files this small are cheaper to rewrite than to search, and rewriting them stops small files from piling up.
+# Files this small are cheaper to read than to search, and are merged when there are many.
 SMALL_FILE_BYTES = 2**20
+MAX_SMALL_FILES = 64
+COMPACTED_FILE_BYTES = 64 * 2**20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -38,11 +40,16 @@ class Rewritten(NamedTuple):
     before: DataFrame
     after: DataFrame
 
+    def net(self, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+        """The new rows and the negated old ones: what must be added to totals that counted the old ones."""
+        taken_back = self.before.select(*keys, *[-F.col(name) for name in sums])
+        return self.after.select(*keys, *sums).union(taken_back)
+
 
 def match_ids(rows: DataFrame) -> DataFrame:
-    """The match ids in ``rows``, in a form whose size Spark knows, so that it can choose how to join them."""
-    ids = rows.select("match_id")
-    return ids if fits_broadcast(ids) else materialize(ids.distinct())
+    """The distinct match ids in ``rows``, in a form whose size Spark knows, so that it can choose how to join them."""
+    ids = rows.select("match_id").distinct()
+    return ids if fits_broadcast(ids) else materialize(ids)
 
 
 @dataclass(frozen=True)
@@ -170,12 +177,16 @@ class Draft:
         self.tables[name] = Table(added.schema, earlier + added.parts)
         return self.store.scan(added)
 
+    def read_matches(self, name: str, ids: DataFrame) -> DataFrame:
+        """The rows of some ``match_ids``, from only the files that hold any."""
+        holding = self._files_holding(self.tables[name], ids)
+        return self.store.scan(self.tables[name].only(lambda file, size: file in holding)).join(ids, "match_id", "left_semi")
+
     def rewrite_matches(self, name: str, ids: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Rewritten:
-        """Replace the rows of the matches in ``ids`` by ``rewrite(their stored rows)``.
+        """Replace the rows of some ``match_ids`` by ``rewrite(their stored rows)``.
 
         Only files that hold one of these matches are read in full and written again.
         """
-        ids = match_ids(ids)
         table = self.tables[name]
         affected = self._files_holding(table, ids)
         stored = self.store.scan(table.only(lambda file, size: file in affected))
@@ -185,13 +196,22 @@ class Draft:
         written = self.append(name, bystanders.unionByName(rewrite(before)).select(*stored.columns))
         return Rewritten(before, written.join(ids, "match_id", "left_semi"))
 
-    def replace_matches(self, name: str, ids: DataFrame, rows: DataFrame) -> None:
+    def replace_matches(self, name: str, ids: DataFrame, rows: DataFrame) -> Rewritten:
         """Remove the matches in ``ids`` from a table and add ``rows`` in their place."""
         self.create(name, rows.schema)
-        self.rewrite_matches(name, ids, lambda stored: rows)
+        return self.rewrite_matches(name, ids, lambda stored: rows)
+
+    def compact(self) -> None:
+        """Merge the small files of each table that has gathered too many, as one that grows batch by batch does."""
+        for name, table in list(self.tables.items()):
+            sizes = [size for part in table.parts for size in part.files.values() if size <= SMALL_FILE_BYTES]
+            if len(sizes) > MAX_SMALL_FILES:
+                small = self.store.scan(table.only(lambda file, size: size <= SMALL_FILE_BYTES))
+                self.tables[name] = table.only(lambda file, size: size > SMALL_FILE_BYTES)
+                self.append(name, small.coalesce(sum(sizes) // COMPACTED_FILE_BYTES + 1))
 
     def _files_holding(self, table: Table, ids: DataFrame) -> set[str]:
-        """Names of the files to rewrite, found by scanning the key column alone."""
+        """Names of the files that may hold these matches, found by scanning the key column alone."""
         names = {name for part in table.parts for name, size in part.files.items() if size <= SMALL_FILE_BYTES}
         large = table.only(lambda file, size: file not in names)
         if large.parts:

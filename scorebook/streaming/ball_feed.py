@@ -1,122 +1,136 @@
-"""Live tables fed by the scorers' messages, which come repeated, corrected and out of order."""
+"""Live tables fed by the scorers' messages, which come repeated, corrected and out of order.
+
+Most jobs append each batch to a narrow log and recompute the batch's matches from their logged messages. A table
+therefore always equals its batch definition over everything received, whatever the order of arrival.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
+from scorebook.distributed.concurrency import run_together
 from scorebook.functions.arithmetic import total
 from scorebook.operators import live
-from scorebook.schemas import BALL_FEED, BALL_KEY, INSTANT, INT, LONG, TEXT, record
-from scorebook.sources.store import Draft, Rewritten, match_ids
+from scorebook.schemas import BALL_FEED, BALL_KEY, DOUBLE, INSTANT, INT, LONG, TEXT, record
+from scorebook.sources.store import Draft, match_ids
 from scorebook.streaming.runner import StreamJob
 
+CURRENT_BALLS = StructType([field for field in BALL_FEED if field.name != "sent_at"])
+SCOREBOARD = record(
+    match_id=LONG,
+    inning=INT,
+    runs=LONG,
+    wickets=LONG,
+    legal_balls=LONG,
+    run_rate=DOUBLE,
+    last_batter=TEXT,
+    last_bowler=TEXT,
+)
+CAP_RACE = record(season=TEXT, race_position=LONG, batter=TEXT, total_runs=LONG, balls_faced=LONG)
+SCORING_WINDOWS = record(match_id=LONG, window_start=INSTANT, balls=LONG, runs=LONG, wickets=LONG, late_balls=LONG)
+PLAY_SESSIONS = record(match_id=LONG, session_start=INSTANT, session_end=INSTANT, balls=LONG, runs=LONG, wickets=LONG)
+CORRECTION_LOG = record(message_id=LONG, amended_message_id=LONG, match_id=LONG, runs_change=INT, wickets_change=INT)
+
 _VERSIONED_BALL = (*BALL_KEY, "revision", "message_id")
+_TIMED_REPORT = ("message_id", "match_id", "revision", "bowled_at", "total_runs", "is_wicket")
 
 
-def _upsert_balls(draft: Draft, table: str, messages: DataFrame, ids: DataFrame) -> Rewritten:
-    """Keep the current message of every ball in ``table``."""
-    draft.create(table, messages.schema)
-    return draft.rewrite_matches(table, ids, lambda stored: live.current_messages(stored.unionByName(messages)))
+def _logging_job(
+    table: str, schema: StructType, columns: tuple[str, ...], refresh: Callable[[Draft, DataFrame, DataFrame], None]
+) -> StreamJob:
+    """A job that calls ``refresh`` with the ids of each batch's matches and all their messages so far."""
+    log = f"{table}_messages"
 
+    def update(draft: Draft, batch: DataFrame) -> None:
+        ids = match_ids(batch)
+        draft.create(log, batch.schema)
+        messages = draft.read_matches(log, ids).unionByName(batch)
+        run_together(draft.store.spark, [lambda: draft.append(log, batch), lambda: refresh(draft, ids, messages)])
 
-def _log_unseen(draft: Draft, table: str, messages: DataFrame, ids: DataFrame) -> Rewritten:
-    """Append the messages that ``table`` lacks. Returns the earlier messages of their matches, and the new ones."""
-    draft.create(table, messages.schema)
-    seen = draft.read(table).join(ids, "match_id", "left_semi")
-    unseen = messages.distinct().join(seen, "message_id", "left_anti").select(*messages.columns)
-    return Rewritten(seen, draft.append(table, unseen))
+    return StreamJob(table, schema, columns, update)
 
 
-def current_balls() -> StreamJob:
-    """A delivery table with one row per ball: its latest revision."""
-    schema = StructType([field for field in BALL_FEED if field.name != "sent_at"])
+def _per_match_job(
+    table: str, schema: StructType, columns: tuple[str, ...], compute: Callable[[DataFrame], DataFrame]
+) -> StreamJob:
+    """A job whose rows for a match are ``compute`` of that match's messages."""
 
-    def update(draft: Draft, messages: DataFrame) -> None:
-        _upsert_balls(draft, "current_balls", messages, match_ids(messages))
+    def refresh(draft: Draft, ids: DataFrame, messages: DataFrame) -> None:
+        draft.replace_matches(table, ids, compute(messages))
 
-    return StreamJob("current_balls", schema, lambda feed: feed.select(*schema.names), update)
+    return _logging_job(table, schema, columns, refresh)
 
 
-def live_scoreboard() -> StreamJob:
-    """Each innings' score. It is recomputed from the match's current balls, so a correction can lower it."""
-    schema = record(
-        match_id=LONG, inning=INT, runs=LONG, wickets=LONG, legal_balls=LONG, run_rate=DoubleType(), last_batter=TEXT, last_bowler=TEXT
-    )
-    needed = (*_VERSIONED_BALL, "batter", "bowler", "total_runs", "is_wicket", "extra_type")
-
-    def update(draft: Draft, messages: DataFrame) -> None:
-        ids = match_ids(messages)
-        balls = _upsert_balls(draft, "scoreboard_balls", messages, ids)
-        draft.replace_matches("scoreboard", ids, live.scoreboard(balls.after))
+def current_balls() -> StreamJob:
+    """A delivery table with one row per ball: its latest revision. The table is its own memory."""
 
-    return StreamJob("scoreboard", schema, lambda feed: feed.select(*needed), update)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        def upsert(stored: DataFrame) -> DataFrame:
+            return live.current_messages(stored.unionByName(batch))
 
+        draft.rewrite_matches("current_balls", match_ids(batch), upsert)
 
-def cap_race(matches: DataFrame, places: int = 10) -> StreamJob:
-    """Each season's top run scorers. Season totals take back a match's old balls and add its new ones."""
-    schema = record(season=TEXT, race_position=LONG, batter=TEXT, total_runs=LONG, balls_faced=LONG)
-    needed = (*_VERSIONED_BALL, "batter", "batsman_runs")
-    sums = ("total_runs", "balls_faced")
-
-    def batting(balls: DataFrame, sign: int) -> DataFrame:
-        return (
-            balls.dropna(subset=["batter"])
-            .groupBy("match_id", "batter")
-            .agg((sign * total("batsman_runs")).alias("total_runs"), (sign * F.count("*")).alias("balls_faced"))
-        )
+    return StreamJob("current_balls", CURRENT_BALLS, tuple(CURRENT_BALLS.names), update)
 
-    def update(draft: Draft, messages: DataFrame) -> None:
-        balls = _upsert_balls(draft, "cap_race_balls", messages, match_ids(messages))
-        changes = batting(balls.after, 1).union(batting(balls.before, -1)).join(matches, "match_id", "left")
-        changes = changes.select("season", "batter", *sums)
-        draft.create("season_batting", changes.schema)
-        totals = draft.read("season_batting").union(changes).groupBy("season", "batter")
-        totals = totals.agg(*[F.sum(name).alias(name) for name in sums]).where(F.col("balls_faced") > 0)
-        draft.replace("cap_race", live.cap_race(draft.replace("season_batting", totals), places))
 
-    return StreamJob("cap_race", schema, lambda feed: feed.select(*needed), update)
+def live_scoreboard() -> StreamJob:
+    """Each innings' score from its current balls, so a correction can lower it or take back a wicket."""
 
+    def compute(messages: DataFrame) -> DataFrame:
+        return live.scoreboard(live.current_messages(messages))
 
-def _timed_reports(feed: DataFrame) -> DataFrame:
-    return live.first_reports(feed).select("message_id", "match_id", "bowled_at", "sent_at", "total_runs", "is_wicket")
+    columns = (*_VERSIONED_BALL, "batter", "bowler", "total_runs", "is_wicket", "extra_type")
+    return _per_match_job("scoreboard", SCOREBOARD, columns, compute)
 
 
 def scoring_windows() -> StreamJob:
-    """Each match's sliding half-hour windows. A report is added to its three windows however late it comes."""
-    schema = record(match_id=LONG, window_start=INSTANT, balls=LONG, runs=LONG, wickets=LONG, late_balls=LONG)
-    keys, sums = schema.names[:2], schema.names[2:]
-
-    def update(draft: Draft, reports: DataFrame) -> None:
-        ids = match_ids(reports)
-        added = live.scoring_windows(_log_unseen(draft, "window_reports", reports, ids).after)
-        draft.rewrite_matches(
-            "scoring_windows", ids, lambda stored: stored.unionByName(added).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
-        )
+    """Each match's sliding half-hour windows. A report counts in its three windows however late it comes."""
 
-    return StreamJob("scoring_windows", schema, _timed_reports, update)
+    def compute(messages: DataFrame) -> DataFrame:
+        return live.scoring_windows(live.first_reports(messages))
 
+    return _per_match_job("scoring_windows", SCORING_WINDOWS, (*_TIMED_REPORT, "sent_at"), compute)
 
-def play_sessions(break_seconds: int = 600) -> StreamJob:
-    """Each match's unbroken periods of play. A late report can join two stored sessions into one."""
-    schema = record(match_id=LONG, session_start=INSTANT, session_end=INSTANT, balls=LONG, runs=LONG, wickets=LONG)
 
-    def update(draft: Draft, reports: DataFrame) -> None:
-        ids = match_ids(reports)
-        added = live.as_sessions(_log_unseen(draft, "session_reports", reports, ids).after)
-        draft.rewrite_matches("play_sessions", ids, lambda stored: live.merge_sessions(stored.unionByName(added), break_seconds))
+def play_sessions() -> StreamJob:
+    """Each match's unbroken periods of play. A late report can join two of them into one."""
 
-    return StreamJob("play_sessions", schema, _timed_reports, update)
+    def compute(messages: DataFrame) -> DataFrame:
+        return live.play_sessions(live.first_reports(messages))
 
+    return _per_match_job("play_sessions", PLAY_SESSIONS, _TIMED_REPORT, compute)
 
-def correction_log(within_seconds: int = 3600) -> StreamJob:
+
+def correction_log() -> StreamJob:
     """A log of what each correction changed. A pair is appended once, when the later of its two messages arrives."""
-    schema = record(message_id=LONG, amended_message_id=LONG, match_id=LONG, runs_change=INT, wickets_change=INT)
-    needed = (*_VERSIONED_BALL, "sent_at", "total_runs", "is_wicket")
 
-    def update(draft: Draft, messages: DataFrame) -> None:
-        earlier, new = _log_unseen(draft, "logged_messages", messages, match_ids(messages))
-        of_new_corrections = live.correction_pairs(new, new.unionByName(earlier), within_seconds)
-        of_waiting_corrections = live.correction_pairs(earlier, new, within_seconds)
-        draft.append("correction_log", of_new_corrections.union(of_waiting_corrections))
+    def refresh(draft: Draft, ids: DataFrame, messages: DataFrame) -> None:
+        logged = draft.read_matches("correction_log", ids)
+        pairs = live.correction_pairs(messages)
+        draft.append("correction_log", pairs.join(logged, ["message_id", "amended_message_id"], "left_anti"))
+
+    columns = (*_VERSIONED_BALL, "sent_at", "total_runs", "is_wicket")
+    return _logging_job("correction_log", CORRECTION_LOG, columns, refresh)
+
+
+def cap_race(matches: DataFrame, places: int = 10) -> StreamJob:
+    """Each season's top run scorers. The season totals take back a match's old scores and add its new ones."""
+    sums = {"total_runs": total("batsman_runs"), "balls_faced": F.count("*")}
+
+    def refresh(draft: Draft, ids: DataFrame, messages: DataFrame) -> None:
+        scores = (
+            live.current_messages(messages)
+            .where(F.col("batter").isNotNull())
+            .groupBy("match_id", "batter")
+            .agg(*[value.alias(name) for name, value in sums.items()])
+            .join(matches.select("match_id", "season"), "match_id", "left")
+        )
+        changes = draft.replace_matches("match_batting", ids, scores).net(["season", "batter"], list(sums))
+        draft.create("season_batting", changes.schema)
+        totals = draft.read("season_batting").union(changes).groupBy("season", "batter")
+        totals = totals.agg(*[F.sum(name).alias(name) for name in sums]).where(F.col("balls_faced") > 0)
+        draft.replace("cap_race", live.cap_race(draft.replace("season_batting", totals), places))
 
-    return StreamJob("correction_log", schema, lambda feed: feed.select(*needed), update)
+    return _logging_job("cap_race", CAP_RACE, (*_VERSIONED_BALL, "batter", "batsman_runs"), refresh)

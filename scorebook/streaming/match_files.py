@@ -1,70 +1,64 @@
-"""Live tables fed by landed match files, as rows of (file_name, drop_no, doc)."""
+"""Live tables fed by landed match files, as rows of (drop_no, file_name, doc)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from scorebook.distributed.joins import first_per_group, union_all
+from scorebook.distributed.joins import first_per_group
 from scorebook.functions import cleaning
-from scorebook.operators.documents import files as match_files
+from scorebook.operators.documents.files import match_id_from_filename, screen_files
 from scorebook.operators.documents.flatten import all_deliveries
 from scorebook.operators.documents.parsing import parse_documents
 from scorebook.operators.reports.scoring import SCORING_SUMS, match_scoring, season_sums, with_run_rate
 from scorebook.plans.ingest import load_screened_files
-from scorebook.schemas import LONG, RAW_STORE, RAW_TABLE, TEXT, record
+from scorebook.schemas import DOUBLE, LONG, RAW_STORE, RAW_TABLE, TEXT, record
 from scorebook.sources.scratch import materialize
-from scorebook.sources.store import Draft
+from scorebook.sources.store import Draft, match_ids
 from scorebook.streaming.runner import StreamJob
 
+SEASON_TRENDS = record(
+    season=TEXT, total_matches=LONG, total_runs=LONG, total_fours=LONG, total_sixes=LONG, season_run_rate=DOUBLE
+)
+
 _FILE_KEY = ["drop_no", "file_name"]
+_FILE_COLUMNS = (*_FILE_KEY, "doc")
 
 
 def ingest_files() -> StreamJob:
     """The raw store, with its quarantine. A late file of an old drop never overwrites that of a newer one."""
 
-    def prepare(files: DataFrame) -> DataFrame:
-        return match_files.screen_files(files.select(*_FILE_KEY, "doc"))
-
-    def update(draft: Draft, screened: DataFrame) -> None:
-        load_screened_files(draft, materialize(screened))
+    def update(draft: Draft, files: DataFrame) -> None:
+        load_screened_files(draft, materialize(screen_files(files)))
 
-    return StreamJob(RAW_TABLE, RAW_STORE, prepare, update)
+    return StreamJob(RAW_TABLE, RAW_STORE, _FILE_COLUMNS, update)
 
 
 def _file_figures(files: DataFrame) -> DataFrame:
-    """What each good file would add to its season. One that cannot be loaded, or has no play, adds nothing."""
-    documents = parse_documents(files.dropDuplicates(_FILE_KEY)).where(~F.col("reason").eqNullSafe("bad_json"))
-    balls = documents.select(
-        "match_id",
-        *_FILE_KEY,
-        cleaning.season(F.col("info")).alias("season"),
-        F.when(F.col("reason").isNull(), all_deliveries()).alias("balls"),
-    ).select("*", F.posexplode_outer("balls").alias("place", "delivery"))
-    details = balls.withColumns({"played": F.col("place").isNotNull(), **cleaning.ball_details(F.col("delivery"))})
-    return match_scoring(details, *_FILE_KEY, "season", "played")
+    """What each good file would add to its season. One that cannot be loaded, or has no play, adds zeros."""
+    named = match_id_from_filename(files).where(F.col("match_id").isNotNull() & F.is_valid_utf8("doc"))
+    balls = (
+        parse_documents(named.distinct())
+        .where(~F.col("reason").eqNullSafe("bad_json"))
+        .withColumn("season", cleaning.season(F.col("info")))
+        .select("*", F.posexplode_outer(F.when(F.col("reason").isNull(), all_deliveries())).alias("place", "delivery"))
+        .withColumns({"played": F.col("place").isNotNull().cast("int"), **cleaning.ball_details(F.col("delivery"))})
+    )
+    figures = match_scoring(balls, *_FILE_KEY, "season", "played")
+    return figures.withColumns({name: F.col(name) * F.col("played") for name in SCORING_SUMS}).drop("played")
 
 
 def season_trends() -> StreamJob:
     """The season report. When a file replaces a match, the match's old figures are taken back from their season."""
-    schema = record(season=TEXT, total_matches=LONG, total_runs=LONG, total_fours=LONG, total_sixes=LONG, season_run_rate=DoubleType())
-
-    def prepare(files: DataFrame) -> DataFrame:
-        keyed = match_files.match_id_from_filename(files.select(*_FILE_KEY, "doc"))
-        return keyed.where(F.col("match_id").isNotNull() & F.is_valid_utf8("doc"))
-
-    def signed(figures: DataFrame, sign: int) -> DataFrame:
-        return figures.where("played").select("season", *[(sign * F.col(name)).alias(name) for name in SCORING_SUMS])
 
     def update(draft: Draft, files: DataFrame) -> None:
         arrived = materialize(_file_figures(files))
-        newest_first = [F.desc(name) for name in _FILE_KEY]
+
+        def newest(stored: DataFrame) -> DataFrame:
+            return first_per_group(stored.unionByName(arrived), ["match_id"], [F.desc(name) for name in _FILE_KEY])
+
         draft.create("match_figures", arrived.schema)
-        figures = draft.rewrite_matches(
-            "match_figures", arrived, lambda stored: first_per_group(stored.unionByName(arrived), ["match_id"], newest_first)
-        )
-        changes = [signed(figures.after, 1), signed(figures.before, -1)]
-        draft.create("season_sums", changes[0].schema)
-        sums = season_sums(union_all([draft.read("season_sums"), *changes])).where(F.col("total_matches") > 0)
+        changes = draft.rewrite_matches("match_figures", match_ids(arrived), newest).net(["season"], SCORING_SUMS)
+        draft.create("season_sums", changes.schema)
+        sums = season_sums(draft.read("season_sums").union(changes)).where(F.col("total_matches") > 0)
         draft.replace("season_trends", with_run_rate(draft.replace("season_sums", sums)))
 
-    return StreamJob("season_trends", schema, prepare, update)
+    return StreamJob("season_trends", SEASON_TRENDS, _FILE_COLUMNS, update)

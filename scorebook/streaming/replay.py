@@ -1,23 +1,31 @@
 """Playing a recorded table through a streaming job, to backfill a live table or to rehearse a change."""
 
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.distributed.concurrency import run_together
 from scorebook.sources.scratch import scratch_path
-from scorebook.sources.storage import Location, is_hidden
+from scorebook.sources.storage import Location
 from scorebook.sources.store import Store
 from scorebook.streaming.runner import StreamJob, read_inbox, start
 
 
-def _write_waves(recording: DataFrame, arrival: str, waves: int) -> list[Location]:
-    """The recording cut into folders of about equal size, in order of arrival."""
+def _write_waves(recording: DataFrame, columns: tuple[str, ...], arrival: str, waves: int) -> list[Location]:
+    """Some columns of the recording, cut into folders of about equal size, in order of arrival."""
     spark = recording.sparkSession
     moment = F.unix_micros(arrival)
-    cuts = recording.select(F.percentile_approx(moment, [(wave + 1) / waves for wave in range(waves)], 100)).first()[0]
-    wave = sum(((moment > cut).cast("int") for cut in cuts or []), F.lit(0))
-    staging = Location(spark, scratch_path(spark, "waves"))
-    recording.withColumn("wave", F.format_string("%06d", wave)).write.partitionBy("wave").parquet(str(staging))
-    return [staging / name for name in sorted(staging.names()) if not is_hidden(name)]
+    levels = [wave / waves for wave in range(1, waves)]
+    cuts = recording.select(F.percentile_approx(moment, [0.0, *levels], 100)).first()[0]
+    if cuts is None:
+        return []
+    reached = [F.lit(True), *[F.col(arrival) >= F.timestamp_micros(F.lit(cut)) for cut in cuts[1:]], F.lit(False)]
+    folders = [scratch_path(spark, "wave") for _ in range(waves)]
+    parts = [recording.where(begun & ~over).select(*columns) for begun, over in pairwise(reached)]
+    run_together(spark, [partial(part.write.parquet, folder) for part, folder in zip(parts, folders)])
+    return [Location(spark, folder) for folder in folders]
 
 
 def replay(job: StreamJob, recording: DataFrame, arrival: str, store: Store, waves: int = 3, waves_per_run: int = 2) -> DataFrame:
@@ -29,7 +37,7 @@ def replay(job: StreamJob, recording: DataFrame, arrival: str, store: Store, wav
     spark = store.spark
     inbox = Location(spark, scratch_path(spark, "inbox"))
     inbox.make_folder()
-    folders = list(enumerate(_write_waves(recording, arrival, waves)))
+    folders = list(enumerate(_write_waves(recording, job.columns, arrival, waves)))
     for first in range(0, max(len(folders), 1), waves_per_run):
         query = start(job, read_inbox(spark, str(inbox), recording.schema), store)
         try:

@@ -15,12 +15,12 @@ from scorebook.sources.store import Draft, Store
 class StreamJob:
     """A table that is kept current from a stream.
 
-    ``prepare`` filters and narrows the stream. ``update`` folds one prepared batch into a draft of the store.
+    ``update`` folds one batch, cut down to the stream's ``columns`` that the job needs, into a draft of the store.
     """
 
     table: str
     schema: StructType
-    prepare: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...]
     update: Callable[[Draft, DataFrame], None]
 
 
@@ -48,8 +48,9 @@ def start(job: StreamJob, stream: DataFrame, store: Store, **trigger) -> Streami
         draft = store.draft()
         if batch_id > draft.base.labels.get(progress, -1):
             job.update(draft, batch)
+            draft.compact()
             draft.publish(**{progress: batch_id})
 
-    writer = job.prepare(stream).writeStream.foreachBatch(apply_batch)
+    writer = stream.select(*job.columns).writeStream.foreachBatch(apply_batch)
     writer = writer.option("checkpointLocation", str(store.root / f"_streams/{job.table}"))
     return (writer.trigger(**trigger) if trigger else writer).start()

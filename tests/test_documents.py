@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebook import plain_sql, schemas
 from scorebook.distributed import sizing
-from scorebook.operators.documents import census, files, flatten, parsing, profiling, queries
+from scorebook.operators.documents import census, files, flatten, loading, parsing, profiling, queries
 from scorebook.operators.documents.rules import MAX_CITY_RULES, CleaningRules, ordered_city_rules
 from tests.support import assert_equals_sql, assert_rows, bag, document, frame, plan_of, raw
 from tests.worked_example import FINAL
@@ -103,9 +103,9 @@ def test_cities_are_inferred_only_from_a_named_venue(spark):
 
 
 def test_balls_are_flattened_and_numbered_in_playing_order(spark):
-    documents = parsing.scan_raw(raw(spark, {101: FINAL})).withColumn("delivery_count", flatten.delivery_count())
-    offsets = flatten.id_offsets(documents, last_used_id=10)
-    built = flatten.numbered_deliveries(documents, CleaningRules.defaults(spark).team_aliases, offsets)
+    stored = raw(spark, {101: FINAL})
+    verdicts = loading.verdicts(loading.outlines(stored), CleaningRules.defaults(spark), enforce_limits=True)
+    built = loading.delivery_rows(stored, loading.numbering(verdicts, last_used_id=10))
     first, second, not_out = (101, 1, KINGS, CAPITALS, 0), (101, 2, CAPITALS, KINGS, 15), (0, None, None, None)
     assert built.dtypes == frame(spark, [], schemas.DELIVERIES).dtypes
     assert_rows(
