@@ -1,10 +1,9 @@
 """Graph algorithms as repeated joins. Each pass is written to the checkpoint folder, so none is ever redone."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.distributed.joins import attach
 from scorebook.sources.scratch import materialize, materialize_with
 
 ENDS = ("source", "target")
@@ -39,7 +38,7 @@ def _leaders(edges: DataFrame, draw: int, hops: int) -> DataFrame:
 
     best = lowest(edges, F.least(*map(ticket, ENDS)))
     for _ in range(hops - 1):
-        best = lowest(both_ways(edges).join(best.withColumnRenamed("node", "source"), "source"), F.col("ticket"))
+        best = lowest(attach(both_ways(edges), best.toDF("source", "ticket"), "source"), F.col("ticket"))
     return best.select("node", F.col("ticket.holder").alias("component"))
 
 
@@ -97,40 +96,24 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         open_before = seen["open"]
 
 
-def _walk_step(shares: DataFrame, values: DataFrame, momentum: float) -> DataFrame:
-    """From each node's ``value`` and ``previous`` value, its next ones; ``stepped`` is the step without momentum."""
-    inflow = shares.join(values.withColumnRenamed("node", "source"), "source").groupBy(F.col("target").alias("node"))
-    return inflow.agg(
-        F.expr("1 + sum(share * value) AS stepped"),
-        F.expr("max(if(source = target, value, NULL)) AS previous"),
-        F.expr("max(if(source = target, previous, NULL)) AS older"),
-    ).withColumn("value", F.expr(f"stepped + {momentum}D * (stepped - older)"))
-
-
 def page_rank(
-    nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 2e-3, steps_per_pass: int = 5
+    nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 2e-3, steps_per_pass: int = 8
 ) -> DataFrame:
     """Add the PageRank ``score`` to ``numbered`` nodes, given the ``chance`` of each (source, target) move.
 
-    Solves x = 1 + damping * P'x, whose solution is proportional to PageRank even if some nodes have no moves, so
-    the steps of a pass need no global sum between them. Momentum (second-order Richardson iteration) saves most
-    of the steps when links tend to run both ways; on other graphs it is dropped as soon as it fails to help.
-    It stops once the largest relative change, continued geometrically, is within ``tolerance``.
+    Iterates x = 1 + damping * P'x, whose solution is proportional to PageRank even if some nodes have no moves,
+    so the steps of a pass need no global sum between them and share one shuffle of the moves. It stops once the
+    largest relative change, continued geometrically, is within ``tolerance``.
     """
-    # A move of chance 0 from each node to itself keeps it in every step, along with its earlier values.
+    # A move of chance 0 from each node to itself keeps it in every step, along with its previous value.
     stays = nodes.select("node", "node", F.lit(0.0))
     shares = materialize(moves.select(*ENDS, (damping * F.col("chance")).alias("share")).union(stays))
-    values = nodes.select("node", *[F.lit(1 / (1 - damping)).alias(name) for name in ("value", "previous")])
-    momentum, earlier_residual = 2 / (1 + math.sqrt(1 - damping**2)) - 1, math.inf
-    change = F.abs(F.col("stepped") - F.col("previous"))
+    step = [F.expr("1 + sum(share * value) AS value"), F.expr("max(if(source = target, value, NULL)) AS previous")]
+    values = nodes.select(F.col("node").alias("source"), F.lit(1 / (1 - damping)).alias("value"))
     while True:
         for _ in range(steps_per_pass):
-            values = _walk_step(shares, values, momentum)
-        values, seen = materialize_with(
-            values, worst=F.max(change / F.greatest("stepped", F.lit(1.0))), residual=F.sum(change), total=F.sum("stepped")
-        )
-        if (seen["worst"] or 0.0) * damping / (1 - damping) <= tolerance:
-            return nodes.join(values.select("node", (F.col("stepped") / F.lit(seen["total"])).alias("score")), "node")
-        if seen["residual"] > damping**steps_per_pass * earlier_residual:
-            momentum = 0.0
-        earlier_residual = seen["residual"]
+            values = attach(shares, values, "source").groupBy(F.col("target").alias("source")).agg(*step)
+        values, seen = materialize_with(values, change=F.expr("max(abs(1 - previous / value))"), total=F.sum("value"))
+        if (seen["change"] or 0.0) * damping / (1 - damping) <= tolerance:
+            score = F.col("value") / F.lit(seen["total"])
+            return nodes.join(values.select(F.col("source").alias("node"), score.alias("score")), "node")

@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def attach(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join a per-key aggregate back to its rows in a shape that lets Spark split hot keys.
 
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. An aggregate
-    is already partitioned by its key and would be joined in place, leaving a hot key to one task, so it
-    is dealt out again first. That moves one row per key.
+    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. An aggregate is
+    already partitioned by its key and would be joined in place, leaving a hot key to one task. Restating its key
+    as an expression makes Spark shuffle it again, which moves one row per key.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    restated = summary.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
+    return rows.join(restated, list(keys), how)
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit before the shuffle as well, so a huge group sends ``count`` rows per input task.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import attach, top_per_group
+from scorebook.functions.arithmetic import clamp
 from scorebook.sources.scratch import materialize_with
 
 # Coordinates are expected to be standardised. The curve resolves this span; points beyond it are still exact.
@@ -42,7 +43,8 @@ def _z_order(axes: Sequence[str]) -> Column:
 
 def _with_search_radius(sites: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
     """Add a ``radius`` that holds ``count`` other sites, and the ``level`` of the grid to search it on."""
-    along_curve = Window.partitionBy("stretch").orderBy("z").rowsBetween(-_CURVE_NEIGHBOURS - count, _CURVE_NEIGHBOURS + count)
+    reach = _CURVE_NEIGHBOURS + count
+    along_curve = Window.partitionBy("stretch").orderBy("z").rowsBetween(-reach, reach)
     here = _coordinates(F.col("site"), axes)
     gaps = F.sort_array(F.transform("nearby", lambda other: distance(here, _coordinates(other, axes))))
     radius = F.coalesce(F.get(gaps, count) * (1 + 1e-9), F.lit(2.0**_COARSEST_LEVEL))
@@ -65,8 +67,9 @@ def _nearest_to_sites(sites: DataFrame, axes: Sequence[str], count: int) -> Data
 
     searches = sites.select("site", "radius", "level")
     for name, x in zip(cell, here):
-        searches = searches.withColumn(name, F.explode(F.sequence(F.floor((x - radius) / width), F.floor((x + radius) / width))))
-    closest_in_cell = [F.least(F.greatest(x, F.col(name) * width), (F.col(name) + 1) * width) for name, x in zip(cell, here)]
+        crossed = F.sequence(F.floor((x - radius) / width), F.floor((x + radius) / width))
+        searches = searches.withColumn(name, F.explode(crossed))
+    closest_in_cell = [clamp(x, F.col(name) * width, (F.col(name) + 1) * width) for name, x in zip(cell, here)]
     searches = searches.where(distance(here, closest_in_cell) <= radius)
 
     levels = F.array(*[F.lit(level) for level in sorted(seen["levels"])]).cast("array<long>")

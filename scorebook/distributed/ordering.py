@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from scorebook.functions.arithmetic import ColumnOrName, or_zero
+from scorebook.functions.arithmetic import ColumnOrName, named, or_zero
 from scorebook.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -39,7 +39,7 @@ def _with_carry(sliced: DataFrame, keys: Sequence[str], summaries: DataFrame, **
     place = F.struct(_SLICE, *keys)
     carry = summaries.select(
         place.alias("_place"),
-        F.when(continues, F.struct(*[value.alias(name) for name, value in carried.items()])).alias("_carry"),
+        F.when(continues, F.struct(*named(carried))).alias("_carry"),
     ).where(F.col("_carry").isNotNull())
     return sliced.join(F.broadcast(carry), place == F.col("_place"), "left")
 
@@ -54,7 +54,9 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     earlier = before(Window.partitionBy(*keys).orderBy(_SLICE))
     carried = _with_carry(sliced, keys, summaries, **{name: F.sum(name).over(earlier) for name in terms})
     in_slice = so_far(Window.partitionBy(_SLICE, *keys).orderBy(*order))
-    totals = [(or_zero(F.sum(term).over(in_slice)) + or_zero(f"_carry.{name}")).alias(name) for name, term in terms.items()]
+    totals = [
+        (or_zero(F.sum(term).over(in_slice)) + or_zero(f"_carry.{name}")).alias(name) for name, term in terms.items()
+    ]
     return carried.select(*rows.columns, *totals)
 
 

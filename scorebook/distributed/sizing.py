@@ -1,12 +1,9 @@
 """Plan choices that depend on the size of an input, made from Spark's statistics without running a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = 10 * 2**20
 
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate: file bytes for a scan, and a huge number when the size is unknown."""
@@ -17,6 +14,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= BROADCAST_BYTES
 
 
+def smallest_split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+
+
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all cores if the scan alone would leave most of them idle.
 
@@ -24,6 +25,6 @@ def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
     enough to fill the cluster are returned as they are and pay no shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if 2 * estimated_bytes(frame) < cores * _SMALLEST_SPLIT_BYTES:
+    if 2 * estimated_bytes(frame) < cores * smallest_split_bytes(frame.sparkSession):
         return frame.repartition(cores, key)
     return frame

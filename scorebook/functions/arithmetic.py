@@ -1,5 +1,6 @@
 """Arithmetic on columns: null handling, exactly rounded ratios and log-odds."""
 
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -13,6 +14,19 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def summed(names: Iterable[str]) -> list[Column]:
+    """The sum of each column under its own name, for adding up partial sums."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def all_known(*names: str) -> Column:
     """None of the columns is null. Unlike ``dropna``, this filter is pushed down to the files."""
     return reduce(and_, [F.col(name).isNotNull() for name in names])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.distributed.joins import attach, first_per_group
 from scorebook.distributed.ordering import consecutive_runs, moving_sum, running_totals
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import all_known, ratio, total
+from scorebook.functions.arithmetic import all_known, named, ratio, total
 from scorebook.functions.cleaning import FIELDER_SEPARATOR
 
 PLAYING_ORDER = ("match_date", "match_id")
@@ -30,10 +30,10 @@ def line_ups(deliveries: DataFrame) -> DataFrame:
 def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
     """Every batter's record against every bowler faced, beside their strike rate against all the others."""
     sums = {"balls_faced": F.count("*"), "runs": total("batsman_runs")}
-    contests = deliveries.dropna(subset=["batter", "bowler"])
+    contests = deliveries.where(all_known("batter", "bowler"))
     pairs = contests.groupBy("batter", "bowler").agg(
         F.countDistinct("match_id").alias("match_count"),
-        *[value.alias(name) for name, value in sums.items()],
+        *named(sums),
         measures.bowler_wickets().alias("dismissals"),
     )
     careers = contests.groupBy("batter").agg(*[value.alias(f"career_{name}") for name, value in sums.items()])

@@ -91,4 +91,4 @@ def venue_par_scores(matches: DataFrame, deliveries: DataFrame, history_days: in
             ratio(F.sum("runs").over(history), prior_matches, places=1).alias("par_score"),
         )
     )
-    return attach(scores, pars, ["venue", "match_date"]).select(*scores.columns, "prior_matches", "par_score")
+    return attach(scores, pars, "venue", "match_date").select(*scores.columns, "prior_matches", "par_score")

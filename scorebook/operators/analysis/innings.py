@@ -6,9 +6,9 @@ Playing order is ``delivery_id`` order. Windows here never span more than one ma
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.distributed.ordering import before, so_far
+from scorebook.distributed.ordering import so_far
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import or_zero, total
+from scorebook.functions.arithmetic import named, or_zero, summed, total
 from scorebook.schemas import INNINGS_KEY
 
 
@@ -61,31 +61,42 @@ def bowling_scorecards(deliveries: DataFrame) -> DataFrame:
         deliveries.where(F.col("bowler").isNotNull())
         .fillna(0, ["batsman_runs", "extra_runs"])
         .groupBy(*INNINGS_KEY, "bowler", "over_no")
-        .agg(*[value.alias(name) for name, value in sums.items()])
+        .agg(*named(sums))
         .groupBy(*INNINGS_KEY, "bowler")
-        .agg(F.count_if(complete & (F.col("runs_conceded") == 0)).alias("maidens"), *[F.sum(name).alias(name) for name in sums])
+        .agg(F.count_if(complete & (F.col("runs_conceded") == 0)).alias("maidens"), *summed(sums))
         .withColumn("economy", measures.runs_per_over("runs_conceded", "legal_balls"))
         .select(*INNINGS_KEY, "bowler", "legal_balls", "maidens", "runs_conceded", "wickets", "economy")
     )
 
 
 def partnerships(deliveries: DataFrame) -> DataFrame:
-    """Each innings cut into stands at its wickets. The wicket ball belongs to the stand that it ends."""
+    """Each innings cut into stands at its wickets. The wicket ball belongs to the stand that it ends.
+
+    One pass over an innings keeps its running figures, and only the first and last ball of each stand go on.
+    """
     innings = Window.partitionBy(*INNINGS_KEY)
+    in_play = innings.orderBy("delivery_id")
     fell = F.col("is_wicket") == 1
-    stands = (
-        deliveries.withColumn("stand_no", F.count_if(fell).over(before(innings.orderBy("delivery_id"))) + 1)
-        .groupBy(*INNINGS_KEY, "stand_no")
-        .agg(
-            F.min_by("batter", "delivery_id").alias("player_a"),
-            F.min_by("non_striker", "delivery_id").alias("player_b"),
-            total("total_runs").alias("runs"),
-            measures.legal_balls().alias("legal_balls"),
-            F.bool_or(fell).alias("ended_by_wicket"),
-        )
+    turning_points = deliveries.select(
+        *INNINGS_KEY,
+        "delivery_id",
+        fell.alias("ended_by_wicket"),
+        F.col("batter").alias("player_a"),
+        F.col("non_striker").alias("player_b"),
+        (F.count_if(fell).over(so_far(in_play)) + (~fell).cast("int")).alias("stand_no"),
+        or_zero(F.sum("total_runs").over(so_far(in_play))).alias("team_score"),
+        measures.legal_balls().over(so_far(in_play)).alias("team_balls"),
+        (fell | F.lag(fell, default=True).over(in_play) | F.lead(fell).over(in_play).isNull()).alias("turns"),
+    ).where("turns")
+    stands = turning_points.groupBy(*INNINGS_KEY, "stand_no").agg(
+        *[F.min_by(name, "delivery_id").alias(name) for name in ("player_a", "player_b")],
+        *[F.max_by(name, "delivery_id").alias(name) for name in ("team_score", "team_balls", "ended_by_wicket")],
     )
-    team_score = F.sum("runs").over(so_far(innings.orderBy("stand_no")))
-    return stands.select(*stands.columns[:-1], team_score.alias("team_score"), "ended_by_wicket")
+    added = [
+        (F.col(running) - F.lag(running, default=0).over(innings.orderBy("stand_no"))).alias(name)
+        for name, running in (("runs", "team_score"), ("legal_balls", "team_balls"))
+    ]
+    return stands.select(*INNINGS_KEY, "stand_no", "player_a", "player_b", *added, "team_score", "ended_by_wicket")
 
 
 def first_innings_scores(deliveries: DataFrame) -> DataFrame:

@@ -32,7 +32,10 @@ def season_sketches(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         deliveries.join(seasons, "match_id")
         .groupBy("season")
-        .agg(F.count("*").alias("delivery_count"), *[_sketch_of(columns).alias(name) for name, columns in SKETCHED.items()])
+        .agg(
+            F.count("*").alias("delivery_count"),
+            *[_sketch_of(columns).alias(name) for name, columns in SKETCHED.items()],
+        )
     )
 
 
@@ -59,7 +62,9 @@ def approx_score_quantiles(matches: DataFrame, deliveries: DataFrame, accuracy:
         .agg(total("total_runs").alias("score"))
         .join(matches, "match_id")
         .groupBy("season", "inning")
-        .agg(F.count("*").alias("innings_count"), *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)])
+        .agg(
+            F.count("*").alias("innings_count"), *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)]
+        )
     )
 
 

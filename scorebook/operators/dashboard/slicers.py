@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import total
+from scorebook.functions.arithmetic import named, summed, total
 
 
 def slice_seasons(matches: DataFrame, deliveries: DataFrame, seasons: Iterable[str]) -> tuple[DataFrame, DataFrame]:
@@ -28,13 +28,13 @@ def slicer_totals(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         "wickets": F.sum("is_wicket"),
         "legal_balls": measures.legal_balls(),
     }
-    added_up = [F.sum(name).alias(name) for name in sums]
+    added_up = summed(sums)
     match, cell = ["match_id", "season"], ["batting_team", "phase"]
     within_match = [match + subset for subset in (cell, ["batting_team"], ["phase"], [])]
     cell_keys = ["within", *cell]
     return (
         deliveries.groupBy("match_id", "batting_team", measures.phase_name().alias("phase"))
-        .agg(*[value.alias(name) for name, value in sums.items()])
+        .agg(*named(sums))
         .join(matches.select(*match), "match_id")
         .groupingSets(within_match, *match, *cell)
         .agg(F.grouping_id().alias("within"), *added_up)

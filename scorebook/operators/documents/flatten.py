@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.distributed.ordering import running_totals
 from scorebook.distributed.sizing import fits_broadcast
 from scorebook.functions import cleaning
-from scorebook.functions.arithmetic import or_zero
+from scorebook.functions.arithmetic import named, or_zero
 from scorebook.operators.documents.rules import CleaningRules, apply_renames, canonical_teams, with_renames
 from scorebook.schemas import BALL_COLUMNS, BALL_KEY, MATCHES
 
@@ -19,7 +19,7 @@ def match_fields(rules: CleaningRules) -> list[Column]:
     info = F.col("info")
     return [
         *cleaning.date_and_season(info),
-        *[name.alias(column) for column, name in cleaning.listed_teams(info).items()],
+        *named(cleaning.listed_teams(info)),
         info["toss"]["decision"].alias("toss_decision"),
         *cleaning.match_outcome(info),
         cleaning.player_of_match(info).alias("player_of_match"),
@@ -64,7 +64,9 @@ def _over_starts(sizes: Column) -> Column:
 
     def starts(overs: Column, position: Column) -> Column:
         earlier_innings = F.array(_added_up(_joined(F.slice(sizes, 1, position))))
-        return F.aggregate(overs, earlier_innings, lambda seen, size: F.array_append(seen, F.element_at(seen, -1) + size))
+        return F.aggregate(
+            overs, earlier_innings, lambda seen, size: F.array_append(seen, F.element_at(seen, -1) + size)
+        )
 
     return F.transform(sizes, starts)
 

@@ -39,8 +39,12 @@ def verdicts(outlined: DataFrame, rules: CleaningRules, enforce_limits: bool) ->
     spelled = with_renames(outlined, rules.team_aliases).select("*", *flatten.match_fields(rules))
     clean = apply_renames(spelled, flatten.TEAM_COLUMNS)
     if enforce_limits:
-        in_innings = F.transform("innings.team", lambda team: length_fault(DELIVERY_TABLE, {"batting_team": renamed(team)}))
-        clean = clean.withColumn("reason", F.coalesce("reason", length_fault(MATCH_TABLE), _first(in_innings), "ball_fault"))
+        in_innings = F.transform(
+            "innings.team", lambda team: length_fault(DELIVERY_TABLE, {"batting_team": renamed(team)})
+        )
+        clean = clean.withColumn(
+            "reason", F.coalesce("reason", length_fault(MATCH_TABLE), _first(in_innings), "ball_fault")
+        )
     return clean.select(*MATCHES.names, "delivery_count", "renames", "reason")
 
 

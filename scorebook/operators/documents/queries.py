@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions import cleaning
-from scorebook.functions.arithmetic import or_zero
+from scorebook.functions.arithmetic import named, or_zero
 from scorebook.operators.documents import census, files, flatten, parsing, profiling
 from scorebook.operators.documents.rules import CleaningRules, all_team_names, canonical_teams, ordered_city_rules
 from scorebook.sources.scratch import materialize
@@ -24,7 +24,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_ball(spark: SparkSession, data_dir: str, columns: dict[str, Column]) -> DataFrame:
     balls = flatten.explode_deliveries(_documents(spark, data_dir))
-    return balls.select("match_id", "inning", "over_no", "ball", *[value.alias(name) for name, value in columns.items()])
+    return balls.select("match_id", "inning", "over_no", "ball", *named(columns))
 
 
 def match_id_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:

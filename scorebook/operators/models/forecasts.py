@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.distributed.ordering import before, so_far
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import logit, or_zero, total
+from scorebook.functions.arithmetic import all_known, clamp, logit, named, or_zero, total
 from scorebook.operators.analysis.careers import match_dates
 from scorebook.operators.analysis.innings import first_innings_scores
 from scorebook.operators.models.regression import fit_probability, fit_quantity
@@ -18,7 +18,7 @@ HALFWAY_OVER = 10
 
 # How many average matches or balls are added to a record, so that thin records say little.
 PRIOR_MATCHES = 10
-PRIOR_BALLS = {"batter": 120, "bowler": 400, "batting_team": 1500, "bowling_team": 1500}
+PRIOR_BALLS = {"batter": 120, "bowler": 400}
 
 _FOLDS = 5
 
@@ -53,9 +53,17 @@ def chase_win_probability(matches: DataFrame, deliveries: DataFrame, cutoff: dat
     luck = F.sqrt(balls_left + 3)
     lost = F.least("wickets", F.lit(measures.WICKETS_PER_INNINGS)) / measures.WICKETS_PER_INNINGS
     ahead_of_par = 1.25 * balls_left * (1 - lost**2) - F.col("runs_needed")
-    features = [ahead_of_par / luck, balls_left / luck, lost * balls_left / luck, lost**2, (F.col("runs_needed") <= 0).cast("int")]
+    features = [
+        ahead_of_par / luck,
+        balls_left / luck,
+        lost * balls_left / luck,
+        lost**2,
+        (F.col("runs_needed") <= 0).cast("int"),
+    ]
     training, scored = _split(states, cutoff)
-    return scored.drop("match_date").withColumn("win_probability", fit_probability(training, features, F.col("chase_won")))
+    return scored.drop("match_date").withColumn(
+        "win_probability", fit_probability(training, features, F.col("chase_won"))
+    )
 
 
 def first_innings_forecast(matches: DataFrame, deliveries: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -77,7 +85,9 @@ def first_innings_forecast(matches: DataFrame, deliveries: DataFrame, cutoff: da
     )
     runs, wickets = F.col("halfway_runs"), F.col("halfway_wickets")
     training, scored = _split(innings, cutoff)
-    to_come = fit_quantity(training, [runs, wickets, wickets**2, F.col("boundaries"), F.col("dots")], F.col("final_runs") - runs)
+    to_come = fit_quantity(
+        training, [runs, wickets, wickets**2, F.col("boundaries"), F.col("dots")], F.col("final_runs") - runs
+    )
     forecast = runs + F.greatest(to_come, F.lit(0.0))
     return scored.select("match_id", runs, wickets, "final_runs", forecast.alias("forecast_runs"))
 
@@ -112,14 +122,15 @@ def match_winner_forecast(matches: DataFrame, cutoff: date = CUTOFF) -> DataFram
         games = games.join(form.withColumnsRenamed({"team": side, "form": f"{side}_form"}), [side, "match_date"])
     toss_winner = F.col("toss_winner")
     toss = F.when(toss_winner == F.col("team1"), 1).when(toss_winner == F.col("team2"), -1).otherwise(0)
-    chasing = toss * F.when(F.lower("toss_decision") == "field", 1).when(F.lower("toss_decision") == "bat", -1).otherwise(0)
+    decision = F.lower("toss_decision")
+    chasing = toss * F.when(decision == "field", 1).when(decision == "bat", -1).otherwise(0)
     edges = {span: F.col(f"team1_form.{span}") - F.col(f"team2_form.{span}") for span in ("ever", "lately")}
     features = {**edges, "toss": toss, "chasing": chasing}
     examples = games.select(
         "match_id",
         "match_date",
         (F.col("winner") == F.col("team1")).alias("team1_won"),
-        *[value.alias(name) for name, value in features.items()],
+        *named(features),
     )
     training, scored = _split(materialize(examples), cutoff)
     chance = fit_probability(training, [F.col(name) for name in features], F.col("team1_won"), penalty=1e-2)
@@ -139,14 +150,18 @@ def _boundary_lifts(training: DataFrame) -> DataFrame:
         .groupBy("role", "name", "fold")
         .agg(F.count("*").alias("balls"), F.count_if("is_boundary").alias("boundaries"))
     )
-    counts = {name: F.array(*[total(F.when(kept, F.col(name))) for kept in outside]) for name in ("balls", "boundaries")}
+    counts = {
+        name: F.array(*[total(F.when(kept, F.col(name))) for kept in outside]) for name in ("balls", "boundaries")
+    }
     records, seen = materialize_with(
-        per_fold.groupBy("role", "name").agg(*[count.alias(name) for name, count in counts.items()]),
+        per_fold.groupBy("role", "name").agg(*named(counts)),
         share=(total(F.get("boundaries", _FOLDS)) + 0.5) / (total(F.get("balls", _FOLDS)) + 1),
     )
     share = F.lit(seen["share"])
     prior = F.coalesce(*[F.when(F.col("role") == role, balls) for role, balls in PRIOR_BALLS.items()])
-    lifts = F.zip_with("boundaries", "balls", lambda hits, balls: logit((hits + prior * share) / (balls + prior)) - logit(share))
+    lifts = F.zip_with(
+        "boundaries", "balls", lambda hits, balls: logit((hits + prior * share) / (balls + prior)) - logit(share)
+    )
     return records.select("role", "name", lifts.alias("lifts"))
 
 
@@ -160,19 +175,21 @@ def _with_lifts(balls: DataFrame, lifts: DataFrame) -> DataFrame:
 
 
 def boundary_probability(matches: DataFrame, deliveries: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """The chance that each ball goes for four or six, from the over and the records of the players and teams.
+    """The chance that each ball goes for four or six, from the over and the records of its batter and bowler.
 
     Training balls with equal features are counted together, so the fit runs on a table of bounded size.
     """
-    balls = deliveries.dropna(subset=["batsman_runs"]).join(match_dates(matches), "match_id")
+    balls = deliveries.where(all_known("batsman_runs")).join(match_dates(matches), "match_id")
     training, scored = _split(balls.withColumn("is_boundary", measures.is_boundary()), cutoff)
     training = training.withColumn("fold", F.pmod(F.xxhash64("match_id"), F.lit(_FOLDS)).cast("int"))
     lifts = _boundary_lifts(training)
     situations = materialize(_with_lifts(training, lifts).groupBy(*PRIOR_BALLS, "over_no", "is_boundary").count())
 
-    over = F.least(F.greatest(F.coalesce("over_no", F.lit(HALFWAY_OVER)), F.lit(0)), F.lit(measures.DEATH_OVERS.last_over))
+    over = clamp(F.coalesce("over_no", F.lit(HALFWAY_OVER)), 0, measures.DEATH_OVERS.last_over)
     phases = [over.between(phase.first_over, phase.last_over).cast("int") for phase in measures.PHASES]
-    slopes = [inside * (over - (phase.first_over + phase.last_over) / 2) for inside, phase in zip(phases, measures.PHASES)]
+    slopes = [
+        inside * (over - (phase.first_over + phase.last_over) / 2) for inside, phase in zip(phases, measures.PHASES)
+    ]
     features = [*map(F.col, PRIOR_BALLS), phases[0], phases[2], *slopes]
     chance = fit_probability(situations, features, F.col("is_boundary"), F.col("count"))
     return _with_lifts(scored.withColumn("fold", F.lit(_FOLDS)), lifts).select(

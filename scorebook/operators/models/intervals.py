@@ -30,7 +30,9 @@ _POWERS = [(runs, degree - runs) for degree in (2, 3, 4) for runs in range(degre
 
 def _moment(degree: int, rate: str) -> Column:
     """The mean of (runs - rate * balls) ^ degree over a batter's matches, by the binomial theorem."""
-    terms = [f"{math.comb(degree, power)} * pow(-{rate}, {power}) * r{degree - power}b{power}" for power in range(degree + 1)]
+    terms = [
+        f"{math.comb(degree, power)} * pow(-{rate}, {power}) * r{degree - power}b{power}" for power in range(degree + 1)
+    ]
     return F.expr(" + ".join(terms))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.neighbours import distance, nearest_neighbours
@@ -20,30 +20,37 @@ def scoring_profiles(deliveries: DataFrame, min_balls: int = MIN_BALLS) -> tuple
     """Each established batter's ``SHARES`` of balls faced, standardised across batters, and the number of batters."""
     counts = (F.count_if(F.col("batsman_runs") == 0), measures.fours(), measures.sixes(), measures.dismissals())
     shares, seen = materialize_with(
-        deliveries.dropna(subset=["batter"])
+        deliveries.where(F.col("batter").isNotNull())
         .groupBy("batter")
-        .agg(F.count("*").alias("balls_faced"), *[(count / F.count("*")).alias(name) for name, count in zip(SHARES, counts)])
+        .agg(
+            F.count("*").alias("balls_faced"),
+            *[(count / F.count("*")).alias(name) for name, count in zip(SHARES, counts)],
+        )
         .where(F.col("balls_faced") >= min_balls),
         batters=F.count("*"),
         **{f"{name}_mean": F.avg(name) for name in SHARES},
         **{f"{name}_spread": F.stddev_pop(name) for name in SHARES},
     )
-    # The last digits of a parallel sum depend on task order. Dropping them makes the profiles repeatable.
-    steady = {name: float(f"{value or 0.0:.11e}") for name, value in seen.items()}
-    standardised = {
-        name: (F.col(name) - steady[f"{name}_mean"]) / spread if (spread := steady[f"{name}_spread"]) > 1e-14 else F.lit(0.0)
-        for name in SHARES
-    }
+    standardised = {name: _standardised(name, seen[f"{name}_mean"], seen[f"{name}_spread"]) for name in SHARES}
     return shares.withColumns(standardised), seen["batters"]
 
 
+def _standardised(name: str, mean: float | None, spread: float | None) -> Column:
+    """The last digits of a parallel sum depend on task order. Dropping them makes the profiles repeatable."""
+    if (spread or 0.0) < 1e-14:
+        return F.lit(0.0)
+    return (F.col(name) - float(f"{mean:.12e}")) / float(f"{spread:.12e}")
+
+
 def similar_batters(deliveries: DataFrame, count: int = 5, min_balls: int = MIN_BALLS) -> DataFrame:
     """For each established batter, the others with the closest scoring profiles."""
     profiles, _ = scoring_profiles(deliveries, min_balls)
     return nearest_neighbours(profiles, "batter", SHARES, count)
 
 
-def batter_style_clusters(deliveries: DataFrame, styles: int = 4, min_balls: int = MIN_BALLS, seed: int = 0) -> DataFrame:
+def batter_style_clusters(
+    deliveries: DataFrame, styles: int = 4, min_balls: int = MIN_BALLS, seed: int = 0
+) -> DataFrame:
     """Batting styles found by k-means, with each batter's distance from the mean profile of their style."""
     profiles, batters = scoring_profiles(deliveries, min_balls)
     assigned = _cluster(profiles, batters, styles, seed) if batters else profiles.withColumn("style", F.lit(0))
@@ -57,7 +64,8 @@ def _cluster(profiles: DataFrame, batters: int, styles: int, seed: int) -> DataF
     laid_out = profiles.repartition(batters // _PROFILES_PER_TASK + 1, "batter").sortWithinPartitions("batter")
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out)
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=styles, seed=seed + attempt, initSteps=2 + attempt, maxIter=200, tol=5e-3, predictionCol="style").fit(points)
+        k_means = KMeans(k=styles, seed=seed + attempt, initSteps=2 + attempt, maxIter=200, tol=5e-3)
+        model = k_means.setPredictionCol("style").fit(points)
         assigned, seen = materialize_with(model.transform(points).drop("features"), used=F.collect_set("style"))
         if len(seen["used"]) == styles or model.summary.trainingCost < 1e-12:
             break

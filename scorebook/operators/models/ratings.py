@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.distributed import graphs, linear
 from scorebook.distributed.joins import attach, union_all
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import all_known, or_zero, sigmoid
+from scorebook.functions.arithmetic import all_known, clamp, or_zero, sigmoid
 from scorebook.schemas import DOUBLE, INT, LONG, TEXT, record
 from scorebook.sources.file_formats import empty_frame
 from scorebook.sources.scratch import materialize, materialize_with
@@ -20,7 +20,10 @@ YEARLY_RATINGS = record(team=TEXT, year=INT, match_count=LONG, rating_before=DOU
 
 def _pairings(matches: DataFrame, *keys: Column) -> DataFrame:
     """Per team and opponent (and ``keys``): matches and score, which is 1 a win and a half if neither side won."""
-    sides = [F.struct(F.col(a).alias("team"), F.col(b).alias("opponent")) for a, b in (("team1", "team2"), ("team2", "team1"))]
+    sides = [
+        F.struct(F.col(a).alias("team"), F.col(b).alias("opponent"))
+        for a, b in (("team1", "team2"), ("team2", "team1"))
+    ]
     winner = F.col("winner")
     score = F.when(winner == F.col("team"), 1.0).when(winner == F.col("opponent"), 0.0).otherwise(0.5)
     both_sides = matches.where(measures.has_two_sides()).select("*", F.inline(F.array(*sides)))
@@ -68,7 +71,7 @@ def team_strength_ratings(matches: DataFrame, prior_wins: int = 5, tolerance: fl
         couplings = games.select(F.col("opponent").alias("source"), F.col("team").alias("target"), "weight")
         # Far from the answer a rough step will do, and a long one could overshoot.
         steps = linear.solve(equations, couplings, max(seen["error"] / 30, tolerance / 2))
-        step = F.greatest(F.least("solution", F.lit(1.0)), F.lit(-1.0))
+        step = clamp("solution", -1.0, 1.0)
         ratings = steps.select(F.col("node").alias("team"), (rating + step).alias("rating"))
     raise linear.NotConvergedError(f"team strengths did not settle in {MAX_NEWTON_STEPS} steps")
 
@@ -78,7 +81,9 @@ def team_ratings_by_year(matches: DataFrame, responsiveness: float = 200.0) -> D
 
     Years depend on each other and run in turn; within a year all teams are rated in parallel.
     """
-    rated = matches.where(F.col("match_date").isNotNull() & (measures.won_by_a_side() | (F.col("result_type") == "tie")))
+    rated = matches.where(
+        F.col("match_date").isNotNull() & (measures.won_by_a_side() | (F.col("result_type") == "tie"))
+    )
     pairings, seen = materialize_with(
         _pairings(rated, F.year("match_date").alias("year")).sortWithinPartitions("year"), years=F.collect_set("year")
     )
@@ -95,7 +100,9 @@ def team_ratings_by_year(matches: DataFrame, responsiveness: float = 200.0) -> D
     for year in sorted(seen["years"]):
         ratings = latest.select("team", F.col("rating_after").alias("rating"))
         games = _with_both_ratings(pairings.where(F.col("year") == year), ratings)
-        ledger = games.select("team", "matches", surprise.alias("surprise")).unionByName(ratings, allowMissingColumns=True)
+        ledger = games.select("team", "matches", surprise.alias("surprise")).unionByName(
+            ratings, allowMissingColumns=True
+        )
         latest = materialize(ledger.groupBy("team").agg(*year_end))
         history.append(latest.withColumn("year", F.lit(year)))
     return union_all(history).where(F.col("match_count").isNotNull())
@@ -161,7 +168,9 @@ def adjusted_player_rates(deliveries: DataFrame, shrinkage: float = 120.0, toler
 def batting_partner_groups(deliveries: DataFrame) -> DataFrame:
     """Groups of players connected through any chain of batting partners, named after their first member."""
     ends = ("batter", "non_striker")
-    pairs = materialize(deliveries.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).dropna().distinct())
+    pairs = materialize(
+        deliveries.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).dropna().distinct()
+    )
     partner_count = F.count_if(F.col("source") != F.col("target"))
     players = graphs.both_ways(pairs).groupBy(F.col("source").alias("player")).agg(partner_count.alias("partner_count"))
     members = materialize(graphs.connected_components(materialize(players), "player", pairs))

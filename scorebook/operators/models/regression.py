@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.arithmetic import sigmoid
+from scorebook.functions.arithmetic import clamp, sigmoid
 
 # Keeps every predicted chance strictly between 0 and 1.
 _MAX_LOG_ODDS = 12.0
@@ -22,7 +22,9 @@ def _examples(rows: DataFrame, features: list[Column], label: Column, weight: Co
 
 
 def _linear_score(model, features: list[Column]) -> Column:
-    return sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    return sum(
+        (float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept)
+    )
 
 
 def fit_probability(
@@ -32,9 +34,9 @@ def fit_probability(
     if rows.isEmpty():
         return F.lit(0.5)
     examples = _examples(rows, features, outcome, F.lit(1) if weight is None else weight)
-    model = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4, family="binomial").fit(examples)
+    model = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4).fit(examples)
     log_odds = _linear_score(model, features) if math.isfinite(model.intercept) else F.lit(model.intercept)
-    return sigmoid(F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS)))
+    return sigmoid(clamp(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
 
 
 def fit_quantity(rows: DataFrame, features: list[Column], quantity: Column, penalty: float = 0.1) -> Column:

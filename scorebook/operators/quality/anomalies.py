@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import attach
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import total
+from scorebook.functions.arithmetic import all_known, named, summed
 from scorebook.schemas import INNINGS_KEY
 from scorebook.sources.scratch import materialize
 
@@ -19,7 +19,6 @@ _NORMAL_IQR = 1.349
 
 def _ordinary_events() -> dict[str, Column]:
     runs = F.col("batsman_runs")
-    essentials = F.concat("batter", "bowler", (runs + F.col("total_runs").cast("long") + F.col("over_no")).cast("string"))
     return {
         "dot_balls": F.count_if(runs == 0),
         "singles": F.count_if(runs == 1),
@@ -28,39 +27,37 @@ def _ordinary_events() -> dict[str, Column]:
         "sixes": measures.sixes(),
         "wickets": F.sum("is_wicket"),
         "extras": F.count("extra_type"),
-        "missing_values": F.count_if(essentials.isNull()),
+        "missing_values": F.count_if(~all_known("over_no", "batter", "bowler", "batsman_runs", "total_runs")),
     }
 
 
 def _impossible_balls() -> dict[str, Column]:
     runs, extras = F.col("batsman_runs").cast("long"), F.col("extra_runs")
-    out = F.col("player_dismissed")
     return {
-        "total_does_not_add_up": F.count_if(runs + extras != F.col("total_runs")),
-        "negative_runs": F.count_if((runs < 0) | (extras < 0)),
-        "runs_off_a_wide": F.count_if((F.col("extra_type") == "wides") & (runs > 0)),
-        "dismissal_without_wicket": F.count_if(out.isNotNull() & (F.col("is_wicket") == 0)),
+        "total_does_not_add_up": runs + extras != F.col("total_runs"),
+        "negative_runs": (runs < 0) | (extras < 0),
+        "runs_off_a_wide": (F.col("extra_type") == "wides") & (runs > 0),
+        "dismissal_without_wicket": all_known("player_dismissed") & (F.col("is_wicket") == 0),
     }
 
 
 def _match_tallies(deliveries: DataFrame) -> DataFrame:
     """Per match: its balls, its counts of ordinary events, and ``faults``, the kinds of impossible entry in it."""
-    counts = {"balls": F.count("*"), **_ordinary_events(), **_impossible_balls()}
-    added_up = [F.sum(name).alias(name) for name in counts]
-    repeats = F.when(F.col("over_no").isNotNull(), F.greatest(F.col("balls") - F.col("last_ball"), F.lit(0)))
+    counts = {"balls": F.count("*"), **_ordinary_events()}
+    opens_over = (F.col("ball") == 1) & F.col("over_no").between(0, 63)
+    distinct_overs = F.bit_count(F.bit_or(F.when(opens_over, F.expr("shiftleft(1L, over_no)"))))
+    dismissed = F.count_if((F.col("is_wicket") == 1) & (F.col("dismissal_kind") != "retired hurt"))
     faults = {
-        **{name: F.sum(name) > 0 for name in _impossible_balls()},
-        "ball_listed_twice": F.sum("repeats") > 0,
-        "too_many_wickets": F.max("dismissed") > measures.WICKETS_PER_INNINGS,
+        **{name: F.bool_or(found) for name, found in _impossible_balls().items()},
+        "over_listed_twice": F.count_if(opens_over) > distinct_overs,
+        "too_many_wickets": dismissed > measures.WICKETS_PER_INNINGS,
     }
-    dismissed = F.count_if((F.col("is_wicket") == 1) & (F.col("dismissal_kind") != "retired hurt"))
+    faults_found = F.array_compact(F.array(*[F.when(F.bool_or(name), name) for name in faults]))
     return (
-        deliveries.groupBy(*INNINGS_KEY, "over_no")
-        .agg(*[count.alias(name) for name, count in counts.items()], F.max("ball").alias("last_ball"), dismissed.alias("dismissed"))
-        .groupBy(*INNINGS_KEY)
-        .agg(*added_up, total(repeats).alias("repeats"), F.sum("dismissed").alias("dismissed"))
+        deliveries.groupBy(*INNINGS_KEY)
+        .agg(*named(counts | faults))
         .groupBy("match_id")
-        .agg(*added_up, F.array_compact(F.array(*[F.when(found, name) for name, found in faults.items()])).alias("faults"))
+        .agg(*summed(counts), faults_found.alias("faults"))
     )
 
 
@@ -81,7 +78,9 @@ def flag_unusual_matches(matches: DataFrame, deliveries: DataFrame, threshold: f
     events = tallies.unpivot(["match_id", "season", "balls"], list(_ordinary_events()), "event", "count")
     events = events.withColumn("peers", F.struct("season", "event"))
     rates = events.groupBy("peers").agg((F.sum("count") / F.sum("balls")).alias("rate"))
-    surprises = attach(events, rates, "peers").withColumn("surprise", _surprise(F.col("count"), F.col("rate") * F.col("balls")))
+    surprises = attach(events, rates, "peers").withColumn(
+        "surprise", _surprise(F.col("count"), F.col("rate") * F.col("balls"))
+    )
 
     # Rounding leaves few distinct values, which makes exact, repeatable quartiles cheap.
     quartiles = F.percentile(F.round("surprise", 2), [0.25, 0.5, 0.75])
@@ -90,7 +89,9 @@ def flag_unusual_matches(matches: DataFrame, deliveries: DataFrame, threshold: f
     deviation = (F.col("surprise") - F.col("centre")) / F.col("spread")
     oddity = F.when(F.abs(deviation) >= threshold, F.concat(F.when(deviation > 0, "many_").otherwise("few_"), "event"))
     scores = attach(surprises, norms, "peers").groupBy("match_id")
-    scores = scores.agg(F.max(F.abs(deviation)).alias("anomaly_score"), F.sort_array(F.collect_list(oddity)).alias("oddities"))
+    scores = scores.agg(
+        F.max(F.abs(deviation)).alias("anomaly_score"), F.sort_array(F.collect_list(oddity)).alias("oddities")
+    )
 
     reasons = F.concat("faults", "oddities")
     return tallies.join(scores, "match_id").select(

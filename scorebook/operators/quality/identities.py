@@ -52,14 +52,18 @@ def _namesakes(appearances: DataFrame) -> DataFrame:
     campaigns = (
         appearances.dropna(subset=["match_date"])
         .groupBy(*_STINT, F.year("match_date").alias("year"))
-        .agg(F.countDistinct("match_id").alias("matches"), F.min("match_date").alias("first"), F.max("match_date").alias("last"))
+        .agg(
+            F.countDistinct("match_id").alias("matches"),
+            F.min("match_date").alias("first"),
+            F.max("match_date").alias("last"),
+        )
         .where(F.col("matches") >= REGULAR_MATCHES)
         .withColumn("stint_matches", F.sum("matches").over(Window.partitionBy(*_STINT)))
     )
     main = first_per_group(campaigns, ["name_key", "year"], [F.desc("stint_matches"), "team"])
     main = main.select("name_key", "year", F.struct("team", "first", "last").alias("main"))
     overlaps = (F.col("first") <= F.col("main.last")) & (F.col("main.first") <= F.col("last"))
-    clashes = attach(campaigns, main, ["name_key", "year"]).where((F.col("team") != F.col("main.team")) & overlaps)
+    clashes = attach(campaigns, main, "name_key", "year").where((F.col("team") != F.col("main.team")) & overlaps)
     return clashes.select(*_STINT, F.col("team").alias("namesake_team")).distinct()
 
 
@@ -78,7 +82,11 @@ def resolve_player_identities(matches: DataFrame, deliveries: DataFrame) -> Data
     expanded = expanded.withColumn("name_key", F.coalesce("full_key", "name_key"))
     names = materialize(
         expanded.groupBy("player", "team", "name_key", "full_key")
-        .agg(F.count("*").alias("match_count"), F.min("match_date").alias("first_date"), F.max("match_date").alias("last_date"))
+        .agg(
+            F.count("*").alias("match_count"),
+            F.min("match_date").alias("first_date"),
+            F.max("match_date").alias("last_date"),
+        )
         .join(_namesakes(expanded), _STINT, "left")
         .withColumn("player_id", F.concat_ws(" @ ", "name_key", "namesake_team"))
     )
@@ -96,5 +104,7 @@ def resolve_player_identities(matches: DataFrame, deliveries: DataFrame) -> Data
         .otherwise("as_named")
     )
     return attach(names, people, "player_id").select(
-        "player", "team", "player_id", "canonical_name", resolution.alias("resolution"), "match_count", "first_date", "last_date"
+        "player", "team", "player_id", "canonical_name", resolution.alias(
+            "resolution"
+        ), "match_count", "first_date", "last_date"
     )

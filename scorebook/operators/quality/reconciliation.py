@@ -28,12 +28,22 @@ def result_reconciliation(matches: DataFrame, deliveries: DataFrame) -> DataFram
         .dropna()
     )
     result = F.when(first > second, "runs").when(second > first, "wickets").otherwise("tie")
-    margin = F.when(first > second, first - second).when(second > first, measures.WICKETS_PER_INNINGS - F.col("wickets_lost"))
+    margin = F.when(first > second, first - second).when(
+        second > first, measures.WICKETS_PER_INNINGS - F.col("wickets_lost")
+    )
     return (
         matches.where(measures.is_played_out())
         .join(scores, "match_id")
         .where((result != F.col("result_type")) | ~margin.eqNullSafe(F.col("result_margin")))
-        .select("match_id", "result_type", "result_margin", first, second, result.alias("derived_result"), margin.alias("derived_margin"))
+        .select(
+            "match_id",
+            "result_type",
+            "result_margin",
+            first,
+            second,
+            result.alias("derived_result"),
+            margin.alias("derived_margin"),
+        )
     )
 
 
@@ -45,7 +55,7 @@ def duplicate_matches(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     fixture = F.struct("match_date", F.sort_array(F.array("team1", "team2")).alias("teams"))
     fixtures = matches.dropna(subset=["match_date", "team1", "team2"]).select("match_id", fixture.alias("fixture"))
     clashes = fixtures.groupBy("fixture").count().where(F.col("count") > 1)
-    suspects = materialize(attach(fixtures, clashes, "fixture", "left_semi"))
+    suspects = materialize(attach(fixtures, clashes, "fixture", how="left_semi"))
 
     runs_in_order = F.sort_array(F.collect_list(F.struct("delivery_id", or_zero("total_runs").alias("runs"))))["runs"]
     accounts = materialize(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.arithmetic import percentage
+from scorebook.functions.arithmetic import named, percentage
 from scorebook.functions.measures import in_inning, is_final
 from scorebook.operators.reports.scoring import innings_totals
 from scorebook.operators.reports.teams import league_standings, team_appearances
@@ -53,7 +53,7 @@ def finals_target_analysis(matches: DataFrame, deliveries: DataFrame) -> DataFra
         .join(matches.where(is_final()), "match_id")
         .groupBy("match_id", "season", "match_date", *outcome)
         .agg(
-            *[score.alias(name) for name, score in scores.items()],
+            *named(scores),
             F.when(winner_chased, "Chased").otherwise("Defended").alias("chase_status"),
         )
         .orderBy(F.desc_nulls_first("season"), "match_id")

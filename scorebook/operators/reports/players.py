@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import first_per_group
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import ratio
+from scorebook.functions.arithmetic import named, ratio, summed
 from scorebook.functions.measures import DEATH_OVERS, POWERPLAY, Phase
 
 
@@ -14,12 +14,12 @@ def _player_totals(deliveries: DataFrame, role: str, sums: dict[str, Column], ma
 
     Going through one row per match and player makes the exact match count a plain count, and spreads a hot player.
     """
-    per_match = deliveries.groupBy("match_id", role).agg(*[value.alias(name) for name, value in sums.items()])
+    per_match = deliveries.groupBy("match_id", role).agg(*named(sums))
     keys = [role]
     if matches is not None:
         per_match = per_match.join(matches.select("match_id", "season"), "match_id")
         keys = ["season", role]
-    return per_match.groupBy(*keys).agg(F.count("*").alias("matches_played"), *[F.sum(name).alias(name) for name in sums])
+    return per_match.groupBy(*keys).agg(F.count("*").alias("matches_played"), *summed(sums))
 
 
 def batting_figures(deliveries: DataFrame, by_season_of: DataFrame | None = None) -> DataFrame:
@@ -63,7 +63,9 @@ def bowling_figures(deliveries: DataFrame, by_season_of: DataFrame | None = None
 def run_scorers(deliveries: DataFrame, min_runs: int = 1000) -> DataFrame:
     """The rows of ``orange_cap``, unsorted."""
     leaders = batting_figures(deliveries).where(F.col("runs") >= min_runs)
-    return leaders.select("batter", "matches_played", F.col("runs").alias("total_runs"), "fours", "sixes", "strike_rate")
+    return leaders.select(
+        "batter", "matches_played", F.col("runs").alias("total_runs"), "fours", "sixes", "strike_rate"
+    )
 
 
 def wicket_takers(deliveries: DataFrame, min_wickets: int = 50) -> DataFrame:

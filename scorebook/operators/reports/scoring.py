@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import measures
+from scorebook.functions.arithmetic import summed
 from scorebook.functions.measures import POWERPLAY, Phase
 from scorebook.schemas import INNINGS_KEY
 
@@ -42,7 +43,7 @@ def match_scoring(deliveries: DataFrame, *match_columns: str) -> DataFrame:
 
 def season_sums(scoring: DataFrame) -> DataFrame:
     """Add up the ``SCORING_SUMS`` by season. The input may be matches, earlier sums or corrections to them."""
-    return scoring.groupBy("season").agg(*[F.sum(name).alias(name) for name in SCORING_SUMS])
+    return scoring.groupBy("season").agg(*summed(SCORING_SUMS))
 
 
 def with_run_rate(sums: DataFrame) -> DataFrame:

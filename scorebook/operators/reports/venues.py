@@ -28,7 +28,9 @@ def venue_insights(matches: DataFrame, deliveries: DataFrame, min_matches: int =
     """Win shares and mean innings scores per regular ground. A ground with no venue or no city gets no means."""
     located = F.col("venue").isNotNull() & F.col("city").isNotNull()
     scores = {"avg_1st_innings_score": "first_innings_score", "avg_2nd_innings_score": "second_innings_score"}
-    means = [F.when(located, ratio(F.sum(score), F.count(score), places=1)).alias(name) for name, score in scores.items()]
+    means = [
+        F.when(located, ratio(F.sum(score), F.count(score), places=1)).alias(name) for name, score in scores.items()
+    ]
     grounds = ground_results(matches.join(innings_scores(deliveries), "match_id", "left"), min_matches, *means)
     return grounds.select(
         "venue",

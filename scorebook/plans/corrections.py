@@ -34,7 +34,9 @@ def merge_corrected_matches(warehouse: Store, raw: DataFrame, rules: CleaningRul
         [
             merge_deliveries,
             lambda: draft.replace_matches(MATCH_TABLE, ids, matches),
-            lambda: draft.replace_matches(REJECTED_DOCUMENTS, match_ids(verdicts), loading.quarantine_rows(raw, verdicts)),
+            lambda: draft.replace_matches(
+                REJECTED_DOCUMENTS, match_ids(verdicts), loading.quarantine_rows(raw, verdicts)
+            ),
         ],
     )
     draft.publish()

@@ -30,7 +30,9 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of both tables in a warehouse's version before a reset, which stays readable, and in that after it."""
     warehouse = _adopted_warehouse(Tables(spark, data_dir))
     versions = [warehouse.version(), warehouses.reset_warehouse(warehouse)]
-    return union_all(warehouses.load_audit(version).select(F.lit(version.number).alias("version"), "*") for version in versions)
+    return union_all(
+        warehouses.load_audit(version).select(F.lit(version.number).alias("version"), "*") for version in versions
+    )
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,9 @@ def delete_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sql_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """The counts after loading both tables into the database at ``url``, by default a new embedded one."""
     database = open_database(spark, url or f"jdbc:derby:{mounted_path(scratch_path(spark, 'database'))}")
-    return database_load.load_sql_database(*Tables(spark, data_dir).warehouse, database, scratch_store(spark, "held-back"))
+    return database_load.load_sql_database(
+        *Tables(spark, data_dir).warehouse, database, scratch_store(spark, "held-back")
+    )
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:

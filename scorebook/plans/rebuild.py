@@ -48,7 +48,7 @@ class _Steps:
 
     def working_table(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         """A table that is needed only until the refresh is published."""
-        table, written_now = self._once(f"working/{name}", rows)
+        table, written_now = self._once(f"working_{name}", rows)
         if written_now:
             self._own_working_folders += [part.folder for part in table.parts]
         return self._draft.store.scan(table)

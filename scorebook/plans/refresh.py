@@ -13,7 +13,9 @@ from scorebook.schemas import RAW_TABLE, WAREHOUSE_TABLES
 from scorebook.sources.store import Store
 
 
-def files_to_reports(raw_store: Store, warehouse: Store, rules: CleaningRules, folders: Sequence[str] = ()) -> DataFrame:
+def files_to_reports(
+    raw_store: Store, warehouse: Store, rules: CleaningRules, folders: Sequence[str] = ()
+) -> DataFrame:
     """Ingest the folders in order, rebuild the warehouse and publish the views; return every table's row count.
 
     With no folders, the run starts from the raw store as it is.
@@ -22,4 +24,6 @@ def files_to_reports(raw_store: Store, warehouse: Store, rules: CleaningRules, f
         ingest_folders(raw_store, folders)
     version = rebuild_warehouse(raw_store, warehouse, rules)
     register_views(*read_warehouse(version))
-    return load_audit(raw_store.version(), (RAW_TABLE,)).union(load_audit(version, (*WAREHOUSE_TABLES, REJECTED_DOCUMENTS)))
+    return load_audit(raw_store.version(), (RAW_TABLE,)).union(
+        load_audit(version, (*WAREHOUSE_TABLES, REJECTED_DOCUMENTS))
+    )

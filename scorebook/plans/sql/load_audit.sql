@@ -1,3 +1,4 @@
-SELECT 'cricket_matches' AS table_name, count(*) AS row_count, count(DISTINCT match_id) AS match_count FROM cricket_matches
+SELECT 'cricket_matches' AS table_name, count(*) AS row_count, count(DISTINCT match_id) AS match_count
+FROM cricket_matches
 UNION ALL
 SELECT 'deliveries', count(*), count(DISTINCT match_id) FROM deliveries

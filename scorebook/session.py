@@ -1,12 +1,13 @@
 """A Spark session with the settings that Scorebook's jobs are designed for."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.app.name": "scorebook",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Joins on teams and players rely on Spark splitting a hot key, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -14,4 +15,4 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master, memory and checkpoint folder come from ``spark-submit``."""
-    return SparkSession.builder.config(conf=SparkConf().setAll((DEFAULT_SETTINGS | (settings or {})).items())).getOrCreate()
+    return SparkSession.builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()

@@ -22,7 +22,8 @@ def read_match_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
     """One row (drop_no, file_name, doc) for each ``*.json`` file directly inside each numbered folder.
 
     ``doc`` is the file's content, byte for byte. Spark's reader passes over empty files and names that start
-    with ``_`` or ``.``. Neither can be a match, but both get a row so that they are reported, the latter with a null text.
+    with ``_`` or ``.``. Neither can be a match, but each gets a row so that it is reported; the latter
+    have a null text.
     """
     drops = {drop_no: Location(spark, folder) for drop_no, folder in folders.items()}
     listed = union_all(_list_drop(folder, drop_no) for drop_no, folder in drops.items())

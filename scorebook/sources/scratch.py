@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scorebook.functions.arithmetic import named
 from scorebook.sources.storage import Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -55,5 +56,5 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning whole-table aggregates gathered during the same write."""
     observation = Observation()
-    written = materialize(frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    written = materialize(frame.observe(observation, *named(aggregates)))
     return written, observation.get

@@ -43,7 +43,9 @@ class Location:
 
     def data_files(self) -> dict[str, int]:
         """Name and size of each file here that Spark would read."""
-        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._fs.listStatus(self._path) if entry.isFile()}
+        sizes = {
+            entry.getPath().getName(): entry.getLen() for entry in self._fs.listStatus(self._path) if entry.isFile()
+        }
         return {name: size for name, size in sizes.items() if not is_hidden(name)}
 
     def read_text(self) -> str:

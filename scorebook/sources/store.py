@@ -6,6 +6,7 @@ earlier version can still be read. A store expects one writer at a time; a secon
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -98,6 +99,10 @@ class Version:
         return self.store.paths(self.tables[name])
 
 
+def _is_write_id(name: str) -> bool:
+    return re.fullmatch("[0-9a-f]{32}", name) is not None
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
@@ -131,6 +136,14 @@ class Store:
             paths += [folder] if part.whole else [f"{folder}/{name}" for name in part.files]
         return paths
 
+    def superseded_paths(self) -> list[str]:
+        """Written folders that the newest version does not use. They may go once no job reads or writes them."""
+        newest = self.version()
+        in_use = {part.folder for table in newest.tables.values() for part in table.parts}
+        tables = [name for name in self.root.names() if not is_hidden(name)]
+        written = [f"{table}/{name}" for table in tables for name in (self.root / table).names() if _is_write_id(name)]
+        return sorted(f"{self.root}/{folder}" for folder in written if folder not in in_use)
+
     def scan(self, table: Table) -> DataFrame:
         return read_files(self.spark, self.paths(table), StructType.fromJson(table.schema), self.file_format)
 
@@ -180,7 +193,8 @@ class Draft:
     def read_matches(self, name: str, ids: DataFrame) -> DataFrame:
         """The rows of some ``match_ids``, from only the files that hold any."""
         holding = self._files_holding(self.tables[name], ids)
-        return self.store.scan(self.tables[name].only(lambda file, size: file in holding)).join(ids, "match_id", "left_semi")
+        stored = self.store.scan(self.tables[name].only(lambda file, size: file in holding))
+        return stored.join(ids, "match_id", "left_semi")
 
     def rewrite_matches(self, name: str, ids: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Rewritten:
         """Replace the rows of some ``match_ids`` by ``rewrite(their stored rows)``.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.distributed.concurrency import run_together
-from scorebook.functions.arithmetic import total
+from scorebook.functions.arithmetic import named, summed, total
 from scorebook.operators import live
 from scorebook.schemas import BALL_FEED, BALL_KEY, DOUBLE, INSTANT, INT, LONG, TEXT, record
 from scorebook.sources.store import Draft, match_ids
@@ -124,13 +124,13 @@ def cap_race(matches: DataFrame, places: int = 10) -> StreamJob:
             live.current_messages(messages)
             .where(F.col("batter").isNotNull())
             .groupBy("match_id", "batter")
-            .agg(*[value.alias(name) for name, value in sums.items()])
+            .agg(*named(sums))
             .join(matches.select("match_id", "season"), "match_id", "left")
         )
         changes = draft.replace_matches("match_batting", ids, scores).net(["season", "batter"], list(sums))
         draft.create("season_batting", changes.schema)
         totals = draft.read("season_batting").union(changes).groupBy("season", "batter")
-        totals = totals.agg(*[F.sum(name).alias(name) for name in sums]).where(F.col("balls_faced") > 0)
+        totals = totals.agg(*summed(sums)).where(F.col("balls_faced") > 0)
         draft.replace("cap_race", live.cap_race(draft.replace("season_batting", totals), places))
 
     return _logging_job("cap_race", CAP_RACE, (*_VERSIONED_BALL, "batter", "batsman_runs"), refresh)

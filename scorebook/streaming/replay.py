@@ -28,7 +28,9 @@ def _write_waves(recording: DataFrame, columns: tuple[str, ...], arrival: str, w
     return [Location(spark, folder) for folder in folders]
 
 
-def replay(job: StreamJob, recording: DataFrame, arrival: str, store: Store, waves: int = 3, waves_per_run: int = 2) -> DataFrame:
+def replay(
+    job: StreamJob, recording: DataFrame, arrival: str, store: Store, waves: int = 3, waves_per_run: int = 2
+) -> DataFrame:
     """Feed the recording to the job, one wave of its ``arrival`` times per batch, and return the job's table.
 
     The job is stopped after every ``waves_per_run`` waves and restarted from its saved progress, as it is when a

@@ -24,7 +24,9 @@ class StreamJob:
     update: Callable[[Draft, DataFrame], None]
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the rows of the Parquet files that appear anywhere under a folder."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_bytes_per_batch:

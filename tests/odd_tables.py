@@ -106,19 +106,27 @@ class Inventor(random.Random):
 
     def nested_ball(self) -> dict:
         ball = {role: self.choice(PLAYERS) for role in ("batter", "bowler", "non_striker")}
-        ball["runs"] = {"batter": self.choice([0, 4, 6]), "extras": self.choice([0, 1]), "total": self.choice([0, 1, 6])}
+        ball["runs"] = {
+            "batter": self.choice([0, 4, 6]),
+            "extras": self.choice([0, 1]),
+            "total": self.choice([0, 1, 6]),
+        }
         if self.random() < 0.4:
             ball["extras"] = {kind: self.choice([1, 2, "3", "x", -1, 1.5]) for kind in self.sample(EXTRAS[:5], 2)}
         if self.random() < 0.3:
             fielders = [{"name": self.choice(["Y", "Z", "", "L" * 50])} for _ in range(self.randint(0, 2))]
-            ball["wickets"] = [{"kind": kind, "player_out": "G H", "fielders": fielders} for kind in self.sample(KINDS, 2)]
+            ball["wickets"] = [
+                {"kind": kind, "player_out": "G H", "fielders": fielders} for kind in self.sample(KINDS, 2)
+            ]
         return ball
 
     def document(self) -> str:
         teams = [self.choice(TEAMS[3:] + ["Long Ago"]) for _ in range(2)]
         outcome = self.choice([{"by": {"runs": 0, "wickets": 2}}, {"by": {"wickets": 1}}, {"result": "tie"}, {}])
         info = {
-            "dates": self.choice([["2020-02-29", "never"]] * 6 + [["2021-07-01"]] * 6 + [[], [""], ["2021-02-29"], ["2021-7-1"]]),
+            "dates": self.choice(
+                [["2020-02-29", "never"]] * 6 + [["2021-07-01"]] * 6 + [[], [""], ["2021-02-29"], ["2021-7-1"]]
+            ),
             "season": self.choice([2020, "2020", "2019/20"]),
             "teams": teams,
             "toss": {"winner": self.choice(teams), "decision": "bat"},
@@ -133,7 +141,10 @@ class Inventor(random.Random):
             {
                 "team": self.choice(teams * 5 + TEAMS[-3:]),
                 "overs": [
-                    {"over": self.choice([0, 0, 19]), "deliveries": [self.nested_ball() for _ in range(self.randint(0, 3))]}
+                    {
+                        "over": self.choice([0, 0, 19]),
+                        "deliveries": [self.nested_ball() for _ in range(self.randint(0, 3))],
+                    }
                     for _ in range(self.randint(0, 3))
                 ],
             }
@@ -144,14 +155,18 @@ class Inventor(random.Random):
 
     def text(self) -> str:
         doc = self.document()
-        return self.choice([doc] * 30 + ["{}", " {}\n", "", "null", f"[{doc}]", doc[:-1], f"{doc} ok", doc * 2, "<html>"])
+        return self.choice(
+            [doc] * 30 + ["{}", " {}\n", "", "null", f"[{doc}]", doc[:-1], f"{doc} ok", doc * 2, "<html>"]
+        )
 
     def files(self, stored: list[dict]) -> list[dict]:
         files = {}
         for _ in range(160):
             known = self.choice(stored[:40])
             match_id = self.choice([known["match_id"], self.randrange(30)])
-            pattern = self.choice(["{}.json"] * 12 + ["00{}.json", "0{}.json", "{}.JSON", "{} (1).json", "_{}.json", "{:019}.json"])
+            pattern = self.choice(
+                ["{}.json"] * 12 + ["00{}.json", "0{}.json", "{}.JSON", "{} (1).json", "_{}.json", "{:019}.json"]
+            )
             landed_at = KICK_OFF + timedelta(hours=self.randrange(99))
             doc = self.choice([self.text(), self.text(), known["doc"]])
             files[self.choice([1, 2, 2, 5]), pattern.format(match_id)] = {"landed_at": landed_at, "doc": doc}

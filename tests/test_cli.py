@@ -20,7 +20,9 @@ def run(spark, tmp_path_factory):
 
 def test_load_correct_delete_and_report(spark, run, tmp_path):
     raw_store, warehouse = ("--raw-store", tmp_path / "raw"), ("--warehouse", tmp_path / "warehouse")
-    first = land(tmp_path / "monday", {"1.json": document(4), "2.json": document(1), "3.json": document(2, day="2021-01-01")})
+    first = land(
+        tmp_path / "monday", {"1.json": document(4), "2.json": document(1), "3.json": document(2, day="2021-01-01")}
+    )
     second = land(tmp_path / "tuesday", {"1.json": document(6), "4.json": document(3)})
     frame(spark, [(2,)], "match_id long").write.parquet(str(tmp_path / "requests"))
 
@@ -29,8 +31,12 @@ def test_load_correct_delete_and_report(spark, run, tmp_path):
     assert_rows(run("merge", *raw_store, *warehouse, "--from-drop", 2), ("inserted", 1), ("replaced", 1))
     assert_rows(run("delete", tmp_path / "requests", *warehouse), ("cricket_matches", 3, 3), ("deliveries", 3, 3))
     assert_rows(run("check", *warehouse).where("violations > 0"))
-    assert_rows(run("sql", "SELECT season, total_runs FROM vw_season_trends", *warehouse, "--seasons", 2020), ("2020", 9))
-    assert_rows(run("sample", *warehouse, "--target", tmp_path / "sample"), ("cricket_matches", 2, 2), ("deliveries", 2, 2))
+    assert_rows(
+        run("sql", "SELECT season, total_runs FROM vw_season_trends", *warehouse, "--seasons", 2020), ("2020", 9)
+    )
+    assert_rows(
+        run("sample", *warehouse, "--target", tmp_path / "sample"), ("cricket_matches", 2, 2), ("deliveries", 2, 2)
+    )
     exported = run("export", *warehouse, "--target", tmp_path / "export", "--format", "csv")
     assert_rows(exported.where("view_name = 'vw_season_trends'"), ("vw_season_trends", "csv", 2, 0))
     assert_rows(run("reset", *warehouse), ("cricket_matches", 0, 0), ("deliveries", 0, 0))

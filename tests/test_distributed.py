@@ -25,7 +25,9 @@ def sequences() -> dict[str | None, list[tuple[int, int | None]]]:
     values = {key: [chance.choice([1, 2, None])] for key in lengths}
     for key, length in lengths.items():
         while len(values[key]) < length:
-            values[key].append(chance.choice([1, 2, None]) if key != "steady" and chance.random() < 0.5 else values[key][-1])
+            values[key].append(
+                chance.choice([1, 2, None]) if key != "steady" and chance.random() < 0.5 else values[key][-1]
+            )
     return {key: list(enumerate(items, 1)) for key, items in values.items()}
 
 
@@ -68,11 +70,18 @@ def test_moving_sums_reach_back_across_blocks(rows, sequences):
 
 def test_banded_row_numbers_have_no_gaps(rows):
     numbered = ordering.banded_row_numbers(rows, ["key"], F.floor(F.sqrt("place")), ["place"], "number")
-    assert bag(numbered.select("key", "place", "number")) == bag(rows.select("key", "place", F.col("place").alias("number")))
+    assert bag(numbered.select("key", "place", "number")) == bag(
+        rows.select("key", "place", F.col("place").alias("number"))
+    )
 
 
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, settings, as_if_large):
-    settings({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000})
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+        }
+    )
     skewed = spark.range(0, 60000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, -1, id) AS key")
     joined = attach(skewed, skewed.groupBy("key").agg(F.max("id").alias("last")), "key")
     assert len(joined.collect()) == 60000
@@ -88,13 +97,22 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     links = [(node, node + 1) for node in range(149)] + [(200, node) for node in range(200, 300)] + [(None, 400)]
     nodes = frame(spark, [(node,) for node in [*range(150), *range(200, 300), 400, 401]], "node long")
     groups = defaultdict(set)
-    for node, component in graphs.connected_components(nodes, "node", frame(spark, links, "source long, target long")).collect():
+    for node, component in graphs.connected_components(
+        nodes, "node", frame(spark, links, "source long, target long")
+    ).collect():
         groups[component].add(node)
     assert sorted(groups.values(), key=min) == [set(range(150)), set(range(200, 300)), {400}, {401}]
 
 
 def test_chains_end_or_loop(spark):
-    pointers = [(node, node + 1) for node in range(70)] + [(100, 101), (101, 102), (102, 103), (103, 101), (200, 201), (201, 201)]
+    pointers = [(node, node + 1) for node in range(70)] + [
+        (100, 101),
+        (101, 102),
+        (102, 103),
+        (103, 101),
+        (200, 201),
+        (201, 201),
+    ]
     followed = graphs.follow_chains(frame(spark, pointers, "source long, target long"))
     ends = [(node, 70, 70 - node) for node in range(70)] + [(200, 201, 1), (201, 201, 0)]
     assert_rows(followed.where("ended").drop("ended"), *ends)
@@ -107,10 +125,18 @@ def test_a_linear_system_is_solved_to_its_tolerance(spark):
     upper[:, -1] = 0
     coupled = upper + upper.T
     diagonal, right = np.abs(coupled).sum(axis=1) + 0.1, chance.normal(size=12)
-    equations = frame(spark, [(node, diagonal[node], right[node], 0.1) for node in range(12)], "node long, diagonal double, right double, margin double")
-    couplings = frame(spark, [(a, b, coupled[a, b]) for a, b in zip(*np.nonzero(coupled))], "source long, target long, weight double")
+    equations = frame(
+        spark,
+        [(node, diagonal[node], right[node], 0.1) for node in range(12)],
+        "node long, diagonal double, right double, margin double",
+    )
+    couplings = frame(
+        spark, [(a, b, coupled[a, b]) for a, b in zip(*np.nonzero(coupled))], "source long, target long, weight double"
+    )
     solved = dict(linear.solve(equations, couplings, 1e-4).select("node", "solution").collect())
-    assert [solved[node] for node in range(12)] == pytest.approx(np.linalg.solve(coupled + np.diag(diagonal), right), abs=1e-4)
+    assert [solved[node] for node in range(12)] == pytest.approx(
+        np.linalg.solve(coupled + np.diag(diagonal), right), abs=1e-4
+    )
 
 
 @pytest.mark.parametrize("size", [0, 1, 4, 700])
@@ -121,7 +147,9 @@ def test_nearest_neighbours_are_exact(spark, as_if_large, size):
     for number in range(size):
         draw = chance.choices(shapes, [30, 10, 20, 1])[0]
         points[f"p{number}"] = (draw(), draw(), draw())
-    table = frame(spark, [(name, *point) for name, point in points.items()], "name string, x double, y double, z double")
+    table = frame(
+        spark, [(name, *point) for name, point in points.items()], "name string, x double, y double, z double"
+    )
     found = nearest_neighbours(table, "name", "xyz", 5).collect()
     assert Counter(row.name for row in found) == Counter(list(points) * min(5, size - 1))
     assert len({(row.name, row.neighbour) for row in found if row.name != row.neighbour}) == len(found)

@@ -55,7 +55,10 @@ def test_the_file_name_decides_the_match_id(spark):
     expected = [
         ("007.json", 7, "good"),
         ("9" * 18 + ".json", 10**18 - 1, "good"),
-        *[(name, None, "bad_name") for name in ("1" * 19 + ".json", "-7.json", " 7.json", "٧.json", ".json", "7\n.json")],
+        *[
+            (name, None, "bad_name")
+            for name in ("1" * 19 + ".json", "-7.json", " 7.json", "٧.json", ".json", "7\n.json")
+        ],
         *[(name, None, "ignored") for name in ("7.JSON", "7.json.tmp", "7.json\n")],
     ]
     landed = frame(spark, [(name, 1, None, '{"match_id": 9}') for name, *_ in expected], schemas.MATCH_FILES)
@@ -96,7 +99,14 @@ def test_a_match_row_is_cleaned_by_the_default_rules(spark):
 
 
 def test_cities_are_inferred_only_from_a_named_venue(spark):
-    places = [(None, "Oval"), ("", "wankhede"), (None, "Chepauk, by Wankhede"), ("Ely", "Wankhede"), ("", ""), (None, None)]
+    places = [
+        (None, "Oval"),
+        ("", "wankhede"),
+        (None, "Chepauk, by Wankhede"),
+        ("Ely", "Wankhede"),
+        ("", ""),
+        (None, None),
+    ]
     stored = raw(spark, {number: document(city=city, venue=venue) for number, (city, venue) in enumerate(places)})
     built = flatten.build_matches(parsing.scan_raw(stored), CleaningRules.defaults(spark))
     assert_rows(built.select("match_id", "city"), *enumerate(["Unknown", "Unknown", "Mumbai", "Ely", "", None]))
@@ -122,8 +132,8 @@ def test_balls_are_flattened_and_numbered_in_playing_order(spark):
 
 
 @pytest.mark.parametrize("name", ["build_matches", "build_deliveries"])
-def test_flattening_parses_once_and_shuffles_nothing(spark, small_dir, monkeypatch, name):
-    monkeypatch.setattr(sizing, "_SMALLEST_SPLIT_BYTES", 0)
+def test_flattening_parses_once_and_shuffles_nothing(spark, small_dir, settings, name):
+    settings({"spark.sql.files.openCostInBytes": 1})
     plan = plan_of(getattr(queries, name)(spark, small_dir))
     assert plan.count("ReadSchema: struct<match_id:bigint,doc:string>") == 1
     assert plan.count("from_json(StructField(items") == 1

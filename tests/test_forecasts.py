@@ -83,15 +83,21 @@ def test_later_balls_do_not_move_a_forecast(spark, odd_dir, forecast, keys, know
     last_day = [row.match_id for row in games.where(F.col("match_date") == date(2025, 3, 2)).collect()]
     inning = 1 if forecast is forecasts.first_innings_forecast else 2
     later = F.col("match_id").isin(last_day) & (F.col("inning") == inning) & (F.col("over_no") >= 10)
-    rescored = balls.withColumns({runs: F.col(runs) + F.when(later, 4).otherwise(0) for runs in ("total_runs", "batsman_runs")})
+    rescored = balls.withColumns(
+        {runs: F.col(runs) + F.when(later, 4).otherwise(0) for runs in ("total_runs", "batsman_runs")}
+    )
     before, after = (forecast(games, version).where(known) for version in (balls, rescored))
     assert_same_predictions(before, after, keys, PREDICTIONS[forecast.__name__][0])
 
 
 def test_results_of_the_same_day_do_not_move_a_winner_forecast(spark, odd_dir):
     games = Tables(spark, odd_dir).matches
-    loser = F.when(F.col("winner") == F.col("team1"), F.col("team2")).when(F.col("winner") == F.col("team2"), F.col("team1"))
-    upset = games.withColumn("winner", F.when(F.col("match_date") == date(2025, 3, 2), loser).otherwise(F.col("winner")))
+    loser = F.when(F.col("winner") == F.col("team1"), F.col("team2")).when(
+        F.col("winner") == F.col("team2"), F.col("team1")
+    )
+    upset = games.withColumn(
+        "winner", F.when(F.col("match_date") == date(2025, 3, 2), loser).otherwise(F.col("winner"))
+    )
     before, after = map(forecasts.match_winner_forecast, (games, upset))
     assert_same_predictions(before, after, ["match_id"], "team1_win_probability")
 

@@ -86,7 +86,9 @@ def test_later_drops_replace_whole_documents_and_reloading_changes_nothing(raw_s
     second = land(tmp_path / "b", {"1.json": {"a": 1}, "2.json": {"b": 2}, "3.json": {}, "4.json": b"{"})
     ingest.ingest_folders(raw_store, [first])
     assert_rows(ingest.ingest_folders(raw_store, [second]), (2, 4, 1, 1, 2, 1, 4))
-    assert_rows(raw_store.read(RAW_TABLE).select("match_id", "doc"), (1, '{"a": 1}'), (2, '{"b": 2}'), (3, "{}"), (4, "{}"))
+    assert_rows(
+        raw_store.read(RAW_TABLE).select("match_id", "doc"), (1, '{"a": 1}'), (2, '{"b": 2}'), (3, "{}"), (4, "{}")
+    )
     before = raw_store.version()
     ingest.ingest_drops(raw_store, {1: first, 2: second})
     for table in (RAW_TABLE, ingest.REJECTED_FILES):
@@ -103,13 +105,28 @@ def test_a_folder_without_match_files_stops_the_load(raw_store, tmp_path):
 def test_files_become_reports_and_unfit_documents_are_quarantined_whole(spark, raw_store, warehouse, rules, tmp_path):
     long_name = document(1)
     long_name["innings"][0]["overs"][0]["deliveries"].append({"bowler": "x" * 101})
-    unfit = {3: document(1, day="2020-13-01"), 4: long_name, 5: document(teams=["x" * 101]), 6: document(venue="x" * 201)}
+    unfit = {
+        3: document(1, day="2020-13-01"),
+        4: long_name,
+        5: document(teams=["x" * 101]),
+        6: document(venue="x" * 201),
+    }
     documents = {20: document(6), 10: document(4, 1), 15: {}, **unfit}
-    folders = [land(tmp_path / "a", {"3.json": document(2)}), land(tmp_path / "b", {f"{key}.json": doc for key, doc in documents.items()})]
+    folders = [
+        land(tmp_path / "a", {"3.json": document(2)}),
+        land(tmp_path / "b", {f"{key}.json": doc for key, doc in documents.items()}),
+    ]
     audit = refresh.files_to_reports(raw_store, warehouse, rules, folders)
-    assert_rows(audit, (RAW_TABLE, 7, 7), (MATCH_TABLE, 3, 3), (DELIVERY_TABLE, 3, 2), (rebuild.REJECTED_DOCUMENTS, 4, 4))
+    assert_rows(
+        audit, (RAW_TABLE, 7, 7), (MATCH_TABLE, 3, 3), (DELIVERY_TABLE, 3, 2), (rebuild.REJECTED_DOCUMENTS, 4, 4)
+    )
     assert_rows(spark.sql("SELECT * FROM vw_season_trends"), ("2020", 2, 11, 1, 1, 22.0))
-    assert_rows(warehouse.read(DELIVERY_TABLE).select("delivery_id", "match_id", "total_runs"), (1, 10, 4), (2, 10, 1), (3, 20, 6))
+    assert_rows(
+        warehouse.read(DELIVERY_TABLE).select("delivery_id", "match_id", "total_runs"),
+        (1, 10, 4),
+        (2, 10, 1),
+        (3, 20, 6),
+    )
     reasons = ["bad_date", "too_long:bowler", "too_long:team1", "too_long:venue"]
     assert_rows(warehouse.read(rebuild.REJECTED_DOCUMENTS), *zip(unfit, reasons, map(json.dumps, unfit.values())))
 
@@ -200,7 +217,11 @@ def test_the_database_gets_every_fit_row_unchanged(spark, database, warehouse):
     fit_matches = matches(spark, *[{"season": text, "team1": text} for text in AWKWARD_TEXT], {"team1": "𝒳" * 100})
     fit_balls = deliveries(spark, {"fielder": "", "batter": "x" * 100}, {"match_id": 2, "over_no": None})
     games = fit_matches.union(matches(spark, {"match_id": 99, "city": "x" * 100 + " "}))
-    unfit = [{"delivery_id": 7, "match_id": 99}, {"delivery_id": 8, "match_id": 404}, {"delivery_id": 9, "fielder": "x" * 101}]
+    unfit = [
+        {"delivery_id": 7, "match_id": 99},
+        {"delivery_id": 8, "match_id": 404},
+        {"delivery_id": 9, "fielder": "x" * 101},
+    ]
     for _ in range(2):
         report = database_load.load_sql_database(games, fit_balls.union(deliveries(spark, *unfit)), database, warehouse)
         assert_rows(report, (MATCH_TABLE, len(AWKWARD_TEXT) + 1, len(AWKWARD_TEXT) + 1, 1), (DELIVERY_TABLE, 2, 2, 3))
@@ -209,7 +230,10 @@ def test_the_database_gets_every_fit_row_unchanged(spark, database, warehouse):
     held_back = warehouse.read(DELIVERY_TABLE).select("delivery_id", "reason")
     assert_rows(held_back, (7, "match_not_loaded"), (8, "match_not_loaded"), (9, "too_long:fielder"))
 
-    for refused in (f"INSERT INTO {MATCH_TABLE} (match_id) VALUES (1)", f"UPDATE {DELIVERY_TABLE} SET bowler = batter || 'x'"):
+    for refused in (
+        f"INSERT INTO {MATCH_TABLE} (match_id) VALUES (1)",
+        f"UPDATE {DELIVERY_TABLE} SET bowler = batter || 'x'",
+    ):
         with pytest.raises(Py4JJavaError), database.transaction() as session:
             session.execute(refused)
     with database.transaction() as session:
@@ -220,7 +244,9 @@ def test_the_database_gets_every_fit_row_unchanged(spark, database, warehouse):
 def test_a_failed_load_leaves_the_old_rows_and_no_staging_tables(spark, database, warehouse):
     database_load.load_sql_database(matches(spark, {}), deliveries(spark, {}), database, warehouse)
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database_load.load_sql_database(matches(spark, {}, {}), deliveries(spark, {}, {"delivery_id": 1}), database, warehouse)
+        database_load.load_sql_database(
+            matches(spark, {}, {}), deliveries(spark, {}, {"delivery_id": 1}), database, warehouse
+        )
     assert [read_back(database, table).count() for table in (MATCH_TABLE, DELIVERY_TABLE)] == [1, 1]
     with database.transaction() as session:
         assert session.counts("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'") == [2]

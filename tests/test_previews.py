@@ -30,7 +30,9 @@ def test_distinct_players_per_season_and_overall(spark, data_dir):
 
 
 def test_sketches_combine_for_any_choice_of_seasons(spark, large_dir):
-    combined = previews.combine_sketches(previews.season_sketches(*Tables(spark, large_dir).warehouse), ["2011", "2012", "2024"])
+    combined = previews.combine_sketches(
+        previews.season_sketches(*Tables(spark, large_dir).warehouse), ["2011", "2012", "2024"]
+    )
     assert_close_counts(previews.distinct_players(combined), large_dir, "season IN ('2011', '2012', '2024')", True)
 
 
@@ -61,7 +63,9 @@ def test_the_sample_is_a_tenth_of_each_season_with_all_its_balls(spark, data_dir
     balls = dict(database.sql("SELECT match_id, count(*) FROM deliveries GROUP BY ALL").fetchall())
     sample = jobs.sample_matches(spark, data_dir)
     quotas = {season: math.ceil(size / 10) for season, size in sizes.items()}
-    assert bag(sample.select("season", "weight")) == {(season, round(sizes[season] / quota, 9)): quota for season, quota in quotas.items()}
+    assert bag(sample.select("season", "weight")) == {
+        (season, round(sizes[season] / quota, 9)): quota for season, quota in quotas.items()
+    }
     assert all(row.delivery_count == balls.get(row.match_id, 0) for row in sample.collect())
 
 

@@ -65,7 +65,9 @@ def assert_near_bootstrap(found: pd.DataFrame, innings: pd.DataFrame) -> None:
 
 def test_strike_rate_ranges_agree_with_a_long_bootstrap(spark, data_dir):
     innings = pandas_of(
-        data_dir, "SELECT batter, sum(coalesce(batsman_runs, 0)) AS runs, count(*) AS balls FROM deliveries GROUP BY batter, match_id"
+        data_dir,
+        """SELECT batter, sum(coalesce(batsman_runs, 0)) AS runs, count(*) AS balls
+           FROM deliveries GROUP BY batter, match_id""",
     )
     assert_near_bootstrap(queries.strike_rate_intervals(spark, data_dir).toPandas(), innings)
 

@@ -12,10 +12,14 @@ from tests.support import assert_rows, bag, deliveries, duck, matches
 
 
 def test_each_broken_constraint_is_counted(spark):
-    games = matches(spark, {"team1": "x" * 101, "team2": "𝒳" * 100}, {"match_id": 1}, {"match_id": None}, {"match_id": -63})
+    games = matches(
+        spark, {"team1": "x" * 101, "team2": "𝒳" * 100}, {"match_id": 1}, {"match_id": None}, {"match_id": -63}
+    )
     balls = deliveries(spark, {}, {"match_id": 9}, {"delivery_id": 1, "extra_type": " " * 51}, {"delivery_id": 65})
     report = integrity.check_integrity(games, balls)
-    once = [(rule, 1) for rule in ("cricket_matches.team1", "deliveries.key", "deliveries.orphan", "deliveries.extra_type")]
+    once = [
+        (rule, 1) for rule in ("cricket_matches.team1", "deliveries.key", "deliveries.orphan", "deliveries.extra_type")
+    ]
     assert_rows(report.where("violations > 0"), ("cricket_matches.key", 2), *once)
     with pytest.raises(integrity.IntegrityError, match="deliveries.orphan"):
         integrity.require_integrity(games, balls)
@@ -34,7 +38,9 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 def test_venue_groups_equal_those_of_comparing_all_pairs(spark):
     chance = random.Random(8)
-    venues = ["".join(chance.choices("abcdÉé𝒳7 ,.", k=chance.randint(5, 9))) for _ in range(300)] + ["", ".", "ab", "ab"]
+    venues = [
+        "".join(chance.choices("abcdÉé𝒳7 ,.", k=chance.randint(5, 9))) for _ in range(300)
+    ] + ["", ".", "ab", "ab"]
     forms = {venue: "".join(filter(str.isalnum, venue.split(",")[0].lower())) for venue in venues}
     groups = {venue: {venue} for venue in forms}
     for a in forms:
@@ -42,7 +48,12 @@ def test_venue_groups_equal_those_of_comparing_all_pairs(spark):
             if forms[a] and forms[b] and b not in groups[a] and one_edit_apart(forms[a], forms[b]):
                 groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     expected = [
-        (venue, venues.count(venue), min(group, key=lambda name: (-venues.count(name), name)), sum(map(venues.count, group)))
+        (
+            venue,
+            venues.count(venue),
+            min(group, key=lambda name: (-venues.count(name), name)),
+            sum(map(venues.count, group)),
+        )
         for venue, group in groups.items()
     ]
     assert_rows(names.merge_venue_spellings(matches(spark, {}, *[{"venue": venue} for venue in venues])), *expected)
@@ -68,7 +79,11 @@ def test_names_are_merged_and_split_on_evidence(spark):
         ("S Ali", "Wrens", [2], "s ali", "S Ali", "as_named"),
     ]
     balls = deliveries(
-        spark, *[{"match_id": match_id, "batter": name, "batting_team": team} for name, team, ids, *_ in cases for match_id in ids]
+        spark, *[
+            {"match_id": match_id, "batter": name, "batting_team": team}
+            for name, team, ids, *_ in cases
+            for match_id in ids
+        ]
     )
     people = identities.resolve_player_identities(games, balls)
     assert_rows(
@@ -78,7 +93,9 @@ def test_names_are_merged_and_split_on_evidence(spark):
 
 
 def test_every_name_at_every_team_gets_exactly_one_person(spark, data_dir):
-    people = identities.resolve_player_identities(*Tables(spark, data_dir).warehouse).dropna(subset=["player_id", "canonical_name"])
+    people = identities.resolve_player_identities(*Tables(spark, data_dir).warehouse).dropna(
+        subset=["player_id", "canonical_name"]
+    )
     seen = duck(data_dir).sql(
         """SELECT player, team, count(DISTINCT match_id)
            FROM (SELECT match_id, unnest([batter, non_striker, bowler]) AS player,
@@ -98,9 +115,16 @@ def test_planted_scoring_errors_are_flagged_and_little_else(spark, small_dir):
     spoiled = balls.withColumns({"batsman_runs": runs + bonus, "total_runs": F.col("total_runs") + bonus + slip})
     spoiled = spoiled.union(balls.where((match == repeated) & (F.col("over_no") == 3)))
     verdicts = {row.match_id: row for row in anomalies.flag_unusual_matches(games, spoiled).collect()}
-    planted = {sixes: "many_sixes", blank: "many_dot_balls", totals: "total_does_not_add_up", repeated: "ball_listed_twice"}
+    planted = {
+        sixes: "many_sixes",
+        blank: "many_dot_balls",
+        totals: "total_does_not_add_up",
+        repeated: "over_listed_twice",
+    }
     assert len(verdicts) == balls.select("match_id").distinct().count()
-    assert all(verdicts[match_id].flagged and reason in verdicts[match_id].reasons for match_id, reason in planted.items())
+    assert all(
+        verdicts[match_id].flagged and reason in verdicts[match_id].reasons for match_id, reason in planted.items()
+    )
     assert set(sorted(verdicts, key=lambda match_id: -verdicts[match_id].anomaly_score)[:2]) == {sixes, blank}
     assert sum(row.flagged for row in verdicts.values()) < 0.1 * len(verdicts)
 

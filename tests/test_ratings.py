@@ -50,7 +50,9 @@ def test_yearly_ratings(spark, data_dir):
                 score = {team: 1.0, other: 0.0}.get(game.winner, 0.5)
                 surprises[team].append(score - 1 / (1 + 10 ** ((rating[other] - rating[team]) / 400)))
         for team, values in surprises.items():
-            expected[team, year] = pytest.approx((len(values), rating[team], rating[team] + 200 * np.mean(values)), rel=1e-12)
+            expected[team, year] = pytest.approx(
+                (len(values), rating[team], rating[team] + 200 * np.mean(values)), rel=1e-12
+            )
             rating[team] += 200 * np.mean(values)
     found = queries.team_ratings_by_year(spark, data_dir).collect()
     assert len(found) == len(expected)
@@ -61,7 +63,8 @@ def test_contest_rank(spark, data_dir):
     balls = pandas_of(
         data_dir,
         expand(
-            """SELECT batter, bowler, count(*) FILTER (bowlers_wicket) AS wickets, count(*) FILTER (batsman_runs IN (4, 6)) AS hits
+            """SELECT batter, bowler, count(*) FILTER (bowlers_wicket) AS wickets,
+                      count(*) FILTER (batsman_runs IN (4, 6)) AS hits
                FROM {{scored_deliveries}} WHERE batter <> bowler GROUP BY ALL"""
         ),
     )

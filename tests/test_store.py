@@ -13,7 +13,25 @@ from scorebook.sources.store import ConcurrentWriteError, MissingTableError, Sto
 from tests.support import assert_rows, bag, frame
 
 # Made-up text that file formats tend to mangle.
-AWKWARD_TEXT = [None, "", " ", " a ", "a,b", '"', '""', 'say "hi"', "é𝒳", "a\nb", "a\r\nb", "\r", "\\", "\\N", "null", "#x", "\t"]
+AWKWARD_TEXT = [
+    None,
+    "",
+    " ",
+    " a ",
+    "a,b",
+    '"',
+    '""',
+    'say "hi"',
+    "é𝒳",
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "\\",
+    "\\N",
+    "null",
+    "#x",
+    "\t",
+]
 
 
 @pytest.fixture
@@ -43,6 +61,7 @@ def test_earlier_versions_stay_readable_and_labels_carry_over(spark, store):
     assert_rows(store.version(1).read("table"), (1,))
     assert_rows(store.read("table"), (2,))
     assert store.version().labels == {"source": "first"}
+    assert store.superseded_paths() == store.version(1).paths("table")
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
@@ -57,9 +76,13 @@ def test_the_slower_of_two_writers_fails(spark, store):
 def test_only_files_that_hold_a_changed_match_are_rewritten(spark, store, monkeypatch):
     monkeypatch.setattr(stores, "SMALL_FILE_BYTES", 0)
     draft = store.draft()
-    draft.replace("table", spark.range(0, 9, numPartitions=3).select(F.col("id").alias("match_id"), F.lit("old").alias("text")))
+    draft.replace(
+        "table", spark.range(0, 9, numPartitions=3).select(F.col("id").alias("match_id"), F.lit("old").alias("text"))
+    )
     files_before = set(draft.read("table").inputFiles())
-    change = draft.rewrite_matches("table", ids(spark, 4, 4, None, 77), lambda rows: rows.withColumn("text", F.lit("new")))
+    change = draft.rewrite_matches(
+        "table", ids(spark, 4, 4, None, 77), lambda rows: rows.withColumn("text", F.lit("new"))
+    )
     draft.publish()
     assert_rows(change.before, (4, "old"))
     assert_rows(change.after, (4, "new"))
@@ -67,6 +90,16 @@ def test_only_files_that_hold_a_changed_match_are_rewritten(spark, store, monkey
     assert len(files_before & set(store.read("table").inputFiles())) == 2
 
 
+def test_many_small_files_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_SMALL_FILES", 2)
+    draft = store.draft()
+    for value in range(3):
+        draft.append("table", ids(spark, value))
+    draft.compact()
+    assert len(draft.read("table").inputFiles()) == 1
+    assert_rows(draft.read("table"), (0,), (1,), (2,))
+
+
 def test_adopted_files_are_never_changed(spark, store, tmp_path):
     source = tmp_path / "given"
     ids(spark, 1, 2).write.parquet(str(source))
@@ -81,7 +114,9 @@ def test_adopted_files_are_never_changed(spark, store, tmp_path):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_awkward_values_survive_every_file_format(spark, tmp_path, file_format):
     rows = frame(spark, [(text, text) for text in AWKWARD_TEXT], "first string, last string")
-    rows = rows.select("first", (F.length("first") / 7).alias("rate"), F.date_from_unix_date(F.length("first")).alias("day"), "last")
+    rows = rows.select(
+        "first", (F.length("first") / 7).alias("rate"), F.date_from_unix_date(F.length("first")).alias("day"), "last"
+    )
     assert bag(Store(spark, str(tmp_path), file_format).draft().replace("table", rows)) == bag(rows)
 
 

@@ -87,7 +87,8 @@ def test_ingestion_survives_disorder_and_crashes(spark, odd_dir, store, deliver_
     start_raw_store(store, tables.path(schemas.RAW_TABLE))
     stored = deliver_badly(match_files.ingest_files(), tables.match_files)
     assert_equals_sql(describe_documents(stored), odd_dir, plain_sql.statement("stream_ingest_files"))
-    bad = "SELECT drop_no, file_name, match_id, status AS reason, doc FROM {{screened_files}} WHERE status NOT IN ('good', 'ignored')"
+    bad = """SELECT drop_no, file_name, match_id, status AS reason, doc
+             FROM {{screened_files}} WHERE status NOT IN ('good', 'ignored')"""
     assert_equals_sql(store.read(REJECTED_FILES), odd_dir, plain_sql.expand(bad))
 
 
