@@ -1,5 +1,6 @@
 WITH overs AS (
-    SELECT match_id, inning, bowler, over_no, count(*) FILTER (legal) AS balls, count(*) FILTER (bowlers_wicket) AS taken,
+    SELECT match_id, inning, bowler, over_no, count(*) FILTER (legal) AS balls,
+           count(*) FILTER (bowlers_wicket) AS taken,
            sum(coalesce(batsman_runs, 0) + if(legal, 0, coalesce(extra_runs, 0))) AS runs
     FROM {{scored_deliveries}} WHERE bowler IS NOT NULL GROUP BY ALL)
 SELECT match_id, inning, bowler, sum(balls)::BIGINT AS legal_balls,

@@ -4,5 +4,6 @@ WITH states AS (
            greatest(120 - count(*) FILTER (legal) OVER so_far, 0) AS balls_left
     FROM {{scored_deliveries}} JOIN {{first_innings_scores}} USING (match_id)
     WHERE inning = 2 WINDOW so_far AS (PARTITION BY match_id ORDER BY delivery_id))
-SELECT *, greatest(target - score, 0) AS runs_needed, round(600 * runs_needed / nullif(balls_left, 0)) / 100 AS required_rate
+SELECT *, greatest(target - score, 0) AS runs_needed,
+       round(600 * runs_needed / nullif(balls_left, 0)) / 100 AS required_rate
 FROM states

@@ -14,15 +14,18 @@ shapes AS (
                json_type(balls, '$[*].wickets'), json_type(balls, '$[*].wickets[*].fielders')) AS lists,
            list_concat(
                doc -> ['$.info.outcome.by.runs', '$.info.outcome.by.wickets'], doc -> '$.innings[*].overs[*].over',
-               balls -> '$[*].runs.batter', balls -> '$[*].runs.extras', balls -> '$[*].runs.total')::VARCHAR[] AS numbers
+               balls -> '$[*].runs.batter', balls -> '$[*].runs.extras', balls -> '$[*].runs.total')::VARCHAR[]
+                   AS numbers
     FROM parts),
 verdicts AS (
     SELECT match_id,
            CASE WHEN unreadable THEN 'bad_json'
                 WHEN NOT objects <@ ['OBJECT', 'NULL'] OR NOT lists <@ ['ARRAY', 'NULL'] OR len(list_filter(numbers,
-                    lambda n: n <> 'null' AND NOT (regexp_full_match(n, '-?\d+') AND try_cast(n AS INT) IS NOT NULL))) > 0
+                    lambda n: n <> 'null'
+                        AND NOT (regexp_full_match(n, '-?\d+') AND try_cast(n AS INT) IS NOT NULL))) > 0
                     THEN 'bad_type'
                 WHEN first_day IS DISTINCT FROM strftime(try_cast(first_day AS DATE), '%Y-%m-%d')
-                     OR NOT regexp_full_match(first_day, '\d{4}-\d\d-\d\d') OR first_day < '0001' THEN 'bad_date' END AS reason
+                     OR NOT regexp_full_match(first_day, '\d{4}-\d\d-\d\d') OR first_day < '0001' THEN 'bad_date' END
+                         AS reason
     FROM shapes)
 SELECT match_id, reason FROM verdicts WHERE reason IS NOT NULL

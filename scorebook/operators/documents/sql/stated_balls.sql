@@ -18,7 +18,8 @@ SELECT match_id, inning, over_no, ball,
        delivery ->> '$.wickets[0].kind' AS dismissal_kind,
        delivery ->> '$.wickets[0].player_out' AS player_dismissed,
        CASE WHEN json_array_length(delivery, '$.wickets[0].fielders') > 0 THEN coalesce(array_to_string(
-           list_filter(delivery ->> '$.wickets[0].fielders[*].name', lambda name: name <> ''), ', '), '') END AS fielder,
+           list_filter(delivery ->> '$.wickets[0].fielders[*].name', lambda name: name <> ''), ', '), '') END
+               AS fielder,
        json_keys(delivery, '$.extras')[1] AS extra_type,
        delivery -> '$.extras' AS extras
 FROM balls

@@ -1,6 +1,7 @@
 WITH RECURSIVE links AS (
     SELECT batter AS player, non_striker AS partner FROM deliveries UNION SELECT non_striker, batter FROM deliveries),
-players AS (SELECT player, count(*) FILTER (partner <> player) AS partner_count FROM links WHERE player IS NOT NULL GROUP BY player),
+players AS (SELECT player, count(*) FILTER (partner <> player) AS partner_count FROM links WHERE player IS NOT NULL
+      GROUP BY player),
 reach(origin, player) AS (
     SELECT player, player FROM players WHERE player NOT IN (SELECT player FROM links WHERE partner < player)
     UNION

@@ -6,7 +6,8 @@ SELECT match_id, inning, over_no, ball,
        CASE WHEN delivery_id IS NULL THEN 'feed_only'
             WHEN message_id IS NULL THEN 'official_only'
             WHEN f.batter IS DISTINCT FROM o.batter OR f.bowler IS DISTINCT FROM o.bowler
-                 OR f.total_runs IS DISTINCT FROM o.total_runs OR f.is_wicket <> o.is_wicket THEN 'differs' END AS status,
+                 OR f.total_runs IS DISTINCT FROM o.total_runs OR f.is_wicket <> o.is_wicket THEN 'differs' END
+                     AS status,
        f.total_runs AS feed_runs, o.total_runs AS official_runs
 FROM feed f FULL JOIN official o USING (match_id, inning, over_no, ball)
 WHERE status IS NOT NULL

@@ -1,5 +1,6 @@
 WITH RECURSIVE venues AS (
-    SELECT venue, count(*) AS match_count, regexp_replace(lower(split_part(venue, ',', 1)), '[^\p{L}\p{Nd}]', '', 'g') AS form
+    SELECT venue, count(*) AS match_count,
+           regexp_replace(lower(split_part(venue, ',', 1)), '[^\p{L}\p{Nd}]', '', 'g') AS form
     FROM cricket_matches WHERE venue IS NOT NULL GROUP BY venue),
 shortened AS (
     SELECT venue, place, left(form, place - 1) || substr(form, place + 1) AS rest

@@ -7,5 +7,6 @@ sums AS (
            count(*) FILTER (batsman_runs = 4) AS fours, count(*) FILTER (batsman_runs = 6) AS sixes,
            count(*) FILTER (player_dismissed = batter) AS dismissals
     FROM scoped GROUP BY 1, 2, 3)
-SELECT *, round(10000 * runs / balls_faced) / 100 AS strike_rate, round(100 * runs / nullif(dismissals, 0)) / 100 AS average
+SELECT *, round(10000 * runs / balls_faced) / 100 AS strike_rate,
+       round(100 * runs / nullif(dismissals, 0)) / 100 AS average
 FROM sums
