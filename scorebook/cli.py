@@ -44,7 +44,10 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> CleaningRules:
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    tables = warehouse.read_warehouse(Store(spark, args.warehouse).version())
+    return warehouse.read_warehouse(Store(spark, args.warehouse).version())
+
+
+def _sliced(tables: tuple[DataFrame, DataFrame], args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     return slice_seasons(*tables, args.seasons) if args.seasons else tables
 
 
@@ -92,15 +95,15 @@ def run_check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL statement over the two tables and the sixteen vw_ report views."""
     tables = _tables(spark, args)
-    for name, table in zip(schemas.WAREHOUSE_TABLES, tables):
+    for name, table in zip(schemas.WAREHOUSE_TABLES, _sliced(tables, args)):
         table.createOrReplaceTempView(name)
-    publishing.register_views(*tables)
+    publishing.register_views(*tables, args.seasons)
     return spark.sql(args.statement)
 
 
 def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export all sixteen reports for a dashboard, superseding the previous export."""
-    reports = publishing.build_reports(*_tables(spark, args))
+    reports = publishing.build_reports(*_tables(spark, args), args.seasons)
     export = publishing.export_reports(reports, Store(spark, args.target, args.format))
     for name in reports:
         print(name, *export.paths(name))
@@ -109,7 +112,8 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def run_sample(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a small warehouse with a repeatable sample of each season's matches."""
-    sample = publishing.write_sample(*_tables(spark, args), Store(spark, args.target), args.one_in, args.seed)
+    tables = _sliced(_tables(spark, args), args)
+    sample = publishing.write_sample(*tables, Store(spark, args.target), args.one_in, args.seed)
     return warehouse.load_audit(sample)
 
 
@@ -117,7 +121,8 @@ def run_load_database(spark: SparkSession, args: argparse.Namespace) -> DataFram
     """Replace both tables in a SQL database."""
     login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
     database = open_database(spark, args.url, login)
-    return database_load.load_sql_database(*_tables(spark, args), database, Store(spark, args.held_back))
+    tables = _sliced(_tables(spark, args), args)
+    return database_load.load_sql_database(*tables, database, Store(spark, args.held_back))
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -166,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("import", run_import, store, options("--matches", "--deliveries", required=True))
     command("delete", run_delete, options("requests"), store)
     command("reset", run_reset, store)
-    command("check", run_check, store, seasons)
+    command("check", run_check, store)
     command("sql", run_sql, options("statement"), store, seasons)
     command("export", run_export, store, seasons, target, options("--format", choices=FILE_FORMATS, default="parquet"))
     sampling = options("--one-in", type=int, default=10), options("--seed", type=int, default=0)

@@ -14,7 +14,7 @@ def attach(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner")
     already partitioned by its key and would be joined in place, leaving a hot key to one task. Restating its key
     as an expression makes Spark shuffle it again, which moves one row per key.
     """
-    restated = summary.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
+    restated = summary.withColumns({key: F.least(key, key) for key in keys})
     return rows.join(restated, list(keys), how)
 
 

@@ -1,11 +1,11 @@
 """Running totals, row numbers and runs over ordered groups of any size.
 
-A plain window sorts each group in one task. Here the rows are range-partitioned by key and order into slices
-of even size, so a hot key simply spans several slices. Each slice is scanned on its own, and what a key carries
-over from its earlier slices is worked out from one summary row per slice.
+A plain window sorts each group in one task. Here a group is cut into slices that are scanned side by side, and
+what a slice carries over from the earlier ones is worked out from one summary row each. Slices come either from
+range partitioning, which suits any order, or from a band that the caller derives from the order itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,18 +30,31 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _with_carry(sliced: DataFrame, keys: Sequence[str], summaries: DataFrame, **carried: Column) -> DataFrame:
-    """Add the struct ``_carry`` to the rows of each key that continues from an earlier slice.
+def _carries(summaries: DataFrame, keys: Sequence[str], slice_key: str, carried: dict[str, Column]) -> DataFrame:
+    """From one summary row per key and slice, the struct ``_carry`` of each slice but a key's first."""
+    continues = F.row_number().over(Window.partitionBy(*keys).orderBy(slice_key)) > 1
+    carries = summaries.select(*keys, slice_key, F.when(continues, F.struct(*named(carried))).alias("_carry"))
+    return carries.where(F.col("_carry").isNotNull())
 
-    Only the first key of a slice can be a continuation, so the broadcast holds at most one row per slice.
-    """
-    continues = F.row_number().over(Window.partitionBy(*keys).orderBy(_SLICE)) > 1
+
+def _earlier_sums(rows: DataFrame, keys: Sequence[str], slice_key: str, terms: dict[str, Column]) -> DataFrame:
+    summaries = rows.groupBy(*keys, slice_key).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+    earlier = before(Window.partitionBy(*keys).orderBy(slice_key))
+    return _carries(summaries, keys, slice_key, {name: F.sum(name).over(earlier) for name in terms})
+
+
+def _with_range_carries(sliced: DataFrame, keys: Sequence[str], carries: DataFrame) -> DataFrame:
+    """Only the first key of a range can continue from the one before, so the broadcast has at most a row per range."""
     place = F.struct(_SLICE, *keys)
-    carry = summaries.select(
-        place.alias("_place"),
-        F.when(continues, F.struct(*named(carried))).alias("_carry"),
-    ).where(F.col("_carry").isNotNull())
-    return sliced.join(F.broadcast(carry), place == F.col("_place"), "left")
+    return sliced.join(F.broadcast(carries.select(place.alias("_place"), "_carry")), place == F.col("_place"), "left")
+
+
+def _with_sums(rows: DataFrame, in_slice: WindowSpec, terms: dict[str, Column]) -> DataFrame:
+    return rows.withColumns({name: F.sum(term).over(so_far(in_slice)) for name, term in terms.items()})
+
+
+def _plus_carry(names: Iterable[str]) -> list[Column]:
+    return [(or_zero(name) + or_zero(f"_carry.{name}")).alias(name) for name in names]
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **terms: Column) -> DataFrame:
@@ -50,28 +63,21 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     ``order`` must be total within a group. Null keys form a group, and no keys make one group of all rows.
     """
     sliced = materialize(_cut_into_slices(rows, keys, order))
-    summaries = sliced.groupBy(_SLICE, *keys).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-    earlier = before(Window.partitionBy(*keys).orderBy(_SLICE))
-    carried = _with_carry(sliced, keys, summaries, **{name: F.sum(name).over(earlier) for name in terms})
-    in_slice = so_far(Window.partitionBy(_SLICE, *keys).orderBy(*order))
-    totals = [
-        (or_zero(F.sum(term).over(in_slice)) + or_zero(f"_carry.{name}")).alias(name) for name, term in terms.items()
-    ]
-    return carried.select(*rows.columns, *totals)
-
-
-def banded_row_numbers(
-    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[ColumnOrName], name: str
+    local = _with_sums(sliced, Window.partitionBy(*keys, _SLICE).orderBy(*order), terms)
+    carried = _with_range_carries(local, keys, _earlier_sums(sliced, keys, _SLICE, terms))
+    return carried.select(*rows.columns, *_plus_carry(terms))
+
+
+def banded_totals(
+    rows: DataFrame, keys: Sequence[str], band: str, order: Sequence[ColumnOrName], **terms: Column
 ) -> DataFrame:
-    """Number each group's rows from 1, by ``band`` and then by ``order``, in the column ``name``.
+    """``running_totals`` by the column ``band`` and then ``order``. The rows are read twice, but nothing is written.
 
-    For orders that have natural slices, such as a score. Nothing is written, so the result can back a view.
+    The keys and the band must not be null; wrap a column that may be in a struct.
     """
-    banded = rows.withColumn("_band", F.struct(*keys, band.alias("band")))
-    earlier = before(Window.partitionBy(*[f"_band.{key}" for key in keys]).orderBy("_band.band"))
-    offsets = banded.groupBy("_band").count().select("_band", or_zero(F.sum("count").over(earlier)).alias("_offset"))
-    in_band = F.row_number().over(Window.partitionBy("_band").orderBy(*order))
-    return banded.join(offsets, "_band").select(*rows.columns, (F.col("_offset") + in_band).alias(name))
+    local = _with_sums(rows, Window.partitionBy(*keys, band).orderBy(*order), terms)
+    carried = local.join(_earlier_sums(rows, keys, band, terms), [*keys, band], "left")
+    return carried.select(*rows.columns, *_plus_carry(terms))
 
 
 def moving_sum(
@@ -98,7 +104,7 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     Returns the keys, ``value``, ``run_no`` (from 1 in each group), ``run_length``, and the ``order``
     columns of the run's first and last row as the structs ``first`` and ``last``.
     """
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     current = F.struct(value)
     position = F.struct(*order)
     run_edges = (
@@ -146,7 +152,7 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFram
     )
     earlier_runs = F.sum("pieces").over(before(by_slice)) - F.sum("fused").over(so_far(by_slice))
     return (
-        _with_carry(pieces, keys, summaries, runs=earlier_runs)
+        _with_range_carries(pieces, keys, _carries(summaries, keys, _SLICE, {"runs": earlier_runs}))
         .groupBy(*keys, value, (F.col("_piece") + or_zero("_carry.runs")).alias("run_no"))
         .agg(F.sum("run_length").alias("run_length"), F.min("first").alias("first"), F.max("last").alias("last"))
     )

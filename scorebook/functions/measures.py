@@ -1,5 +1,6 @@
 """Cricket scoring rules, each stated once, over the columns of the delivery and match tables."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -58,6 +59,10 @@ def is_boundary() -> Column:
     return F.col("batsman_runs").isin(4, 6)
 
 
+def in_seasons(seasons: Iterable[str]) -> Column:
+    return F.col("season").isin(list(seasons))
+
+
 def is_final() -> Column:
     return F.col("stage") == "Final"
 

@@ -1,16 +1,29 @@
 """The story of each innings: scorecards, partnerships and the state of the chase.
 
-Playing order is ``delivery_id`` order. Windows here never span more than one match.
+Playing order is ``delivery_id`` order.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.distributed.ordering import so_far
+from scorebook.distributed.joins import attach
+from scorebook.distributed.ordering import banded_totals
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import named, or_zero, summed, total
+from scorebook.functions.arithmetic import named, summed, total
 from scorebook.schemas import INNINGS_KEY
 
+ID_BLOCK_BITS = 16
+
+
+def in_id_blocks(deliveries: DataFrame) -> DataFrame:
+    """Add ``id_block``. Ids are unique, so even a corrupt match with millions of balls has few in each block."""
+    return deliveries.withColumn("id_block", F.shiftright("delivery_id", ID_BLOCK_BITS))
+
+
+def innings_so_far(blocks: DataFrame, **terms: Column) -> DataFrame:
+    """Add, to deliveries ``in_id_blocks``, each term's sum over the innings up to and including the ball."""
+    return banded_totals(blocks, INNINGS_KEY, "id_block", ["delivery_id"], **terms)
+
 
 def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     """One line for everyone who came to the crease in each innings, in batting order, with how they were out."""
@@ -72,31 +85,36 @@ def bowling_scorecards(deliveries: DataFrame) -> DataFrame:
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """Each innings cut into stands at its wickets. The wicket ball belongs to the stand that it ends.
 
-    One pass over an innings keeps its running figures, and only the first and last ball of each stand go on.
+    Once the running figures are known, only the balls that may be first or last in a stand are needed.
     """
-    innings = Window.partitionBy(*INNINGS_KEY)
-    in_play = innings.orderBy("delivery_id")
     fell = F.col("is_wicket") == 1
-    turning_points = deliveries.select(
-        *INNINGS_KEY,
-        "delivery_id",
-        fell.alias("ended_by_wicket"),
-        F.col("batter").alias("player_a"),
-        F.col("non_striker").alias("player_b"),
-        (F.count_if(fell).over(so_far(in_play)) + (~fell).cast("int")).alias("stand_no"),
-        or_zero(F.sum("total_runs").over(so_far(in_play))).alias("team_score"),
-        measures.legal_balls().over(so_far(in_play)).alias("team_balls"),
-        (fell | F.lag(fell, default=True).over(in_play) | F.lead(fell).over(in_play).isNull()).alias("turns"),
-    ).where("turns")
-    stands = turning_points.groupBy(*INNINGS_KEY, "stand_no").agg(
-        *[F.min_by(name, "delivery_id").alias(name) for name in ("player_a", "player_b")],
-        *[F.max_by(name, "delivery_id").alias(name) for name in ("team_score", "team_balls", "ended_by_wicket")],
+    terms = {
+        "fallen": fell.cast("int"),
+        "team_score": F.col("total_runs"),
+        "team_balls": measures.is_legal_ball().cast("int"),
+    }
+    in_block = Window.partitionBy(*INNINGS_KEY, "id_block").orderBy("delivery_id")
+    at_edge = fell | F.lag(fell, default=True).over(in_block) | F.lead(fell).over(in_block).isNull()
+    balls = innings_so_far(in_id_blocks(deliveries).withColumn("at_edge", at_edge), **terms)
+    stands = (
+        balls.where("at_edge")
+        .groupBy(*INNINGS_KEY, (F.col("fallen") + (~fell).cast("int")).alias("stand_no"))
+        .agg(
+            F.min_by("batter", "delivery_id").alias("player_a"),
+            F.min_by("non_striker", "delivery_id").alias("player_b"),
+            F.max_by("team_score", "delivery_id").alias("team_score"),
+            F.max("team_balls").alias("team_balls"),
+            F.bool_or(fell).alias("ended_by_wicket"),
+        )
     )
-    added = [
-        (F.col(running) - F.lag(running, default=0).over(innings.orderBy("stand_no"))).alias(name)
+    by_stand = Window.partitionBy(*INNINGS_KEY).orderBy("stand_no")
+    added = {
+        name: F.col(running) - F.lag(running, default=0).over(by_stand)
         for name, running in (("runs", "team_score"), ("legal_balls", "team_balls"))
-    ]
-    return stands.select(*INNINGS_KEY, "stand_no", "player_a", "player_b", *added, "team_score", "ended_by_wicket")
+    }
+    return stands.select(
+        *INNINGS_KEY, "stand_no", "player_a", "player_b", *named(added), "team_score", "ended_by_wicket"
+    )
 
 
 def first_innings_scores(deliveries: DataFrame) -> DataFrame:
@@ -111,17 +129,17 @@ def chase_progress(deliveries: DataFrame) -> DataFrame:
     def at_least_zero(value: Column) -> Column:
         return F.greatest(value, F.lit(0))
 
-    played = so_far(Window.partitionBy("match_id").orderBy("delivery_id"))
+    terms = {"score": F.col("total_runs"), "wickets": F.col("is_wicket"), "balls": measures.is_legal_ball().cast("int")}
+    chases = innings_so_far(in_id_blocks(deliveries.where(F.col("inning") == 2)), **terms)
     return (
-        deliveries.where(F.col("inning") == 2)
-        .join(first_innings_scores(deliveries), "match_id")
+        attach(chases, first_innings_scores(deliveries), "match_id")
         .select(
             "delivery_id",
             "match_id",
             (F.col("first_innings_score") + 1).alias("target"),
-            or_zero(F.sum("total_runs").over(played)).alias("score"),
-            F.sum("is_wicket").over(played).alias("wickets"),
-            at_least_zero(measures.BALLS_PER_INNINGS - measures.legal_balls().over(played)).alias("balls_left"),
+            "score",
+            "wickets",
+            at_least_zero(measures.BALLS_PER_INNINGS - F.col("balls")).alias("balls_left"),
         )
         .withColumn("runs_needed", at_least_zero(F.col("target") - F.col("score")))
         .withColumn("required_rate", measures.runs_per_over("runs_needed", "balls_left"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import attach
-from scorebook.distributed.ordering import banded_row_numbers
-from scorebook.functions.arithmetic import total
+from scorebook.distributed.ordering import banded_totals
+from scorebook.functions.arithmetic import all_known, named, total
 from scorebook.functions.measures import in_regular_innings
 from scorebook.schemas import INNINGS_KEY
 
@@ -20,22 +20,20 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _LOTTERY_BAND_BITS = 12
 
 
-def _sketch_of(columns: tuple[str, ...]) -> Column:
-    """Values are hashed first, because the sketch takes one column and would skip empty strings."""
-    known = F.concat(*columns).isNotNull()
-    return F.hll_sketch_agg(F.when(known, F.xxhash64(*columns)), SKETCH_PRECISION)
+def _hash_of(*columns: str) -> Column:
+    """A sketch takes one column, and would skip empty strings, so it is given hashes."""
+    return F.when(all_known(*columns), F.xxhash64(*columns))
 
 
 def season_sketches(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per season, its number of deliveries and HyperLogLog sketches of its batters, bowlers and their pairings."""
-    seasons = matches.where(F.col("season").isNotNull()).select("match_id", "season")
+    sketches = {name: F.hll_sketch_agg(_hash_of(*columns), SKETCH_PRECISION) for name, columns in SKETCHED.items()}
     return (
-        deliveries.join(seasons, "match_id")
+        deliveries.groupBy("match_id", *[_hash_of(role).alias(role) for role in ("batter", "bowler")])
+        .count()
+        .join(matches.where(all_known("season")), "match_id")
         .groupBy("season")
-        .agg(
-            F.count("*").alias("delivery_count"),
-            *[_sketch_of(columns).alias(name) for name, columns in SKETCHED.items()],
-        )
+        .agg(F.sum("count").alias("delivery_count"), *named(sketches))
     )
 
 
@@ -75,9 +73,9 @@ def sample_matches(matches: DataFrame, one_in: int = 10, seed: int = 0) -> DataF
     """
     ticket = F.xxhash64(F.lit(seed), "match_id")
     band = F.shiftright(ticket, 64 - _LOTTERY_BAND_BITS)
-    entrants = matches.select("match_id", F.struct("season").alias("stratum"))
+    entrants = matches.select("match_id", F.struct("season").alias("stratum"), band.alias("band"))
     quota = F.ceil(F.count("*") / one_in)
     quotas = entrants.groupBy("stratum").agg(quota.alias("quota"), (F.count("*") / quota).alias("weight"))
-    drawn = banded_row_numbers(entrants, ["stratum"], band, [ticket, "match_id"], "draw")
+    drawn = banded_totals(entrants, ["stratum"], "band", [ticket, "match_id"], draw=F.lit(1))
     winners = attach(drawn, quotas, "stratum").where(F.col("draw") <= F.col("quota"))
     return matches.join(winners.select("match_id", "weight"), "match_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators.dashboard import previews, slicers, visuals
 from scorebook.operators.reports import players, scoring, teams, venues
-from scorebook.operators.reports.catalog import REPORT_VIEWS
+from scorebook.operators.reports.catalog import build_report
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import Tables
 
@@ -23,7 +23,7 @@ def slice_seasons(
     spark: SparkSession, data_dir: str, seasons: Iterable[str] = RECENT_SEASONS, view: str = "vw_orange_cap"
 ) -> DataFrame:
     """Any of the sixteen reports restricted to some seasons; by default the batting leaderboard since 2020."""
-    return REPORT_VIEWS[view](*slicers.slice_seasons(*Tables(spark, data_dir).warehouse, seasons))
+    return build_report(view, *Tables(spark, data_dir).warehouse, seasons)
 
 
 def season_series(spark: SparkSession, data_dir: str) -> DataFrame:

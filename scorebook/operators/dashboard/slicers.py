@@ -10,8 +10,8 @@ from scorebook.functions.arithmetic import named, summed, total
 
 
 def slice_seasons(matches: DataFrame, deliveries: DataFrame, seasons: Iterable[str]) -> tuple[DataFrame, DataFrame]:
-    """Both tables cut down to some seasons. Any report can run on the result, even one without a season column."""
-    chosen = matches.where(F.col("season").isin(list(seasons)))
+    """Both tables cut down to some seasons. Any operator can run on the result."""
+    chosen = matches.where(measures.in_seasons(seasons))
     return chosen, deliveries.join(chosen, "match_id", "left_semi")
 
 

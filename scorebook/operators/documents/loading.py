@@ -14,6 +14,7 @@ from scorebook.operators.documents.parsing import parse_documents, reparse
 from scorebook.operators.documents.rules import CleaningRules, apply_renames, renamed, with_renames
 from scorebook.operators.quality.integrity import length_fault
 from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, MATCHES, RAW_MATCHES
+from scorebook.sources.scratch import with_known_size
 
 
 def _first(faults: Column) -> Column:
@@ -59,7 +60,7 @@ def match_rows(judged: DataFrame) -> DataFrame:
 def quarantine_rows(raw: DataFrame, judged: DataFrame) -> DataFrame:
     """The documents that are not loaded: match_id, reason, doc."""
     reasons = judged.where(F.col("reason").isNotNull()).select("match_id", "reason")
-    return reasons.join(raw.select(*RAW_MATCHES.names), "match_id")
+    return with_known_size(reasons).join(raw.select(*RAW_MATCHES.names), "match_id")
 
 
 def numbering(judged: DataFrame, last_used_id: int = 0) -> DataFrame:

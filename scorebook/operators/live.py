@@ -1,11 +1,11 @@
 """What the scorers' live feed says, as plain DataFrame functions. The streaming jobs keep these up to date."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import first_per_group, top_per_group
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import or_zero, total
+from scorebook.functions.arithmetic import named, or_zero, summed, total
 from scorebook.schemas import BALL_KEY, INNINGS_KEY
 
 MICROS_PER_SECOND = 1_000_000
@@ -41,8 +41,8 @@ def cap_race(season_batting: DataFrame, places: int = 10) -> DataFrame:
     return leaders.select("season", "race_position", "batter", "total_runs", "balls_faced")
 
 
-def _play_sums() -> list[Column]:
-    return [F.count("*").alias("balls"), total("total_runs").alias("runs"), F.sum("is_wicket").alias("wickets")]
+def _play_sums() -> dict[str, Column]:
+    return {"balls": F.count("*"), "runs": total("total_runs"), "wickets": F.sum("is_wicket")}
 
 
 def scoring_windows(
@@ -50,18 +50,28 @@ def scoring_windows(
 ) -> DataFrame:
     """Balls, runs and wickets of each match in sliding windows of playing time, and how many were reported late."""
     delay = F.unix_micros("sent_at") - F.unix_micros("bowled_at")
-    return (
-        reports.groupBy("match_id", F.window("bowled_at", length, every)["start"].alias("window_start"))
-        .agg(*_play_sums(), F.count_if(delay > late_after_seconds * MICROS_PER_SECOND).alias("late_balls"))
-    )
+    late_balls = F.count_if(delay > late_after_seconds * MICROS_PER_SECOND)
+    windows = reports.groupBy("match_id", F.window("bowled_at", length, every)["start"].alias("window_start"))
+    return windows.agg(*named(_play_sums()), late_balls.alias("late_balls"))
 
 
-def play_sessions(reports: DataFrame, longest_pause: str = "600 seconds") -> DataFrame:
-    """Each match's unbroken periods of play. A pause of exactly ``longest_pause`` does not end one."""
+def play_sessions(reports: DataFrame, pause_seconds: int = 600) -> DataFrame:
+    """Each match's unbroken periods of play. A pause of exactly ``pause_seconds`` does not end one.
+
+    No break fits inside a slot of time as long as that pause, so slots are summed first and only they are ordered.
+    """
+    longest_pause = pause_seconds * MICROS_PER_SECOND
+    in_time = Window.partitionBy("match_id").orderBy("session_start")
+    resumes = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_time)) > longest_pause
+    sums = _play_sums()
     return (
-        reports.groupBy("match_id", F.session_window("bowled_at", longest_pause))
-        .agg(F.min("bowled_at").alias("session_start"), F.max("bowled_at").alias("session_end"), *_play_sums())
-        .drop("session_window")
+        reports.groupBy("match_id", F.floor(F.unix_micros("bowled_at") / longest_pause))
+        .agg(F.min("bowled_at").alias("session_start"), F.max("bowled_at").alias("session_end"), *named(sums))
+        .withColumn("resumes", resumes)
+        .withColumn("session", F.count_if("resumes").over(in_time))
+        .groupBy("match_id", "session")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *summed(sums))
+        .drop("session")
     )
 
 

@@ -5,22 +5,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.distributed.joins import attach, union_all
 from scorebook.distributed.ordering import before, so_far
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import all_known, clamp, logit, named, or_zero, total
+from scorebook.functions.arithmetic import all_known, logit, named, or_zero, summed, total
 from scorebook.operators.analysis.careers import match_dates
 from scorebook.operators.analysis.innings import first_innings_scores
-from scorebook.operators.models.regression import fit_probability, fit_quantity
-from scorebook.sources.scratch import materialize, materialize_with
+from scorebook.operators.models.regression import as_probability, fit_probability, fit_quantity
+from scorebook.sources.scratch import materialize, materialize_with, with_known_size
 
 CUTOFF = date(2023, 1, 1)
 HALFWAY_OVER = 10
+BOUNDARY_FACTORS = ("over_no", "batter", "bowler")
 
-# How many average matches or balls are added to a record, so that thin records say little.
+# How many even matches are added to a team's record, so that a thin record says little.
 PRIOR_MATCHES = 10
-PRIOR_BALLS = {"batter": 120, "bowler": 400}
-
-_FOLDS = 5
 
 
 def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -137,61 +136,43 @@ def match_winner_forecast(matches: DataFrame, cutoff: date = CUTOFF) -> DataFram
     return scored.select("match_id", "team1_won", chance.alias("team1_win_probability"))
 
 
-def _boundary_lifts(training: DataFrame) -> DataFrame:
-    """Per role and name, ``lifts``: how far their boundary log-odds are from the average.
+def _boundary_lifts(matches: DataFrame, balls: DataFrame) -> tuple[DataFrame, float]:
+    """The ``lift`` in boundary log-odds for each ``value`` of each ``factor``, and the overall share of boundaries.
 
-    Entry k leaves out the matches of fold k, so that no training ball helps to predict itself, and the
-    last entry uses all of them.
+    A value's own share is pulled towards the overall one by a number of imagined average balls. That number is
+    learnt per factor, from how much more than chance its values differ (empirical Bayes).
     """
-    in_fold = [F.col("fold") == fold for fold in range(_FOLDS)]
-    outside = [*[~member for member in in_fold], F.lit(True)]
-    per_fold = (
-        training.unpivot(["fold", "is_boundary"], list(PRIOR_BALLS), "role", "name")
-        .groupBy("role", "name", "fold")
-        .agg(F.count("*").alias("balls"), F.count_if("is_boundary").alias("boundaries"))
+    counts = {"balls": F.count("*"), "hits": F.count_if("is_boundary")}
+    per_match = union_all(
+        balls.groupBy("match_id", factor).agg(*named(counts)).select(
+            "match_id", F.lit(factor).alias("factor"), F.col(factor).cast("string").alias("value"), *counts
+        )
+        for factor in BOUNDARY_FACTORS
     )
-    counts = {
-        name: F.array(*[total(F.when(kept, F.col(name))) for kept in outside]) for name in ("balls", "boundaries")
-    }
     records, seen = materialize_with(
-        per_fold.groupBy("role", "name").agg(*named(counts)),
-        share=(total(F.get("boundaries", _FOLDS)) + 0.5) / (total(F.get("balls", _FOLDS)) + 1),
+        per_match.join(matches, "match_id", "left_semi").groupBy("factor", "value").agg(*summed(counts)),
+        share=(total("hits") + 0.5) / (total("balls") + 1),
     )
-    share = F.lit(seen["share"])
-    prior = F.coalesce(*[F.when(F.col("role") == role, balls) for role, balls in PRIOR_BALLS.items()])
-    lifts = F.zip_with(
-        "boundaries", "balls", lambda hits, balls: logit((hits + prior * share) / (balls + prior)) - logit(share)
-    )
-    return records.select("role", "name", lifts.alias("lifts"))
-
-
-def _with_lifts(balls: DataFrame, lifts: DataFrame) -> DataFrame:
-    """Replace each name by its lift for the row's fold, in steps of 0.05; unknown names are average."""
-    for role in PRIOR_BALLS:
-        known = lifts.where(F.col("role") == role).select(F.col("name").alias(role), "lifts")
-        lift = F.rint(F.coalesce(F.get("lifts", F.col("fold")), F.lit(0.0)) * 20) / 20
-        balls = balls.join(known, role, "left").withColumn(role, lift).drop("lifts")
-    return balls
+    share, hits, faced = seen["share"], F.col("hits"), F.col("balls")
+    beyond_chance = F.sum((hits - faced * share) ** 2 / (faced * share * (1 - share))) - F.count("*")
+    imagined = F.greatest(F.sum(faced) / F.greatest(beyond_chance, F.lit(1)), F.lit(1))
+    priors = records.groupBy("factor").agg(imagined.alias("imagined"))
+    lift = logit((hits + F.col("imagined") * share) / (faced + F.col("imagined"))) - logit(F.lit(share))
+    return materialize(attach(records, priors, "factor").select("factor", "value", lift.alias("lift"))), share
 
 
 def boundary_probability(matches: DataFrame, deliveries: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """The chance that each ball goes for four or six, from the over and the records of its batter and bowler.
+    """The chance that each ball goes for four or six: naive Bayes over its over, batter and bowler.
 
-    Training balls with equal features are counted together, so the fit runs on a table of bounded size.
+    Fitting is nothing but counting, so no training ball is ever shuffled. Unknown and unseen values are average.
     """
-    balls = deliveries.where(all_known("batsman_runs")).join(match_dates(matches), "match_id")
-    training, scored = _split(balls.withColumn("is_boundary", measures.is_boundary()), cutoff)
-    training = training.withColumn("fold", F.pmod(F.xxhash64("match_id"), F.lit(_FOLDS)).cast("int"))
-    lifts = _boundary_lifts(training)
-    situations = materialize(_with_lifts(training, lifts).groupBy(*PRIOR_BALLS, "over_no", "is_boundary").count())
-
-    over = clamp(F.coalesce("over_no", F.lit(HALFWAY_OVER)), 0, measures.DEATH_OVERS.last_over)
-    phases = [over.between(phase.first_over, phase.last_over).cast("int") for phase in measures.PHASES]
-    slopes = [
-        inside * (over - (phase.first_over + phase.last_over) / 2) for inside, phase in zip(phases, measures.PHASES)
-    ]
-    features = [*map(F.col, PRIOR_BALLS), phases[0], phases[2], *slopes]
-    chance = fit_probability(situations, features, F.col("is_boundary"), F.col("count"))
-    return _with_lifts(scored.withColumn("fold", F.lit(_FOLDS)), lifts).select(
-        "delivery_id", "is_boundary", chance.alias("boundary_probability")
-    )
+    balls = deliveries.where(all_known("batsman_runs")).withColumn("is_boundary", measures.is_boundary())
+    earlier, later = _split(matches, cutoff)
+    lifts, share = _boundary_lifts(earlier, balls)
+    scored = balls.join(later, "match_id", "left_semi").withColumn("log_odds", logit(F.lit(share)))
+    for factor in BOUNDARY_FACTORS:
+        value = F.col("value").try_cast(balls.schema[factor].dataType)
+        known = lifts.where(F.col("factor") == factor).select(value.alias(factor), "lift")
+        scored = scored.join(with_known_size(known), factor, "left")
+        scored = scored.withColumn("log_odds", F.col("log_odds") + or_zero("lift")).drop("lift")
+    return scored.select("delivery_id", "is_boundary", as_probability(F.col("log_odds")).alias("boundary_probability"))

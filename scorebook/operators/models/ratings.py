@@ -31,9 +31,12 @@ def _pairings(matches: DataFrame, *keys: Column) -> DataFrame:
 
 
 def _with_both_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
-    own = ratings.select("team", "rating")
-    other = ratings.select(F.col("team").alias("opponent"), F.col("rating").alias("opponent_rating"))
-    return pairings.join(own, "team", "left").join(other, "opponent", "left")
+    """Add ``rating`` and ``opponent_rating``. Both lookups have one shape, so Spark prepares the ratings once."""
+    lookup = ratings.select(F.col("team").alias("rated"), F.col("rating").alias("found"))
+    for side, column in (("team", "rating"), ("opponent", "opponent_rating")):
+        pairings = pairings.join(lookup, F.col(side) == F.col("rated"), "left")
+        pairings = pairings.withColumnRenamed("found", column).drop("rated")
+    return pairings
 
 
 def team_strength_ratings(matches: DataFrame, prior_wins: int = 5, tolerance: float = 2e-3) -> DataFrame:

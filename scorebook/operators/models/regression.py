@@ -1,10 +1,8 @@
 """Fitting linear models with Spark ML and handing them back as column expressions, so that scoring is plain SQL."""
 
-import math
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,34 +12,31 @@ from scorebook.functions.arithmetic import clamp, sigmoid
 _MAX_LOG_ODDS = 12.0
 
 
-def _examples(rows: DataFrame, features: list[Column], label: Column, weight: Column) -> DataFrame:
-    names = [f"feature_{number}" for number in range(len(features))]
-    columns = dict(zip([*names, "label", "weight"], [*features, label, weight]))
-    numeric = rows.select(*[column.cast("double").alias(name) for name, column in columns.items()])
-    return VectorAssembler(inputCols=names, outputCol="features").transform(numeric)
+def as_probability(log_odds: Column) -> Column:
+    return sigmoid(clamp(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+
 
+def _examples(rows: DataFrame, features: list[Column], label: Column) -> DataFrame:
+    values = F.array(*[feature.cast("double") for feature in features])
+    return rows.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
 
-def _linear_score(model, features: list[Column]) -> Column:
-    return sum(
-        (float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept)
-    )
 
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: list[Column]) -> Column:
+    terms = [float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features)]
+    return sum(terms, F.lit(model.intercept))
 
-def fit_probability(
-    rows: DataFrame, features: list[Column], outcome: Column, weight: Column | None = None, penalty: float = 1e-4
-) -> Column:
+
+def fit_probability(rows: DataFrame, features: list[Column], outcome: Column, penalty: float = 1e-4) -> Column:
     """The chance of ``outcome`` by logistic regression on ``rows``; a half if there is nothing to learn from."""
     if rows.isEmpty():
         return F.lit(0.5)
-    examples = _examples(rows, features, outcome, F.lit(1) if weight is None else weight)
-    model = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4).fit(examples)
-    log_odds = _linear_score(model, features) if math.isfinite(model.intercept) else F.lit(model.intercept)
-    return sigmoid(clamp(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+    regression = LogisticRegression(family="binomial", regParam=penalty, maxIter=30, tol=1e-4)
+    return as_probability(_linear_score(regression.fit(_examples(rows, features, outcome)), features))
 
 
 def fit_quantity(rows: DataFrame, features: list[Column], quantity: Column, penalty: float = 0.1) -> Column:
     """The expected ``quantity`` by ridge regression on ``rows``; 0 if there is nothing to learn from."""
     if rows.isEmpty():
         return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=penalty).fit(_examples(rows, features, quantity, F.lit(1)))
-    return _linear_score(model, features)
+    regression = LinearRegression(solver="normal", regParam=penalty)
+    return _linear_score(regression.fit(_examples(rows, features, quantity)), features)

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from scorebook.distributed.joins import attach, first_per_group
 from scorebook.functions import measures
 from scorebook.functions.arithmetic import or_zero
+from scorebook.operators.analysis.innings import in_id_blocks, innings_so_far
 from scorebook.operators.live import current_messages
 from scorebook.schemas import BALL_KEY
 from scorebook.sources.scratch import materialize
 
 COMPARED_WITH_FEED = ("batter", "bowler", "total_runs", "is_wicket")
 
+_DIGEST_WORDS = 4
+
 
 def result_reconciliation(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Matches whose recorded result or margin is not the one that their two innings imply."""
@@ -50,19 +53,22 @@ def result_reconciliation(matches: DataFrame, deliveries: DataFrame) -> DataFram
 def duplicate_matches(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Matches filed again under a higher id: the same day, the same teams and the same first innings, ball for ball.
 
-    Only matches that share day and teams with another have their balls compared.
+    Only matches that share day and teams with another have their balls compared, by a 256-bit digest of the
+    runs at each place in the innings.
     """
     fixture = F.struct("match_date", F.sort_array(F.array("team1", "team2")).alias("teams"))
     fixtures = matches.dropna(subset=["match_date", "team1", "team2"]).select("match_id", fixture.alias("fixture"))
     clashes = fixtures.groupBy("fixture").count().where(F.col("count") > 1)
     suspects = materialize(attach(fixtures, clashes, "fixture", how="left_semi"))
 
-    runs_in_order = F.sort_array(F.collect_list(F.struct("delivery_id", or_zero("total_runs").alias("runs"))))["runs"]
+    first_innings = deliveries.where(F.col("inning") == 1).join(suspects, "match_id", "left_semi")
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "place", or_zero("total_runs"))) for seed in range(_DIGEST_WORDS)]
     accounts = materialize(
-        deliveries.where(F.col("inning") == 1)
+        innings_so_far(in_id_blocks(first_innings), place=F.lit(1))
+        .groupBy("match_id")
+        .agg(F.array(F.count("*"), *digests).alias("digest"))
         .join(suspects, "match_id")
-        .groupBy("match_id", "fixture")
-        .agg(F.struct("fixture", runs_in_order.alias("runs")).alias("account"))
+        .select("match_id", F.struct("fixture", "digest").alias("account"))
     )
     copies = accounts.groupBy("account").agg(F.min("match_id").alias("kept_match_id"), F.count("*").alias("copy_count"))
     later = attach(accounts, copies, "account").where(F.col("match_id") > F.col("kept_match_id"))

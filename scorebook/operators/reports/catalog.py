@@ -1,20 +1,26 @@
 """The sixteen reports that are published to SQL clients and exported to dashboards."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from scorebook.functions.measures import in_seasons
 from scorebook.operators.reports import finals, players, scoring, teams, venues
 
-Report = Callable[[DataFrame, DataFrame], DataFrame]
+# A report of the match table, the delivery table, and whether only deliveries of listed matches are to count.
+Report = Callable[[DataFrame, DataFrame, bool], DataFrame]
 
 
-def _of_matches(report: Callable[[DataFrame], DataFrame]) -> Report:
-    return lambda matches, deliveries: report(matches)
+def _of_matches(report: Callable[..., DataFrame]) -> Report:
+    return lambda matches, deliveries, sliced: report(matches)
 
 
-def _of_deliveries(report: Callable[[DataFrame], DataFrame]) -> Report:
-    return lambda matches, deliveries: report(deliveries)
+def _of_deliveries(report: Callable[..., DataFrame]) -> Report:
+    return lambda matches, deliveries, sliced: report(deliveries, within=matches if sliced else None)
+
+
+def _of_both(report: Callable[..., DataFrame]) -> Report:
+    return lambda matches, deliveries, sliced: report(matches, deliveries)
 
 
 REPORT_VIEWS: dict[str, Report] = {
@@ -22,16 +28,24 @@ REPORT_VIEWS: dict[str, Report] = {
     "vw_toss_impact": _of_matches(teams.toss_impact),
     "vw_orange_cap": _of_deliveries(players.orange_cap),
     "vw_purple_cap": _of_deliveries(players.purple_cap),
-    "vw_venue_insights": venues.venue_insights,
-    "vw_season_trends": scoring.season_trends,
+    "vw_venue_insights": _of_both(venues.venue_insights),
+    "vw_season_trends": _of_both(scoring.season_trends),
     "vw_finals_summary": _of_matches(finals.finals_summary),
     "vw_champion_league_positions": _of_matches(finals.champion_league_positions),
-    "vw_orange_cap_by_season": players.orange_cap_by_season,
-    "vw_purple_cap_by_season": players.purple_cap_by_season,
-    "vw_finals_target_analysis": finals.finals_target_analysis,
-    "vw_highest_powerplay_scores": scoring.highest_phase_scores,
+    "vw_orange_cap_by_season": _of_both(players.orange_cap_by_season),
+    "vw_purple_cap_by_season": _of_both(players.purple_cap_by_season),
+    "vw_finals_target_analysis": _of_both(finals.finals_target_analysis),
+    "vw_highest_powerplay_scores": _of_both(scoring.highest_phase_scores),
     "vw_powerplay_batting_stats": _of_deliveries(players.powerplay_batting_stats),
     "vw_powerplay_bowling_stats": _of_deliveries(players.powerplay_bowling_stats),
     "vw_death_overs_batting_stats": _of_deliveries(players.death_overs_batting_stats),
     "vw_death_overs_bowling_stats": _of_deliveries(players.death_overs_bowling_stats),
 }
+
+
+def build_report(
+    view: str, matches: DataFrame, deliveries: DataFrame, seasons: Iterable[str] | None = None
+) -> DataFrame:
+    """One report by view name, over all seasons or only the given ones, even if it has no season column."""
+    sliced = seasons is not None
+    return REPORT_VIEWS[view](matches.where(in_seasons(seasons)) if sliced else matches, deliveries, sliced)

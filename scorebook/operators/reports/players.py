@@ -1,4 +1,9 @@
-"""Batting and bowling leaderboards: over a career, per season and per phase of the innings."""
+"""Batting and bowling leaderboards: over a career, per season and per phase of the innings.
+
+Every delivery counts unless ``within`` names the matches to keep.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +14,21 @@ from scorebook.functions.arithmetic import named, ratio, summed
 from scorebook.functions.measures import DEATH_OVERS, POWERPLAY, Phase
 
 
-def _player_totals(deliveries: DataFrame, role: str, sums: dict[str, Column], matches: DataFrame | None) -> DataFrame:
-    """Additive ``sums`` and ``matches_played`` per player, and per season too if ``matches`` is given.
+def _player_totals(
+    deliveries: DataFrame, role: str, sums: dict[str, Column], within: DataFrame | None, per: Sequence[str]
+) -> DataFrame:
+    """Additive ``sums`` and ``matches_played`` for each player and each value of the match columns in ``per``.
 
-    Going through one row per match and player makes the exact match count a plain count, and spreads a hot player.
+    Going through one row per match and player makes the exact match count a plain count, spreads a hot player,
+    and keeps single balls out of the join with the matches.
     """
     per_match = deliveries.groupBy("match_id", role).agg(*named(sums))
-    keys = [role]
-    if matches is not None:
-        per_match = per_match.join(matches.select("match_id", "season"), "match_id")
-        keys = ["season", role]
-    return per_match.groupBy(*keys).agg(F.count("*").alias("matches_played"), *summed(sums))
+    if within is not None:
+        per_match = per_match.join(within.select("match_id", *per), "match_id", "inner" if per else "left_semi")
+    return per_match.groupBy(*per, role).agg(F.count("*").alias("matches_played"), *summed(sums))
 
 
-def batting_figures(deliveries: DataFrame, by_season_of: DataFrame | None = None) -> DataFrame:
+def batting_figures(deliveries: DataFrame, within: DataFrame | None = None, per: Sequence[str] = ()) -> DataFrame:
     """All batting measures per batter. Every row faced is a ball, wides included.
 
     The reports select from this, and Spark prunes the measures and input columns that they leave out.
@@ -34,12 +40,12 @@ def batting_figures(deliveries: DataFrame, by_season_of: DataFrame | None = None
         "sixes": measures.sixes(),
         "dismissals": measures.dismissals(),
     }
-    return _player_totals(deliveries, "batter", sums, by_season_of).withColumns(
+    return _player_totals(deliveries, "batter", sums, within, per).withColumns(
         {"strike_rate": measures.strike_rate("runs", "balls_faced"), "average": ratio("runs", "dismissals")}
     )
 
 
-def bowling_figures(deliveries: DataFrame, by_season_of: DataFrame | None = None) -> DataFrame:
+def bowling_figures(deliveries: DataFrame, within: DataFrame | None = None, per: Sequence[str] = ()) -> DataFrame:
     """All bowling measures per bowler.
 
     There are two economies: ``economy_rate`` charges no extras, and ``economy`` charges wides and no-balls.
@@ -50,7 +56,7 @@ def bowling_figures(deliveries: DataFrame, by_season_of: DataFrame | None = None
         "runs_off_the_bat": measures.runs_off_the_bat(),
         "runs_conceded": measures.runs_charged(),
     }
-    return _player_totals(deliveries, "bowler", sums, by_season_of).withColumns(
+    return _player_totals(deliveries, "bowler", sums, within, per).withColumns(
         {
             "economy_rate": measures.runs_per_over("runs_off_the_bat", "balls_bowled"),
             "economy": measures.runs_per_over("runs_conceded", "balls_bowled"),
@@ -60,35 +66,35 @@ def bowling_figures(deliveries: DataFrame, by_season_of: DataFrame | None = None
     )
 
 
-def run_scorers(deliveries: DataFrame, min_runs: int = 1000) -> DataFrame:
+def run_scorers(deliveries: DataFrame, min_runs: int = 1000, within: DataFrame | None = None) -> DataFrame:
     """The rows of ``orange_cap``, unsorted."""
-    leaders = batting_figures(deliveries).where(F.col("runs") >= min_runs)
+    leaders = batting_figures(deliveries, within).where(F.col("runs") >= min_runs)
     return leaders.select(
         "batter", "matches_played", F.col("runs").alias("total_runs"), "fours", "sixes", "strike_rate"
     )
 
 
-def wicket_takers(deliveries: DataFrame, min_wickets: int = 50) -> DataFrame:
+def wicket_takers(deliveries: DataFrame, min_wickets: int = 50, within: DataFrame | None = None) -> DataFrame:
     """The rows of ``purple_cap``, unsorted."""
-    leaders = bowling_figures(deliveries).where(F.col("wickets") >= min_wickets)
+    leaders = bowling_figures(deliveries, within).where(F.col("wickets") >= min_wickets)
     return leaders.select("bowler", "matches_played", "wickets", "economy_rate")
 
 
-def orange_cap(deliveries: DataFrame, min_runs: int = 1000) -> DataFrame:
+def orange_cap(deliveries: DataFrame, min_runs: int = 1000, within: DataFrame | None = None) -> DataFrame:
     """The career batting leaderboard."""
-    return run_scorers(deliveries, min_runs).orderBy(F.desc("total_runs"), "batter")
+    return run_scorers(deliveries, min_runs, within).orderBy(F.desc("total_runs"), "batter")
 
 
-def purple_cap(deliveries: DataFrame, min_wickets: int = 50) -> DataFrame:
+def purple_cap(deliveries: DataFrame, min_wickets: int = 50, within: DataFrame | None = None) -> DataFrame:
     """The career bowling leaderboard."""
-    return wicket_takers(deliveries, min_wickets).orderBy(F.desc("wickets"), "bowler")
+    return wicket_takers(deliveries, min_wickets, within).orderBy(F.desc("wickets"), "bowler")
 
 
 def orange_cap_by_season(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The top run scorer of each season; a tie goes to the first name."""
     order = [F.desc_nulls_last("runs"), F.asc_nulls_last("batter")]
     return (
-        first_per_group(batting_figures(deliveries, matches), ["season"], order)
+        first_per_group(batting_figures(deliveries, matches, ["season"]), ["season"], order)
         .withColumnsRenamed({"batter": "orange_cap_winner", "runs": "total_runs"})
         .select("season", "orange_cap_winner", "total_runs", "matches_played", "strike_rate")
         .orderBy(F.desc_nulls_first("season"))
@@ -99,7 +105,7 @@ def purple_cap_by_season(matches: DataFrame, deliveries: DataFrame) -> DataFrame
     """The top wicket taker of each season; a tie goes to the lower economy as displayed, then the first name."""
     order = [F.desc("wickets"), F.asc_nulls_last("economy_rate"), F.asc_nulls_last("bowler")]
     return (
-        first_per_group(bowling_figures(deliveries, matches), ["season"], order)
+        first_per_group(bowling_figures(deliveries, matches, ["season"]), ["season"], order)
         .select("season", F.col("bowler").alias("purple_cap_winner"), "wickets", "matches_played", "economy_rate")
         .orderBy(F.desc_nulls_first("season"))
     )
@@ -109,32 +115,38 @@ def _of_phase(phase: Phase, *names: str) -> list[Column]:
     return [F.col(name).alias(f"{phase.name}_{name}") for name in names]
 
 
-def phase_batting_stats(deliveries: DataFrame, phase: Phase, min_runs: int) -> DataFrame:
+def phase_batting_stats(
+    deliveries: DataFrame, phase: Phase, min_runs: int, within: DataFrame | None = None
+) -> DataFrame:
     """Batting leaders within a range of overs, in columns named after the phase."""
-    leaders = batting_figures(deliveries.where(phase.holds_ball())).where(F.col("runs") >= min_runs)
+    leaders = batting_figures(deliveries.where(phase.holds_ball()), within).where(F.col("runs") >= min_runs)
     scoring = _of_phase(phase, "runs", "balls_faced", "strike_rate")
     report = leaders.select("batter", "matches_played", *scoring, "dismissals", *_of_phase(phase, "average"))
     return report.orderBy(F.desc(f"{phase.name}_runs"), "batter")
 
 
-def phase_bowling_stats(deliveries: DataFrame, phase: Phase, min_wickets: int) -> DataFrame:
+def phase_bowling_stats(
+    deliveries: DataFrame, phase: Phase, min_wickets: int, within: DataFrame | None = None
+) -> DataFrame:
     """Bowling leaders within a range of overs, in columns named after the phase."""
-    leaders = bowling_figures(deliveries.where(phase.holds_ball())).where(F.col("wickets") >= min_wickets)
+    leaders = bowling_figures(deliveries.where(phase.holds_ball()), within).where(F.col("wickets") >= min_wickets)
     figures = _of_phase(phase, "wickets", "balls_bowled", "runs_conceded", "economy", "bowling_average", "strike_rate")
     return leaders.select("bowler", "matches_played", *figures).orderBy(F.desc(f"{phase.name}_wickets"), "bowler")
 
 
-def powerplay_batting_stats(deliveries: DataFrame, min_runs: int = 300) -> DataFrame:
-    return phase_batting_stats(deliveries, POWERPLAY, min_runs)
+def powerplay_batting_stats(deliveries: DataFrame, min_runs: int = 300, within: DataFrame | None = None) -> DataFrame:
+    return phase_batting_stats(deliveries, POWERPLAY, min_runs, within)
 
 
-def powerplay_bowling_stats(deliveries: DataFrame, min_wickets: int = 15) -> DataFrame:
-    return phase_bowling_stats(deliveries, POWERPLAY, min_wickets)
+def powerplay_bowling_stats(deliveries: DataFrame, min_wickets: int = 15, within: DataFrame | None = None) -> DataFrame:
+    return phase_bowling_stats(deliveries, POWERPLAY, min_wickets, within)
 
 
-def death_overs_batting_stats(deliveries: DataFrame, min_runs: int = 300) -> DataFrame:
-    return phase_batting_stats(deliveries, DEATH_OVERS, min_runs)
+def death_overs_batting_stats(deliveries: DataFrame, min_runs: int = 300, within: DataFrame | None = None) -> DataFrame:
+    return phase_batting_stats(deliveries, DEATH_OVERS, min_runs, within)
 
 
-def death_overs_bowling_stats(deliveries: DataFrame, min_wickets: int = 20) -> DataFrame:
-    return phase_bowling_stats(deliveries, DEATH_OVERS, min_wickets)
+def death_overs_bowling_stats(
+    deliveries: DataFrame, min_wickets: int = 20, within: DataFrame | None = None
+) -> DataFrame:
+    return phase_bowling_stats(deliveries, DEATH_OVERS, min_wickets, within)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.distributed.ordering import banded_row_numbers
+from scorebook.distributed.ordering import banded_totals
 from scorebook.functions.arithmetic import percentage
 from scorebook.functions.measures import is_league_match
 
@@ -70,4 +70,5 @@ def league_standings(matches: DataFrame) -> DataFrame:
     # Many teams share a record, so the name's first letters cut each tie into smaller bands, in name order.
     team = F.col("team")
     band = F.struct(-F.col("total_points"), -F.col("total_wins"), team.isNull(), F.substring(team, 1, 2))
-    return banded_row_numbers(table, ["season"], band, [team], "league_position")
+    banded = table.withColumns({"league": F.struct("season"), "band": band})
+    return banded_totals(banded, ["league"], "band", [team], league_position=F.lit(1)).drop("league", "band")

@@ -1,6 +1,6 @@
 """Handing the reports to their readers: views for SQL clients, files for dashboards, and a sample to design on."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from scorebook.distributed.concurrency import run_together
 from scorebook.distributed.joins import union_all
 from scorebook.operators.dashboard.previews import sample_matches
-from scorebook.operators.reports.catalog import REPORT_VIEWS
+from scorebook.operators.reports.catalog import REPORT_VIEWS, build_report
 from scorebook.schemas import DELIVERIES, DELIVERY_TABLE, MATCH_TABLE
 from scorebook.sources.store import Store, Version
 
 
-def build_reports(matches: DataFrame, deliveries: DataFrame) -> dict[str, DataFrame]:
+def build_reports(
+    matches: DataFrame, deliveries: DataFrame, seasons: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
     """All sixteen reports by view name, as plans: nothing is computed until one is read."""
-    return {name: report(matches, deliveries) for name, report in REPORT_VIEWS.items()}
+    return {view: build_report(view, matches, deliveries, seasons) for view in REPORT_VIEWS}
 
 
-def register_views(matches: DataFrame, deliveries: DataFrame) -> list[str]:
+def register_views(matches: DataFrame, deliveries: DataFrame, seasons: Sequence[str] | None = None) -> list[str]:
     """Create or replace the session's sixteen ``vw_`` views. They hold no data and are computed on each read."""
-    reports = build_reports(matches, deliveries)
+    reports = build_reports(matches, deliveries, seasons)
     for name, report in reports.items():
         report.createOrReplaceTempView(name)
     return list(reports)

@@ -6,10 +6,14 @@ A written table cuts a long lineage, survives the loss of any executor and tells
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scorebook.distributed.sizing import fits_broadcast
 from scorebook.functions.arithmetic import named
 from scorebook.sources.storage import Location, literal_path
 
@@ -17,10 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
-
-
-def shared_folder(spark: SparkSession) -> str | None:
-    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
@@ -37,12 +38,28 @@ def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's own scratch folder, which is removed when Spark exits."""
-    shared = shared_folder(spark)
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     run = (spark.sparkContext.applicationId, shared)
     with _lock:
         if run not in _run_folders:
             _run_folders[run] = _make_run_folder(spark, shared)
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    path = f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    if (handed_out := _short_lived.get()) is not None:
+        handed_out.append(path)
+    return path
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends, so that an endless job fills no disk."""
+    handed_out: list[str] = []
+    token = _short_lived.set(handed_out)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in handed_out:
+            Location(spark, path).remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -58,3 +75,8 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     observation = Observation()
     written = materialize(frame.observe(observation, *named(aggregates)))
     return written, observation.get
+
+
+def with_known_size(frame: DataFrame) -> DataFrame:
+    """The frame, written out if Spark cannot tell that it is small enough to spare a join's other side a shuffle."""
+    return frame if fits_broadcast(frame) else materialize(frame)

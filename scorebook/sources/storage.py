@@ -70,6 +70,10 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot create {target}: it exists or its folder is not writable")
 
+    def remove(self) -> None:
+        """Only for what the calling job has made itself in this run, as is ``remove_when_spark_exits``."""
+        self._fs.delete(self._path, True)
+
     def remove_when_spark_exits(self) -> None:
         self._fs.deleteOnExit(self._path)
 

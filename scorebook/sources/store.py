@@ -11,14 +11,14 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorebook.distributed.sizing import fits_broadcast
 from scorebook.sources.file_formats import read_files, write_files
-from scorebook.sources.scratch import materialize, scratch_path
+from scorebook.sources.scratch import scratch_path, with_known_size
 from scorebook.sources.storage import Location, is_hidden
 
 # Files this small are cheaper to read than to search, and are merged when there are many.
@@ -49,8 +49,7 @@ class Rewritten(NamedTuple):
 
 def match_ids(rows: DataFrame) -> DataFrame:
     """The distinct match ids in ``rows``, in a form whose size Spark knows, so that it can choose how to join them."""
-    ids = rows.select("match_id").distinct()
-    return ids if fits_broadcast(ids) else materialize(ids)
+    return with_known_size(rows.select("match_id").distinct())
 
 
 @dataclass(frozen=True)
@@ -174,9 +173,11 @@ class Draft:
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from an existing file or folder without copying it. Columns that it lacks read as null."""
         source = Location(self.store.spark, path)
-        whole = not source.is_file()
+        whole, files = not source.is_file(), source.data_files()
+        if whole and any(name not in files and not is_hidden(name) for name in source.names()):
+            raise ValueError(f"cannot adopt {source}, which has subfolders; load its rows instead")
         folder = str(source) if whole else str(source).rpartition("/")[0]
-        self.tables[name] = Table(schema.jsonValue(), (Part(folder, source.data_files(), whole),))
+        self.tables[name] = Table(schema.jsonValue(), (Part(folder, files, whole),))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return it as written."""
@@ -230,7 +231,8 @@ class Draft:
         large = table.only(lambda file, size: file not in names)
         if large.parts:
             keys = self.store.scan(large).select("match_id", F.col("_metadata.file_name").alias("file"))
-            names |= {row.file for row in keys.join(ids, "match_id", "left_semi").select("file").distinct().collect()}
+            hits = keys.join(ids, "match_id", "left_semi").select("file").distinct()
+            names |= {unquote(row.file) for row in hits.collect()}
         return names
 
     def publish(self, **labels: Any) -> Version:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from scorebook.sources.scratch import short_lived_scratch
 from scorebook.sources.storage import literal_path
 from scorebook.sources.store import Draft, Store
 
@@ -49,7 +50,8 @@ def start(job: StreamJob, stream: DataFrame, store: Store, **trigger) -> Streami
         progress = f"stream:{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         draft = store.draft()
         if batch_id > draft.base.labels.get(progress, -1):
-            job.update(draft, batch)
+            with short_lived_scratch(store.spark):
+                job.update(draft, batch)
             draft.compact()
             draft.publish(**{progress: batch_id})
 

@@ -3,6 +3,7 @@
 import pytest
 
 from scorebook import plain_sql
+from scorebook.operators.analysis import innings
 from scorebook.query_index import named_queries
 from tests.support import assert_equals_sql, plan_of
 
@@ -16,3 +17,19 @@ def test_query_equals_its_sql(spark, data_dir, name):
     plan = plan_of(result)
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
     assert_equals_sql(result, data_dir, plain_sql.statement(name))
+
+
+@pytest.mark.parametrize(
+    "name", [
+        "partnerships",
+        "chase_progress",
+        "duplicate_matches",
+        "career_progress",
+        "player_team_history",
+        "winning_streaks",
+        "assign_delivery_id",
+    ]
+)
+def test_ordered_results_survive_being_cut_into_many_slices(spark, odd_dir, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(innings, "ID_BLOCK_BITS", 5)
+    assert_equals_sql(QUERIES[name](spark, odd_dir), odd_dir, plain_sql.statement(name))

@@ -69,7 +69,8 @@ def test_moving_sums_reach_back_across_blocks(rows, sequences):
 
 
 def test_banded_row_numbers_have_no_gaps(rows):
-    numbered = ordering.banded_row_numbers(rows, ["key"], F.floor(F.sqrt("place")), ["place"], "number")
+    banded = rows.withColumns({"group": F.struct("key"), "band": F.floor(F.sqrt("place"))})
+    numbered = ordering.banded_totals(banded, ["group"], "band", ["place"], number=F.lit(1))
     assert bag(numbered.select("key", "place", "number")) == bag(
         rows.select("key", "place", F.col("place").alias("number"))
     )

@@ -11,8 +11,9 @@ from scorebook.operators.dashboard import slicers, visuals
 from scorebook.operators.documents import flatten, parsing
 from scorebook.operators.documents.rules import CleaningRules
 from scorebook.operators.reports import finals, players, queries, results, scoring, teams, venues
-from scorebook.operators.reports.catalog import REPORT_VIEWS
+from scorebook.operators.reports.catalog import REPORT_VIEWS, build_report
 from scorebook.sources.scratch import materialize
+from scorebook.sources.tables import Tables
 from tests.support import assert_rows, bag, deliveries, frame, matches, plan_of, raw
 from tests.worked_example import FINAL
 
@@ -117,10 +118,11 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter_down(spark, small
     assert "struct<match_id:bigint,over_no:int,batter:string,batsman_runs:int,player_dismissed:string>" in plan
 
 
-def test_the_season_filter_restricts_every_report(final):
-    nothing = slicers.slice_seasons(*final, ["2007/08"])
-    assert [name for name, report in REPORT_VIEWS.items() if not report(*nothing).isEmpty()] == []
-    assert bag(slicers.slice_seasons(*final, ["2008", "2008"])[1]) == bag(final[1])
+@pytest.mark.parametrize("view", REPORT_VIEWS)
+def test_choosing_seasons_equals_running_a_report_on_sliced_tables(spark, odd_dir, view):
+    tables, seasons = Tables(spark, odd_dir).warehouse, ["2019", "2021", "2022", "2023", "2023"]
+    chosen = bag(build_report(view, *tables, seasons))
+    assert chosen and chosen == bag(build_report(view, *slicers.slice_seasons(*tables, seasons)))
 
 
 def test_dashboard_totals_of_an_empty_warehouse(spark):

@@ -3,12 +3,15 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.distributed.concurrency import run_together
 from scorebook.sources import scratch
 from scorebook.sources import store as stores
 from scorebook.sources.file_formats import FILE_FORMATS
+from scorebook.sources.storage import Location
 from scorebook.sources.store import ConcurrentWriteError, MissingTableError, Store
 from tests.support import assert_rows, bag, frame
 
@@ -100,9 +103,11 @@ def test_many_small_files_are_merged(spark, store, monkeypatch):
     assert_rows(draft.read("table"), (0,), (1,), (2,))
 
 
-def test_adopted_files_are_never_changed(spark, store, tmp_path):
+def test_adopted_files_are_never_changed(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "SMALL_FILE_BYTES", 0)
     source = tmp_path / "given"
-    ids(spark, 1, 2).write.parquet(str(source))
+    source.mkdir()
+    pq.write_table(ids(spark, 1, 2).toArrow(), source / "all é [100%].parquet")
     contents = {path: path.read_bytes() for path in source.iterdir()}
     draft = store.draft()
     draft.adopt("table", str(source), ids(spark).schema)
@@ -111,6 +116,12 @@ def test_adopted_files_are_never_changed(spark, store, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == contents
 
 
+def test_a_partitioned_folder_is_not_adopted(spark, store, tmp_path):
+    ids(spark, 1).write.parquet(str(tmp_path / "given" / "season=2020"))
+    with pytest.raises(ValueError, match="subfolders"):
+        store.draft().adopt("table", str(tmp_path / "given"), ids(spark).schema)
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_awkward_values_survive_every_file_format(spark, tmp_path, file_format):
     rows = frame(spark, [(text, text) for text in AWKWARD_TEXT], "first string, last string")
@@ -127,6 +138,13 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(path.startswith(shared) for path in written.inputFiles())
 
 
+def test_short_lived_tables_go_when_their_block_ends_and_others_stay(spark):
+    lasting = scratch.materialize(spark.range(1))
+    with scratch.short_lived_scratch(spark):
+        (passing,) = run_together(spark, [lambda: scratch.materialize(spark.range(1))])
+    assert [Location(spark, table.inputFiles()[0]).exists() for table in (lasting, passing)] == [True, False]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
