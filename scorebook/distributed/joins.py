@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join a per-key aggregate back to its rows in a shape that lets Spark split hot keys.
+    """Join a table with one row per key to rows of which any share may have the same key.
 
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. An aggregate is
-    already partitioned by its key and would be joined in place, leaving a hot key to one task. Restating its key
-    as an expression makes Spark shuffle it again, which moves one row per key.
+    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and nothing after it
+    relies on its partitioning. Joining on an expression of the key, not the bare column, ensures both.
     """
-    restated = summary.withColumns({key: F.least(key, key) for key in keys})
-    return rows.join(restated, list(keys), how)
+    lookup = summary.withColumnsRenamed({key: f"_by_{key}" for key in keys})
+    same_key = [F.least(key, key) == F.least(f"_by_{key}", f"_by_{key}") for key in keys]
+    return rows.join(lookup, same_key, how).drop(*[f"_by_{key}" for key in keys])
 
 
 def top_per_group(

@@ -23,7 +23,7 @@ def _with_product(state: DataFrame, couplings: DataFrame) -> DataFrame:
 def solve(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
     """Solve a symmetric, diagonally dominant system by preconditioned conjugate gradients.
 
-    ``equations`` has one row per unknown: node, diagonal, right (the right-hand side), margin (by which the
+    ``equations`` has one row per unknown: node, diagonal, constant (the right-hand side), margin (by which the
     diagonal exceeds the rest of its row) and any other numbers. ``couplings`` has the other entries as (source,
     target, weight), in both directions. The result is ``equations`` with a ``solution`` that is within
     ``tolerance`` of the truth in every row, since no error can exceed the largest residual over its margin.
@@ -31,7 +31,7 @@ def solve(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataF
     The recurrences are those of Chronopoulos and Gear (1989). They need both inner products at the same
     point, so a step is one join, one aggregation and one write.
     """
-    state = equations.selectExpr("*", "0D AS solution", "right AS residual", "0D AS direction", "0D AS image")
+    state = equations.selectExpr("*", "0D AS solution", "constant AS residual", "0D AS direction", "0D AS image")
     size, stride = float("inf"), 1.0
     for _ in range(MAX_STEPS):
         state, seen = materialize_with(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorebook.distributed.joins import attach
 from scorebook.distributed.ordering import banded_totals
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import named, summed, total
+from scorebook.functions.arithmetic import named, or_zero, summed, total
 from scorebook.schemas import INNINGS_KEY
 
 ID_BLOCK_BITS = 16
@@ -96,25 +96,23 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     in_block = Window.partitionBy(*INNINGS_KEY, "id_block").orderBy("delivery_id")
     at_edge = fell | F.lag(fell, default=True).over(in_block) | F.lead(fell).over(in_block).isNull()
     balls = innings_so_far(in_id_blocks(deliveries).withColumn("at_edge", at_edge), **terms)
-    stands = (
+
+    def added(running: str) -> Column:
+        before_ball = F.col(running) - or_zero(terms[running])
+        return F.max_by(running, "delivery_id") - F.min_by(before_ball, "delivery_id")
+
+    return (
         balls.where("at_edge")
         .groupBy(*INNINGS_KEY, (F.col("fallen") + (~fell).cast("int")).alias("stand_no"))
         .agg(
             F.min_by("batter", "delivery_id").alias("player_a"),
             F.min_by("non_striker", "delivery_id").alias("player_b"),
+            added("team_score").alias("runs"),
+            added("team_balls").alias("legal_balls"),
             F.max_by("team_score", "delivery_id").alias("team_score"),
-            F.max("team_balls").alias("team_balls"),
             F.bool_or(fell).alias("ended_by_wicket"),
         )
     )
-    by_stand = Window.partitionBy(*INNINGS_KEY).orderBy("stand_no")
-    added = {
-        name: F.col(running) - F.lag(running, default=0).over(by_stand)
-        for name, running in (("runs", "team_score"), ("legal_balls", "team_balls"))
-    }
-    return stands.select(
-        *INNINGS_KEY, "stand_no", "player_a", "player_b", *named(added), "team_score", "ended_by_wicket"
-    )
 
 
 def first_innings_scores(deliveries: DataFrame) -> DataFrame:

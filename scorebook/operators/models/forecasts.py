@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from scorebook.distributed.joins import attach, union_all
 from scorebook.distributed.ordering import before, so_far
@@ -16,6 +17,7 @@ from scorebook.sources.scratch import materialize, materialize_with, with_known_
 
 CUTOFF = date(2023, 1, 1)
 HALFWAY_OVER = 10
+PAR_RUNS_PER_BALL = 1.25
 BOUNDARY_FACTORS = ("over_no", "batter", "bowler")
 
 # How many even matches are added to a team's record, so that a thin record says little.
@@ -51,7 +53,7 @@ def chase_win_probability(matches: DataFrame, deliveries: DataFrame, cutoff: dat
     balls_left = F.greatest(measures.BALLS_PER_INNINGS - measures.BALLS_PER_OVER * (F.col("over_no") + 1.0), F.lit(0))
     luck = F.sqrt(balls_left + 3)
     lost = F.least("wickets", F.lit(measures.WICKETS_PER_INNINGS)) / measures.WICKETS_PER_INNINGS
-    ahead_of_par = 1.25 * balls_left * (1 - lost**2) - F.col("runs_needed")
+    ahead_of_par = PAR_RUNS_PER_BALL * balls_left * (1 - lost**2) - F.col("runs_needed")
     features = [
         ahead_of_par / luck,
         balls_left / luck,
@@ -60,9 +62,8 @@ def chase_win_probability(matches: DataFrame, deliveries: DataFrame, cutoff: dat
         (F.col("runs_needed") <= 0).cast("int"),
     ]
     training, scored = _split(states, cutoff)
-    return scored.drop("match_date").withColumn(
-        "win_probability", fit_probability(training, features, F.col("chase_won"))
-    )
+    chance = fit_probability(training, features, F.col("chase_won"))
+    return scored.drop("match_date").withColumn("win_probability", chance)
 
 
 def first_innings_forecast(matches: DataFrame, deliveries: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -98,7 +99,7 @@ def _form_before_each_day(matches: DataFrame) -> DataFrame:
     """
     days = Window.partitionBy("team").orderBy(F.unix_date("match_date"))
 
-    def log_odds(window) -> Column:
+    def log_odds(window: WindowSpec) -> Column:
         won, lost = (or_zero(F.sum(count).over(window)) + PRIOR_MATCHES / 2 for count in ("won", "lost"))
         return F.log(won / lost)
 
@@ -144,9 +145,9 @@ def _boundary_lifts(matches: DataFrame, balls: DataFrame) -> tuple[DataFrame, fl
     """
     counts = {"balls": F.count("*"), "hits": F.count_if("is_boundary")}
     per_match = union_all(
-        balls.groupBy("match_id", factor).agg(*named(counts)).select(
-            "match_id", F.lit(factor).alias("factor"), F.col(factor).cast("string").alias("value"), *counts
-        )
+        balls.groupBy("match_id", factor)
+        .agg(*named(counts))
+        .select("match_id", F.lit(factor).alias("factor"), F.col(factor).cast("string").alias("value"), *counts)
         for factor in BOUNDARY_FACTORS
     )
     records, seen = materialize_with(

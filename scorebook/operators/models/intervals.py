@@ -12,6 +12,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.distributed.joins import attach
 from scorebook.functions.arithmetic import total
 from scorebook.sources.scratch import materialize, materialize_with
 
@@ -102,7 +103,7 @@ def strike_rate_intervals(
     for name, level in levels.items():
         ranges = _from_moments(ranges, name, level)
     if seen["resampled"]:
-        chosen = innings.join(careers.where("resampled").select("batter", "match_count"), "batter")
+        chosen = attach(innings, careers.where("resampled").select("batter", "match_count"), "batter")
         resampled = careers.join(_from_resampling(chosen, levels, seed), "batter")
         ranges = ranges.unionByName(resampled, allowMissingColumns=True)
     rates = {"strike_rate": "rate", **{name: name for name in levels}}

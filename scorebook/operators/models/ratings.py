@@ -63,11 +63,11 @@ def team_strength_ratings(matches: DataFrame, prior_wins: int = 5, tolerance: fl
             games.groupBy(F.col("team").alias("node"), "rating").agg(
                 F.sum("matches").alias("match_count"),
                 F.sum("score").cast("long").alias("wins"),
-                (F.sum("score") - F.sum("expected") + prior_wins * (1 - 2 * prior_chance)).alias("right"),
+                (F.sum("score") - F.sum("expected") + prior_wins * (1 - 2 * prior_chance)).alias("constant"),
                 (prior_curvature - F.sum("weight")).alias("diagonal"),
                 prior_curvature.alias("margin"),
             ),
-            error=F.max(F.abs("right") / F.col("margin")),
+            error=F.max(F.abs("constant") / F.col("margin")),
         )
         if (seen["error"] or 0.0) <= tolerance:
             return equations.select(F.col("node").alias("team"), played, wins, F.exp(rating).alias("strength"))
@@ -103,10 +103,8 @@ def team_ratings_by_year(matches: DataFrame, responsiveness: float = 200.0) -> D
     for year in sorted(seen["years"]):
         ratings = latest.select("team", F.col("rating_after").alias("rating"))
         games = _with_both_ratings(pairings.where(F.col("year") == year), ratings)
-        ledger = games.select("team", "matches", surprise.alias("surprise")).unionByName(
-            ratings, allowMissingColumns=True
-        )
-        latest = materialize(ledger.groupBy("team").agg(*year_end))
+        results = games.select("team", "matches", surprise.alias("surprise"))
+        latest = materialize(results.unionByName(ratings, allowMissingColumns=True).groupBy("team").agg(*year_end))
         history.append(latest.withColumn("year", F.lit(year)))
     return union_all(history).where(F.col("match_count").isNotNull())
 
@@ -159,7 +157,7 @@ def adjusted_player_rates(deliveries: DataFrame, shrinkage: float = 120.0, toler
     )
     equations = players.select(
         "node",
-        (balls * (F.col("raw_rate") - mean)).alias("right"),
+        (balls * (F.col("raw_rate") - mean)).alias("constant"),
         (balls + shrinkage).alias("diagonal"),
         F.lit(shrinkage).alias("margin"),
     )

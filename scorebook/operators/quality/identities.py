@@ -5,14 +5,14 @@ Three kinds of evidence are used, and each decision says which one it rests on:
 - ``spelling``: names that differ only in case, spacing or punctuation are the same name.
 - ``abbreviation``: within a team, 'A Rao' is 'AB Rao' if that is the only fuller name to fit, their years touch,
   and the two never played in the same match.
-- ``namesake``: nobody is a regular for two teams at once, so a name that was belongs to several people.
+- ``namesake``: nobody is a regular for two teams at once, so a name that does this covers several people.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import attach, first_per_group
-from scorebook.operators.analysis.careers import line_ups
+from scorebook.operators.analysis.careers import line_ups, match_dates
 from scorebook.sources.scratch import materialize
 
 # Fewer matches than this in a year are taken for a guest appearance or a scorer's slip.
@@ -27,84 +27,83 @@ def name_key(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(name), "[.'’]", ""), r"[\s\p{Z}-]+", " "))
 
 
-def _abbreviations(appearances: DataFrame) -> DataFrame:
+def _span() -> list[Column]:
+    return [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+
+
+def _abbreviations(campaigns: DataFrame, appearances: DataFrame) -> DataFrame:
     """(name_key, team, full_key) for each one-initial name that stands for a team-mate's fuller name."""
     initials, surname = (F.regexp_extract("name_key", _INITIALS_AND_SURNAME, part) for part in (1, 2))
-    short = F.col("name_key") == F.col("short_key")
-    full_key, year = F.when(~short, F.col("name_key")), F.year("match_date")
-    per_match = (
-        appearances.where(initials != "")
-        .withColumn("short_key", F.concat_ws(" ", F.substring(initials, 1, 1), surname))
-        .groupBy("short_key", "team", "match_id", year.alias("year"))
-        .agg(F.bool_or(short).alias("short"), F.min(full_key).alias("first_full"), F.max(full_key).alias("last_full"))
-    )
-    short_year = F.when(F.col("short"), F.col("year"))
-    full_year = F.when(F.col("first_full").isNotNull(), F.col("year"))
+    short_key = F.concat_ws(" ", F.substring(initials, 1, 1), surname)
+    family, short = ["short_key", "team"], F.col("name_key") == F.col("short_key")
+    initialled = campaigns.where(initials != "").withColumn("short_key", short_key)
+
+    full_key = F.when(~short, F.col("name_key"))
+    short_year, full_year = F.when(short, F.col("year")), F.when(~short, F.col("year"))
     years_touch = (F.min(short_year) <= F.max(full_year) + 1) & (F.min(full_year) <= F.max(short_year) + 1)
-    played_together = F.bool_or(F.col("short") & F.col("first_full").isNotNull())
-    fits = (F.min("first_full") == F.max("last_full")) & years_touch & ~played_together
-    verdicts = per_match.groupBy(F.col("short_key").alias("name_key"), "team")
-    return verdicts.agg(F.when(fits, F.min("first_full")).alias("full_key")).dropna()
+    only_fit = F.when((F.min(full_key) == F.max(full_key)) & years_touch, F.min(full_key))
+    candidates = materialize(initialled.groupBy(*family).agg(only_fit.alias("full_key")).dropna())
 
+    spellings = initialled.join(candidates, family, "left_semi").select("player", "name_key", *family).distinct()
+    played_together = (
+        attach(appearances, spellings, "player", "team")
+        .groupBy(*family, "match_id")
+        .agg((F.bool_or(short) & F.bool_or(~short)).alias("together"))
+        .where("together")
+    )
+    return candidates.join(played_together, family, "left_anti").withColumnRenamed("short_key", "name_key")
 
-def _namesakes(appearances: DataFrame) -> DataFrame:
+
+def _namesakes(campaigns: DataFrame) -> DataFrame:
     """The (name_key, team) stints that ran at the same time as a busier stint under that name elsewhere."""
-    campaigns = (
-        appearances.dropna(subset=["match_date"])
-        .groupBy(*_STINT, F.year("match_date").alias("year"))
-        .agg(
-            F.countDistinct("match_id").alias("matches"),
-            F.min("match_date").alias("first"),
-            F.max("match_date").alias("last"),
-        )
-        .where(F.col("matches") >= REGULAR_MATCHES)
-        .withColumn("stint_matches", F.sum("matches").over(Window.partitionBy(*_STINT)))
+    regulars = (
+        campaigns.groupBy(*_STINT, "year")
+        .agg(F.max("match_count").alias("match_count"), *_span())
+        .where(F.col("year").isNotNull() & (F.col("match_count") >= REGULAR_MATCHES))
+        .withColumn("stint_matches", F.sum("match_count").over(Window.partitionBy(*_STINT)))
     )
-    main = first_per_group(campaigns, ["name_key", "year"], [F.desc("stint_matches"), "team"])
-    main = main.select("name_key", "year", F.struct("team", "first", "last").alias("main"))
-    overlaps = (F.col("first") <= F.col("main.last")) & (F.col("main.first") <= F.col("last"))
-    clashes = attach(campaigns, main, "name_key", "year").where((F.col("team") != F.col("main.team")) & overlaps)
+    main = first_per_group(regulars, ["name_key", "year"], [F.desc("stint_matches"), "team"])
+    main = main.select("name_key", "year", F.struct("team", "first_date", "last_date").alias("main"))
+    overlaps = (F.col("first_date") <= F.col("main.last_date")) & (F.col("main.first_date") <= F.col("last_date"))
+    clashes = attach(regulars, main, "name_key", "year").where((F.col("team") != F.col("main.team")) & overlaps)
     return clashes.select(*_STINT, F.col("team").alias("namesake_team")).distinct()
 
 
+def _canonical_names(names: DataFrame) -> DataFrame:
+    """Each person's most used spelling, an abbreviation only as a last resort."""
+    preference = F.struct(F.col("full_key").isNotNull(), -F.col("match_count"), "player")
+    spellings = names.groupBy("player_id", "player", "full_key").agg(F.sum("match_count").alias("match_count"))
+    return spellings.groupBy("player_id").agg(F.min(preference)["player"].alias("canonical_name"))
+
+
 def resolve_player_identities(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per player name, as spelled, and team, with the person behind it.
 
     Join deliveries on (player, team) and group by ``player_id`` to get careers that are neither split nor mixed.
-    ``canonical_name`` is the person's most used spelling, and ``resolution`` names the evidence, or is 'as_named'.
+    ``resolution`` names the evidence that was used, or is 'as_named'.
     """
-    appearances = materialize(
-        line_ups(deliveries)
-        .join(matches.select("match_id", "match_date"), "match_id", "left")
+    appearances = materialize(line_ups(deliveries).join(match_dates(matches), "match_id", "left"))
+    day = F.col("match_date")
+    campaigns = materialize(
+        appearances.groupBy("player", "team", F.year(day).alias("year"))
+        .agg(F.count("*").alias("match_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
         .withColumn("name_key", name_key(F.col("player")))
     )
-    expanded = appearances.join(materialize(_abbreviations(appearances)), _STINT, "left")
-    expanded = expanded.withColumn("name_key", F.coalesce("full_key", "name_key"))
+    spelled_out = campaigns.join(materialize(_abbreviations(campaigns, appearances)), _STINT, "left")
+    spelled_out = spelled_out.withColumn("name_key", F.coalesce("full_key", "name_key"))
     names = materialize(
-        expanded.groupBy("player", "team", "name_key", "full_key")
-        .agg(
-            F.count("*").alias("match_count"),
-            F.min("match_date").alias("first_date"),
-            F.max("match_date").alias("last_date"),
-        )
-        .join(_namesakes(expanded), _STINT, "left")
+        spelled_out.groupBy("player", *_STINT, "full_key")
+        .agg(F.sum("match_count").alias("match_count"), *_span())
+        .join(_namesakes(spelled_out), _STINT, "left")
         .withColumn("player_id", F.concat_ws(" @ ", "name_key", "namesake_team"))
     )
-    preference = F.struct(F.col("full_key").isNotNull(), -F.col("uses"), "player")
-    people = (
-        names.groupBy("player_id", "player", "full_key")
-        .agg(F.sum("match_count").alias("uses"))
-        .groupBy("player_id")
-        .agg(F.min(preference)["player"].alias("canonical_name"))
-    )
     resolution = (
         F.when(F.col("namesake_team").isNotNull(), "namesake")
         .when(F.col("full_key").isNotNull(), "abbreviation")
         .when(F.col("player") != F.col("canonical_name"), "spelling")
         .otherwise("as_named")
     )
-    return attach(names, people, "player_id").select(
-        "player", "team", "player_id", "canonical_name", resolution.alias(
-            "resolution"
-        ), "match_count", "first_date", "last_date"
+    people = attach(names, _canonical_names(names), "player_id").withColumn("resolution", resolution)
+    return people.select(
+        "player", "team", "player_id", "canonical_name", "resolution", "match_count", "first_date", "last_date"
     )

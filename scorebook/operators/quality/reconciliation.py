@@ -61,7 +61,7 @@ def duplicate_matches(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     clashes = fixtures.groupBy("fixture").count().where(F.col("count") > 1)
     suspects = materialize(attach(fixtures, clashes, "fixture", how="left_semi"))
 
-    first_innings = deliveries.where(F.col("inning") == 1).join(suspects, "match_id", "left_semi")
+    first_innings = attach(deliveries.where(F.col("inning") == 1), suspects, "match_id", how="left_semi")
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "place", or_zero("total_runs"))) for seed in range(_DIGEST_WORDS)]
     accounts = materialize(
         innings_so_far(in_id_blocks(first_innings), place=F.lit(1))
@@ -79,8 +79,8 @@ def feed_reconciliation(ball_feed: DataFrame, deliveries: DataFrame) -> DataFram
     """Balls on which the live feed's latest word and the official record differ, in matches that both cover."""
     facts = F.struct(*COMPARED_WITH_FEED)
     covered = materialize(ball_feed.select("match_id").intersect(deliveries.select("match_id").distinct()))
-    reported = current_messages(ball_feed.join(covered, "match_id", "left_semi")).select(*BALL_KEY, facts.alias("feed"))
-    booked = deliveries.where(F.col("over_no").isNotNull()).join(covered, "match_id", "left_semi")
+    reported = current_messages(attach(ball_feed, covered, "match_id")).select(*BALL_KEY, facts.alias("feed"))
+    booked = attach(deliveries.where(F.col("over_no").isNotNull()), covered, "match_id")
     official = first_per_group(booked, BALL_KEY, ["delivery_id"]).select(*BALL_KEY, facts.alias("official"))
     feed_side, official_side = F.col("feed"), F.col("official")
     status = F.when(official_side.isNull(), "feed_only").when(feed_side.isNull(), "official_only").otherwise("differs")

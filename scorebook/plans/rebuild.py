@@ -34,11 +34,14 @@ class _Steps:
         self._own_working_folders: list[str] = []
 
     def _once(self, name: str, rows: Callable[[], DataFrame]) -> tuple[Table, bool]:
-        note = self._notes / f"{name}.json"
-        if note.exists():
-            return Table.from_json(json.loads(note.read_text())), False
-        table = self._draft.store.write(name, rows())
-        note.publish_text(json.dumps(asdict(table)))
+        """The step's table and whether it was written now. A noted one is reused unless its files have since gone."""
+        store, note = self._draft.store, self._notes / f"{name}.json"
+        noted = Table.from_json(json.loads(note.read_text())) if note.exists() else None
+        if noted and all((store.root / part.folder).data_files() == part.files for part in noted.parts):
+            return noted, False
+        table = store.write(name, rows())
+        if not noted:
+            note.publish_text(json.dumps(asdict(table)))
         return table, True
 
     def table(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:

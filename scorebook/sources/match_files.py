@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import union_all
 from scorebook.distributed.sizing import estimated_bytes
-from scorebook.sources.storage import Location, literal_path
+from scorebook.sources.storage import Location, is_hidden, literal_path
 
 MATCH_FILE_SUFFIX = ".json"
 BYTES_PER_TASK = 128 * 2**20
 
+_UNREAD_FILES = pa.schema({"drop_no": pa.int32(), "file_name": pa.string(), "doc": pa.string()})
+
 
 class NoMatchFilesError(FileNotFoundError):
     """A folder that was meant to be loaded holds no match files."""
@@ -21,22 +23,27 @@ class NoMatchFilesError(FileNotFoundError):
 def read_match_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
     """One row (drop_no, file_name, doc) for each ``*.json`` file directly inside each numbered folder.
 
-    ``doc`` is the file's content, byte for byte. Spark's reader passes over empty files and names that start
-    with ``_`` or ``.``. Neither can be a match, but each gets a row so that it is reported; the latter
-    have a null text.
+    ``doc`` is the file's content, byte for byte. Raises ``NoMatchFilesError`` if a folder has no such file.
     """
     drops = {drop_no: Location(spark, folder) for drop_no, folder in folders.items()}
-    listed = union_all(_list_drop(folder, drop_no) for drop_no, folder in drops.items())
-    read = _packed(union_all(_read_drop(folder, drop_no) for drop_no, folder in drops.items()))
-    passed_over = listed.join(read, ["drop_no", "file_name"], "left_anti")
-    return read.unionByName(passed_over.withColumn("doc", F.when(~F.col("file_name").rlike("^[_.]"), "")))
+    unread = [row for drop_no, folder in drops.items() for row in _passed_over(folder, drop_no)]
+    files = _packed(union_all(_read_drop(folder, drop_no) for drop_no, folder in drops.items()))
+    return files.union(spark.createDataFrame(pa.Table.from_pylist(unread, _UNREAD_FILES))) if unread else files
+
 
+def _passed_over(folder: Location, drop_no: int) -> list[dict]:
+    """Rows for the files that Spark's reader skips, so that they are reported too.
 
-def _list_drop(folder: Location, drop_no: int) -> DataFrame:
-    names = [name for name in folder.names() if name.endswith(MATCH_FILE_SUFFIX)]
-    if not names:
+    These are empty files, and names that start with ``_`` or ``.``, whose text is left null. Neither can be a match.
+    """
+    sizes = {name: size for name, size in folder.file_sizes().items() if name.endswith(MATCH_FILE_SUFFIX)}
+    if not sizes:
         raise NoMatchFilesError(f"no *{MATCH_FILE_SUFFIX} files in {folder}")
-    return folder.spark.createDataFrame(pa.table({"file_name": names})).withColumn("drop_no", F.lit(drop_no))
+    return [
+        {"drop_no": drop_no, "file_name": name, "doc": None if is_hidden(name) else ""}
+        for name, size in sizes.items()
+        if size == 0 or is_hidden(name)
+    ]
 
 
 def _read_drop(folder: Location, drop_no: int) -> DataFrame:

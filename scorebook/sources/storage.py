@@ -4,7 +4,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_NAME_SEPARATOR = "\0"
+_SEPARATOR = "\0"
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 class Location:
@@ -12,8 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        given = self._hadoop.Path(str(path))
+        given = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -32,21 +35,31 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder, fetched in one call; none if it does not exist."""
+    def _listing(self) -> list[tuple[str, bool, int]]:
+        """(name, is a file, size) of each entry. Each attribute is fetched for all entries in one call to the JVM."""
         if not self.exists():
             return []
-        jvm = self.spark._jvm
-        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        joined = jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString(_NAME_SEPARATOR)
-        return [path.rpartition("/")[2] for path in joined.split(_NAME_SEPARATOR) if path]
+        entries = self._fs.listStatus(self._path)
+        iterators = _java_class(self.spark, "org.apache.commons.collections4.IteratorUtils")
+        getters = _java_class(self.spark, "org.apache.commons.collections4.TransformerUtils")
+
+        def attribute(getter: str) -> list[str]:
+            values = iterators.transformedIterator(iterators.getIterator(entries), getters.invokerTransformer(getter))
+            return iterators.toString(values, getters.stringValueTransformer(), _SEPARATOR, "", "").split(_SEPARATOR)
+
+        columns = zip(*map(attribute, ("getPath", "isFile", "getLen")))
+        return [(path.rpartition("/")[2], is_file == "true", int(size)) for path, is_file, size in columns if path]
+
+    def names(self) -> list[str]:
+        """The names directly inside this folder; none if it does not exist."""
+        return [name for name, _, _ in self._listing()]
+
+    def file_sizes(self) -> dict[str, int]:
+        return {name: size for name, is_file, size in self._listing() if is_file}
 
     def data_files(self) -> dict[str, int]:
         """Name and size of each file here that Spark would read."""
-        sizes = {
-            entry.getPath().getName(): entry.getLen() for entry in self._fs.listStatus(self._path) if entry.isFile()
-        }
-        return {name: size for name, size in sizes.items() if not is_hidden(name)}
+        return {name: size for name, size in self.file_sizes().items() if not is_hidden(name)}
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -18,34 +18,25 @@ def _write_waves(recording: DataFrame, columns: tuple[str, ...], arrival: str, w
     spark = recording.sparkSession
     moment = F.unix_micros(arrival)
     levels = [wave / waves for wave in range(1, waves)]
-    cuts = recording.select(F.percentile_approx(moment, [0.0, *levels], 100)).first()[0]
-    if cuts is None:
-        return []
+    cuts = recording.select(F.percentile_approx(moment, [0.0, *levels], 100)).first()[0] or []
     reached = [F.lit(True), *[F.col(arrival) >= F.timestamp_micros(F.lit(cut)) for cut in cuts[1:]], F.lit(False)]
-    folders = [scratch_path(spark, "wave") for _ in range(waves)]
     parts = [recording.where(begun & ~over).select(*columns) for begun, over in pairwise(reached)]
+    folders = [scratch_path(spark, "wave") for _ in parts]
     run_together(spark, [partial(part.write.parquet, folder) for part, folder in zip(parts, folders)])
     return [Location(spark, folder) for folder in folders]
 
 
-def replay(
-    job: StreamJob, recording: DataFrame, arrival: str, store: Store, waves: int = 3, waves_per_run: int = 2
-) -> DataFrame:
+def replay(job: StreamJob, recording: DataFrame, arrival: str, store: Store, waves: int = 3) -> DataFrame:
     """Feed the recording to the job, one wave of its ``arrival`` times per batch, and return the job's table.
 
-    The job is stopped after every ``waves_per_run`` waves and restarted from its saved progress, as it is when a
-    scheduler runs a long backfill in instalments.
+    The job stops when it has caught up with a wave and is restarted from its saved progress for the next,
+    as it is when a scheduler runs it at intervals.
     """
     spark = store.spark
     inbox = Location(spark, scratch_path(spark, "inbox"))
     inbox.make_folder()
-    folders = list(enumerate(_write_waves(recording, job.columns, arrival, waves)))
-    for first in range(0, max(len(folders), 1), waves_per_run):
-        query = start(job, read_inbox(spark, str(inbox), recording.schema), store)
-        try:
-            for number, folder in folders[first : first + waves_per_run]:
-                folder.move_to(inbox / str(number))
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    stream = read_inbox(spark, str(inbox), recording.schema)
+    for number, folder in enumerate(_write_waves(recording, job.columns, arrival, waves)):
+        folder.move_to(inbox / str(number))
+        start(job, stream, store, availableNow=True).awaitTermination()
     return store.read(job.table)

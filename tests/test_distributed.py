@@ -85,8 +85,9 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, settings, a
     )
     skewed = spark.range(0, 60000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, -1, id) AS key")
     joined = attach(skewed, skewed.groupBy("key").agg(F.max("id").alias("last")), "key")
-    assert len(joined.collect()) == 60000
-    assert "skew=true" in plan_of(joined)
+    regrouped = joined.groupBy("key", "last").agg(F.count("id").alias("rows"), F.sum("id"))
+    assert sum(row.rows for row in regrouped.collect()) == 60000
+    assert "skew=true" in plan_of(regrouped)
 
 
 def test_a_group_is_cut_to_its_first_row_before_the_shuffle(spark):
@@ -129,7 +130,7 @@ def test_a_linear_system_is_solved_to_its_tolerance(spark):
     equations = frame(
         spark,
         [(node, diagonal[node], right[node], 0.1) for node in range(12)],
-        "node long, diagonal double, right double, margin double",
+        "node long, diagonal double, constant double, margin double",
     )
     couplings = frame(
         spark, [(a, b, coupled[a, b]) for a, b in zip(*np.nonzero(coupled))], "source long, target long, weight double"

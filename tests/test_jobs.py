@@ -16,6 +16,7 @@ from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, RAW_TABLE, TEAM_ALIAS
 from scorebook.sources import store as stores
 from scorebook.sources.match_files import NoMatchFilesError
 from scorebook.sources.sql_database import EmbeddedDatabase, SqlDatabase, open_database
+from scorebook.sources.storage import Location
 from scorebook.sources.store import Store
 from tests.support import assert_equals_sql, assert_rows, bag, deliveries, document, frame, matches, raw
 from tests.test_store import AWKWARD_TEXT
@@ -155,6 +156,18 @@ def test_a_stopped_refresh_starts_over_if_the_rules_have_changed(spark, raw_stor
     assert_rows(warehouse.read(MATCH_TABLE).select("team1"), ("Hawks",))
 
 
+def test_a_stopped_refresh_redoes_steps_whose_files_were_cleared_away(spark, raw_store, warehouse, rules):
+    stock(raw_store, raw(spark, {7: document(1)}))
+    warehouse.fatal_table = DELIVERY_TABLE
+    with pytest.raises(Crash):
+        rebuild.rebuild_warehouse(raw_store, warehouse, rules)
+    warehouse.fatal_table = None
+    for path in warehouse.superseded_paths():
+        Location(spark, path).remove()
+    version = rebuild.rebuild_warehouse(raw_store, warehouse, rules)
+    assert_rows(warehouses.load_audit(version), (MATCH_TABLE, 1, 1), (DELIVERY_TABLE, 1, 1))
+
+
 def test_a_refresh_that_breaks_a_constraint_publishes_nothing(spark, raw_store, warehouse, rules):
     twice = raw(spark, {7: document(1)})
     stock(raw_store, twice.union(twice))
