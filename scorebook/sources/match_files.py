@@ -27,8 +27,10 @@ def read_match_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
     """
     drops = {drop_no: Location(spark, folder) for drop_no, folder in folders.items()}
     unread = [row for drop_no, folder in drops.items() for row in _passed_over(folder, drop_no)]
-    files = _packed(union_all(_read_drop(folder, drop_no) for drop_no, folder in drops.items()))
-    return files.union(spark.createDataFrame(pa.Table.from_pylist(unread, _UNREAD_FILES))) if unread else files
+    reported = spark.createDataFrame(pa.Table.from_pylist(unread, _UNREAD_FILES))
+    if not drops:
+        return reported
+    return _packed(union_all(_read_drop(folder, drop_no) for drop_no, folder in drops.items())).union(reported)
 
 
 def _passed_over(folder: Location, drop_no: int) -> list[dict]:
