@@ -104,7 +104,7 @@ def run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export all sixteen reports for a dashboard, superseding the previous export."""
     reports = publishing.build_reports(*_tables(spark, args), args.seasons)
-    export = publishing.export_reports(reports, Store(spark, args.target, args.format))
+    export = publishing.export_reports(spark, reports, args.target, args.format)
     for name in reports:
         print(name, *export.paths(name))
     return publishing.describe_export(export)
@@ -136,7 +136,8 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     schema = schemas.MATCH_FILES if args.job in FILE_STREAMS else schemas.BALL_FEED
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     store = Store(spark, args.target)
-    runner.start(job, runner.read_inbox(spark, args.inbox, schema), store, **trigger).awaitTermination()
+    stream = runner.read_inbox(spark, args.inbox, schema, args.max_batch_bytes)
+    runner.start(job, stream, store, **trigger).awaitTermination()
     return store.read(job.table)
 
 
@@ -183,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
         options("job", choices=[*FILE_STREAMS, *FEED_STREAMS, "cap-race"]),
         options("--inbox", required=True, help="folder in which Parquet files arrive"),
         options("--every", help="keep running, with a batch this often, such as '30 seconds'"),
+        options("--max-batch-bytes", type=int, help="work off a backlog in batches of about this size"),
         options("--warehouse", help="where cap-race finds the seasons of matches"),
         target,
     )

@@ -1,8 +1,10 @@
 """Plan choices that depend on the size of an input, made from Spark's statistics without running a job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-BROADCAST_BYTES = 10 * 2**20
+
+def _settings(frame: DataFrame):
+    return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -11,11 +13,8 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) <= BROADCAST_BYTES
-
-
-def smallest_split_bytes(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    """Whether Spark would broadcast the frame in a join, under ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
@@ -25,6 +24,6 @@ def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
     enough to fill the cluster are returned as they are and pay no shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if 2 * estimated_bytes(frame) < cores * smallest_split_bytes(frame.sparkSession):
+    if 2 * estimated_bytes(frame) < cores * _settings(frame).filesOpenCostInBytes():
         return frame.repartition(cores, key)
     return frame

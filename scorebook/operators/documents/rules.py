@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.distributed.sizing import fits_broadcast
 from scorebook.functions.cleaning import blank_to_null, listed_teams
 
 # Former and variant franchise names, with the name now in use.
@@ -61,9 +60,8 @@ def ordered_city_rules(city_rules: DataFrame) -> tuple[tuple[str, str], ...]:
 
 
 def _lookup(team_aliases: DataFrame) -> DataFrame:
-    """A small alias table is broadcast. A large one is joined by shuffle, where Spark splits hot teams."""
-    lookup = team_aliases.select(F.col("old_name").alias("_old"), F.col("new_name").alias("_new"))
-    return F.broadcast(lookup) if fits_broadcast(team_aliases) else lookup
+    """Spark broadcasts a small alias table. It joins a large one by shuffle, and then splits hot teams."""
+    return team_aliases.select(F.col("old_name").alias("_old"), F.col("new_name").alias("_new"))
 
 
 def canonical_teams(rows: DataFrame, team_aliases: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -13,6 +13,7 @@ SHARES = ("dots", "fours", "sixes", "dismissals")
 MIN_BALLS = 300
 
 _PROFILES_PER_TASK = 200_000
+_MIN_TASKS = 8
 _CLUSTERING_ATTEMPTS = 5
 
 
@@ -61,7 +62,8 @@ def batter_style_clusters(
 
 def _cluster(profiles: DataFrame, batters: int, styles: int, seed: int) -> DataFrame:
     """Add ``style``. The layout of the rows is fixed first, because the seeding of k-means depends on it."""
-    laid_out = profiles.repartition(batters // _PROFILES_PER_TASK + 1, "batter").sortWithinPartitions("batter")
+    tasks = max(batters // _PROFILES_PER_TASK, _MIN_TASKS)
+    laid_out = profiles.repartition(tasks, "batter").sortWithinPartitions("batter")
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out)
     for attempt in range(_CLUSTERING_ATTEMPTS):
         k_means = KMeans(k=styles, seed=seed + attempt, initSteps=2 + attempt, maxIter=200, tol=5e-3)

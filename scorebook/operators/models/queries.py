@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.operators.models import forecasts, intervals, profiles, ratings
+from scorebook.operators.models import forecasts, intervals, player_networks, profiles, team_ratings
 from scorebook.sources.tables import Tables
 
 
@@ -23,27 +23,27 @@ def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's all-time strength, allowing for its opponents."""
-    return ratings.team_strength_ratings(Tables(spark, data_dir).matches)
+    return team_ratings.team_strength_ratings(Tables(spark, data_dir).matches)
 
 
 def team_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's rating before and after every year in which it played."""
-    return ratings.team_ratings_by_year(Tables(spark, data_dir).matches)
+    return team_ratings.team_ratings_by_year(Tables(spark, data_dir).matches)
 
 
 def player_contest_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players ranked by the standing of those whom they dismissed or hit for boundaries."""
-    return ratings.player_contest_rank(Tables(spark, data_dir).deliveries)
+    return player_networks.player_contest_rank(Tables(spark, data_dir).deliveries)
 
 
 def adjusted_player_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's and bowler's runs per ball, corrected for whom they met."""
-    return ratings.adjusted_player_rates(Tables(spark, data_dir).deliveries)
+    return player_networks.adjusted_player_rates(Tables(spark, data_dir).deliveries)
 
 
 def batting_partner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players grouped by chains of batting partners."""
-    return ratings.batting_partner_groups(Tables(spark, data_dir).deliveries)
+    return player_networks.batting_partner_groups(Tables(spark, data_dir).deliveries)
 
 
 def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Team and player ratings that allow for the strength of the opposition."""
+"""Team ratings that allow for the strength of the opposition."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.distributed import graphs, linear
-from scorebook.distributed.joins import attach, union_all
+from scorebook.distributed import linear
+from scorebook.distributed.joins import union_all
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import all_known, clamp, or_zero, sigmoid
+from scorebook.functions.arithmetic import clamp, or_zero, sigmoid
 from scorebook.schemas import DOUBLE, INT, LONG, TEXT, record
 from scorebook.sources.file_formats import empty_frame
 from scorebook.sources.scratch import materialize, materialize_with
@@ -107,73 +107,3 @@ def team_ratings_by_year(matches: DataFrame, responsiveness: float = 200.0) -> D
         latest = materialize(results.unionByName(ratings, allowMissingColumns=True).groupBy("team").agg(*year_end))
         history.append(latest.withColumn("year", F.lit(year)))
     return union_all(history).where(F.col("match_count").isNotNull())
-
-
-def _number_of(nodes: DataFrame, player: str, end: str, *more: str) -> DataFrame:
-    return nodes.select(F.col("player").alias(player), F.col("node").alias(end), *more)
-
-
-def player_contest_rank(deliveries: DataFrame) -> DataFrame:
-    """PageRank over who got the better of whom: a wicket links batter to bowler, a boundary bowler to batter."""
-    contests = materialize(
-        deliveries.where(F.col("batter") != F.col("bowler"))
-        .groupBy("batter", "bowler")
-        .agg(measures.bowler_wickets().alias("wickets"), F.count_if(measures.is_boundary()).alias("boundaries"))
-    )
-    links = contests.select("batter", "bowler", "wickets").union(contests.select("bowler", "batter", "boundaries"))
-    links = links.toDF("player", "victor", "weight")
-    players = graphs.numbered(links.groupBy("player").agg(F.sum("weight").alias("defeats")))
-    moves = (
-        links.where(F.col("weight") > 0)
-        .join(_number_of(players, "player", "source", "defeats"), "player")
-        .join(_number_of(players, "victor", "target"), "victor")
-        .withColumn("chance", F.col("weight") / F.col("defeats"))
-    )
-    return graphs.page_rank(players, moves).select("player", "score")
-
-
-def adjusted_player_rates(deliveries: DataFrame, shrinkage: float = 120.0, tolerance: float = 5e-4) -> DataFrame:
-    """Each batter's and bowler's runs per ball against an average opponent.
-
-    A ridge regression explains every ball as the overall mean plus a batter's and a bowler's effect. ``shrinkage``
-    acts like that many average balls added to each record. Effects are found to ``tolerance`` times the mean.
-    """
-    pairs, seen = materialize_with(
-        deliveries.where(all_known("batter", "bowler", "batsman_runs"))
-        .groupBy("batter", "bowler")
-        .agg(F.count("*").alias("weight"), F.sum("batsman_runs").alias("runs")),
-        mean=F.sum("runs") / F.sum("weight"),
-    )
-    mean, balls, role = seen["mean"] or 0.0, F.col("ball_count"), F.col("role")
-    players = graphs.numbered(
-        pairs.unpivot(["weight", "runs"], ["batter", "bowler"], "role", "player")
-        .groupBy("role", "player")
-        .agg(F.sum("weight").alias("ball_count"), (F.sum("runs") / F.sum("weight")).alias("raw_rate"))
-    )
-    couplings = materialize(
-        pairs.join(_number_of(players.where(role == "batter"), "batter", "source"), "batter")
-        .join(_number_of(players.where(role == "bowler"), "bowler", "target"), "bowler")
-        .select(*graphs.ENDS, "weight")
-    )
-    equations = players.select(
-        "node",
-        (balls * (F.col("raw_rate") - mean)).alias("constant"),
-        (balls + shrinkage).alias("diagonal"),
-        F.lit(shrinkage).alias("margin"),
-    )
-    effects = linear.solve(equations, graphs.both_ways(couplings), max(tolerance * abs(mean), 1e-9))
-    adjusted_rate = mean + F.col("solution")
-    return players.join(effects, "node").select(role, "player", balls, "raw_rate", adjusted_rate.alias("adjusted_rate"))
-
-
-def batting_partner_groups(deliveries: DataFrame) -> DataFrame:
-    """Groups of players connected through any chain of batting partners, named after their first member."""
-    ends = ("batter", "non_striker")
-    pairs = materialize(
-        deliveries.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).dropna().distinct()
-    )
-    partner_count = F.count_if(F.col("source") != F.col("target"))
-    players = graphs.both_ways(pairs).groupBy(F.col("source").alias("player")).agg(partner_count.alias("partner_count"))
-    members = materialize(graphs.connected_components(materialize(players), "player", pairs))
-    groups = members.groupBy("component").agg(F.min("player").alias("group_name"), F.count("*").alias("group_size"))
-    return attach(members, groups, "component").select("player", "group_name", "group_size", "partner_count")

@@ -5,18 +5,21 @@ Three kinds of evidence are used, and each decision says which one it rests on:
 - ``spelling``: names that differ only in case, spacing or punctuation are the same name.
 - ``abbreviation``: within a team, 'A Rao' is 'AB Rao' if that is the only fuller name to fit, their years touch,
   and the two never played in the same match.
-- ``namesake``: nobody is a regular for two teams at once, so a name that does this covers several people.
+- ``namesake``: nobody is a regular for two teams at once, or turns up at a new team after many years away, so a name
+  that does covers several people.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import attach, first_per_group
+from scorebook.distributed.ordering import before
 from scorebook.operators.analysis.careers import line_ups, match_dates
 from scorebook.sources.scratch import materialize
 
 # Fewer matches than this in a year are taken for a guest appearance or a scorer's slip.
 REGULAR_MATCHES = 2
+LONGEST_ABSENCE_YEARS = 6
 
 _INITIALS_AND_SURNAME = r"\A(\p{L}{1,3}) (.+)\z"
 _STINT = ["name_key", "team"]
@@ -69,6 +72,17 @@ def _namesakes(campaigns: DataFrame) -> DataFrame:
     return clashes.select(*_STINT, F.col("team").alias("namesake_team")).distinct()
 
 
+def _with_comeback(names: DataFrame) -> DataFrame:
+    """Add ``comeback``: the last year up to this stint in which the name resurfaced at a new team after long away."""
+    in_time = Window.partitionBy("name_key", "namesake_team").orderBy("first_date", "team")
+    absence = F.year("first_date") - F.year(F.max("last_date").over(before(in_time)))
+    new_team = F.col("first_date") == F.min("first_date").over(Window.partitionBy(*_STINT, "namesake_team"))
+    resurfaced = names.withColumn(
+        "comeback", F.when(new_team & (absence > LONGEST_ABSENCE_YEARS), F.year("first_date"))
+    )
+    return resurfaced.withColumn("comeback", F.max("comeback").over(in_time))
+
+
 def _canonical_names(names: DataFrame) -> DataFrame:
     """Each person's most used spelling, an abbreviation only as a last resort."""
     preference = F.struct(F.col("full_key").isNotNull(), -F.col("match_count"), "player")
@@ -95,10 +109,11 @@ def resolve_player_identities(matches: DataFrame, deliveries: DataFrame) -> Data
         spelled_out.groupBy("player", *_STINT, "full_key")
         .agg(F.sum("match_count").alias("match_count"), *_span())
         .join(_namesakes(spelled_out), _STINT, "left")
-        .withColumn("player_id", F.concat_ws(" @ ", "name_key", "namesake_team"))
+        .transform(_with_comeback)
+        .withColumn("player_id", F.concat_ws(" @ ", "name_key", "namesake_team", "comeback"))
     )
     resolution = (
-        F.when(F.col("namesake_team").isNotNull(), "namesake")
+        F.when(F.col("player_id") != F.col("name_key"), "namesake")
         .when(F.col("full_key").isNotNull(), "abbreviation")
         .when(F.col("player") != F.col("canonical_name"), "spelling")
         .otherwise("as_named")

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.concurrency import run_together
+from scorebook.distributed.joins import union_all
 from scorebook.operators.documents import files as match_files
 from scorebook.schemas import RAW_STORE, RAW_TABLE
 from scorebook.sources.match_files import read_match_files
 from scorebook.sources.scratch import materialize
-from scorebook.sources.store import Draft, Rewritten, Store, match_ids
+from scorebook.sources.store import Draft, Rewritten, Store, Version, match_ids
 
 REJECTED_FILES = "rejected_files"
 INGEST_LOG = "ingest_log"
@@ -74,9 +75,12 @@ def ingest_drops(store: Store, folders: Mapping[int, str]) -> DataFrame:
     return summary
 
 
+def last_drop(version: Version) -> int:
+    """The highest drop number that has left a trace in a raw store, 0 if none has."""
+    traces = [version.read(name).select("drop_no") for name in (RAW_TABLE, REJECTED_FILES) if name in version.tables]
+    return (union_all(traces).agg(F.max("drop_no")).first()[0] or 0) if traces else 0
+
+
 def ingest_folders(store: Store, folders: Sequence[str]) -> DataFrame:
     """Load folders of match files as the store's newest drops, in the order given."""
-    version = store.version()
-    numbered = [version.read(name).select("drop_no") for name in (RAW_TABLE, REJECTED_FILES) if name in version.tables]
-    last_drop = max((table.groupBy().max("drop_no").first()[0] or 0 for table in numbered), default=0)
-    return ingest_drops(store, dict(enumerate(folders, start=last_drop + 1)))
+    return ingest_drops(store, dict(enumerate(folders, start=last_drop(store.version()) + 1)))

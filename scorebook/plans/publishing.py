@@ -42,11 +42,14 @@ def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     )
 
 
-def export_reports(reports: Mapping[str, DataFrame], target: Store) -> Version:
-    """Write each report to a folder of its own, then make these, in one step, the target's only current tables."""
-    draft = target.draft()
+def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], target: str, file_format: str) -> Version:
+    """Write each report to a folder of its own under ``target/file_format``.
+
+    The new folders replace the previous export in one step, so a dashboard never reads a mix of the two.
+    """
+    draft = Store(spark, f"{target}/{file_format}", file_format).draft()
     draft.tables.clear()
-    run_together(target.spark, [partial(draft.replace, name, report) for name, report in reports.items()])
+    run_together(spark, [partial(draft.replace, name, report) for name, report in reports.items()])
     return draft.publish()
 
 
@@ -59,7 +62,7 @@ def describe_export(export: Version) -> DataFrame:
     return union_all(
         report.agg(
             F.lit(name).alias("view_name"),
-            F.lit(export.store.file_format).alias("file_format"),
+            F.lit(export.tables[name].file_format).alias("file_format"),
             F.count("*").alias("row_count"),
             (F.count("*") * len(report.columns) - sum(map(F.count, report.columns))).alias("null_cells"),
         )

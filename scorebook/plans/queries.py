@@ -89,8 +89,9 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and null cells of each report as exported to Parquet and, from there, to CSV."""
     reports = publishing.build_reports(*Tables(spark, data_dir).warehouse)
-    parquet = publishing.export_reports(reports, scratch_store(spark, "export", "parquet"))
-    csv = publishing.export_reports(publishing.read_export(parquet), scratch_store(spark, "export", "csv"))
+    target = scratch_path(spark, "export")
+    parquet = publishing.export_reports(spark, reports, target, "parquet")
+    csv = publishing.export_reports(spark, publishing.read_export(parquet), target, "csv")
     return publishing.describe_export(parquet).union(publishing.describe_export(csv))
 
 

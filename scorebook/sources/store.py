@@ -67,12 +67,15 @@ class Part:
 
 @dataclass(frozen=True)
 class Table:
+    """A table as a manifest records it."""
+
     schema: dict[str, Any]
     parts: tuple[Part, ...] = ()
+    file_format: str = "parquet"
 
     @classmethod
     def from_json(cls, fields: dict[str, Any]) -> "Table":
-        return cls(fields["schema"], tuple(Part(**part) for part in fields["parts"]))
+        return cls(fields["schema"], tuple(Part(**part) for part in fields["parts"]), fields["file_format"])
 
     def only(self, keep: Callable[[str, int], bool]) -> "Table":
         parts = (part.only(keep) for part in self.parts)
@@ -103,6 +106,8 @@ def _is_write_id(name: str) -> bool:
 
 
 class Store:
+    """The tables under ``root``. ``file_format`` applies to what is written; each table remembers its own."""
+
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = Location(spark, root)
@@ -144,14 +149,14 @@ class Store:
         return sorted(f"{self.root}/{folder}" for folder in written if folder not in in_use)
 
     def scan(self, table: Table) -> DataFrame:
-        return read_files(self.spark, self.paths(table), StructType.fromJson(table.schema), self.file_format)
+        return read_files(self.spark, self.paths(table), StructType.fromJson(table.schema), table.file_format)
 
     def write(self, name: str, rows: DataFrame) -> Table:
         """Write rows to a new folder that no version refers to yet."""
         folder = f"{name}/{uuid.uuid4().hex}"
         target = self.root / folder
         write_files(rows, str(target), self.file_format)
-        return Table(rows.schema.toNullable().jsonValue(), (Part(folder, target.data_files()),))
+        return Table(rows.schema.toNullable().jsonValue(), (Part(folder, target.data_files()),), self.file_format)
 
 
 class Draft:
@@ -246,6 +251,6 @@ class Draft:
         return version
 
 
-def scratch_store(spark: SparkSession, label: str, file_format: str = "parquet") -> Store:
+def scratch_store(spark: SparkSession, label: str) -> Store:
     """A new, empty store that lasts as long as the application."""
-    return Store(spark, scratch_path(spark, label), file_format)
+    return Store(spark, scratch_path(spark, label))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -13,6 +14,27 @@ from pyspark.sql.types import StructType
 from scorebook import schemas
 from scorebook.sources.tables import TABLE_SCHEMAS
 
+# Made-up text that file formats tend to mangle.
+AWKWARD_TEXT = [
+    None,
+    "",
+    " ",
+    " a ",
+    "a,b",
+    '"',
+    '""',
+    'say "hi"',
+    "é𝒳",
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "\\",
+    "\\N",
+    "null",
+    "#x",
+    "\t",
+]
+
 
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
@@ -49,6 +71,13 @@ def document(*totals: int, day: str = "2020-05-01", **info) -> dict:
     }
 
 
+def land(folder: Path, files: dict[str, dict | bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else json.dumps(content).encode())
+    return str(folder)
+
+
 def bag(result: DataFrame | pa.Table) -> Counter:
     """The rows of a result, in no order, with instants as microseconds and doubles to nine places."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -4,8 +4,7 @@ import pytest
 
 from scorebook import cli
 from scorebook.sources.tables import Tables
-from tests.support import assert_rows, document, frame
-from tests.test_jobs import land
+from tests.support import assert_rows, document, frame, land
 
 
 @pytest.fixture

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook import plain_sql, schemas
-from scorebook.distributed import sizing
 from scorebook.operators.documents import census, files, flatten, loading, parsing, profiling, queries
 from scorebook.operators.documents.rules import MAX_CITY_RULES, CleaningRules, ordered_city_rules
 from tests.support import assert_equals_sql, assert_rows, bag, document, frame, plan_of, raw
@@ -141,8 +140,7 @@ def test_flattening_parses_once_and_shuffles_nothing(spark, small_dir, settings,
 
 
 @pytest.mark.parametrize("name", ["build_matches", "build_deliveries"])
-def test_an_alias_table_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, monkeypatch, as_if_large, name):
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+def test_an_alias_table_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, as_if_large, name):
     result = getattr(queries, name)(spark, odd_dir)
     assert "Broadcast" not in plan_of(result)
     assert_equals_sql(result, odd_dir, plain_sql.statement(name))

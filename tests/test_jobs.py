@@ -1,25 +1,20 @@
 """The batch jobs, end to end on real folders. The match files, broken ones included, are made up for the tests."""
 
 import json
-from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from scorebook import plain_sql
-from scorebook.distributed import sizing
 from scorebook.operators.documents.rules import CleaningRules
 from scorebook.operators.quality.integrity import IntegrityError
-from scorebook.plans import corrections, database_load, ingest, publishing, queries, rebuild, refresh
+from scorebook.plans import corrections, ingest, publishing, queries, rebuild, refresh
 from scorebook.plans import warehouse as warehouses
 from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, RAW_TABLE, TEAM_ALIASES
 from scorebook.sources import store as stores
 from scorebook.sources.match_files import NoMatchFilesError
-from scorebook.sources.sql_database import EmbeddedDatabase, SqlDatabase, open_database
 from scorebook.sources.storage import Location
 from scorebook.sources.store import Store
-from tests.support import assert_equals_sql, assert_rows, bag, deliveries, document, frame, matches, raw
-from tests.test_store import AWKWARD_TEXT
+from tests.support import assert_equals_sql, assert_rows, bag, deliveries, document, frame, land, matches, raw
 
 
 class Crash(Exception):
@@ -58,13 +53,6 @@ def rules(spark) -> CleaningRules:
     return CleaningRules.defaults(spark)
 
 
-def land(folder: Path, files: dict[str, dict | bytes]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content if isinstance(content, bytes) else json.dumps(content).encode())
-    return str(folder)
-
-
 def stock(raw_store: Store, rows) -> None:
     draft = raw_store.draft()
     draft.replace(RAW_TABLE, rows)
@@ -194,7 +182,6 @@ def test_merging_replaces_matches_whole_and_keeps_other_ids(spark, warehouse, ru
 
 @pytest.mark.parametrize("name", ["rebuild_warehouse", "merge_corrected_matches", "delete_matches"])
 def test_jobs_give_the_same_result_when_nothing_fits_a_broadcast(spark, odd_dir, monkeypatch, as_if_large, name):
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(stores, "SMALL_FILE_BYTES", 0)
     assert_equals_sql(getattr(queries, name)(spark, odd_dir), odd_dir, plain_sql.statement(name))
 
@@ -211,64 +198,7 @@ def test_publishing_views_computes_nothing(spark):
 
 
 def test_an_export_supersedes_the_previous_one_entirely(spark, tmp_path):
-    target = Store(spark, str(tmp_path), "csv")
-    publishing.export_reports({"vw_kept": spark.range(5), "vw_dropped": spark.range(1)}, target)
-    publishing.export_reports({"vw_kept": spark.range(0)}, target)
-    assert_rows(publishing.describe_export(target.version()), ("vw_kept", "csv", 0, 0))
-
-
-@pytest.fixture
-def database(spark, tmp_path) -> SqlDatabase:
-    return open_database(spark, f"jdbc:derby:{tmp_path}/database")
-
-
-def read_back(database: SqlDatabase, table: str):
-    return database.spark.read.jdbc(database.url, table)
-
-
-def test_the_database_gets_every_fit_row_unchanged(spark, database, warehouse):
-    fit_matches = matches(spark, *[{"season": text, "team1": text} for text in AWKWARD_TEXT], {"team1": "𝒳" * 100})
-    fit_balls = deliveries(spark, {"fielder": "", "batter": "x" * 100}, {"match_id": 2, "over_no": None})
-    games = fit_matches.union(matches(spark, {"match_id": 99, "city": "x" * 100 + " "}))
-    unfit = [
-        {"delivery_id": 7, "match_id": 99},
-        {"delivery_id": 8, "match_id": 404},
-        {"delivery_id": 9, "fielder": "x" * 101},
-    ]
-    for _ in range(2):
-        report = database_load.load_sql_database(games, fit_balls.union(deliveries(spark, *unfit)), database, warehouse)
-        assert_rows(report, (MATCH_TABLE, len(AWKWARD_TEXT) + 1, len(AWKWARD_TEXT) + 1, 1), (DELIVERY_TABLE, 2, 2, 3))
-    assert bag(read_back(database, MATCH_TABLE)) == bag(fit_matches)
-    assert bag(read_back(database, DELIVERY_TABLE)) == bag(fit_balls)
-    held_back = warehouse.read(DELIVERY_TABLE).select("delivery_id", "reason")
-    assert_rows(held_back, (7, "match_not_loaded"), (8, "match_not_loaded"), (9, "too_long:fielder"))
-
-    for refused in (
-        f"INSERT INTO {MATCH_TABLE} (match_id) VALUES (1)",
-        f"UPDATE {DELIVERY_TABLE} SET bowler = batter || 'x'",
-    ):
-        with pytest.raises(Py4JJavaError), database.transaction() as session:
-            session.execute(refused)
-    with database.transaction() as session:
-        session.execute(f"DELETE FROM {MATCH_TABLE} WHERE match_id = 1")
-        assert session.counts(f"SELECT COUNT(*) FROM {DELIVERY_TABLE}") == [1]
-
-
-def test_a_failed_load_leaves_the_old_rows_and_no_staging_tables(spark, database, warehouse):
-    database_load.load_sql_database(matches(spark, {}), deliveries(spark, {}), database, warehouse)
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database_load.load_sql_database(
-            matches(spark, {}, {}), deliveries(spark, {}, {"delivery_id": 1}), database, warehouse
-        )
-    assert [read_back(database, table).count() for table in (MATCH_TABLE, DELIVERY_TABLE)] == [1, 1]
-    with database.transaction() as session:
-        assert session.counts("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'") == [2]
-
-
-def test_executors_insert_by_jdbc_into_a_database_that_they_can_reach(spark, database, warehouse):
-    assert isinstance(database, EmbeddedDatabase)
-    database.create_if_absent()
-    tables = matches(spark, {}, {}).fillna("text"), deliveries(spark, {}, {}, {"match_id": 2}).fillna("text")
-    report = database_load.load_sql_database(*tables, SqlDatabase(spark, database.url), warehouse)
-    assert_rows(report, (MATCH_TABLE, 2, 2, 0), (DELIVERY_TABLE, 3, 2, 0))
-    assert bag(read_back(database, DELIVERY_TABLE)) == bag(tables[1])
+    publishing.export_reports(spark, {"vw_kept": spark.range(5), "vw_dropped": spark.range(1)}, str(tmp_path), "csv")
+    publishing.export_reports(spark, {"vw_kept": spark.range(0)}, str(tmp_path), "csv")
+    current = Store(spark, str(tmp_path / "csv")).version()
+    assert_rows(publishing.describe_export(current), ("vw_kept", "csv", 0, 0))

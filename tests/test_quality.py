@@ -60,7 +60,7 @@ def test_venue_groups_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_names_are_merged_and_split_on_evidence(spark):
-    games = matches(spark, *[{"match_date": date(2020 + number // 10, 4, 1 + number % 10)} for number in range(1, 60)])
+    games = matches(spark, *[{"match_date": date(2020 + number // 10, 4, 1 + number % 10)} for number in range(1, 100)])
     cases = [
         ("JP Rao", "Owls", [1, 2, 3], "jp rao", "JP Rao", "as_named"),
         ("J.P. RAO ", "Owls", [3], "jp rao", "JP Rao", "spelling"),
@@ -77,6 +77,9 @@ def test_names_are_merged_and_split_on_evidence(spark):
         ("S Ali", "Owls", [1, 3, 5], "s ali", "S Ali", "as_named"),
         ("S Ali", "Larks", [2, 4], "s ali @ Larks", "S Ali", "namesake"),
         ("S Ali", "Wrens", [2], "s ali", "S Ali", "as_named"),
+        ("K Roy", "Owls", [1], "k roy", "K Roy", "as_named"),
+        ("K Roy", "Larks", [81], "k roy @ 2028", "K Roy", "namesake"),
+        ("K Roy", "Wrens", [91], "k roy @ 2028", "K Roy", "namesake"),
     ]
     balls = deliveries(
         spark, *[

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scorebook.operators.models import queries, ratings
+from scorebook.operators.models import player_networks, queries, team_ratings
 from scorebook.plain_sql import expand
 from tests.support import assert_rows, deliveries, matches, pandas_of
 
@@ -32,7 +32,7 @@ def test_team_strengths(spark, data_dir):
 def test_strengths_of_a_strict_pecking_order_and_a_separate_league(spark):
     results = [("A", "B")] * 400 + [("B", "C")] * 300 + [("C", "D")] * 500 + [("X", "Y")]
     games = [{"team1": winner, "team2": loser, "winner": winner} for winner, loser in results]
-    found = dict(ratings.team_strength_ratings(matches(spark, *games)).select("team", "strength").collect())
+    found = dict(team_ratings.team_strength_ratings(matches(spark, *games)).select("team", "strength").collect())
     assert found == pytest.approx(bradley_terry(pd.DataFrame(games)).to_dict(), rel=0.005)
 
 
@@ -97,7 +97,11 @@ def test_adjusted_rates(spark, data_dir):
 
 
 def test_rating_nothing_gives_no_rows(spark):
-    for rate in (ratings.team_strength_ratings, ratings.team_ratings_by_year):
+    for rate in (team_ratings.team_strength_ratings, team_ratings.team_ratings_by_year):
         assert_rows(rate(matches(spark, {"team1": "A", "team2": "A", "winner": "A"})))
-    for rate in (ratings.player_contest_rank, ratings.adjusted_player_rates, ratings.batting_partner_groups):
+    for rate in (
+        player_networks.player_contest_rank,
+        player_networks.adjusted_player_rates,
+        player_networks.batting_partner_groups,
+    ):
         assert_rows(rate(deliveries(spark, {})))

@@ -13,28 +13,7 @@ from scorebook.sources import store as stores
 from scorebook.sources.file_formats import FILE_FORMATS
 from scorebook.sources.storage import Location
 from scorebook.sources.store import ConcurrentWriteError, MissingTableError, Store
-from tests.support import assert_rows, bag, frame
-
-# Made-up text that file formats tend to mangle.
-AWKWARD_TEXT = [
-    None,
-    "",
-    " ",
-    " a ",
-    "a,b",
-    '"',
-    '""',
-    'say "hi"',
-    "é𝒳",
-    "a\nb",
-    "a\r\nb",
-    "\r",
-    "\\",
-    "\\N",
-    "null",
-    "#x",
-    "\t",
-]
+from tests.support import AWKWARD_TEXT, assert_rows, bag, frame
 
 
 @pytest.fixture
