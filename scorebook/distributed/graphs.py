@@ -1,5 +1,7 @@
 """Graph algorithms as repeated joins. Each pass is written to the checkpoint folder, so none is ever redone."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,10 +112,12 @@ def page_rank(
     shares = materialize(moves.select(*ENDS, (damping * F.col("chance")).alias("share")).union(stays))
     step = [F.expr("1 + sum(share * value) AS value"), F.expr("max(if(source = target, value, NULL)) AS previous")]
     values = nodes.select(F.col("node").alias("source"), F.lit(1 / (1 - damping)).alias("value"))
-    while True:
-        for _ in range(steps_per_pass):
+    error = math.inf
+    while error > tolerance:
+        steps_to_go = math.log(error / tolerance, 1 / damping)
+        for _ in range(math.ceil(min(steps_to_go, steps_per_pass))):
             values = attach(shares, values, "source").groupBy(F.col("target").alias("source")).agg(*step)
         values, seen = materialize_with(values, change=F.expr("max(abs(1 - previous / value))"), total=F.sum("value"))
-        if (seen["change"] or 0.0) * damping / (1 - damping) <= tolerance:
-            score = F.col("value") / F.lit(seen["total"])
-            return nodes.join(values.select(F.col("source").alias("node"), score.alias("score")), "node")
+        error = (seen["change"] or 0.0) * damping / (1 - damping)
+    score = F.col("value") / F.lit(seen["total"])
+    return nodes.join(values.select(F.col("source").alias("node"), score.alias("score")), "node")

@@ -1,41 +1,56 @@
 """Solving sparse linear systems with one unknown per team or player, keeping every vector in a DataFrame."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.distributed.joins import attach
+from scorebook.functions.arithmetic import summed
 from scorebook.sources.scratch import materialize_with
 
 MAX_STEPS = 1000
 
+# A linear map from a (node, value) vector to (node, value) terms.
+Coupling = Callable[[DataFrame], DataFrame]
+
 
 class NotConvergedError(RuntimeError):
     """An iterative fit ran out of steps before it reached its tolerance."""
 
 
-def _with_product(state: DataFrame, couplings: DataFrame) -> DataFrame:
+def times(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    """The (node, value) terms of a (source, target, weight) matrix times a (node, value) vector, not yet summed."""
+    terms = attach(matrix, vector.selectExpr("node AS source", "value"), "source")
+    return terms.selectExpr("target AS node", "weight * value AS value")
+
+
+def add_up(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("node").agg(F.sum("value").alias("value"))
+
+
+def _with_product(state: DataFrame, coupling: Coupling) -> DataFrame:
     """Add ``product``: the matrix times residual / diagonal. The state rides along in the same shuffle."""
-    sent = state.selectExpr("node AS source", "residual / diagonal AS guess")
-    received = couplings.join(sent, "source").selectExpr("target AS node", "weight * guess AS product")
+    received = coupling(state.selectExpr("node", "residual / diagonal AS value")).toDF("node", "product")
     terms = state.selectExpr("*", "residual AS product").unionByName(received, allowMissingColumns=True)
-    return terms.groupBy("node").agg(*[F.expr(f"sum({name}) AS {name}") for name in terms.columns if name != "node"])
+    return terms.groupBy("node").agg(*summed(name for name in terms.columns if name != "node"))
 
 
-def solve(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
-    """Solve a symmetric, diagonally dominant system by preconditioned conjugate gradients.
+def solve(equations: DataFrame, coupling: Coupling, tolerance: float) -> DataFrame:
+    """Solve ``diagonal * x + coupling(x) = constant``, a symmetric and diagonally dominant system.
 
-    ``equations`` has one row per unknown: node, diagonal, constant (the right-hand side), margin (by which the
-    diagonal exceeds the rest of its row) and any other numbers. ``couplings`` has the other entries as (source,
-    target, weight), in both directions. The result is ``equations`` with a ``solution`` that is within
+    ``equations`` has one row per unknown: node, diagonal, constant, margin (by which the diagonal exceeds the
+    rest of its row) and any other numbers. The result is ``equations`` with a ``solution`` that is within
     ``tolerance`` of the truth in every row, since no error can exceed the largest residual over its margin.
 
-    The recurrences are those of Chronopoulos and Gear (1989). They need both inner products at the same
-    point, so a step is one join, one aggregation and one write.
+    The method is preconditioned conjugate gradients, in the form of Chronopoulos and Gear (1989). That needs both
+    inner products at the same point, so a step applies the coupling once and writes once.
     """
     state = equations.selectExpr("*", "0D AS solution", "constant AS residual", "0D AS direction", "0D AS image")
     size, stride = float("inf"), 1.0
     for _ in range(MAX_STEPS):
         state, seen = materialize_with(
-            _with_product(state, couplings),
+            _with_product(state, coupling),
             size=F.expr("sum(residual * residual / diagonal)"),
             curvature=F.expr("sum(product * residual / diagonal)"),
             error=F.expr("max(abs(residual) / margin)"),

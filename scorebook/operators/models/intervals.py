@@ -25,6 +25,7 @@ MIN_EFFECTIVE_MATCHES = 4
 _SHORT_CAREER = 12
 _POISSON_CUMULATIVE = list(itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
 
+_DRAWS_PER_TASK = 50_000_000
 _REFINEMENTS = 3
 _POWERS = [(runs, degree - runs) for degree in (2, 3, 4) for runs in range(degree + 1)]
 
@@ -62,12 +63,14 @@ def _times_drawn(seed: int) -> Column:
     return F.expr(f"if(match_count <= {_SHORT_CAREER}, {' + '.join(draws)}, {' + '.join(poisson)})")
 
 
-def _from_resampling(innings: DataFrame, levels: dict[str, float], seed: int) -> DataFrame:
+def _from_resampling(innings: DataFrame, innings_count: int, levels: dict[str, float], seed: int) -> DataFrame:
     """Quantiles per batter. Each task sums its own matches into all resamples, so no career is gathered whole."""
-    if_short = Window.partitionBy("batter", F.when(F.col("match_count") > _SHORT_CAREER, F.col("match_id")))
+    tasks = max(innings.sparkSession.sparkContext.defaultParallelism, innings_count * RESAMPLES // _DRAWS_PER_TASK)
     times = F.col("times")
     return (
-        innings.withColumn("place", F.row_number().over(if_short.orderBy("match_id")))
+        innings.withColumn("apart", F.when(F.col("match_count") > _SHORT_CAREER, F.col("match_id")))
+        .repartition(tasks, "batter", "apart")
+        .withColumn("place", F.row_number().over(Window.partitionBy("batter", "apart").orderBy("match_id")))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(RESAMPLES))))
         .withColumn("times", _times_drawn(seed))
         .groupBy("batter", "resample")
@@ -97,14 +100,14 @@ def strike_rate_intervals(
         .where(F.col("runs") >= min_runs)
         .withColumn("rate", F.col("runs") / F.col("balls"))
         .withColumn("resampled", (matches <= _SHORT_CAREER) | lopsided),
-        resampled=F.count_if("resampled"),
+        to_resample=F.sum(F.when(F.col("resampled"), matches)),
     )
     ranges = careers.where(~F.col("resampled"))
     for name, level in levels.items():
         ranges = _from_moments(ranges, name, level)
-    if seen["resampled"]:
+    if seen["to_resample"]:
         chosen = attach(innings, careers.where("resampled").select("batter", "match_count"), "batter")
-        resampled = careers.join(_from_resampling(chosen, levels, seed), "batter")
+        resampled = careers.join(_from_resampling(chosen, seen["to_resample"], levels, seed), "batter")
         ranges = ranges.unionByName(resampled, allowMissingColumns=True)
     rates = {"strike_rate": "rate", **{name: name for name in levels}}
     return ranges.select("batter", "match_count", *[(100 * F.col(rate)).alias(name) for name, rate in rates.items()])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.distributed import graphs, linear
 from scorebook.distributed.joins import attach
 from scorebook.functions import measures
-from scorebook.functions.arithmetic import all_known
+from scorebook.functions.arithmetic import all_known, named
 from scorebook.sources.scratch import materialize, materialize_with
 
 
@@ -34,6 +34,39 @@ def player_contest_rank(deliveries: DataFrame) -> DataFrame:
     return graphs.page_rank(players, moves).select("player", "score")
 
 
+def _ridge_effects(pairs: DataFrame, players: DataFrame, tolerance: float) -> DataFrame:
+    """The effect of every numbered player as (node, value).
+
+    Given the bowlers' effects, each batter's follows directly. Substituting that leaves a system in the bowlers
+    alone, which takes far fewer steps to solve than the joint one.
+    """
+    batters, bowlers = (players.where(F.col("role") == role) for role in ("batter", "bowler"))
+    met = materialize(
+        pairs.join(_number_of(batters, "batter", "batter_no", "diagonal"), "batter")
+        .join(_number_of(bowlers, "bowler", "bowler_no"), "bowler")
+        .select("batter_no", "bowler_no", "balls", "diagonal")
+    )
+    to_batters = met.selectExpr("bowler_no AS source", "batter_no AS target", "-balls / diagonal AS weight")
+    to_bowlers = met.selectExpr("batter_no AS source", "bowler_no AS target", "balls AS weight")
+
+    def through_batters(bowler_effects: DataFrame) -> DataFrame:
+        batter_effects = materialize(linear.add_up(linear.times(to_batters, bowler_effects)))
+        return linear.times(to_bowlers, batter_effects)
+
+    alone = batters.selectExpr("node", "surplus / diagonal AS value", "ball_count / diagonal AS trust")
+    opposition = attach(to_bowlers, alone.withColumnRenamed("node", "source"), "source")
+    opposition = opposition.groupBy(F.col("target").alias("node")).agg(
+        F.expr("sum(weight * value) AS explained"), F.expr("sum(weight * trust) AS coupled")
+    )
+    equations = bowlers.join(opposition, "node").selectExpr(
+        "node", "diagonal", "surplus - explained AS constant", "diagonal - coupled AS margin"
+    )
+    of_bowlers = linear.solve(materialize(equations), through_batters, tolerance).selectExpr(
+        "node", "solution AS value"
+    )
+    return of_bowlers.union(linear.add_up(alone.drop("trust").union(linear.times(to_batters, of_bowlers))))
+
+
 def adjusted_player_rates(deliveries: DataFrame, shrinkage: float = 120.0, tolerance: float = 5e-4) -> DataFrame:
     """Each batter's and bowler's runs per ball against an average opponent.
 
@@ -43,29 +76,20 @@ def adjusted_player_rates(deliveries: DataFrame, shrinkage: float = 120.0, toler
     pairs, seen = materialize_with(
         deliveries.where(all_known("batter", "bowler", "batsman_runs"))
         .groupBy("batter", "bowler")
-        .agg(F.count("*").alias("weight"), F.sum("batsman_runs").alias("runs")),
-        mean=F.sum("runs") / F.sum("weight"),
-    )
-    mean, balls, role = seen["mean"] or 0.0, F.col("ball_count"), F.col("role")
-    players = graphs.numbered(
-        pairs.unpivot(["weight", "runs"], ["batter", "bowler"], "role", "player")
-        .groupBy("role", "player")
-        .agg(F.sum("weight").alias("ball_count"), (F.sum("runs") / F.sum("weight")).alias("raw_rate"))
-    )
-    couplings = materialize(
-        pairs.join(_number_of(players.where(role == "batter"), "batter", "source"), "batter")
-        .join(_number_of(players.where(role == "bowler"), "bowler", "target"), "bowler")
-        .select(*graphs.ENDS, "weight")
-    )
-    equations = players.select(
-        "node",
-        (balls * (F.col("raw_rate") - mean)).alias("constant"),
-        (balls + shrinkage).alias("diagonal"),
-        F.lit(shrinkage).alias("margin"),
+        .agg(F.count("*").alias("balls"), F.sum("batsman_runs").alias("runs")),
+        mean=F.sum("runs") / F.sum("balls"),
     )
-    effects = linear.solve(equations, graphs.both_ways(couplings), max(tolerance * abs(mean), 1e-9))
-    adjusted_rate = mean + F.col("solution")
-    return players.join(effects, "node").select(role, "player", balls, "raw_rate", adjusted_rate.alias("adjusted_rate"))
+    mean, balls, runs = seen["mean"] or 0.0, F.sum("balls"), F.sum("runs")
+    records = {
+        "ball_count": balls,
+        "raw_rate": runs / balls,
+        "surplus": runs - mean * balls,
+        "diagonal": balls + shrinkage,
+    }
+    in_both_roles = pairs.unpivot(["balls", "runs"], ["batter", "bowler"], "role", "player")
+    players = graphs.numbered(in_both_roles.groupBy("role", "player").agg(*named(records)))
+    rated = players.join(_ridge_effects(pairs, players, max(tolerance * abs(mean), 1e-9)), "node")
+    return rated.select("role", "player", "ball_count", "raw_rate", (mean + F.col("value")).alias("adjusted_rate"))
 
 
 def batting_partner_groups(deliveries: DataFrame) -> DataFrame:

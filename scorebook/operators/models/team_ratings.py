@@ -1,5 +1,7 @@
 """Team ratings that allow for the strength of the opposition."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,7 @@ def team_strength_ratings(matches: DataFrame, prior_wins: int = 5, tolerance: fl
             return equations.select(F.col("node").alias("team"), played, wins, F.exp(rating).alias("strength"))
         couplings = games.select(F.col("opponent").alias("source"), F.col("team").alias("target"), "weight")
         # Far from the answer a rough step will do, and a long one could overshoot.
-        steps = linear.solve(equations, couplings, max(seen["error"] / 30, tolerance / 2))
+        steps = linear.solve(equations, partial(linear.times, couplings), max(seen["error"] / 30, tolerance / 2))
         step = clamp("solution", -1.0, 1.0)
         ratings = steps.select(F.col("node").alias("team"), (rating + step).alias("rating"))
     raise linear.NotConvergedError(f"team strengths did not settle in {MAX_NEWTON_STEPS} steps")

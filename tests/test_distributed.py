@@ -5,6 +5,7 @@ import math
 import random
 import threading
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -135,7 +136,7 @@ def test_a_linear_system_is_solved_to_its_tolerance(spark):
     couplings = frame(
         spark, [(a, b, coupled[a, b]) for a, b in zip(*np.nonzero(coupled))], "source long, target long, weight double"
     )
-    solved = dict(linear.solve(equations, couplings, 1e-4).select("node", "solution").collect())
+    solved = dict(linear.solve(equations, partial(linear.times, couplings), 1e-4).select("node", "solution").collect())
     assert [solved[node] for node in range(12)] == pytest.approx(
         np.linalg.solve(coupled + np.diag(diagonal), right), abs=1e-4
     )
