@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ball-by-ball tables compress so well that even a small split is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Loops and streams run the same stages again and again, so keep their generated code and share it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
