@@ -18,6 +18,17 @@ def attach(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner")
     return rows.join(lookup, same_key, how).drop(*[f"_by_{key}" for key in keys])
 
 
+def attach_salted(rows: DataFrame, summary: DataFrame, key: str, spread: Column, salts: int = 1024) -> DataFrame:
+    """Left-join a table with one row per key, dealing the rows of each key over ``salts`` tasks by ``spread``.
+
+    A summary row is copied only for the salts that its key's rows use. The rows are read twice.
+    """
+    salt = f"_salt_of_{key}"
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(salts)))
+    wanted = salted.select(key, salt).distinct().join(summary, key)
+    return salted.join(wanted, [key, salt], "left").drop(salt)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

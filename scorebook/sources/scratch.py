@@ -6,7 +6,7 @@ A written table cuts a long lineage, survives the loss of any executor and tells
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,6 +18,7 @@ from scorebook.functions.arithmetic import named
 from scorebook.sources.storage import Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
@@ -27,7 +28,7 @@ _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=N
 def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
     if shared:
         folder = Location(spark, shared) / f"scorebook-{uuid.uuid4().hex}"
-    elif spark.sparkContext.master.startswith("local"):
+    elif spark.sparkContext.master.partition("[")[0] == "local":
         folder = Location(spark, "file:" + tempfile.mkdtemp(prefix="scorebook-"))
     else:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
@@ -36,14 +37,19 @@ def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
     return str(folder)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own scratch folder, which is removed when Spark exits."""
+def run_folder(spark: SparkSession) -> str:
+    """This application's own scratch folder, which is removed when Spark exits."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     run = (spark.sparkContext.applicationId, shared)
     with _lock:
         if run not in _run_folders:
             _run_folders[run] = _make_run_folder(spark, shared)
-    path = f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside ``run_folder``."""
+    path = f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
     if (handed_out := _short_lived.get()) is not None:
         handed_out.append(path)
     return path
@@ -77,6 +83,23 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return written, observation.get
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and free the scratch tables and shuffle files that it took.
+
+    A job of several large phases then needs the disk of its largest phase, not of all together.
+    """
+    path = scratch_path(spark, "table")
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        with short_lived_scratch(spark):
+            frame = build()
+            frame.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+
 def with_known_size(frame: DataFrame) -> DataFrame:
     """The frame, written out if Spark cannot tell that it is small enough to spare a join's other side a shuffle."""
     return frame if fits_broadcast(frame) else materialize(frame)

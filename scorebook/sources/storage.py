@@ -68,15 +68,19 @@ class Location:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file. Fails if it exists."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. Fails if it exists."""
         folder, _, name = str(self).rpartition("/")
         draft = Location(self.spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft.write_bytes(text.encode())
         draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
