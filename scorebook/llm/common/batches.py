@@ -1,9 +1,12 @@
 """Running vectorised Python on executors, a few megabytes of text at a time."""
 
+import ctypes
 import io
+import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,6 +23,9 @@ from scorebook.sources.storage import Location
 
 BATCH_BYTES = 4 << 20
 
+# Options of the GNU C library's mallopt.
+_M_TRIM_THRESHOLD, _M_MMAP_MAX = -1, -4
+
 _supplied_applications: set[str] = set()
 _lock = threading.Lock()
 
@@ -39,6 +45,19 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_applications.add(spark.sparkContext.applicationId)
 
 
+@cache
+def _reuse_freed_memory() -> None:
+    """Have this worker keep up to 256 MB that it has freed, for the next batch.
+
+    Each large array would otherwise be mapped afresh, and the page faults can cost more than the work on it.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        library = ctypes.CDLL(None)
+        library.mallopt(_M_MMAP_MAX, 0)
+        library.mallopt(_M_TRIM_THRESHOLD, 256 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive slices of non-null texts. Each holds less than ``max_bytes`` besides its last text."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
@@ -51,6 +70,7 @@ def text_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Co
     ship_library(SparkSession.active())
 
     def on_texts(*columns: pa.Array) -> pa.Array:
+        _reuse_freed_memory()
         parts = bounded_slices(columns[0])
         return pa.concat_arrays([compute(*[column[part] for column in columns]) for part in parts])
 
@@ -68,6 +88,7 @@ def map_texts(
     ship_library(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
         for batch in batches:
             for part in bounded_slices(batch["text"], max_bytes):
                 yield from compute(batch[part])

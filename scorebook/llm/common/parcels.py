@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from scorebook.llm.common.arrays import MIXER, changes
+from scorebook.llm.common.arrays import MIXER, changes, offsets_of
 
 PARCELS = "kind string, shard int, payload binary"
 _PARCELS_IN_ARROW = pa.schema({"kind": pa.string(), "shard": pa.int32(), "payload": pa.binary()})
@@ -39,6 +39,10 @@ class RecordKind:
             records[name] = column
         return records
 
+    def join(self, *parts: np.ndarray) -> np.ndarray:
+        """The records of all parts. They are copied as plain bytes, which is much quicker than field by field."""
+        return np.concatenate([part.view(np.uint8) for part in parts]).view(self.fields)
+
     def pack(self, records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
         """One parcel for each shard that gets records. They keep their order."""
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
@@ -56,9 +60,12 @@ class RecordKind:
         """The records of all parcels of this kind, one parcel after the other."""
         record = np.dtype(self.fields)
         decompress = zstandard.ZstdDecompressor().decompress
-        payloads = [decompress(payload) for payload in self.among(parcels)["payload"].to_pylist()]
-        rows = [np.frombuffer(payload, np.uint8).reshape(record.itemsize, -1).T.tobytes() for payload in payloads]
-        return np.frombuffer(b"".join(rows), record)
+        payloads = [payload.as_buffer() for payload in self.among(parcels)["payload"]]
+        offsets = offsets_of(np.fromiter(map(zstandard.frame_content_size, payloads), np.int64) // record.itemsize)
+        rows = np.empty((offsets[-1], record.itemsize), np.uint8)
+        for payload, part in zip(payloads, np.split(rows, offsets[1:])):
+            part[:] = np.frombuffer(decompress(payload), np.uint8).reshape(record.itemsize, -1).T
+        return rows.view(record).ravel()
 
 
 def bundle(*parts: pa.Table | pa.RecordBatch) -> pa.Table:

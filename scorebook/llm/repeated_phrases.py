@@ -59,10 +59,8 @@ _SECTION_WINDOWS = 16 * _PASSAGE_WINDOWS
 _STREAMED_PER_STORED = 8
 
 
-def _link_to_owners(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _link_to_owners(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split windows into those that no earlier document among them has, and links from the others to the earliest."""
-    recurs = shared(windows["fingerprint"])
-    found = windows.compress(recurs)
     found = found.take(np.lexsort([found[name] for name in ("start", "variant", "doc", "fingerprint")]))
     firsts = np.flatnonzero(changes(found["fingerprint"], found["doc"], found["variant"]))
     last_starts = np.maximum.reduceat(found["start"] + found["reach"], firsts)
@@ -72,13 +70,15 @@ def _link_to_owners(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     owners = found.take(leaders(changes(found["fingerprint"])))
     links = _LINKS.make(*[found[name] for name, _ in _PLACE], owners["doc"], owners["variant"], owners["start"])
     later = found["doc"] > owners["doc"]
-    return np.concatenate([windows.compress(~recurs), found.compress(~later)]), links.compress(later)
+    return found.compress(~later), links.compress(later)
 
 
 def _fingerprint(batch: pa.RecordBatch, width: int, shards: int) -> Iterator[pa.RecordBatch]:
     docs, variants = arrays_of(batch, "doc", "variant")
     rows, starts, fingerprints = Words.of(batch["text"]).windows(width)
-    earliest, links = _link_to_owners(_WINDOWS.make(docs[rows], variants[rows], starts, 0, fingerprints))
+    windows, recurs = _WINDOWS.make(docs[rows], variants[rows], starts, 0, fingerprints), shared(fingerprints)
+    firsts, links = _link_to_owners(windows.compress(recurs))
+    earliest = _WINDOWS.join(windows.compress(~recurs), firsts)
     yield _WINDOWS.pack(earliest, (earliest["fingerprint"] >> 32) * shards >> 32)
     yield _LINKS.pack(links, by_document(links, shards))
 
@@ -102,7 +102,8 @@ def _shared_runs(corpus: Corpus, width: int) -> DataFrame:
     shards = corpus.shards(_TEXT_BYTES_PER_SHARD)
 
     def link(parcels: pa.Table) -> pa.Table:
-        _, links = _link_to_owners(_WINDOWS.unpack(parcels))
+        windows = _WINDOWS.unpack(parcels)
+        _, links = _link_to_owners(windows.compress(shared(windows["fingerprint"])))
         return bundle(_LINKS.among(parcels), _LINKS.pack(links, by_document(links, shards)))
 
     texts = in_repeatable_order(corpus.texts(whole_text()))

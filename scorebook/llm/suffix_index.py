@@ -41,7 +41,7 @@ _RUN_BYTES = 16 << 20
 
 def _merged(*arrays: np.ndarray) -> np.ndarray:
     """One suffix array from several. The stable sort finds the sorted runs and merges them."""
-    suffixes = np.concatenate(arrays)
+    suffixes = _SUFFIXES.join(*arrays)
     return suffixes.take(np.argsort(suffixes["prefix"], kind="stable"))
 
 
