@@ -1,113 +1,60 @@
 """Bootstrap ranges for strike rates, with the match as the unit of chance.
 
-A long, even career needs no resampling: the resampled rate is below t exactly when the resampled sum of
-(runs - t * balls) is negative, and the moments of that sum follow from plain aggregates. Moments are a poor
-guide to a career that a few matches dominate. Those are resampled for real, with hashes as repeatable chance.
+Matches with the same runs and balls are interchangeable, so Spark first reduces each career to its different scores
+and how often each was made. That is a few thousand rows however long the career is. A resample is then one multinomial
+draw over those scores, which is exactly the same as drawing the matches one by one.
 """
 
-import itertools
-import math
-from statistics import NormalDist
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.distributed.joins import attach
 from scorebook.functions.arithmetic import total
-from scorebook.sources.scratch import materialize, materialize_with
 
-RESAMPLES = 1000
+_RANGES = "batter string, match_count long, strike_rate double, rate_low double, rate_high double"
 
-# A career is resampled if its spread comes, in effect, from fewer matches than this.
-MIN_EFFECTIVE_MATCHES = 4
 
-# Up to this many matches are drawn one by one. In longer careers each match's count is as good as Poisson.
-_SHORT_CAREER = 12
-_POISSON_CUMULATIVE = list(itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
-
-_DRAWS_PER_TASK = 50_000_000
-_REFINEMENTS = 3
-_POWERS = [(runs, degree - runs) for degree in (2, 3, 4) for runs in range(degree + 1)]
-
-
-def _moment(degree: int, rate: str) -> Column:
-    """The mean of (runs - rate * balls) ^ degree over a batter's matches, by the binomial theorem."""
-    terms = [
-        f"{math.comb(degree, power)} * pow(-{rate}, {power}) * r{degree - power}b{power}" for power in range(degree + 1)
-    ]
-    return F.expr(" + ".join(terms))
-
-
-def _from_moments(careers: DataFrame, name: str, level: float) -> DataFrame:
-    """Add the quantile as column ``name``: the rate at which the Cornish-Fisher quantile of the sum is zero."""
-    z = NormalDist().inv_cdf(level)
-    matches, runs, balls, variance = map(F.col, ("match_count", "runs", "balls", "variance"))
-    first, second = (runs - F.col(name) * balls) / matches, _moment(2, name)
-    shape = {"variance": second - first**2, "lean": _moment(3, name) - 3 * first * second + 2 * first**3}
-    reach = z * F.sqrt(matches * variance) + (z * z - 1) * F.col("lean") / (6 * variance)
-    refined = (runs + F.when(variance > 1e-6, reach).otherwise(0.0)) / balls
-    careers = careers.withColumn(name, F.col("rate"))
-    for _ in range(_REFINEMENTS):
-        careers = careers.withColumns(shape).withColumn(name, refined)
-    return careers
-
-
-def _times_drawn(seed: int) -> Column:
-    """How often the row's match, the ``place``-th of its batter's, is drawn in the row's resample."""
-    draws = [
-        f"CAST({draw} < match_count AND pmod(xxhash64({seed}, resample, {draw}), match_count) + 1 = place AS INT)"
-        for draw in range(_SHORT_CAREER)
-    ]
-    uniform = f"pmod(xxhash64({seed}, resample, match_id), {2**40}) / {2**40}D"
-    poisson = [f"CAST({uniform} >= {share}D AS INT)" for share in _POISSON_CUMULATIVE]
-    return F.expr(f"if(match_count <= {_SHORT_CAREER}, {' + '.join(draws)}, {' + '.join(poisson)})")
-
-
-def _from_resampling(innings: DataFrame, innings_count: int, levels: dict[str, float], seed: int) -> DataFrame:
-    """Quantiles per batter. Each task sums its own matches into all resamples, so no career is gathered whole."""
-    tasks = max(innings.sparkSession.sparkContext.defaultParallelism, innings_count * RESAMPLES // _DRAWS_PER_TASK)
-    times = F.col("times")
+def _careers(deliveries: DataFrame, min_runs: int) -> DataFrame:
+    """Each leading batter's ``scores``: (runs, balls, matches), in an order that does not depend on partitioning."""
+    matches = F.col("matches")
     return (
-        innings.withColumn("apart", F.when(F.col("match_count") > _SHORT_CAREER, F.col("match_id")))
-        .repartition(tasks, "batter", "apart")
-        .withColumn("place", F.row_number().over(Window.partitionBy("batter", "apart").orderBy("match_id")))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(RESAMPLES))))
-        .withColumn("times", _times_drawn(seed))
-        .groupBy("batter", "resample")
-        .agg(F.try_divide(F.sum(times * F.col("runs")), F.sum(times * F.col("balls"))).alias("rate"))
+        deliveries.where(F.col("batter").isNotNull())
+        .groupBy("batter", "match_id")
+        .agg(total("batsman_runs").alias("runs"), F.count("*").alias("balls"))
+        .groupBy("batter", "runs", "balls")
+        .agg(F.count("*").alias("matches"))
         .groupBy("batter")
-        .agg(*[F.percentile("rate", level).alias(name) for name, level in levels.items()])
+        .agg(
+            F.sum(matches).alias("match_count"),
+            F.sum(matches * F.col("runs")).alias("career_runs"),
+            F.sum(matches * F.col("balls")).alias("career_balls"),
+            F.sort_array(F.collect_list(F.struct("runs", "balls", "matches"))).alias("scores"),
+        )
+        .where(F.col("career_runs") >= min_runs)
+        .withColumn("strike_rate", 100 * F.col("career_runs") / F.col("career_balls"))
     )
 
 
 def strike_rate_intervals(
-    deliveries: DataFrame, min_runs: int = 1000, confidence: float = 0.95, seed: int = 0
+    deliveries: DataFrame, min_runs: int = 1000, confidence: float = 0.95, seed: int = 0, resamples: int = 1000
 ) -> DataFrame:
     """Each leading batter's strike rate, with the central range that redrawing their matches would give."""
-    levels = {"rate_low": (1 - confidence) / 2, "rate_high": (1 + confidence) / 2}
-    per_match = deliveries.where(F.col("batter").isNotNull()).groupBy("batter", "match_id")
-    innings = materialize(per_match.agg(total("batsman_runs").alias("runs"), F.count("*").alias("balls")))
-    matches = F.col("match_count")
-    lopsided = matches * _moment(2, "rate") ** 2 < MIN_EFFECTIVE_MATCHES * _moment(4, "rate")
-    careers, seen = materialize_with(
-        innings.groupBy("batter")
-        .agg(
-            F.count("*").alias("match_count"),
-            F.sum("runs").alias("runs"),
-            F.sum("balls").alias("balls"),
-            *[F.expr(f"avg(pow(runs, {runs}) * pow(balls, {balls})) AS r{runs}b{balls}") for runs, balls in _POWERS],
-        )
-        .where(F.col("runs") >= min_runs)
-        .withColumn("rate", F.col("runs") / F.col("balls"))
-        .withColumn("resampled", (matches <= _SHORT_CAREER) | lopsided),
-        to_resample=F.sum(F.when(F.col("resampled"), matches)),
-    )
-    ranges = careers.where(~F.col("resampled"))
-    for name, level in levels.items():
-        ranges = _from_moments(ranges, name, level)
-    if seen["to_resample"]:
-        chosen = attach(innings, careers.where("resampled").select("batter", "match_count"), "batter")
-        resampled = careers.join(_from_resampling(chosen, seen["to_resample"], levels, seed), "batter")
-        ranges = ranges.unionByName(resampled, allowMissingColumns=True)
-    rates = {"strike_rate": "rate", **{name: name for name in levels}}
-    return ranges.select("batter", "match_count", *[(100 * F.col(rate)).alias(name) for name, rate in rates.items()])
+    levels = [(1 - confidence) / 2, (1 + confidence) / 2]
+
+    def central_range(scores: pa.ListScalar, own_seed: pa.Int64Scalar) -> np.ndarray:
+        runs, balls, matches = (column.to_numpy() for column in scores.values.flatten())
+        chance = np.random.default_rng(own_seed.as_py() % 2**64)
+        draws = chance.multinomial(matches.sum(), matches / matches.sum(), resamples)
+        return np.quantile(100.0 * (draws @ runs) / (draws @ balls), levels)
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low, high = np.reshape(list(map(central_range, batch["scores"], batch["seed"])), (-1, 2)).T
+            yield batch.drop_columns(["scores", "seed"]).append_column("rate_low", low).append_column("rate_high", high)
+
+    own_seed = F.xxhash64(F.lit(seed), "batter").alias("seed")
+    careers = _careers(deliveries, min_runs).select("batter", "match_count", "strike_rate", "scores", own_seed)
+    return careers.mapInArrow(resample, _RANGES)

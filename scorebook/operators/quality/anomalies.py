@@ -38,24 +38,24 @@ def _impossible_balls() -> dict[str, Column]:
         "negative_runs": (runs < 0) | (extras < 0),
         "runs_off_a_wide": (F.col("extra_type") == "wides") & (runs > 0),
         "dismissal_without_wicket": all_known("player_dismissed") & (F.col("is_wicket") == 0),
+        "impossible_over": ~F.col("over_no").between(0, measures.DEATH_OVERS.last_over),
     }
 
 
 def _match_tallies(deliveries: DataFrame) -> DataFrame:
     """Per match: its balls, its counts of ordinary events, and ``faults``, the kinds of impossible entry in it."""
     counts = {"balls": F.count("*"), **_ordinary_events()}
-    opens_over = (F.col("ball") == 1) & F.col("over_no").between(0, 63)
-    distinct_overs = F.bit_count(F.bit_or(F.when(opens_over, F.expr("shiftleft(1L, over_no)"))))
     dismissed = F.count_if((F.col("is_wicket") == 1) & (F.col("dismissal_kind") != "retired hurt"))
-    faults = {
-        **{name: F.bool_or(found) for name, found in _impossible_balls().items()},
-        "over_listed_twice": F.count_if(opens_over) > distinct_overs,
-        "too_many_wickets": dismissed > measures.WICKETS_PER_INNINGS,
-    }
-    faults_found = F.array_compact(F.array(*[F.when(F.bool_or(name), name) for name in faults]))
+    in_over = {name: F.bool_or(found) for name, found in _impossible_balls().items()}
+    in_over["over_listed_twice"] = F.count_if(all_known("over_no") & (F.col("ball") == 1)) > 1
+    in_innings = {name: F.bool_or(name) for name in in_over}
+    in_innings["too_many_wickets"] = F.sum("dismissed") > measures.WICKETS_PER_INNINGS
+    faults_found = F.array_compact(F.array(*[F.when(F.bool_or(name), name) for name in in_innings]))
     return (
-        deliveries.groupBy(*INNINGS_KEY)
-        .agg(*named(counts | faults))
+        deliveries.groupBy(*INNINGS_KEY, "over_no")
+        .agg(*named(counts | in_over), dismissed.alias("dismissed"))
+        .groupBy(*INNINGS_KEY)
+        .agg(*summed(counts), *named(in_innings))
         .groupBy("match_id")
         .agg(*summed(counts), faults_found.alias("faults"))
     )
