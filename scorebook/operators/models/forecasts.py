@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from scorebook.distributed.joins import attach, union_all
+from scorebook.distributed.joins import attach, attach_salted
 from scorebook.distributed.ordering import before, so_far
 from scorebook.functions import measures
 from scorebook.functions.arithmetic import all_known, logit, named, or_zero, summed, total
 from scorebook.operators.analysis.careers import match_dates
 from scorebook.operators.analysis.innings import first_innings_scores
 from scorebook.operators.models.regression import as_probability, fit_probability, fit_quantity
-from scorebook.sources.scratch import materialize, materialize_with, with_known_size
+from scorebook.sources.scratch import materialize, materialize_with
 
 CUTOFF = date(2023, 1, 1)
 HALFWAY_OVER = 10
@@ -137,21 +137,26 @@ def match_winner_forecast(matches: DataFrame, cutoff: date = CUTOFF) -> DataFram
     return scored.select("match_id", "team1_won", chance.alias("team1_win_probability"))
 
 
-def _boundary_lifts(matches: DataFrame, balls: DataFrame) -> tuple[DataFrame, float]:
+def _factor_values() -> dict[str, Column]:
+    return {factor: F.col(factor).cast("string") for factor in BOUNDARY_FACTORS}
+
+
+def _line_ups(balls: DataFrame) -> DataFrame:
+    """The ``balls`` and ``hits`` of each ``value`` of each ``factor`` in each match, all counted in one scan."""
+    roles = [F.struct(F.lit(factor).alias("factor"), value.alias("value")) for factor, value in _factor_values().items()]
+    mentions = balls.select("match_id", "is_boundary", F.inline(F.array(*roles)))
+    counts = {"balls": F.count("*"), "hits": F.count_if("is_boundary")}
+    return mentions.groupBy("match_id", "factor", "value").agg(*named(counts))
+
+
+def _boundary_lifts(line_ups: DataFrame) -> tuple[DataFrame, float]:
     """The ``lift`` in boundary log-odds for each ``value`` of each ``factor``, and the overall share of boundaries.
 
     A value's own share is pulled towards the overall one by a number of imagined average balls. That number is
     learnt per factor, from how much more than chance its values differ (empirical Bayes).
     """
-    counts = {"balls": F.count("*"), "hits": F.count_if("is_boundary")}
-    per_match = union_all(
-        balls.groupBy("match_id", factor)
-        .agg(*named(counts))
-        .select("match_id", F.lit(factor).alias("factor"), F.col(factor).cast("string").alias("value"), *counts)
-        for factor in BOUNDARY_FACTORS
-    )
     records, seen = materialize_with(
-        per_match.join(matches, "match_id", "left_semi").groupBy("factor", "value").agg(*summed(counts)),
+        line_ups.groupBy("factor", "value").agg(*summed(["balls", "hits"])),
         share=(total("hits") + 0.5) / (total("balls") + 1),
     )
     share, hits, faced = seen["share"], F.col("hits"), F.col("balls")
@@ -165,15 +170,22 @@ def _boundary_lifts(matches: DataFrame, balls: DataFrame) -> tuple[DataFrame, fl
 def boundary_probability(matches: DataFrame, deliveries: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The chance that each ball goes for four or six: naive Bayes over its over, batter and bowler.
 
-    Fitting is nothing but counting, so no training ball is ever shuffled. Unknown and unseen values are average.
+    Fitting is nothing but counting. Each match is given the lifts of its own few players, so the balls are joined once,
+    by match, and never by a player who may be hot. Unknown and unseen values are average.
     """
     balls = deliveries.where(all_known("batsman_runs")).withColumn("is_boundary", measures.is_boundary())
-    earlier, later = _split(matches, cutoff)
-    lifts, share = _boundary_lifts(earlier, balls)
-    scored = balls.join(later, "match_id", "left_semi").withColumn("log_odds", logit(F.lit(share)))
-    for factor in BOUNDARY_FACTORS:
-        value = F.col("value").try_cast(balls.schema[factor].dataType)
-        known = lifts.where(F.col("factor") == factor).select(value.alias(factor), "lift")
-        scored = scored.join(with_known_size(known), factor, "left")
-        scored = scored.withColumn("log_odds", F.col("log_odds") + or_zero("lift")).drop("lift")
-    return scored.select("delivery_id", "is_boundary", as_probability(F.col("log_odds")).alias("boundary_probability"))
+    line_ups = materialize(_line_ups(balls))
+    earlier, later = (line_ups.join(part, "match_id", "left_semi") for part in _split(matches, cutoff))
+    lifts, share = _boundary_lifts(earlier)
+
+    role = F.struct("factor", "value").alias("role")
+    lifted = attach_salted(later.select("match_id", role), lifts.select(role, "lift"), "role", F.col("match_id"))
+    entry = F.when(all_known("role.value"), F.struct("role.value", "lift"))
+    lookups = {
+        f"{factor}_lifts": F.map_from_entries(F.collect_list(F.when(F.col("role.factor") == factor, entry)))
+        for factor in BOUNDARY_FACTORS
+    }
+    scored = balls.join(materialize(lifted.groupBy("match_id").agg(*named(lookups))), "match_id")
+    own_lifts = [or_zero(F.try_element_at(f"{factor}_lifts", value)) for factor, value in _factor_values().items()]
+    chance = as_probability(sum(own_lifts, logit(F.lit(share))))
+    return scored.select("delivery_id", "is_boundary", chance.alias("boundary_probability"))

@@ -1,5 +1,6 @@
 """Forecasts: the right rows, accuracy on matches that were held out, and no peeking at what is being forecast."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.models import forecasts, queries
 from scorebook.plain_sql import statement
 from scorebook.sources.tables import Tables
-from tests.support import assert_equals_sql, pandas_of
+from tests.support import assert_equals_sql, pandas_of, plan_of
 
 PREDICTIONS = {
     "chase_win_probability": ("win_probability", "held_out_chase_states"),
@@ -112,3 +113,9 @@ def test_forecasts_fall_back_when_there_is_nothing_to_learn_from(spark, odd_dir,
 def test_one_sided_training_data_still_gives_probabilities(spark, odd_dir):
     games = Tables(spark, odd_dir).matches.withColumn("winner", F.col("team1"))
     assert 0.5 < mean(forecasts.match_winner_forecast(games), "team1_win_probability") < 1
+
+
+def test_balls_are_scored_in_one_join_by_match_and_never_shuffled_by_player(spark, odd_dir, as_if_large):
+    plan = plan_of(queries.boundary_probability(spark, odd_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["match_id", "match_id"]
+    assert plan.count("Exchange") == 2
