@@ -9,11 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook import schemas
 from scorebook.operators.dashboard.slicers import slice_seasons
-from scorebook.operators.documents.rules import CleaningRules, ordered_city_rules
+from scorebook.operators.documents.rules import CleaningRules
 from scorebook.operators.quality.integrity import IntegrityError, check_integrity
-from scorebook.plans import corrections, database_load, ingest, publishing, refresh, warehouse
+from scorebook.plans import (
+    corrections,
+    database_load,
+    ingest,
+    lineups,
+    named_database,
+    publishing,
+    refresh,
+    star_schema,
+    warehouse,
+)
 from scorebook.query_index import named_queries
 from scorebook.session import build_session
+from scorebook.sources.catalog import identifier
 from scorebook.sources.file_formats import FILE_FORMATS, write_files
 from scorebook.sources.match_files import NoMatchFilesError
 from scorebook.sources.sql_database import open_database
@@ -39,7 +50,7 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> CleaningRules:
     defaults = CleaningRules.defaults(spark)
     return CleaningRules(
         spark.read.parquet(args.team_aliases) if args.team_aliases else defaults.team_aliases,
-        ordered_city_rules(spark.read.parquet(args.city_rules)) if args.city_rules else defaults.city_rules,
+        spark.read.parquet(args.city_rules) if args.city_rules else defaults.city_rules,
     )
 
 
@@ -71,9 +82,9 @@ def run_merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def run_import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Replace the warehouse's tables with ready-made Parquet tables."""
+    """Replace the warehouse's tables with ready-made Parquet tables, if they keep its constraints."""
     tables = spark.read.parquet(args.matches), spark.read.parquet(args.deliveries)
-    return warehouse.load_audit(warehouse.load_warehouse(Store(spark, args.warehouse), *tables))
+    return warehouse.load_audit(warehouse.import_warehouse(Store(spark, args.warehouse), *tables))
 
 
 def run_delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,13 +112,30 @@ def run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def run_publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Name the two tables and the sixteen views in the catalog, where they follow every later change."""
+    named_database.publish_named_tables(Store(spark, args.warehouse), args.database)
+    named_database.publish_lasting_views(spark, args.database)
+    return spark.sql(f"SHOW TABLES IN {identifier(args.database)}").where("NOT isTemporary").drop("isTemporary")
+
+
+def run_lineups(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the table of selected players to the warehouse, from the documents in the raw store."""
+    stores = Store(spark, args.raw_store), Store(spark, args.warehouse)
+    version = lineups.backfill_lineups(*stores, _rules(spark, args).team_aliases)
+    return warehouse.load_audit(version, (lineups.LINEUP_TABLE,))
+
+
+def run_star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish team, player and ground dimensions around a fact table of deliveries."""
+    star = star_schema.build_star_schema(*_sliced(_tables(spark, args), args), Store(spark, args.target))
+    return warehouse.load_audit(star, (star_schema.FACT_TABLE,))
+
+
 def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Export all sixteen reports for a dashboard, superseding the previous export."""
+    """Export each of the sixteen reports to <target>/<format>/<view>, in place of the previous export."""
     reports = publishing.build_reports(*_tables(spark, args), args.seasons)
-    export = publishing.export_reports(spark, reports, args.target, args.format)
-    for name in reports:
-        print(name, *export.paths(name))
-    return publishing.describe_export(export)
+    return publishing.describe_export(publishing.export_reports(spark, reports, args.target, args.format), args.format)
 
 
 def run_sample(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -174,6 +202,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("reset", run_reset, store)
     command("check", run_check, store)
     command("sql", run_sql, options("statement"), store, seasons)
+    command("publish", run_publish, store, options("--database", required=True, help="name in the session's catalog"))
+    command("lineups", run_lineups, raw_store, store, rules)
+    command("star", run_star, store, seasons, target)
     command("export", run_export, store, seasons, target, options("--format", choices=FILE_FORMATS, default="parquet"))
     sampling = options("--one-in", type=int, default=10), options("--seed", type=int, default=0)
     command("sample", run_sample, store, seasons, target, *sampling)

@@ -3,8 +3,6 @@
 Rules that yield several columns return them already named. A JSON null is treated as a missing key throughout.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,10 +65,10 @@ def player_of_match(info: Column) -> Column:
     return F.get(info["player_of_match"], 0)
 
 
-def fill_city(city: Column, venue: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """The stated city or, failing that, the one of the first (venue text, city) rule found in the venue."""
-    guesses = [F.when(venue.contains(text), rule_city) for text, rule_city in rules]
-    return F.coalesce(blank_to_null(city), F.when(venue != "", F.coalesce(*guesses, F.lit(UNKNOWN_CITY))), city)
+def fill_city(city: Column, venue: Column, rules: Column) -> Column:
+    """The stated city or, failing that, the one of the first rule in a list whose ``venue_text`` is in the venue."""
+    guess = F.get(F.filter(rules, lambda rule: venue.contains(rule["venue_text"])), 0)["city"]
+    return F.coalesce(blank_to_null(city), F.when(venue != "", F.coalesce(guess, F.lit(UNKNOWN_CITY))), city)
 
 
 def event_fields(info: Column) -> list[Column]:

@@ -5,6 +5,7 @@ and Spark adds up the tallies. A document has thousands of values but only dozen
 """
 
 import json
+import json.scanner
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -39,11 +40,26 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _parse(text: str):
+    """The JSON value of a text. One nested too deeply for the C scanner goes to the Python one, which has no limit."""
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        usual_limit = sys.getrecursionlimit()
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    sys.setrecursionlimit(usual_limit + 2 * (text.count("[") + text.count("{")))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(usual_limit)
+
+
 def _tally_document(text: str) -> Counter:
     """Count a document's values by (path, type). All values that share a path are visited together."""
     try:
-        root = json.loads(text, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        root = _parse(text)
+    except ValueError:
         root = None
     tally = Counter()
     pending = [((), "", [root])] if isinstance(root, dict) else []

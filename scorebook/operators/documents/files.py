@@ -48,7 +48,7 @@ def bad_files(screened: DataFrame) -> DataFrame:
     )
 
 
-def upsert_raw(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def newest_documents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One whole document per match: that of the newest drop, and within a drop that of the greatest file name.
 
     The outcome does not depend on arrival order, so a late file of an old drop never undoes a newer one.
@@ -56,7 +56,14 @@ def upsert_raw(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     candidates = incoming.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     newest_first = [F.desc_nulls_last(name) for name in ("drop_no", "file_name", "_new")]
-    return first_per_group(candidates, ["match_id"], newest_first).select(*RAW_STORE.names)
+    return first_per_group(candidates, ["match_id"], newest_first).drop("_new")
+
+
+def upsert_raw(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``newest_documents`` of the matches that have arrived, and the stored documents of all others as they are."""
+    arrived = incoming.select("match_id")
+    contested, untouched = (stored.join(arrived, "match_id", how) for how in ("left_semi", "left_anti"))
+    return newest_documents(contested, incoming).unionByName(untouched, allowMissingColumns=True)
 
 
 def describe_documents(raw_store: DataFrame) -> DataFrame:

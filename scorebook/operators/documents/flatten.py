@@ -7,15 +7,24 @@ from scorebook.distributed.ordering import running_totals
 from scorebook.distributed.sizing import fits_broadcast
 from scorebook.functions import cleaning
 from scorebook.functions.arithmetic import named, or_zero
-from scorebook.operators.documents.rules import CleaningRules, apply_renames, canonical_teams, with_renames
+from scorebook.operators.documents.parsing import scan_raw, scan_team_names
+from scorebook.operators.documents.rules import (
+    CleaningRules,
+    aliases_in_use,
+    apply_renames,
+    canonical_teams,
+    renames_by_match,
+    with_city,
+)
 from scorebook.schemas import BALL_COLUMNS, BALL_KEY, MATCHES
+from scorebook.sources.scratch import materialize
 
 TEAM_COLUMNS = ("team1", "team2", "toss_winner", "winner")
 _SIDES = ("batting_team", "team1", "team2")
 
 
-def match_fields(rules: CleaningRules) -> list[Column]:
-    """The match columns of a document, clean except for the team names, which need a join."""
+def match_fields() -> list[Column]:
+    """The match columns of a document besides the city, clean except for the team names, which need a join."""
     info = F.col("info")
     return [
         *cleaning.date_and_season(info),
@@ -24,14 +33,13 @@ def match_fields(rules: CleaningRules) -> list[Column]:
         *cleaning.match_outcome(info),
         cleaning.player_of_match(info).alias("player_of_match"),
         info["venue"].alias("venue"),
-        cleaning.fill_city(info["city"], info["venue"], rules.city_rules).alias("city"),
         *cleaning.event_fields(info),
     ]
 
 
 def build_matches(documents: DataFrame, rules: CleaningRules) -> DataFrame:
     """One clean match row per document, whether or not any ball was bowled."""
-    flat = documents.select("match_id", *match_fields(rules))
+    flat = with_city(documents, rules.city_rules).select("match_id", "city", *match_fields())
     return canonical_teams(flat, rules.team_aliases, TEAM_COLUMNS).select(*MATCHES.names)
 
 
@@ -126,17 +134,23 @@ def _spelled_balls(documents: DataFrame, *kept: str) -> DataFrame:
     return balls.withColumns(cleaning.ball_details(F.col("delivery")))
 
 
-def build_deliveries(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """One clean row per ball, repeats kept, without ids.
+def _clean_balls(raw: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    if not fits_broadcast(team_aliases):
+        names = materialize(scan_team_names(raw))
+        team_aliases = materialize(aliases_in_use(names, team_aliases))
+        if not fits_broadcast(team_aliases):
+            equipped = raw.join(renames_by_match(names, team_aliases), "match_id", "left")
+            return apply_renames(_spelled_balls(scan_raw(equipped), "renames"), _SIDES)
+    return canonical_teams(_spelled_balls(scan_raw(raw)), team_aliases, _SIDES)
 
-    With a small alias table this needs no shuffle. With a large one each match looks up its own few names first,
-    so that the balls themselves are never shuffled by team.
+
+def build_deliveries(raw: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """One clean row per ball of the loadable (match_id, doc) rows, repeats kept, without ids.
+
+    Each document is parsed in full once. An alias table that is too large to broadcast is first cut down to the names
+    in use. Only if it still is are the documents shuffled, by match, to meet their own few names.
     """
-    if fits_broadcast(team_aliases):
-        balls = canonical_teams(_spelled_balls(documents), team_aliases, _SIDES)
-    else:
-        balls = apply_renames(_spelled_balls(with_renames(documents, team_aliases), "renames"), _SIDES)
-    return _with_bowling_team(balls).select(*BALL_COLUMNS)
+    return _with_bowling_team(_clean_balls(raw, team_aliases)).select(*BALL_COLUMNS)
 
 
 def with_id_offsets(matches: DataFrame, last_used_id: int = 0) -> DataFrame:

@@ -1,43 +1,70 @@
 """The steps that turn raw documents into numbered warehouse rows.
 
-Ids and quarantine are decided per match, but depend on all of its balls. So the documents are parsed twice: first
-into outlines of a few hundred bytes, on which everything is decided, and then straight into the delivery table.
-That is cheaper than writing all balls out in between.
+Ids and quarantine are decided per match, but depend on all of its balls. So each document is parsed once into a row
+that the caller writes out. Everything is decided on that table's small columns, and its balls are then read back and
+numbered. Only the few documents that may be rejected keep their text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.cleaning import ball_details
+from scorebook.functions.cleaning import ball_details, longer_than
 from scorebook.operators.documents import flatten
-from scorebook.operators.documents.parsing import parse_documents, reparse
-from scorebook.operators.documents.rules import CleaningRules, apply_renames, renamed, with_renames
+from scorebook.operators.documents.parsing import parse_documents
+from scorebook.operators.documents.rules import (
+    CleaningRules,
+    all_team_names,
+    apply_renames,
+    renamed,
+    renames_by_match,
+    with_city,
+)
 from scorebook.operators.quality.integrity import length_fault
-from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, MATCHES, RAW_MATCHES
-from scorebook.sources.scratch import with_known_size
+from scorebook.schemas import DEFAULT_LENGTH_LIMIT, DELIVERY_TABLE, MATCH_TABLE, MATCHES, RAW_MATCHES
+
+_NAME_HASHES = 4096
 
 
 def _first(faults: Column) -> Column:
     return F.get(F.array_compact(faults), 0)
 
 
-def outlines(raw: DataFrame) -> DataFrame:
-    """Each document without its balls: their number, the first over-long text in them, and the teams that batted."""
+def _name_hash(name: Column) -> Column:
+    return F.pmod(F.hash(name), F.lit(_NAME_HASHES))
+
+
+def parsed_documents(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Each document with its balls set apart in ``play``, and what ``verdicts`` need to know about them.
+
+    Whether a team's name is too long is known only after its renaming, which is a join. So ``doc`` is also kept for a
+    document that may have such a name, going by a bounded set of hashes of the names that are renamed to long ones.
+    """
     faults = F.transform(flatten.all_deliveries(), lambda ball: length_fault(DELIVERY_TABLE, ball_details(ball)))
     played = F.filter("innings", lambda one: F.exists(one["overs"], lambda over: F.array_size(over["deliveries"]) > 0))
-    return parse_documents(raw.select(*RAW_MATCHES.names)).select(
-        "match_id",
-        "reason",
-        "info",
+    outline = F.struct(
         F.transform(played, lambda one: one.dropFields("overs")).alias("innings"),
         flatten.delivery_count().alias("delivery_count"),
         _first(faults).alias("ball_fault"),
     )
+    parsed = with_city(parse_documents(raw.select(*RAW_MATCHES.names)), rules.city_rules).select(
+        "match_id", "doc", "reason", "info", "city", F.col("innings").alias("play"), F.inline(F.array(outline))
+    )
+
+    lengthened = rules.team_aliases.where(longer_than(F.col("new_name"), DEFAULT_LENGTH_LIMIT))
+    risky = lengthened.select(F.collect_set(_name_hash(F.col("old_name")))).scalar().alias("risky")
+    has_risky_name = F.exists(
+        all_team_names(),
+        lambda name: longer_than(name, DEFAULT_LENGTH_LIMIT) | F.array_contains("risky", _name_hash(name)),
+    )
+    suspect = F.coalesce("reason", "ball_fault", length_fault(MATCH_TABLE)).isNotNull() | has_risky_name
+    spelled = parsed.select("*", risky, *flatten.match_fields())
+    return spelled.withColumn("doc", F.when(suspect, F.col("doc"))).select(*parsed.columns)
 
 
-def verdicts(outlined: DataFrame, rules: CleaningRules, enforce_limits: bool) -> DataFrame:
-    """Each outline as a clean match row with its delivery_count and renames, and any ``reason`` not to load it."""
-    spelled = with_renames(outlined, rules.team_aliases).select("*", *flatten.match_fields(rules))
+def verdicts(parsed: DataFrame, rules: CleaningRules, enforce_limits: bool) -> DataFrame:
+    """Each document as a clean match row with its delivery_count and renames, and any ``reason`` not to load it."""
+    renames = renames_by_match(parsed, rules.team_aliases)
+    spelled = parsed.join(renames, "match_id", "left").select("*", *flatten.match_fields())
     clean = apply_renames(spelled, flatten.TEAM_COLUMNS)
     if enforce_limits:
         in_innings = F.transform(
@@ -57,16 +84,17 @@ def match_rows(judged: DataFrame) -> DataFrame:
     return _loadable(judged).select(*MATCHES.names)
 
 
-def quarantine_rows(raw: DataFrame, judged: DataFrame) -> DataFrame:
+def quarantine_rows(parsed: DataFrame, judged: DataFrame) -> DataFrame:
     """The documents that are not loaded: match_id, reason, doc."""
     reasons = judged.where(F.col("reason").isNotNull()).select("match_id", "reason")
-    return with_known_size(reasons).join(raw.select(*RAW_MATCHES.names), "match_id")
+    return reasons.join(parsed.where(F.col("doc").isNotNull()).select(*RAW_MATCHES.names), "match_id")
 
 
 def numbering(judged: DataFrame, last_used_id: int = 0) -> DataFrame:
-    """What the second parse needs to know about each loadable match with play."""
+    """What each loadable match with play needs to turn its balls into delivery rows."""
     return flatten.with_id_offsets(_loadable(judged).select("match_id", "delivery_count", "renames"), last_used_id)
 
 
-def delivery_rows(raw: DataFrame, numbered: DataFrame) -> DataFrame:
-    return flatten.numbered_deliveries(reparse(raw.join(numbered, "match_id")))
+def delivery_rows(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
+    documents = parsed.select("match_id", "info", F.col("play").alias("innings"))
+    return flatten.numbered_deliveries(documents.join(numbered, "match_id"))

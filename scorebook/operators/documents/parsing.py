@@ -2,12 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from scorebook.functions import cleaning
 from scorebook.functions.json_text import is_json_object, parse_attempt, parsed_object
-from scorebook.schemas import INT, MATCH_DOCUMENT, record
+from scorebook.schemas import INT, MATCH_DOCUMENT, TEXT, record
 
 _BARE_MATCH_NUMBER = record(info=record(event=record(match_number=INT)))
+_TEAM_NAMES = record(
+    info=record(teams=ArrayType(TEXT), toss=record(winner=TEXT), outcome=record(winner=TEXT)),
+    innings=ArrayType(record(team=TEXT)),
+)
 
 
 def parse_documents(raw: DataFrame) -> DataFrame:
@@ -43,6 +48,6 @@ def reject_bad_documents(raw: DataFrame) -> DataFrame:
     return parse_documents(raw).where(F.col("reason").isNotNull()).select("match_id", "reason")
 
 
-def reparse(raw: DataFrame) -> DataFrame:
-    """``scan_raw`` without its checks, for documents that have already passed them."""
-    return raw.select("*", F.inline(F.array(F.from_json("doc", MATCH_DOCUMENT)))).drop("doc")
+def scan_team_names(raw: DataFrame) -> DataFrame:
+    """(match_id, info, innings) with only the fields that name teams. The balls are skipped, and nothing is checked."""
+    return raw.select("match_id", F.inline(F.array(F.from_json("doc", _TEAM_NAMES))))

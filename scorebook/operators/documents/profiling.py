@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions import cleaning
 from scorebook.functions.arithmetic import total
 from scorebook.operators.documents.flatten import all_deliveries
-from scorebook.operators.documents.rules import CleaningRules, canonical_teams
+from scorebook.operators.documents.rules import CleaningRules, canonical_teams, with_city
 
 
 def cleaning_audit(documents: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -22,11 +22,12 @@ def cleaning_audit(documents: DataFrame, rules: CleaningRules) -> DataFrame:
     changes = F.array(
         *[change("team", name, name) for name in cleaning.listed_teams(info).values()],
         change("season", info["season"], cleaning.season(info)),
-        change("city", info["city"], cleaning.fill_city(info["city"], info["venue"], rules.city_rules)),
+        change("city", info["city"], F.col("city")),
     )
     is_team = F.col("rule") == "team"
     counted = (
-        documents.select(F.inline(F.array_distinct(changes)))
+        with_city(documents, rules.city_rules)
+        .select(F.inline(F.array_distinct(changes)))
         .groupBy("rule", "raw_value", "clean_value")
         .agg(F.count("*").alias("match_count"))
         .withColumn("team", F.col("raw_value"))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from scorebook.functions import cleaning
 from scorebook.functions.arithmetic import named, or_zero
 from scorebook.operators.documents import census, files, flatten, parsing, profiling
-from scorebook.operators.documents.rules import CleaningRules, all_team_names, canonical_teams, ordered_city_rules
+from scorebook.operators.documents.rules import CleaningRules, all_team_names, canonical_teams, with_city
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import Tables
 
 
 def cleaning_rules(tables: Tables) -> CleaningRules:
-    return CleaningRules.from_tables(tables.team_aliases, tables.city_rules)
+    return CleaningRules(tables.team_aliases, tables.city_rules)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +34,13 @@ def match_id_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of ingestion: the documents that the raw store would hold after all drops."""
+    """A dry run of ingestion: the documents that the raw store would hold after all drops.
+
+    Texts are reduced to their fingerprints first, so none is shuffled.
+    """
     tables = Tables(spark, data_dir)
-    incoming = files.good_files(files.screen_files(tables.match_files))
-    return files.describe_documents(files.upsert_raw(tables.read("raw_matches"), incoming))
+    incoming = materialize(files.describe_documents(files.good_files(files.screen_files(tables.match_files))))
+    return files.upsert_raw(tables.read("raw_matches").select("match_id", files.doc_sha256()), incoming)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +79,13 @@ def date_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teams_and_toss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's two sides and its toss, under clean team names."""
-    matches = flatten.build_matches(_documents(spark, data_dir), CleaningRules(Tables(spark, data_dir).team_aliases))
+    matches = flatten.build_matches(_documents(spark, data_dir), cleaning_rules(Tables(spark, data_dir)))
     return matches.select("match_id", "team1", "team2", "toss_winner", "toss_decision")
 
 
 def match_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's winner, kind of result and margin."""
-    matches = flatten.build_matches(_documents(spark, data_dir), CleaningRules(Tables(spark, data_dir).team_aliases))
+    matches = flatten.build_matches(_documents(spark, data_dir), cleaning_rules(Tables(spark, data_dir)))
     return matches.select("match_id", "winner", "result_type", "result_margin")
 
 
@@ -94,9 +97,8 @@ def player_of_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's venue with its city as stated and as filled in by the city rules."""
-    venue, stated = F.col("info.venue"), F.col("info.city")
-    city = cleaning.fill_city(stated, venue, ordered_city_rules(Tables(spark, data_dir).city_rules))
-    return _documents(spark, data_dir).select("match_id", venue, stated.alias("stated_city"), city.alias("city"))
+    filled = with_city(_documents(spark, data_dir), Tables(spark, data_dir).city_rules)
+    return filled.select("match_id", "info.venue", F.col("info.city").alias("stated_city"), "city")
 
 
 def event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,8 @@ def fielder_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, flat delivery table of the stored documents, without ids."""
-    return flatten.build_deliveries(_documents(spark, data_dir), Tables(spark, data_dir).team_aliases)
+    tables = Tables(spark, data_dir)
+    return flatten.build_deliveries(tables.raw_matches, tables.team_aliases)
 
 
 def assign_delivery_id(spark: SparkSession, data_dir: str) -> DataFrame:

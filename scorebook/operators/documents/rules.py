@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.cleaning import blank_to_null, listed_teams
+from scorebook.distributed.joins import attach_salted
+from scorebook.functions.cleaning import blank_to_null, fill_city, listed_teams
 
 # Former and variant franchise names, with the name now in use.
 DEFAULT_TEAM_ALIASES = {
@@ -31,32 +32,34 @@ DEFAULT_CITY_RULES = (
     ("IS Bindra", "Chandigarh"),
 )
 
-MAX_CITY_RULES = 2000
-
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """Renames grow with the number of teams and stay a table. City rules are a short, hand-kept list."""
+    """Tables of team renames (old_name, new_name) and of city rules (rule_no, venue_text, city)."""
 
     team_aliases: DataFrame
-    city_rules: tuple[tuple[str, str], ...] = DEFAULT_CITY_RULES
+    city_rules: DataFrame
 
     @classmethod
     def defaults(cls, spark: SparkSession) -> "CleaningRules":
-        aliases = pa.table({"old_name": list(DEFAULT_TEAM_ALIASES), "new_name": list(DEFAULT_TEAM_ALIASES.values())})
-        return cls(spark.createDataFrame(aliases))
+        aliases = [{"old_name": old, "new_name": new} for old, new in DEFAULT_TEAM_ALIASES.items()]
+        cities = [
+            {"rule_no": number, "venue_text": text, "city": city}
+            for number, (text, city) in enumerate(DEFAULT_CITY_RULES, 1)
+        ]
+        return cls(*[spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (aliases, cities)])
 
-    @classmethod
-    def from_tables(cls, team_aliases: DataFrame, city_rules: DataFrame) -> "CleaningRules":
-        return cls(team_aliases, ordered_city_rules(city_rules))
+    def checksums(self) -> list[tuple[int, int]]:
+        """For each table, numbers that change when any rule does."""
+        tables = self.team_aliases, self.city_rules
+        return [tuple(table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first()) for table in tables]
 
 
-def ordered_city_rules(city_rules: DataFrame) -> tuple[tuple[str, str], ...]:
-    """The rule table as (venue text, city) pairs in rule order, ready to be compiled into one expression."""
-    rules = city_rules.orderBy("rule_no").limit(MAX_CITY_RULES + 1).collect()
-    if len(rules) > MAX_CITY_RULES:
-        raise ValueError(f"at most {MAX_CITY_RULES} city rules are supported")
-    return tuple((rule.venue_text, rule.city) for rule in rules)
+def with_city(documents: DataFrame, city_rules: DataFrame) -> DataFrame:
+    """Add each parsed document's clean ``city``. The rules, a hand-kept list, reach the tasks as one sorted array."""
+    in_order = city_rules.select(F.sort_array(F.collect_list(F.struct("rule_no", "venue_text", "city")))).scalar()
+    city = fill_city(F.col("info.city"), F.col("info.venue"), F.col("_rules"))
+    return documents.withColumn("_rules", in_order).withColumn("city", city).drop("_rules")
 
 
 def _lookup(team_aliases: DataFrame) -> DataFrame:
@@ -79,15 +82,20 @@ def all_team_names() -> Column:
     return F.concat(F.array(*listed_teams(F.col("info")).values()), F.coalesce("innings.team", F.array()))
 
 
-def with_renames(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """Add ``renames``: the few entries of the alias table that each document needs. Reads the documents twice."""
-    needed = (
-        documents.select("match_id", F.explode(all_team_names()).alias("_old"))
-        .join(_lookup(team_aliases), "_old")
+def aliases_in_use(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    names = documents.select(F.explode(all_team_names()).alias("old_name")).distinct()
+    return team_aliases.join(names, "old_name", "left_semi")
+
+
+def renames_by_match(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """(match_id, renames): the few entries of the alias table that each document needs. Reads the documents twice."""
+    names = documents.select("match_id", F.explode(F.array_distinct(all_team_names())).alias("_old"))
+    return (
+        attach_salted(names, _lookup(team_aliases), "_old", F.col("match_id"))
+        .where(F.col("_new").isNotNull())
         .groupBy("match_id")
         .agg(F.map_from_entries(F.collect_set(F.struct("_old", "_new"))).alias("renames"))
     )
-    return documents.join(needed, "match_id", "left")
 
 
 def renamed(name: Column) -> Column:

@@ -20,22 +20,23 @@ def merge_corrected_matches(warehouse: Store, raw: DataFrame, rules: CleaningRul
     """
     draft = warehouse.draft()
     known = draft.base.read(MATCH_TABLE).select("match_id", F.lit("replaced").alias("action"))
-    verdicts = materialize(loading.verdicts(materialize(loading.outlines(raw)), rules, enforce_limits=False))
+    parsed = materialize(loading.parsed_documents(raw, rules))
+    verdicts = materialize(loading.verdicts(parsed, rules, enforce_limits=False))
     matches = loading.match_rows(verdicts)
     ids = match_ids(matches)
 
     def merge_deliveries() -> None:
         last_used_id = draft.read(DELIVERY_TABLE).agg(F.max("delivery_id")).first()[0] or 0
         numbering = materialize(loading.numbering(verdicts, last_used_id))
-        draft.replace_matches(DELIVERY_TABLE, ids, loading.delivery_rows(raw, numbering))
+        draft.replace_keys(DELIVERY_TABLE, ids, loading.delivery_rows(parsed, numbering))
 
     run_together(
         warehouse.spark,
         [
             merge_deliveries,
-            lambda: draft.replace_matches(MATCH_TABLE, ids, matches),
-            lambda: draft.replace_matches(
-                REJECTED_DOCUMENTS, match_ids(verdicts), loading.quarantine_rows(raw, verdicts)
+            lambda: draft.replace_keys(MATCH_TABLE, ids, matches),
+            lambda: draft.replace_keys(
+                REJECTED_DOCUMENTS, match_ids(verdicts), loading.quarantine_rows(parsed, verdicts)
             ),
         ],
     )

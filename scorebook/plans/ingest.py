@@ -32,7 +32,8 @@ def quarantine_files(draft: Draft, screened: DataFrame) -> None:
     """Add the bad files to the store's quarantine, unless an earlier load has put them there."""
     bad = match_files.bad_files(screened).dropDuplicates(["drop_no", "file_name"])
     draft.create(REJECTED_FILES, bad.schema)
-    draft.append(REJECTED_FILES, bad.join(draft.read(REJECTED_FILES), ["drop_no", "file_name"], "left_anti"))
+    known = draft.read_keys(REJECTED_FILES, bad.select("file_name").distinct())
+    draft.append(REJECTED_FILES, bad.join(known, ["drop_no", "file_name"], "left_anti"), key="file_name")
 
 
 def screen_into_quarantine(store: Store, files: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def load_screened_files(draft: Draft, screened: DataFrame) -> Rewritten:
     upserted, _ = run_together(
         draft.store.spark,
         [
-            lambda: draft.rewrite_matches(RAW_TABLE, ids, lambda stored: match_files.upsert_raw(stored, incoming)),
+            lambda: draft.rewrite_keys(RAW_TABLE, ids, lambda stored: match_files.newest_documents(stored, incoming)),
             lambda: quarantine_files(draft, screened),
         ],
     )

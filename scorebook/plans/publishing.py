@@ -1,5 +1,6 @@
 """Handing the reports to their readers: views for SQL clients, files for dashboards, and a sample to design on."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
@@ -11,6 +12,8 @@ from scorebook.distributed.joins import union_all
 from scorebook.operators.dashboard.previews import sample_matches
 from scorebook.operators.reports.catalog import REPORT_VIEWS, build_report
 from scorebook.schemas import DELIVERIES, DELIVERY_TABLE, MATCH_TABLE
+from scorebook.sources.file_formats import read_files, write_files
+from scorebook.sources.storage import Location
 from scorebook.sources.store import Store, Version
 
 
@@ -42,31 +45,44 @@ def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     )
 
 
-def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], target: str, file_format: str) -> Version:
-    """Write each report to a folder of its own under ``target/file_format``.
+def export_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame], target: str, file_format: str
+) -> dict[str, DataFrame]:
+    """Put each report in the folder ``target/<format>/<name>``, in place of an earlier export, and read it back.
 
-    The new folders replace the previous export in one step, so a dashboard never reads a mix of the two.
+    All reports are written aside first, so a job that fails in computing one leaves the earlier export as it was. Each
+    folder is then swapped in by renaming. Like all that Scorebook has published, the folder that it replaces is not
+    deleted: it is kept under ``target/_superseded``, where readers do not look.
     """
-    draft = Store(spark, f"{target}/{file_format}", file_format).draft()
-    draft.tables.clear()
-    run_together(spark, [partial(draft.replace, name, report) for name, report in reports.items()])
-    return draft.publish()
-
-
-def read_export(export: Version) -> dict[str, DataFrame]:
-    return {name: export.read(name) for name in export.tables}
-
-
-def describe_export(export: Version) -> DataFrame:
+    root, run = Location(spark, target), uuid.uuid4().hex
+    staging, superseded = root / f"_staging-{run}", root / f"_superseded/{file_format}-{run}"
+    try:
+        writes = [partial(write_files, report, str(staging / name), file_format) for name, report in reports.items()]
+        run_together(spark, writes)
+        (root / file_format).make_folder()
+        for name in reports:
+            if (folder := root / file_format / name).exists():
+                superseded.make_folder()
+                folder.move_to(superseded / name)
+            (staging / name).move_to(folder)
+    finally:
+        staging.remove()
+    return {
+        name: read_files(spark, [str(root / file_format / name)], report.schema, file_format)
+        for name, report in reports.items()
+    }
+
+
+def describe_export(exported: Mapping[str, DataFrame], file_format: str) -> DataFrame:
     """Rows and null cells of each exported report, counted from its files."""
     return union_all(
         report.agg(
             F.lit(name).alias("view_name"),
-            F.lit(export.tables[name].file_format).alias("file_format"),
+            F.lit(file_format).alias("file_format"),
             F.count("*").alias("row_count"),
             (F.count("*") * len(report.columns) - sum(map(F.count, report.columns))).alias("null_cells"),
         )
-        for name, report in read_export(export).items()
+        for name, report in exported.items()
     )
 
 

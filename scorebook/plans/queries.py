@@ -1,11 +1,23 @@
 """The batch jobs, run from a folder of input tables into new stores. Each returns what it reads back from them."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import union_all
 from scorebook.operators.documents.queries import cleaning_rules
-from scorebook.plans import corrections, database_load, ingest, publishing, rebuild
+from scorebook.plans import (
+    corrections,
+    database_load,
+    ingest,
+    lineups,
+    named_database,
+    publishing,
+    rebuild,
+    star_schema,
+)
 from scorebook.plans import warehouse as warehouses
 from scorebook.schemas import RAW_TABLE, WAREHOUSE_TABLES
 from scorebook.sources.scratch import scratch_path
@@ -20,6 +32,27 @@ def _adopted_warehouse(tables: Tables) -> Store:
     return warehouse
 
 
+def _adopted_raw_store(tables: Tables) -> Store:
+    return ingest.start_raw_store(scratch_store(tables.spark, "raw"), tables.path(RAW_TABLE))
+
+
+def _named_warehouse(tables: Tables) -> tuple[Store, str]:
+    warehouse, database = scratch_store(tables.spark, "warehouse"), f"scorebook_{uuid.uuid4().hex}"
+    warehouses.load_warehouse(warehouse, *tables.warehouse)
+    named_database.publish_named_tables(warehouse, database)
+    return warehouse, database
+
+
+def _seen_by_new_session(
+    spark: SparkSession, look: Callable[[SparkSession, str], DataFrame], database: str, moment: str
+) -> DataFrame:
+    """A small summary of a database, taken now by a client that shares only the catalog and the storage."""
+    client = spark.newSession()
+    client.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    summary = look(client, database).toArrow()
+    return spark.createDataFrame(summary).select(F.lit(moment).alias("moment"), "*")
+
+
 def split_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match id and status of every landed file. The bad ones are written to a quarantine."""
     screened = ingest.screen_into_quarantine(scratch_store(spark, "raw"), Tables(spark, data_dir).match_files)
@@ -49,7 +82,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match of a warehouse rebuilt from the raw documents, with a summary of its stored deliveries."""
     tables = Tables(spark, data_dir)
-    raw_store = ingest.start_raw_store(scratch_store(spark, "raw"), tables.path(RAW_TABLE))
+    raw_store = _adopted_raw_store(tables)
     version = rebuild.rebuild_warehouse(raw_store, scratch_store(spark, "warehouse"), cleaning_rules(tables))
     match_columns = ("match_id", "season", "team1", "team2", "winner", "city")
     play_columns = ("delivery_count", "total_runs", "wickets", "first_delivery_id", "last_delivery_id")
@@ -86,13 +119,52 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.describe_views(spark, publishing.register_views(*Tables(spark, data_dir).warehouse))
 
 
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of the named tables, as a new session finds it after a load and again after a rebuild."""
+    tables = Tables(spark, data_dir)
+    warehouse, database = _named_warehouse(tables)
+    loaded = _seen_by_new_session(spark, named_database.profile_tables, database, "loaded")
+    rebuild.rebuild_warehouse(_adopted_raw_store(tables), warehouse, cleaning_rules(tables))
+    return loaded.union(_seen_by_new_session(spark, named_database.profile_tables, database, "rebuilt"))
+
+
+def lasting_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the lasting views, as a new session finds them after a load, a merge and a deletion."""
+    tables = Tables(spark, data_dir)
+    warehouse, database = _named_warehouse(tables)
+    steps = {
+        "loaded": lambda: named_database.publish_lasting_views(spark, database),
+        "merged": lambda: corrections.merge_corrected_matches(warehouse, tables.raw_matches, cleaning_rules(tables)),
+        "deleted": lambda: warehouses.delete_matches(warehouse, tables.match_removals),
+    }
+    seen = []
+    for moment, step in steps.items():
+        step()
+        seen.append(_seen_by_new_session(spark, named_database.view_totals, database, moment))
+    return union_all(seen)
+
+
+def backfill_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players selected for each match of a rebuilt warehouse, and whether they batted or bowled."""
+    tables = Tables(spark, data_dir)
+    raw_store, warehouse = _adopted_raw_store(tables), scratch_store(spark, "warehouse")
+    rebuild.rebuild_warehouse(raw_store, warehouse, cleaning_rules(tables))
+    return lineups.backfill_lineups(raw_store, warehouse, tables.team_aliases).read(lineups.LINEUP_TABLE)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's fact table: each delivery with the keys of its ground, teams and players."""
+    star = star_schema.build_star_schema(*Tables(spark, data_dir).warehouse, scratch_store(spark, "star"))
+    return star.read(star_schema.FACT_TABLE)
+
+
 def export_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and null cells of each report as exported to Parquet and, from there, to CSV."""
     reports = publishing.build_reports(*Tables(spark, data_dir).warehouse)
     target = scratch_path(spark, "export")
     parquet = publishing.export_reports(spark, reports, target, "parquet")
-    csv = publishing.export_reports(spark, publishing.read_export(parquet), target, "csv")
-    return publishing.describe_export(parquet).union(publishing.describe_export(csv))
+    csv = publishing.export_reports(spark, parquet, target, "csv")
+    return publishing.describe_export(parquet, "parquet").union(publishing.describe_export(csv, "csv"))
 
 
 def sample_matches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorebook.distributed.concurrency import run_together
 from scorebook.distributed.sizing import spread_if_small
@@ -27,8 +26,7 @@ class _Steps:
     """The written steps of one refresh, which is known by its inputs and by the version that it replaces."""
 
     def __init__(self, draft: Draft, source: Version, rules: CleaningRules):
-        aliases = rules.team_aliases.agg(F.count("*"), F.bit_xor(F.xxhash64("old_name", "new_name"))).first()
-        inputs = json.dumps([asdict(source.tables[RAW_TABLE]), aliases, rules.city_rules])
+        inputs = json.dumps([asdict(source.tables[RAW_TABLE]), rules.checksums()])
         self._draft = draft
         self._notes = draft.store.root / f"_progress/{draft.base.number}-{hashlib.sha256(inputs.encode()).hexdigest()}"
         self._own_working_folders: list[str] = []
@@ -73,17 +71,17 @@ def rebuild_warehouse(raw_store: Store, warehouse: Store, rules: CleaningRules)
     draft = warehouse.draft()
     steps = _Steps(draft, source, rules)
 
-    outlines = steps.working_table("outlines", lambda: loading.outlines(raw))
-    verdicts = steps.working_table("verdicts", lambda: loading.verdicts(outlines, rules, enforce_limits=True))
+    parsed = steps.working_table("parsed", lambda: loading.parsed_documents(raw, rules))
+    verdicts = steps.working_table("verdicts", lambda: loading.verdicts(parsed, rules, enforce_limits=True))
     matches, numbering, _ = run_together(
         warehouse.spark,
         [
             lambda: steps.table(MATCH_TABLE, lambda: loading.match_rows(verdicts)),
             lambda: steps.working_table("numbering", lambda: loading.numbering(verdicts)),
-            lambda: steps.table(REJECTED_DOCUMENTS, lambda: loading.quarantine_rows(source.read(RAW_TABLE), verdicts)),
+            lambda: steps.table(REJECTED_DOCUMENTS, lambda: loading.quarantine_rows(parsed, verdicts)),
         ],
     )
-    deliveries = steps.table(DELIVERY_TABLE, lambda: loading.delivery_rows(raw, numbering))
+    deliveries = steps.table(DELIVERY_TABLE, lambda: loading.delivery_rows(parsed, numbering))
 
     require_integrity(matches, deliveries)
     version = draft.publish(raw_store=str(raw_store.root), raw_version=source.number)

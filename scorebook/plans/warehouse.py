@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.distributed.concurrency import run_together
 from scorebook.distributed.joins import union_all
 from scorebook.functions.arithmetic import total
+from scorebook.operators.quality.integrity import require_integrity
 from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, WAREHOUSE_TABLES
 from scorebook.sources.store import Store, Version, match_ids
 
@@ -35,6 +36,12 @@ def load_warehouse(warehouse: Store, matches: DataFrame, deliveries: DataFrame)
     return draft.publish()
 
 
+def import_warehouse(warehouse: Store, matches: DataFrame, deliveries: DataFrame) -> Version:
+    """``load_warehouse`` for rows from elsewhere. Raises ``IntegrityError``, and writes nothing, if they break a rule."""
+    require_integrity(matches.to(WAREHOUSE_TABLES[MATCH_TABLE]), deliveries.to(WAREHOUSE_TABLES[DELIVERY_TABLE]))
+    return load_warehouse(warehouse, matches, deliveries)
+
+
 def adopt_warehouse(warehouse: Store, paths: dict[str, str]) -> Version:
     """Start the warehouse from existing Parquet tables, which are left where they are and never changed."""
     draft = warehouse.draft()
@@ -49,7 +56,7 @@ def delete_matches(warehouse: Store, requests: DataFrame) -> Version:
     draft = warehouse.draft()
 
     def prune(name: str) -> None:
-        draft.rewrite_matches(name, ids, lambda doomed: doomed.limit(0))
+        draft.rewrite_keys(name, ids, lambda doomed: doomed.limit(0))
 
     run_together(warehouse.spark, [lambda: prune(MATCH_TABLE), lambda: prune(DELIVERY_TABLE)])
     return draft.publish()

@@ -31,9 +31,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Write to a folder that must not exist yet."""
-    rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(folder)
+def write_files(rows: DataFrame, folder: str, file_format: str, partition: str | None = None) -> None:
+    """Write to a folder that must not exist yet, with a subfolder for each value of any ``partition`` column."""
+    rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(folder, partitionBy=partition)
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str) -> DataFrame:

@@ -1,19 +1,22 @@
 """Folders of landed match files, one JSON document per file."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import union_all
 from scorebook.distributed.sizing import estimated_bytes
-from scorebook.sources.storage import Location, is_hidden, literal_path
+from scorebook.sources.storage import Location, literal_path
 
 MATCH_FILE_SUFFIX = ".json"
 BYTES_PER_TASK = 128 * 2**20
 
-_UNREAD_FILES = pa.schema({"drop_no": pa.int32(), "file_name": pa.string(), "doc": pa.string()})
+_PASSED_OVER = pa.schema({"drop_no": pa.int32(), "file_name": pa.string(), "path": pa.string(), "size": pa.int64()})
 
 
 class NoMatchFilesError(FileNotFoundError):
@@ -25,38 +28,62 @@ def read_match_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
 
     ``doc`` is the file's content, byte for byte. Raises ``NoMatchFilesError`` if a folder has no such file.
     """
-    drops = {drop_no: Location(spark, folder) for drop_no, folder in folders.items()}
-    unread = [row for drop_no, folder in drops.items() for row in _passed_over(folder, drop_no)]
-    reported = spark.createDataFrame(pa.Table.from_pylist(unread, _UNREAD_FILES))
-    if not drops:
-        return reported
-    return _packed(union_all(_read_drop(folder, drop_no) for drop_no, folder in drops.items())).union(reported)
-
-
-def _passed_over(folder: Location, drop_no: int) -> list[dict]:
-    """Rows for the files that Spark's reader skips, so that they are reported too.
-
-    These are empty files, and names that start with ``_`` or ``.``, whose text is left null. Neither can be a match.
+    scans, passed_over = [], []
+    for drop_no, path in folders.items():
+        folder = Location(spark, path)
+        irregular = folder.irregular_entries()
+        skipped = [entry for entry in irregular if entry.is_file and entry.name.endswith(MATCH_FILE_SUFFIX)]
+        scan = _scan_drop(folder, drop_no, has_subfolders=not all(entry.is_file for entry in irregular))
+        if scan is None and not skipped:
+            raise NoMatchFilesError(f"no *{MATCH_FILE_SUFFIX} files in {folder}")
+        scans += [] if scan is None else [scan]
+        passed_over += [(drop_no, entry.name, f"{folder}/{entry.name}", entry.size) for entry in skipped]
+    others = _read_passed_over(spark, passed_over)
+    return _packed(union_all(scans)).union(others) if scans else others
+
+
+def _scan_drop(folder: Location, drop_no: int, has_subfolders: bool) -> DataFrame | None:
+    """The match files that Spark's reader yields, or None if there are none. Subfolders are not entered.
+
+    Given a folder, Spark would descend into it. A pattern keeps it out, at the price of a request for each file.
     """
-    sizes = {name: size for name, size in folder.file_sizes().items() if name.endswith(MATCH_FILE_SUFFIX)}
-    if not sizes:
-        raise NoMatchFilesError(f"no *{MATCH_FILE_SUFFIX} files in {folder}")
-    return [
-        {"drop_no": drop_no, "file_name": name, "doc": None if is_hidden(name) else ""}
-        for name, size in sizes.items()
-        if size == 0 or is_hidden(name)
-    ]
-
-
-def _read_drop(folder: Location, drop_no: int) -> DataFrame:
-    reader = folder.spark.read.format("binaryFile").option("pathGlobFilter", f"*{MATCH_FILE_SUFFIX}")
-    files = reader.option("recursiveFileLookup", "true").load(literal_path(str(folder)))
+    pattern = f"*{MATCH_FILE_SUFFIX}"
+    reader = folder.spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    try:
+        files = reader.load(literal_path(str(folder)) + (f"/{pattern}" if has_subfolders else ""))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if not estimated_bytes(files):
+        return None
     name = F.substring_index("path", "/", -1)
     return files.where(F.col("path") == F.concat(F.lit(f"{folder}/"), name)).select(
         F.lit(drop_no).alias("drop_no"), name.alias("file_name"), F.col("content").cast("string").alias("doc")
     )
 
 
+def _read_passed_over(spark: SparkSession, files: list[tuple]) -> DataFrame:
+    """The files that Spark's reader skips: empty ones, and those named ``_*`` or ``.*``, which executors open directly."""
+
+    def content_of(path: str) -> bytes:
+        system, inner_path = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+        with system.open_input_stream(inner_path) as stream:
+            return stream.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, file in enumerate(batch.to_pylist()):
+                yield batch.slice(row, 1).append_column("doc", [content_of(file["path"]) if file["size"] else b""])
+
+    listed = spark.createDataFrame(pa.Table.from_pylist([dict(zip(_PASSED_OVER.names, one)) for one in files], _PASSED_OVER))
+    if any(size for *_, size in files):
+        contents = listed.mapInArrow(read, f"{listed.schema.toDDL()}, doc binary")
+    else:
+        contents = listed.withColumn("doc", F.lit(""))
+    return contents.select("drop_no", "file_name", F.col("doc").cast("string"))
+
+
 def _packed(files: DataFrame) -> DataFrame:
     """Size tasks by bytes. Spark charges each file as megabytes, which would give a task per few dozen matches."""
     cores = files.sparkSession.sparkContext.defaultParallelism

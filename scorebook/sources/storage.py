@@ -1,6 +1,8 @@
 """Folder listings and small text files on whichever file system Spark is set up to reach."""
 
+import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,16 @@ def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
 
+def _collections(spark: SparkSession, name: str):
+    return _java_class(spark, f"org.apache.commons.collections4.{name}")
+
+
+class Entry(NamedTuple):
+    name: str
+    is_file: bool
+    size: int
+
+
 class Location:
     """A local, HDFS or object-store path, resolved with the session's Hadoop settings."""
 
@@ -35,20 +47,37 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def _listing(self) -> list[tuple[str, bool, int]]:
-        """(name, is a file, size) of each entry. Each attribute is fetched for all entries in one call to the JVM."""
+    def _listing(self, wanted=None) -> list[Entry]:
+        """The entries, or those that pass a JVM predicate. Each attribute is fetched for all in one call to the JVM."""
         if not self.exists():
             return []
         entries = self._fs.listStatus(self._path)
-        iterators = _java_class(self.spark, "org.apache.commons.collections4.IteratorUtils")
-        getters = _java_class(self.spark, "org.apache.commons.collections4.TransformerUtils")
+        iterators, getters = _collections(self.spark, "IteratorUtils"), _collections(self.spark, "TransformerUtils")
+        if wanted is not None:
+            entries = iterators.toArray(iterators.filteredIterator(iterators.getIterator(entries), wanted))
 
         def attribute(getter: str) -> list[str]:
             values = iterators.transformedIterator(iterators.getIterator(entries), getters.invokerTransformer(getter))
             return iterators.toString(values, getters.stringValueTransformer(), _SEPARATOR, "", "").split(_SEPARATOR)
 
         columns = zip(*map(attribute, ("getPath", "isFile", "getLen")))
-        return [(path.rpartition("/")[2], is_file == "true", int(size)) for path, is_file, size in columns if path]
+        return [Entry(path.rpartition("/")[2], is_file == "true", int(size)) for path, is_file, size in columns if path]
+
+    def irregular_entries(self) -> list[Entry]:
+        """The folders, empty files and hidden files here. The ordinary files, however many, never reach Python."""
+        tests, getters = _collections(self.spark, "PredicateUtils"), _collections(self.spark, "TransformerUtils")
+
+        def of(getter: str, test):
+            return tests.transformedPredicate(getters.invokerTransformer(getter), test)
+
+        kinds, values = (
+            self.spark.sparkContext._gateway.new_array(_java_class(self.spark, f"java.lang.{name}"), 1)
+            for name in ("Class", "Object")
+        )
+        kinds[0], values[0] = _java_class(self.spark, "java.lang.Class").forName("java.lang.String"), "(?s)[_.].*"
+        hidden = of("getPath", of("getName", tests.invokerPredicate("matches", kinds, values)))
+        empty = of("getLen", of("toString", tests.equalPredicate("0")))
+        return self._listing(tests.orPredicate(tests.invokerPredicate("isDirectory"), tests.orPredicate(hidden, empty)))
 
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
@@ -77,11 +106,31 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. Fails if it exists."""
+        """Create this file so that it appears whole or not at all. Fails if it exists.
+
+        Of two writers at the very same moment just one succeeds on HDFS, whose rename never replaces a file, and on
+        mounted disks, where a hard link does not. Object stores offer neither.
+        """
         folder, _, name = str(self).rpartition("/")
         draft = Location(self.spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
         draft.write_bytes(text.encode())
-        draft.move_to(self)
+        try:
+            if not draft._link_as(self):
+                draft.move_to(self)
+        finally:
+            draft.remove()
+
+    def _link_as(self, target: "Location") -> bool:
+        """Give this file a second name, if its file system can."""
+        if self._path.toUri().getScheme() != "file":
+            return False
+        try:
+            os.link(self._path.toUri().getPath(), target._path.toUri().getPath())
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
 
     def move_to(self, target: "Location") -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -3,28 +3,35 @@
 Spark writes every table to a new folder. Nothing is visible until one small manifest, listing the files of all
 tables, appears under ``_versions``. Files are never changed or removed, so a failed job harms no reader and any
 earlier version can still be read. A store expects one writer at a time; a second one fails to publish.
+
+A table that is changed key by key is partitioned by a hash of its key. The number of *buckets* doubles as the table
+grows, so that a change reads and rewrites a bounded amount for each key that it touches.
 """
 
 import json
 import re
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorebook.sources.catalog import create_database, point_table
 from scorebook.sources.file_formats import read_files, write_files
 from scorebook.sources.scratch import scratch_path, with_known_size
 from scorebook.sources.storage import Location, is_hidden
 
-# Files this small are cheaper to read than to search, and are merged when there are many.
+# Files this small are cheaper to read than to search, and are merged when a bucket has many.
 SMALL_FILE_BYTES = 2**20
 MAX_SMALL_FILES = 64
-COMPACTED_FILE_BYTES = 64 * 2**20
+BUCKET_BYTES = 32 * 2**20
+MAX_BUCKETS = 2**15
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -36,7 +43,7 @@ class MissingTableError(LookupError):
 
 
 class Rewritten(NamedTuple):
-    """The rows of the rewritten matches as they were and as they are now, both read from files."""
+    """The rows of the rewritten keys as they were and as they are now, both read from files."""
 
     before: DataFrame
     after: DataFrame
@@ -47,39 +54,69 @@ class Rewritten(NamedTuple):
         return self.after.select(*keys, *sums).union(taken_back)
 
 
+def keys_of(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a column, in a form whose size Spark knows, so that it can choose how to join them."""
+    return with_known_size(rows.select(key).distinct())
+
+
 def match_ids(rows: DataFrame) -> DataFrame:
-    """The distinct match ids in ``rows``, in a form whose size Spark knows, so that it can choose how to join them."""
-    return with_known_size(rows.select("match_id").distinct())
+    return keys_of(rows.where(F.col("match_id").isNotNull()), "match_id")
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    (key,) = keys.columns
+    return rows.join(keys.toDF("_wanted"), F.col(key).eqNullSafe(F.col("_wanted")), how)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 @dataclass(frozen=True)
 class Part:
-    """The files of one written folder that still belong to a table, with their sizes."""
+    """The files of one written folder that still belong to a table, with their sizes.
+
+    They hold only keys of one ``bucket``, out of as many ``buckets`` as the table had when they were written.
+    """
 
     folder: str
     files: dict[str, int]
     whole: bool = True
+    bucket: int = 0
+    buckets: int = 1
 
-    def only(self, keep: Callable[[str, int], bool]) -> "Part":
-        files = {name: size for name, size in self.files.items() if keep(name, size)}
-        return Part(self.folder, files, self.whole and len(files) == len(self.files))
+    @property
+    def size(self) -> int:
+        return sum(self.files.values())
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table as a manifest records it."""
+    """A table as a manifest records it. ``key`` is the column by which it is looked up and bucketed, if any."""
 
     schema: dict[str, Any]
     parts: tuple[Part, ...] = ()
     file_format: str = "parquet"
+    key: str | None = None
 
     @classmethod
     def from_json(cls, fields: dict[str, Any]) -> "Table":
-        return cls(fields["schema"], tuple(Part(**part) for part in fields["parts"]), fields["file_format"])
+        return cls(**fields | {"parts": tuple(Part(**part) for part in fields["parts"])})
 
-    def only(self, keep: Callable[[str, int], bool]) -> "Table":
-        parts = (part.only(keep) for part in self.parts)
-        return replace(self, parts=tuple(part for part in parts if part.files))
+    @property
+    def buckets(self) -> int:
+        """Into how many buckets new rows go: a power of two, so that each lies within one bucket of any older part."""
+        full = sum(part.size for part in self.parts) // BUCKET_BYTES
+        return min(1 << full.bit_length(), MAX_BUCKETS) if self.key else 1
+
+    def split(self, chosen: Callable[[Part, str], bool]) -> tuple["Table", "Table"]:
+        """The chosen files and the others, each as a table."""
+        halves: dict[bool, list[Part]] = {True: [], False: []}
+        for part in self.parts:
+            for side, half in halves.items():
+                if files := {name: size for name, size in part.files.items() if chosen(part, name) == side}:
+                    half.append(replace(part, files=files, whole=part.whole and len(files) == len(part.files)))
+        return replace(self, parts=tuple(halves[True])), replace(self, parts=tuple(halves[False]))
 
 
 @dataclass(frozen=True)
@@ -100,6 +137,16 @@ class Version:
         """The folders and files that hold a table, for readers other than this library."""
         return self.store.paths(self.tables[name])
 
+    def show_in_catalog(self) -> None:
+        """Point the store's named tables at this version, if the labels ``database`` and ``table_names`` give it any."""
+        if database := self.labels.get("database"):
+            spark, nothing = self.store.spark, self.store.root / "no_rows"
+            create_database(spark, database, str(self.store.root))
+            nothing.make_folder()
+            for name, public_name in self.labels["table_names"].items():
+                schema = StructType.fromJson(self.tables[name].schema)
+                point_table(spark, database, public_name, schema, self.paths(name) or [str(nothing)])
+
 
 def _is_write_id(name: str) -> bool:
     return re.fullmatch("[0-9a-f]{32}", name) is not None
@@ -116,14 +163,21 @@ class Store:
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest. A store that was never published is at the empty version 0."""
         if number is None:
-            names = (self.root / "_versions").names()
-            number = max((int(name.removesuffix(".json")) for name in names if not is_hidden(name)), default=0)
+            number = self._newest_number()
         if number == 0:
             return Version(self)
         manifest = json.loads(self.manifest(number).read_text())
         tables = {name: Table.from_json(fields) for name, fields in manifest["tables"].items()}
         return Version(self, number, tables, manifest["labels"])
 
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a binary search finds the last however many there are."""
+        beyond = 1
+        while self.manifest(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda number: not self.manifest(number).exists())
+
     def read(self, name: str) -> DataFrame:
         return self.version().read(name)
 
@@ -146,7 +200,9 @@ class Store:
         in_use = {part.folder for table in newest.tables.values() for part in table.parts}
         tables = [name for name in self.root.names() if not is_hidden(name)]
         written = [f"{table}/{name}" for table in tables for name in (self.root / table).names() if _is_write_id(name)]
-        return sorted(f"{self.root}/{folder}" for folder in written if folder not in in_use)
+        bucketed = {folder.rpartition("/")[0] for folder in in_use}.intersection(written)
+        written += [f"{one}/{name}" for one in bucketed for name in (self.root / one).names() if not is_hidden(name)]
+        return sorted(f"{self.root}/{folder}" for folder in set(written) - in_use - bucketed)
 
     def scan(self, table: Table) -> DataFrame:
         return read_files(self.spark, self.paths(table), StructType.fromJson(table.schema), table.file_format)
@@ -158,6 +214,19 @@ class Store:
         write_files(rows, str(target), self.file_format)
         return Table(rows.schema.toNullable().jsonValue(), (Part(folder, target.data_files()),), self.file_format)
 
+    def write_buckets(self, name: str, rows: DataFrame, key: str, buckets: int) -> Table:
+        """``write``, with one partition folder for each bucket that has rows."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        target = self.root / folder
+        dealt = rows.withColumn("bucket", _bucket(key, buckets)).hint("rebalance", "bucket")
+        write_files(dealt.sortWithinPartitions("bucket", key), str(target), self.file_format, partition="bucket")
+        parts = tuple(
+            Part(f"{folder}/{inner}", (target / inner).data_files(), True, int(inner.removeprefix("bucket=")), buckets)
+            for inner in target.names()
+            if not is_hidden(inner)
+        )
+        return Table(rows.schema.toNullable().jsonValue(), parts, self.file_format)
+
 
 class Draft:
     """The next version of a store. Its changes are written at once but stay invisible until ``publish``."""
@@ -166,6 +235,7 @@ class Draft:
         self.base = base
         self.store = base.store
         self.tables = dict(base.tables)
+        self.labels = dict(base.labels)
 
     def read(self, name: str) -> DataFrame:
         return self.store.scan(self.tables[name])
@@ -189,65 +259,102 @@ class Draft:
         self.tables[name] = self.store.write(name, rows)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return those rows as written."""
-        added = self.store.write(name, rows)
-        earlier = self.tables[name].parts if name in self.tables else ()
-        self.tables[name] = Table(added.schema, earlier + added.parts)
+        self.create(name, rows.schema)
+        table = self._keyed(name, key) if key else self.tables[name]
+        return self._extend(name, table, rows, table.buckets)
+
+    def _extend(self, name: str, kept: Table, rows: DataFrame, buckets: int) -> DataFrame:
+        """Make the table consist of some of its files and these rows."""
+        if kept.parts and kept.file_format != self.store.file_format:
+            raise ValueError(f"cannot add {self.store.file_format} files to the {kept.file_format} table '{name}'")
+        added = self.store.write_buckets(name, rows, kept.key, buckets) if buckets > 1 else self.store.write(name, rows)
+        self.tables[name] = replace(added, parts=kept.parts + added.parts, key=kept.key)
         return self.store.scan(added)
 
-    def read_matches(self, name: str, ids: DataFrame) -> DataFrame:
-        """The rows of some ``match_ids``, from only the files that hold any."""
-        holding = self._files_holding(self.tables[name], ids)
-        stored = self.store.scan(self.tables[name].only(lambda file, size: file in holding))
-        return stored.join(ids, "match_id", "left_semi")
+    def _keyed(self, name: str, key: str) -> Table:
+        if self.tables[name].key not in (None, key):
+            raise ValueError(f"the table '{name}' is keyed by {self.tables[name].key}, not by {key}")
+        return replace(self.tables[name], key=key)
 
-    def rewrite_matches(self, name: str, ids: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Rewritten:
-        """Replace the rows of some ``match_ids`` by ``rewrite(their stored rows)``.
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows with any of the ``keys_of`` a column, from only the files that may hold them."""
+        holding, _ = self._files_holding(self._keyed(name, *keys.columns), keys)
+        return _join_keys(self.store.scan(holding), keys, "left_semi")
 
-        Only files that hold one of these matches are read in full and written again.
+    def rewrite_keys(self, name: str, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Rewritten:
+        """Replace the rows with any of the ``keys_of`` a column by ``rewrite(those rows)``.
+
+        Only files that may hold these keys are read and written again.
         """
-        table = self.tables[name]
-        affected = self._files_holding(table, ids)
-        stored = self.store.scan(table.only(lambda file, size: file in affected))
-        self.tables[name] = table.only(lambda file, size: file not in affected)
-        bystanders = stored.join(ids, "match_id", "left_anti")
-        before = stored.join(ids, "match_id", "left_semi")
-        written = self.append(name, bystanders.unionByName(rewrite(before)).select(*stored.columns))
-        return Rewritten(before, written.join(ids, "match_id", "left_semi"))
-
-    def replace_matches(self, name: str, ids: DataFrame, rows: DataFrame) -> Rewritten:
-        """Remove the matches in ``ids`` from a table and add ``rows`` in their place."""
+        table = self._keyed(name, *keys.columns)
+        holding, others = self._files_holding(table, keys)
+        stored = self.store.scan(holding)
+        before = _join_keys(stored, keys, "left_semi")
+        rows = _join_keys(stored, keys, "left_anti").unionByName(rewrite(before))
+        return Rewritten(before, _join_keys(self._extend(name, others, rows, table.buckets), keys, "left_semi"))
+
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> Rewritten:
+        """Remove the rows with these keys from a table and add ``rows`` in their place."""
         self.create(name, rows.schema)
-        return self.rewrite_matches(name, ids, lambda stored: rows)
+        return self.rewrite_keys(name, keys, lambda stored: rows)
 
     def compact(self) -> None:
-        """Merge the small files of each table that has gathered too many, as one that grows batch by batch does."""
-        for name, table in list(self.tables.items()):
-            sizes = [size for part in table.parts for size in part.files.values() if size <= SMALL_FILE_BYTES]
-            if len(sizes) > MAX_SMALL_FILES:
-                small = self.store.scan(table.only(lambda file, size: size <= SMALL_FILE_BYTES))
-                self.tables[name] = table.only(lambda file, size: size > SMALL_FILE_BYTES)
-                self.append(name, small.coalesce(sum(sizes) // COMPACTED_FILE_BYTES + 1))
-
-    def _files_holding(self, table: Table, ids: DataFrame) -> set[str]:
-        """Names of the files that may hold these matches, found by scanning the key column alone."""
-        names = {name for part in table.parts for name, size in part.files.items() if size <= SMALL_FILE_BYTES}
-        large = table.only(lambda file, size: file not in names)
+        """Tidy tables that grow batch by batch: merge a bucket's many small files, and split parts that are too coarse."""
+        for name in list(self.tables):
+            self._compact(name, self.tables[name])
+
+    def _compact(self, name: str, table: Table) -> None:
+        buckets = table.buckets
+        coarse = {part.folder for part in table.parts if part.buckets < buckets and part.size > 2 * BUCKET_BYTES}
+        small_files = Counter(
+            (part.bucket, part.buckets) for part in table.parts for size in part.files.values() if size <= SMALL_FILE_BYTES
+        )
+
+        def is_untidy(part: Part, file: str) -> bool:
+            crowded = small_files[part.bucket, part.buckets] > MAX_SMALL_FILES
+            return part.folder in coarse or (crowded and part.files[file] <= SMALL_FILE_BYTES)
+
+        untidy, tidy = table.split(is_untidy)
+        if untidy.parts:
+            self._extend(name, tidy, self.store.scan(untidy).hint("rebalance"), buckets)
+
+    def _files_holding(self, table: Table, keys: DataFrame) -> tuple[Table, Table]:
+        """The files that may hold these keys, and the others.
+
+        A bucket is chosen by its number alone. Large files that were written without buckets are searched by their key
+        column, and go into buckets when they are rewritten.
+        """
+        moduli = {part.buckets for part in table.parts}
+        touched = set()
+        if max(moduli, default=1) > 1:
+            finest = keys.select(_bucket(table.key, max(moduli))).distinct().collect()
+            touched = {(bucket % buckets, buckets) for (bucket,) in finest for buckets in moduli}
+
+        found = set()
+        large, _ = table.split(lambda part, file: part.buckets == 1 and part.files[file] > SMALL_FILE_BYTES)
         if large.parts:
-            keys = self.store.scan(large).select("match_id", F.col("_metadata.file_name").alias("file"))
-            hits = keys.join(ids, "match_id", "left_semi").select("file").distinct()
-            names |= {unquote(row.file) for row in hits.collect()}
-        return names
+            located = self.store.scan(large).select(table.key, F.col("_metadata.file_name").alias("_file"))
+            hits = _join_keys(located, keys, "left_semi").select("_file").distinct()
+            found = {unquote(file) for (file,) in hits.collect()}
+
+        def may_hold(part: Part, file: str) -> bool:
+            if part.buckets > 1:
+                return (part.bucket, part.buckets) in touched
+            return file in found or part.files[file] <= SMALL_FILE_BYTES
+
+        return table.split(may_hold)
 
     def publish(self, **labels: Any) -> Version:
         """Make all changes visible in one step. Labels are kept from version to version unless set again."""
-        version = Version(self.store, self.base.number + 1, dict(self.tables), self.base.labels | labels)
+        version = Version(self.store, self.base.number + 1, dict(self.tables), self.labels | labels)
         manifest = {"tables": {name: asdict(table) for name, table in version.tables.items()}, "labels": version.labels}
         try:
             self.store.manifest(version.number).publish_text(json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.store.root} changed while this job ran; run it again") from error
+        version.show_in_catalog()
         return version
 
 

@@ -1,9 +1,12 @@
 """Live tables fed by the scorers' messages, which come repeated, corrected and out of order.
 
 Most jobs append each batch to a narrow log and recompute the batch's matches from their logged messages. A table
-therefore always equals its batch definition over everything received, whatever the order of arrival.
+therefore always equals its batch definition over everything received, whatever the order of arrival. Logs and tables
+are bucketed by match, so a batch reads only the buckets of its own matches.
 """
 
+import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,7 +17,7 @@ from scorebook.distributed.concurrency import run_together
 from scorebook.functions.arithmetic import named, summed, total
 from scorebook.operators import live
 from scorebook.schemas import BALL_FEED, BALL_KEY, DOUBLE, INSTANT, INT, LONG, TEXT, record
-from scorebook.sources.store import Draft, match_ids
+from scorebook.sources.store import Draft, keys_of, match_ids
 from scorebook.streaming.runner import StreamJob
 
 CURRENT_BALLS = StructType([field for field in BALL_FEED if field.name != "sent_at"])
@@ -46,8 +49,9 @@ def _logging_job(
     def update(draft: Draft, batch: DataFrame) -> None:
         ids = match_ids(batch)
         draft.create(log, batch.schema)
-        messages = draft.read_matches(log, ids).unionByName(batch)
-        run_together(draft.store.spark, [lambda: draft.append(log, batch), lambda: refresh(draft, ids, messages)])
+        messages = draft.read_keys(log, ids).unionByName(batch)
+        steps = [lambda: draft.append(log, batch, key="match_id"), lambda: refresh(draft, ids, messages)]
+        run_together(draft.store.spark, steps)
 
     return StreamJob(table, schema, columns, update)
 
@@ -58,7 +62,7 @@ def _per_match_job(
     """A job whose rows for a match are ``compute`` of that match's messages."""
 
     def refresh(draft: Draft, ids: DataFrame, messages: DataFrame) -> None:
-        draft.replace_matches(table, ids, compute(messages))
+        draft.replace_keys(table, ids, compute(messages))
 
     return _logging_job(table, schema, columns, refresh)
 
@@ -70,7 +74,7 @@ def current_balls() -> StreamJob:
         def upsert(stored: DataFrame) -> DataFrame:
             return live.current_messages(stored.unionByName(batch))
 
-        draft.rewrite_matches("current_balls", match_ids(batch), upsert)
+        draft.rewrite_keys("current_balls", match_ids(batch), upsert)
 
     return StreamJob("current_balls", CURRENT_BALLS, tuple(CURRENT_BALLS.names), update)
 
@@ -107,17 +111,30 @@ def correction_log() -> StreamJob:
     """A log of what each correction changed. A pair is appended once, when the later of its two messages arrives."""
 
     def refresh(draft: Draft, ids: DataFrame, messages: DataFrame) -> None:
-        logged = draft.read_matches("correction_log", ids)
-        pairs = live.correction_pairs(messages)
-        draft.append("correction_log", pairs.join(logged, ["message_id", "amended_message_id"], "left_anti"))
+        logged = draft.read_keys("correction_log", ids)
+        new_pairs = live.correction_pairs(messages).join(logged, ["message_id", "amended_message_id"], "left_anti")
+        draft.append("correction_log", new_pairs, key="match_id")
 
     columns = (*_VERSIONED_BALL, "sent_at", "total_runs", "is_wicket")
     return _logging_job("correction_log", CORRECTION_LOG, columns, refresh)
 
 
 def cap_race(matches: DataFrame, places: int = 10) -> StreamJob:
-    """Each season's top run scorers. The season totals take back a match's old scores and add its new ones."""
+    """Each season's top run scorers. The season totals take back a match's old scores and add its new ones.
+
+    Only the seasons of a batch's matches are ranked again. Seasons are looked up in a bucketed copy of ``matches``,
+    which is made anew when a job starts on other files than the last one did.
+    """
     sums = {"total_runs": total("batsman_runs"), "balls_faced": F.count("*")}
+    seasons = matches.select("match_id", "season")
+    edition = hashlib.sha256(str(sorted(matches.inputFiles()) or uuid.uuid4()).encode()).hexdigest()
+
+    def seasons_of(draft: Draft, ids: DataFrame) -> DataFrame:
+        if draft.labels.get("match_seasons") != edition:
+            draft.create("match_seasons", seasons.schema, replace_existing=True)
+            draft.append("match_seasons", seasons, key="match_id")
+            draft.labels["match_seasons"] = edition
+        return draft.read_keys("match_seasons", ids)
 
     def refresh(draft: Draft, ids: DataFrame, messages: DataFrame) -> None:
         scores = (
@@ -125,12 +142,17 @@ def cap_race(matches: DataFrame, places: int = 10) -> StreamJob:
             .where(F.col("batter").isNotNull())
             .groupBy("match_id", "batter")
             .agg(*named(sums))
-            .join(matches.select("match_id", "season"), "match_id", "left")
+            .join(seasons_of(draft, ids), "match_id", "left")
         )
-        changes = draft.replace_matches("match_batting", ids, scores).net(["season", "batter"], list(sums))
+        changes = draft.replace_keys("match_batting", ids, scores).net(["season", "batter"], list(sums))
+
+        def add_changes(stored: DataFrame) -> DataFrame:
+            totals = stored.unionByName(changes).groupBy("season", "batter").agg(*summed(sums))
+            return totals.where(F.col("balls_faced") > 0)
+
+        touched = keys_of(changes, "season")
         draft.create("season_batting", changes.schema)
-        totals = draft.read("season_batting").union(changes).groupBy("season", "batter")
-        totals = totals.agg(*summed(sums)).where(F.col("balls_faced") > 0)
-        draft.replace("cap_race", live.cap_race(draft.replace("season_batting", totals), places))
+        totals = draft.rewrite_keys("season_batting", touched, add_changes).after
+        draft.replace_keys("cap_race", touched, live.cap_race(totals, places))
 
     return _logging_job("cap_race", CAP_RACE, (*_VERSIONED_BALL, "batter", "batsman_runs"), refresh)

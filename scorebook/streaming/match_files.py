@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import first_per_group
+from scorebook.distributed.sizing import spread_if_small
 from scorebook.functions import cleaning
 from scorebook.operators.documents.files import match_id_from_filename, screen_files
 from scorebook.operators.documents.flatten import all_deliveries
@@ -33,16 +34,19 @@ def ingest_files() -> StreamJob:
 
 
 def _file_figures(files: DataFrame) -> DataFrame:
-    """What each good file would add to its season. One that cannot be loaded, or has no play, adds zeros."""
+    """What each good file would add to its season. One that cannot be loaded, or has no play, adds zeros.
+
+    A file that comes twice gives two equal rows, which is far cheaper than comparing whole documents first.
+    """
     named = match_id_from_filename(files).where(F.col("match_id").isNotNull() & F.is_valid_utf8("doc"))
     balls = (
-        parse_documents(named.distinct())
+        parse_documents(spread_if_small(named, "file_name").withColumn("copy", F.monotonically_increasing_id()))
         .where(~F.col("reason").eqNullSafe("bad_json"))
         .withColumn("season", cleaning.season(F.col("info")))
         .select("*", F.posexplode_outer(F.when(F.col("reason").isNull(), all_deliveries())).alias("place", "delivery"))
         .withColumns({"played": F.col("place").isNotNull().cast("int"), **cleaning.ball_details(F.col("delivery"))})
     )
-    figures = match_scoring(balls, *_FILE_KEY, "season", "played")
+    figures = match_scoring(balls, *_FILE_KEY, "season", "played", "copy").drop("copy")
     return figures.withColumns({name: F.col(name) * F.col("played") for name in SCORING_SUMS}).drop("played")
 
 
@@ -56,7 +60,7 @@ def season_trends() -> StreamJob:
             return first_per_group(stored.unionByName(arrived), ["match_id"], [F.desc(name) for name in _FILE_KEY])
 
         draft.create("match_figures", arrived.schema)
-        changes = draft.rewrite_matches("match_figures", match_ids(arrived), newest).net(["season"], SCORING_SUMS)
+        changes = draft.rewrite_keys("match_figures", match_ids(arrived), newest).net(["season"], SCORING_SUMS)
         draft.create("season_sums", changes.schema)
         sums = season_sums(draft.read("season_sums").union(changes)).where(F.col("total_matches") > 0)
         draft.replace("season_trends", with_run_rate(draft.replace("season_sums", sums)))

@@ -3,8 +3,9 @@
 import pytest
 
 from scorebook import cli
+from scorebook.sources.store import Store
 from scorebook.sources.tables import Tables
-from tests.support import assert_rows, document, frame, land
+from tests.support import assert_rows, deliveries, document, frame, land, matches
 
 
 @pytest.fixture
@@ -26,9 +27,12 @@ def test_load_correct_delete_and_report(spark, run, tmp_path):
     frame(spark, [(2,)], "match_id long").write.parquet(str(tmp_path / "requests"))
 
     run("refresh", first, *raw_store, *warehouse)
+    assert run("publish", *warehouse, "--database", "working_day").count() == 18
     assert_rows(run("ingest", second, *raw_store), (2, 2, 0, 1, 1, 1, 4))
     assert_rows(run("merge", *raw_store, *warehouse, "--from-drop", 2), ("inserted", 1), ("replaced", 1))
     assert_rows(run("delete", tmp_path / "requests", *warehouse), ("cricket_matches", 3, 3), ("deliveries", 3, 3))
+    assert_rows(spark.newSession().sql("SELECT sum(total_runs) FROM working_day.vw_season_trends"), (11,))
+    assert_rows(run("lineups", *raw_store, *warehouse), ("lineups", 0, 0))
     assert_rows(run("check", *warehouse).where("violations > 0"))
     assert_rows(
         run("sql", "SELECT season, total_runs FROM vw_season_trends", *warehouse, "--seasons", 2020), ("2020", 9)
@@ -41,6 +45,15 @@ def test_load_correct_delete_and_report(spark, run, tmp_path):
     assert_rows(run("reset", *warehouse), ("cricket_matches", 0, 0), ("deliveries", 0, 0))
 
 
+def test_tables_that_break_a_constraint_are_not_imported(spark, tmp_path, capsys):
+    tables = {"matches": matches(spark, {}, {"match_id": 1}), "deliveries": deliveries(spark, {"match_id": 404})}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / name))
+    assert cli.main(["import", *[f"--{name}={tmp_path / name}" for name in (*tables, "warehouse")]]) == 1
+    assert "cricket_matches.key (1), deliveries.orphan (1)" in capsys.readouterr().err
+    assert Store(spark, str(tmp_path / "warehouse")).version().number == 0
+
+
 def test_a_stream_catches_up_and_stops(spark, run, odd_dir, tmp_path):
     feed = Tables(spark, odd_dir).ball_feed
     feed.write.parquet(str(tmp_path / "inbox"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from scorebook import plain_sql, schemas
 from scorebook.operators.documents import census, files, flatten, loading, parsing, profiling, queries
-from scorebook.operators.documents.rules import MAX_CITY_RULES, CleaningRules, ordered_city_rules
+from scorebook.operators.documents.rules import CleaningRules, with_city
+from scorebook.sources.scratch import materialize
+from scorebook.sources.tables import Tables
 from tests.support import assert_equals_sql, assert_rows, bag, document, frame, plan_of, raw
 from tests.worked_example import FINAL
 
@@ -112,9 +114,10 @@ def test_cities_are_inferred_only_from_a_named_venue(spark):
 
 
 def test_balls_are_flattened_and_numbered_in_playing_order(spark):
-    stored = raw(spark, {101: FINAL})
-    verdicts = loading.verdicts(loading.outlines(stored), CleaningRules.defaults(spark), enforce_limits=True)
-    built = loading.delivery_rows(stored, loading.numbering(verdicts, last_used_id=10))
+    rules = CleaningRules.defaults(spark)
+    parsed = materialize(loading.parsed_documents(raw(spark, {101: FINAL}), rules))
+    verdicts = loading.verdicts(parsed, rules, enforce_limits=True)
+    built = loading.delivery_rows(parsed, loading.numbering(verdicts, last_used_id=10))
     first, second, not_out = (101, 1, KINGS, CAPITALS, 0), (101, 2, CAPITALS, KINGS, 15), (0, None, None, None)
     assert built.dtypes == frame(spark, [], schemas.DELIVERIES).dtypes
     assert_rows(
@@ -143,6 +146,7 @@ def test_flattening_parses_once_and_shuffles_nothing(spark, small_dir, settings,
 def test_an_alias_table_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, as_if_large, name):
     result = getattr(queries, name)(spark, odd_dir)
     assert "Broadcast" not in plan_of(result)
+    assert plan_of(result).count("from_json(StructField(items") == 1
     assert_equals_sql(result, odd_dir, plain_sql.statement(name))
 
 
@@ -172,7 +176,47 @@ def test_the_census_follows_keys_to_any_depth(spark):
     )
 
 
-def test_too_many_city_rules_are_refused_rather_than_cut_off(spark):
-    rules = spark.range(MAX_CITY_RULES + 1).selectExpr("id AS rule_no", "'x' AS venue_text", "'y' AS city")
-    with pytest.raises(ValueError, match="city rules"):
-        ordered_city_rules(rules)
+def test_unused_aliases_cost_the_documents_no_shuffle(spark, odd_dir, settings):
+    tables = Tables(spark, odd_dir)
+    unused = spark.range(5000).selectExpr("sha2(string(id), 256)", "'unused'")
+    aliases = materialize(tables.team_aliases.union(unused))
+    settings({"spark.sql.autoBroadcastJoinThreshold": 20_000})
+    result = flatten.build_deliveries(tables.read(schemas.RAW_TABLE), aliases)
+    assert "Exchange hashpartitioning" not in plan_of(result)
+    assert_equals_sql(result, odd_dir, plain_sql.statement("build_deliveries"))
+
+
+def test_the_census_counts_a_document_too_deep_for_the_usual_parser():
+    depth = 12_000
+    opened = '{"":' * depth + "1"
+    tally = census._tally_document(opened + "}" * depth)
+    assert len(tally) == depth and tally["." * (depth - 1), "number"] == 1
+    assert not census._tally_document(opened)
+
+
+def test_the_lowest_of_thousands_of_city_rules_wins(spark):
+    rules = spark.range(5000).selectExpr("-id AS rule_no", "'Ground ' || id AS venue_text", "'Town ' || id AS city")
+    venues = ["Ground 4999", "Ground 0", "Old Ground 50000", "Oval"]
+    stored = raw(spark, {number: document(venue=venue) for number, venue in enumerate(venues)})
+    filled = with_city(parsing.scan_raw(stored), rules).select("match_id", "city")
+    assert_rows(filled, *enumerate(["Town 4999", "Town 0", "Town 500", "Unknown"]))
+
+
+def test_json_beyond_the_limits_of_sparks_parser_is_rejected_with_a_reason(spark):
+    def with_unused(value: str) -> str:
+        return f'{{"unused": {value}}}'
+
+    stored = {
+        1: with_unused("[" * 900 + "]" * 900),
+        2: with_unused("[" * 1100 + "]" * 1100),
+        3: with_unused("9" * 900),
+        4: with_unused("9" * 1100),
+        5: '{"info": 5, "info": {}}',
+    }
+    assert_rows(parsing.reject_bad_documents(raw(spark, stored)), (2, "bad_json"), (4, "bad_json"), (5, "bad_type"))
+
+
+def test_fractions_in_text_fields_are_respelled_and_integers_are_not(spark):
+    spellings = {"2011": "2011", "9" * 30: "9" * 30, "2011.10": "2011.1", "12345678.5": "1.23456785E7", "1e400": '"Infinity"'}
+    stored = raw(spark, {number: f'{{"info": {{"season": {text}}}}}' for number, text in enumerate(spellings)})
+    assert_rows(parsing.scan_raw(stored).select("match_id", "info.season"), *enumerate(spellings.values()))

@@ -11,10 +11,10 @@ from scorebook.plans import corrections, ingest, publishing, queries, rebuild, r
 from scorebook.plans import warehouse as warehouses
 from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, RAW_TABLE, TEAM_ALIASES
 from scorebook.sources import store as stores
-from scorebook.sources.match_files import NoMatchFilesError
+from scorebook.sources.match_files import NoMatchFilesError, read_match_files
 from scorebook.sources.storage import Location
 from scorebook.sources.store import Store
-from tests.support import assert_equals_sql, assert_rows, bag, deliveries, document, frame, land, matches, raw
+from tests.support import assert_equals_sql, assert_rows, bag, deliveries, document, frame, land, matches, plan_of, raw
 
 
 class Crash(Exception):
@@ -28,13 +28,14 @@ class RecordingStore(Store):
 
     def __init__(self, spark, root):
         super().__init__(spark, root)
-        self.written = []
+        self.written, self.plans = [], []
 
     def write(self, name, rows):
         if name == self.fatal_table:
             super().write(name, rows.limit(1))
             raise Crash
         self.written.append(name)
+        self.plans.append(plan_of(rows))
         return super().write(name, rows)
 
 
@@ -70,6 +71,20 @@ def test_ingest_keeps_good_files_verbatim_and_reports_the_rest(raw_store, tmp_pa
     assert_rows(raw_store.read(ingest.REJECTED_FILES).select("file_name", "reason"), *zip(bad, reasons))
 
 
+def test_hidden_and_empty_files_are_read_and_nested_ones_are_no_inputs(spark, tmp_path):
+    wanted = {"1.json": b"{}", "2.json": b"", "_5.json": "é".encode(), ". 5%?.json": b"[1]"}
+    nested = {"nested/7.json": b"{}", "part=1/8.json": b"{}", "_hidden/9.json": b"{}"}
+    folders = {1: land(tmp_path / "drop [1]", wanted | nested), 2: land(tmp_path / "two", {"_1.json": b"1"} | nested)}
+    files = read_match_files(spark, folders)
+    assert [path.rpartition("/")[2] for path in files.inputFiles() if "/2.json" not in path] == ["1.json"]
+    assert_rows(files, (2, "_1.json", "1"), *[(1, name, content.decode()) for name, content in wanted.items()])
+
+
+def test_ordinary_files_are_not_listed_into_python(spark, tmp_path):
+    folder = land(tmp_path, {"1.json": b"{}", "2.json": b"", "_3": b"x", "sub/4.json": b"{}"})
+    assert sorted(entry.name for entry in Location(spark, folder).irregular_entries()) == ["2.json", "_3", "sub"]
+
+
 def test_later_drops_replace_whole_documents_and_reloading_changes_nothing(raw_store, tmp_path):
     first = land(tmp_path / "a", {"1.json": {"a": 1}, "2.json": {"a": 2}, "4.json": {}, "x.json": {}})
     second = land(tmp_path / "b", {"1.json": {"a": 1}, "2.json": {"b": 2}, "3.json": {}, "4.json": b"{"})
@@ -120,6 +135,23 @@ def test_files_become_reports_and_unfit_documents_are_quarantined_whole(spark, r
     assert_rows(warehouse.read(rebuild.REJECTED_DOCUMENTS), *zip(unfit, reasons, map(json.dumps, unfit.values())))
 
 
+def test_a_rebuild_reads_and_parses_the_documents_once_and_never_shuffles_them(
+    spark, raw_store, warehouse, rules, settings, as_if_large
+):
+    settings({"spark.sql.files.openCostInBytes": 1, "spark.sql.maxMetadataStringLength": 1000})
+    renamed_too_long = document(1, teams=["Owls", "Wrens"])
+    stock(raw_store, raw(spark, {7: document(1, 2), 8: renamed_too_long, 9: document(3)}))
+    aliases = frame(spark, [("Wrens", "W" * 101)], TEAM_ALIASES)
+    version = rebuild.rebuild_warehouse(raw_store, warehouse, CleaningRules(aliases, rules.city_rules))
+
+    (reading,) = [plan for plan in warehouse.plans if str(raw_store.root) in plan or "from_json" in plan]
+    assert reading.count("from_json(StructField(items") == 1 and "partitioning" not in reading
+    (parsed,) = [path for path in warehouse.superseded_paths() if "working_parsed" in path]
+    assert_rows(spark.read.parquet(parsed).where("doc IS NOT NULL").select("match_id"), (8,))
+    assert_rows(version.read(rebuild.REJECTED_DOCUMENTS), (8, "too_long:team2", json.dumps(renamed_too_long)))
+    assert_rows(version.read(DELIVERY_TABLE).select("delivery_id", "match_id"), (1, 7), (2, 7), (3, 9))
+
+
 def test_a_stopped_refresh_hides_nothing_and_resumes_where_it_was(spark, raw_store, warehouse, rules):
     warehouses.load_warehouse(warehouse, matches(spark, {}), deliveries(spark, {}))
     stock(raw_store, raw(spark, {7: document(1, 2), 8: document(3)}))
@@ -140,7 +172,8 @@ def test_a_stopped_refresh_starts_over_if_the_rules_have_changed(spark, raw_stor
     with pytest.raises(Crash):
         rebuild.rebuild_warehouse(raw_store, warehouse, rules)
     warehouse.fatal_table = None
-    rebuild.rebuild_warehouse(raw_store, warehouse, CleaningRules(frame(spark, [("Owls", "Hawks")], TEAM_ALIASES)))
+    renamed = CleaningRules(frame(spark, [("Owls", "Hawks")], TEAM_ALIASES), rules.city_rules)
+    rebuild.rebuild_warehouse(raw_store, warehouse, renamed)
     assert_rows(warehouse.read(MATCH_TABLE).select("team1"), ("Hawks",))
 
 
@@ -197,8 +230,22 @@ def test_publishing_views_computes_nothing(spark):
     assert len(names) == 16 and all(map(spark.catalog.tableExists, names))
 
 
-def test_an_export_supersedes_the_previous_one_entirely(spark, tmp_path):
-    publishing.export_reports(spark, {"vw_kept": spark.range(5), "vw_dropped": spark.range(1)}, str(tmp_path), "csv")
-    publishing.export_reports(spark, {"vw_kept": spark.range(0)}, str(tmp_path), "csv")
-    current = Store(spark, str(tmp_path / "csv")).version()
-    assert_rows(publishing.describe_export(current), ("vw_kept", "csv", 0, 0))
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_dashboard_finds_only_the_latest_export_in_each_fixed_folder(spark, tmp_path, file_format):
+    def export(**reports):
+        return publishing.export_reports(spark, reports, str(tmp_path), file_format)
+
+    def as_a_dashboard_reads(name: str):
+        reader = spark.read.format(file_format).options(header=True, recursiveFileLookup=True).schema("id long")
+        return reader.load(str(tmp_path / file_format / name))
+
+    land(tmp_path / file_format, {"notes.txt": b"not part of any export"})
+    export(vw_one=spark.range(5), vw_two=spark.range(1))
+    latest = export(vw_one=spark.range(7, 9), vw_two=spark.range(0))
+    with pytest.raises(Exception, match="broken report"):
+        export(vw_one=spark.range(3), vw_two=spark.range(1).selectExpr("bigint(raise_error('broken report')) AS id"))
+
+    assert_rows(as_a_dashboard_reads("vw_one"), (7,), (8,))
+    assert_rows(as_a_dashboard_reads("vw_two"))
+    assert_rows(publishing.describe_export(latest, file_format).drop("file_format"), ("vw_one", 2, 0), ("vw_two", 0, 0))
+    assert sorted(path.name for path in (tmp_path / file_format).iterdir()) == ["notes.txt", "vw_one", "vw_two"]

@@ -55,6 +55,44 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert_rows(store.read("table"), (1,))
 
 
+def test_a_writer_fails_even_if_the_other_publishes_just_after_it_has_looked(spark, tmp_path, monkeypatch):
+    manifest = Location(spark, str(tmp_path / "1.json"))
+    manifest.publish_text("first")
+    monkeypatch.setattr(Location, "exists", lambda location: False)
+    with pytest.raises(FileExistsError):
+        manifest.publish_text("second")
+    assert manifest.read_text() == "first"
+
+
+def test_the_newest_of_many_versions_is_found(store):
+    assert [store.draft().publish().number for _ in range(10)] == list(range(1, 11))
+
+
+def test_appended_rows_keep_the_format_of_their_store(spark, tmp_path):
+    store = Store(spark, str(tmp_path), "csv")
+    for value in (1, 2):
+        draft = store.draft()
+        draft.append("table", ids(spark, value))
+        draft.publish()
+    assert_rows(store.read("table"), (1,), (2,))
+    with pytest.raises(ValueError, match="csv table"):
+        Store(spark, str(tmp_path)).draft().append("table", ids(spark, 3))
+
+
+def test_keys_are_found_in_buckets_written_at_any_size_of_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 600)
+    draft = store.draft()
+    for _ in range(3):
+        draft.append("table", ids(spark, None, *range(40)), key="match_id")
+    assert len({part.buckets for part in draft.tables["table"].parts}) == 3
+    change = draft.replace_keys("table", ids(spark, None, 5), ids(spark, 5))
+    assert_rows(change.before, *[(None,), (5,)] * 3)
+    draft.publish()
+    for path in store.superseded_paths():
+        Location(spark, path).remove()
+    assert_rows(store.read("table"), (5,), *[(key,) for key in range(40) if key != 5] * 3)
+
+
 def test_only_files_that_hold_a_changed_match_are_rewritten(spark, store, monkeypatch):
     monkeypatch.setattr(stores, "SMALL_FILE_BYTES", 0)
     draft = store.draft()
@@ -62,7 +100,7 @@ def test_only_files_that_hold_a_changed_match_are_rewritten(spark, store, monkey
         "table", spark.range(0, 9, numPartitions=3).select(F.col("id").alias("match_id"), F.lit("old").alias("text"))
     )
     files_before = set(draft.read("table").inputFiles())
-    change = draft.rewrite_matches(
+    change = draft.rewrite_keys(
         "table", ids(spark, 4, 4, None, 77), lambda rows: rows.withColumn("text", F.lit("new"))
     )
     draft.publish()
@@ -90,7 +128,7 @@ def test_adopted_files_are_never_changed(spark, store, tmp_path, monkeypatch):
     contents = {path: path.read_bytes() for path in source.iterdir()}
     draft = store.draft()
     draft.adopt("table", str(source), ids(spark).schema)
-    draft.replace_matches("table", ids(spark, 1), ids(spark, 3))
+    draft.replace_keys("table", ids(spark, 1), ids(spark, 3))
     assert_rows(draft.publish().read("table"), (2,), (3,))
     assert {path: path.read_bytes() for path in source.iterdir()} == contents
 

@@ -14,7 +14,7 @@ from scorebook.sources.store import Draft, Store
 from scorebook.sources.tables import Tables
 from scorebook.streaming import ball_feed, match_files, runner
 from scorebook.streaming.replay import replay
-from tests.support import assert_equals_sql, assert_rows, document, frame
+from tests.support import assert_equals_sql, assert_rows, document, frame, matches
 
 FEED_JOBS = {
     "stream_current_balls": lambda tables: ball_feed.current_balls(),
@@ -51,6 +51,8 @@ def deliver_badly(store, tmp_path, monkeypatch):
     """Send rows in three overlapping random parts. The second crashes before publishing and the third just after."""
     publish = Draft.publish
     monkeypatch.setattr(stores, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(stores, "MAX_BUCKETS", 4)
 
     def crash_before(draft, **labels):
         raise RuntimeError("crash")
@@ -110,6 +112,33 @@ def test_a_corrected_match_takes_its_figures_to_its_new_season(spark, store, tmp
         assert_rows(store.read("season_trends"), *expected)
 
 
+def test_a_batch_of_one_match_reads_and_writes_only_its_own_buckets(spark, store, tmp_path, monkeypatch):
+    def boundaries(revision: int, runs: int, match_ids):
+        ball = dict(inning=1, over_no=0, ball=1, batter="A", revision=revision, batsman_runs=runs)
+        return frame(spark, [{"match_id": key, "message_id": key, **ball} for key in match_ids], schemas.BALL_FEED)
+
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 100)
+    monkeypatch.setattr(stores, "MAX_BUCKETS", 8)
+    seasons = {key: str(2000 + key) for key in range(1, 21)}
+    job = ball_feed.cap_race(matches(spark, *[{"season": season} for season in seasons.values()]))
+    inbox = Inbox(job, schemas.BALL_FEED, store, tmp_path / "inbox")
+    inbox.send(boundaries(0, 4, seasons))
+    before, scan, scanned = store.version(), Store.scan, set()
+
+    def recording_scan(self, table):
+        scanned.update((part.folder.partition("/")[0], part.bucket, part.buckets) for part in table.parts)
+        return scan(self, table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "scan", recording_scan)
+        inbox.send(boundaries(1, 6, [7]))
+    assert sorted((name, buckets) for name, _, buckets in scanned) == sorted((name, 8) for name in before.tables)
+    for name, table in store.version().tables.items():
+        assert len(table.parts) > 5 and sum(part not in before.tables[name].parts for part in table.parts) == 1
+    leaders = store.read("cap_race").select("season", "total_runs")
+    assert_rows(leaders, *[(season, 6 if key == 7 else 4) for key, season in seasons.items()])
+
+
 def test_a_job_without_input_publishes_an_empty_table(spark, store):
     job = ball_feed.live_scoreboard()
     result = replay(job, frame(spark, [], schemas.BALL_FEED), "sent_at", store)
