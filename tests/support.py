@@ -57,6 +57,13 @@ def deliveries(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, numbered, schemas.DELIVERIES)
 
 
+def scored(runs: int, **ball) -> dict:
+    """A ball with these runs off the bat. A kind of extra among the other fields, like ``wides=1``, adds its runs."""
+    kind = next((name for name in ("wides", "noballs", "byes") if name in ball), None)
+    extras = ball.pop(kind, 0)
+    return {"batsman_runs": runs, "extra_runs": extras, "total_runs": runs + extras, "extra_type": kind, **ball}
+
+
 def raw(spark: SparkSession, documents: dict[int, dict | str]) -> DataFrame:
     texts = [(key, doc if isinstance(doc, str) else json.dumps(doc)) for key, doc in documents.items()]
     return frame(spark, texts, schemas.RAW_MATCHES)
