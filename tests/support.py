@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import threading
 from collections import Counter
 from pathlib import Path
 
@@ -117,3 +118,36 @@ def assert_equals_sql(result: DataFrame, data_dir: str, statement: str) -> None:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+class ShuffleThief(threading.Thread):
+    """Makes Spark forget each shuffle once, as soon as it is complete, so that its map tasks must run again."""
+
+    def __init__(self, spark):
+        super().__init__(daemon=True)
+        self._tracker = spark._jsc.sc().env().mapOutputTracker()
+        self._executor = spark._jsc.sc().env().executorId()
+        self._stopping = threading.Event()
+        self._seen = self._shuffles()
+        self.stolen = 0
+
+    def _shuffles(self) -> set[int]:
+        return set(map(int, self._tracker.shuffleStatuses().keySet().mkString(" ").split()))
+
+    def run(self) -> None:
+        while not self._stopping.wait(0.005):
+            for shuffle in self._shuffles() - self._seen:
+                status = self._tracker.shuffleStatuses().get(shuffle)
+                if status.isDefined() and status.get().findMissingPartitions().isEmpty():
+                    status.get().removeOutputsOnExecutor(self._executor)
+                    self._tracker.incrementEpoch()
+                    self._seen.add(shuffle)
+                    self.stolen += 1
+
+    def __enter__(self) -> None:
+        self.start()
+
+    def __exit__(self, *failure) -> None:
+        self._stopping.set()
+        self.join()
+        assert self.stolen
