@@ -97,9 +97,6 @@ class Lines:
         marks[np.unique(keys, return_index=True)[1]] = False
         return marks
 
-    def ends_with_full_stop(self) -> np.ndarray:
-        return np.asarray(pc.ends_with(pc.ascii_rtrim_whitespace(self.texts), "."))
-
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -27,7 +27,7 @@ class Condition:
 
 @dataclass(frozen=True)
 class Rule:
-    """Conditions that together reject a row, with the ``bad`` and ``good`` training rows that they were left to cover."""
+    """Conditions that together reject a row, with the ``bad`` and ``good`` training rows that they covered."""
 
     conditions: tuple[Condition, ...]
     bad: int
@@ -75,9 +75,12 @@ def _best_condition(rows: pd.DataFrame, bad: np.ndarray) -> Condition | None:
     return best
 
 
-def _grow(rows: pd.DataFrame, bad: np.ndarray, max_conditions: int) -> list[Condition]:
+def _grow(rows: pd.DataFrame, bad: np.ndarray, opening: str, max_conditions: int) -> list[Condition]:
+    """The best condition on the ``opening`` statistic, then the best on any, for as long as one gains."""
     conditions: list[Condition] = []
-    while len(conditions) < max_conditions and bad.any() and (condition := _best_condition(rows, bad)):
+    while len(conditions) < max_conditions and bad.any():
+        if not (condition := _best_condition(rows if conditions else rows[[opening]], bad)):
+            break
         conditions.append(condition)
         inside = _covered([condition], rows)
         rows, bad = rows[inside], bad[inside]
@@ -98,6 +101,19 @@ def _prune(conditions: list[Condition], rows: pd.DataFrame, bad: np.ndarray) ->
     return conditions
 
 
+def _assured_precision(bad: np.ndarray) -> float:
+    """A low estimate of the share of bad rows among those like these: the Wilson bound at two standard deviations."""
+    hits, rows = bad.sum(), len(bad)
+    return (hits + 2 - 2 * math.sqrt(hits * (rows - hits) / rows + 1)) / (rows + 4)
+
+
+def _next_rule(statistics: pd.DataFrame, bad: np.ndarray, growing: np.ndarray, max_conditions: int) -> list[Condition]:
+    """The most precise of the rules that open with each statistic. The best opening alone is often wide but blunt."""
+    grown = (_grow(statistics[growing], bad[growing], opening, max_conditions) for opening in statistics.columns)
+    pruned = (_prune(conditions, statistics[~growing], bad[~growing]) for conditions in grown)
+    return max(pruned, key=lambda rule: (_assured_precision(bad[_covered(rule, statistics)]), -len(rule)))
+
+
 def _label_bits(bad: np.ndarray) -> float:
     return -sum(count * math.log2(count / len(bad)) for count in np.bincount(bad) if count)
 
@@ -115,8 +131,7 @@ def learn_rules(statistics: pd.DataFrame, bad: np.ndarray, max_conditions: int =
         growing = np.zeros(len(bad), bool)
         for members in (bad, ~bad):
             growing[members] = random.permutation(members.sum()) % 3 < 2
-        grown = _grow(statistics[growing], bad[growing], max_conditions)
-        conditions = _prune(grown, statistics[~growing], bad[~growing])
+        conditions = _next_rule(statistics, bad, growing, max_conditions)
         inside = _covered(conditions, statistics)
         saved = _label_bits(bad) - _label_bits(bad[inside]) - _label_bits(bad[~inside])
         if not conditions or bad[inside].mean() <= 0.5 or saved <= len(conditions) * math.log2(statistics.size):

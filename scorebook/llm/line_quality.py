@@ -14,7 +14,7 @@ from scorebook.llm.common.samples import labelled_sample
 from scorebook.llm.common.words import CHARACTER_CLASSES, Lines, Words
 
 _SHARES = [name for name in CHARACTER_CLASSES if name != "small_letters"]
-LINE_FEATURES = (*_SHARES, "length", "word_length", "stutters", "reused_words", "full_stop", "repeat")
+LINE_FEATURES = (*_SHARES, "length", "word_length", "stutters", "reused_words", "repeat")
 
 _RUN_LINES = 4
 _RUNS_PER_CHAIN = 3
@@ -29,7 +29,6 @@ def _line_features(lines: Lines) -> np.ndarray:
         "word_length": np.log(characters / words) / 2,
         "stutters": counts["stutters"] / words,
         "reused_words": 1 - counts["different_words"] / words,
-        "full_stop": lines.ends_with_full_stop(),
         "repeat": lines.repeats(),
     }
     return np.column_stack([features[name] for name in LINE_FEATURES])

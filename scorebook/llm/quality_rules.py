@@ -27,11 +27,9 @@ RATIOS = {
     "stops_per_word": ("stops", "n_words"),
     "exclamations_per_word": ("exclamations", "n_words"),
     "stutter_share": ("stutters", "n_words"),
-    "different_word_share": ("different_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "words_per_line": ("n_words", "lines"),
     "dup_line_share": ("n_dup_lines", "lines"),
-    "finished_line_share": ("finished_lines", "lines"),
 }
 
 
@@ -53,7 +51,6 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "n_dup_lines": sums(lines.repeats(), lines.offsets),
         "n_repeat_words": _repeat_words(words),
         "lines": lines.counts,
-        "finished_lines": sums(lines.ends_with_full_stop(), lines.offsets),
     }
     ratios = {name: counts[part] / np.maximum(counts[whole], 1) for name, (part, whole) in RATIOS.items()}
     return struct_of(**{name: counts[name] for name in COUNTS}, **ratios)
@@ -78,8 +75,8 @@ def learn_quality_rules(
     Null and contradictory labels are ignored. Without examples of both kinds there are no rules.
     """
     sample = labelled_sample(documents, labels, label, max_documents)
-    measured = sample.select("doc_id", "good", text_statistics().alias("measured")).select("doc_id", "good", "measured.*")
-    rows = measured.toArrow().sort_by("doc_id").to_pandas()
+    measured = sample.select("doc_id", "good", text_statistics().alias("measured"))
+    rows = measured.select("doc_id", "good", "measured.*").toArrow().sort_by("doc_id").to_pandas()
     return learn_rules(rows[[*RATIOS, "n_words"]], ~rows["good"].to_numpy(bool))
 
 

@@ -30,7 +30,8 @@ def test_counts_and_fixed_rules_equal_plain_python(spark):
     borderline = [prose(1, 19), prose(1, 20), nine * 2 + prose(1, 42), nine * 2 + prose(1, 41), "#a|\n \n#a|\n \n#a| "]
     rows = [*odd_rows(), *enumerate(borderline)]
     judged = apply_quality_rules(with_clashes(documents(spark, rows), "kept", "n_words", "symbol_share"), [])
-    assert_listed(judged, ("doc_id", *COUNTS, "base_failed", "kept"), [(key, *plain_verdict(text)) for key, text in rows])
+    expected = [(key, *plain_verdict(text)) for key, text in rows]
+    assert_listed(judged, ("doc_id", *COUNTS, "base_failed", "kept"), expected)
 
 
 def test_covering_finds_the_planted_conjunctions_despite_noise():
@@ -63,6 +64,14 @@ def test_learned_rules_carry_over_to_unseen_documents(spark, small_dir):
     assert (unseen.kept == (unseen.quality == 1)).mean() > max(0.92, unseen.quality.mean())
 
 
+def test_learned_rules_spare_long_and_unpunctuated_prose(spark, large_dir):
+    corpus, labels = queries.read_corpus(spark, large_dir), queries.read_table(spark, large_dir, "labels")
+    good = [row.text for row in corpus.join(labels, "doc_id").where("quality = 1 AND doc_id < 300").collect()]
+    variants = [" ".join(words(" ".join(good))), *[re.sub(r"[.,]", "", text).lower() for text in good]]
+    judged = apply_quality_rules(documents(spark, list(enumerate(variants))), learn_quality_rules(corpus, labels))
+    assert_rows(judged.where("rejected_by IS NOT NULL"))
+
+
 def test_empty_tables_give_no_rules_and_no_rows(spark):
     empty = documents(spark, [])
     assert learn_quality_rules(empty, frame(spark, [], "doc_id long, quality int")) == []
