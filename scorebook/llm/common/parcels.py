@@ -4,18 +4,23 @@ The deduplicators shuffle a record for every few bytes of text. As Spark rows th
 of the text; as compressed parcels, one per batch and receiving shard, they take about as much as it does.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame
 
 from scorebook.llm.common.arrays import MIXER, changes, offsets_of
 
 PARCELS = "kind string, shard int, payload binary"
 _PARCELS_IN_ARROW = pa.schema({"kind": pa.string(), "shard": pa.int32(), "payload": pa.binary()})
 
+# A batch is never cut into more parcels than this, so that each stays worth packing.
+MAX_PARCELS = 8192
+
 # Parquet options for rows of megabytes, which by default would be buffered a hundred at a time.
 LARGE_ROWS = {
     "parquet.block.size": 16 << 20,
@@ -30,7 +35,7 @@ class RecordKind:
     """One kind of record. Parcels of several kinds can travel in the same shuffle."""
 
     name: str
-    fields: list[tuple[str, str]]
+    fields: list[tuple]
 
     def make(self, *columns: np.ndarray | int) -> np.ndarray:
         """Records from one column for each field, in order."""
@@ -53,25 +58,57 @@ class RecordKind:
         payloads = [compress(part.T.tobytes()) for part in np.split(rows, firsts)[1:]]
         return pa.record_batch([[self.name] * len(firsts), shards[order[firsts]], payloads], _PARCELS_IN_ARROW)
 
-    def among(self, parcels: pa.Table) -> pa.Table:
-        return parcels.filter(pc.equal(parcels["kind"], self.name)).select(_PARCELS_IN_ARROW.names)
-
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The records of all parcels of this kind, one parcel after the other."""
         record = np.dtype(self.fields)
         decompress = zstandard.ZstdDecompressor().decompress
-        payloads = [payload.as_buffer() for payload in self.among(parcels)["payload"]]
+        payloads = [payload.as_buffer() for payload in parcels["payload"].filter(pc.equal(parcels["kind"], self.name))]
         offsets = offsets_of(np.fromiter(map(zstandard.frame_content_size, payloads), np.int64) // record.itemsize)
         rows = np.empty((offsets[-1], record.itemsize), np.uint8)
         for payload, part in zip(payloads, np.split(rows, offsets[1:])):
             part[:] = np.frombuffer(decompress(payload), np.uint8).reshape(record.itemsize, -1).T
         return rows.view(record).ravel()
 
+    def addressed(self) -> "RecordKind":
+        """These records, each with the number of its shard."""
+        return RecordKind(self.name, [("record", self.fields), ("shard", "i4")])
 
-def bundle(*parts: pa.Table | pa.RecordBatch) -> pa.Table:
-    return pa.concat_tables(pa.table(part).cast(_PARCELS_IN_ARROW) for part in parts)
 
-
-def by_document(records: np.ndarray, shards: int) -> np.ndarray:
-    """A shard for each record, the same for all records of one document."""
-    return ((records["doc"] ^ records["variant"]).view(np.uint64) * MIXER >> 32) % shards
+@dataclass(frozen=True)
+class Route:
+    """The way of records to their ``shards``.
+
+    With more shards than ``MAX_PARCELS``, one parcel serves a ``band`` of neighbouring shards. It goes to any one of
+    them, which sorts what it gets from many batches into full parcels again. That costs one more shuffle.
+    """
+
+    shards: int
+    band: int
+
+    @classmethod
+    def to(cls, shards: int) -> "Route":
+        return cls(shards, math.ceil(shards / MAX_PARCELS))
+
+    def send(self, kind: RecordKind, records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+        if self.band == 1:
+            return kind.pack(records, shards)
+        # The sum picks the same member of each band if a task is run again and meets its records in another order.
+        via = shards - shards % self.band + shards.sum() % self.band
+        return kind.addressed().pack(kind.addressed().make(records, shards), via)
+
+    def send_by_document(self, kind: RecordKind, records: np.ndarray) -> pa.RecordBatch:
+        """All records of one document go to the same shard."""
+        hashes = (records["doc"] ^ records["variant"]).view(np.uint64) * MIXER >> 32
+        return self.send(kind, records, hashes % self.shards)
+
+    def deliver(self, sent: DataFrame, *kinds: RecordKind) -> DataFrame:
+        """The parcels that were sent this way, each now holding the records of just the ``shard`` that it names."""
+        if self.band == 1:
+            return sent
+        onward = Route(self.shards, math.ceil(self.band / MAX_PARCELS))
+
+        def forward(parcels: pa.Table) -> pa.Table:
+            arrived = [(kind, kind.addressed().unpack(parcels)) for kind in kinds]
+            return pa.Table.from_batches(onward.send(kind, held["record"], held["shard"]) for kind, held in arrived)
+
+        return onward.deliver(sent.groupBy("shard").applyInArrow(forward, PARCELS), *kinds)

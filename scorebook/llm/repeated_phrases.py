@@ -38,7 +38,7 @@ from scorebook.llm.common.columns import (
     with_fields,
     words_of,
 )
-from scorebook.llm.common.parcels import PARCELS, RecordKind, bundle, by_document
+from scorebook.llm.common.parcels import PARCELS, RecordKind, Route
 from scorebook.llm.common.spans import SPANS, SPANS_IN_ARROW, Span, fused, total_length, without
 from scorebook.llm.common.words import Words, split_words
 from scorebook.sources.scratch import materialize_alone, materialize_with
@@ -73,18 +73,18 @@ def _link_to_owners(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found.compress(~later), links.compress(later)
 
 
-def _fingerprint(batch: pa.RecordBatch, width: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _fingerprint(batch: pa.RecordBatch, width: int, route: Route) -> Iterator[pa.RecordBatch]:
     docs, variants = arrays_of(batch, "doc", "variant")
     rows, starts, fingerprints = Words.of(batch["text"]).windows(width)
     windows, recurs = _WINDOWS.make(docs[rows], variants[rows], starts, 0, fingerprints), shared(fingerprints)
     firsts, links = _link_to_owners(windows.compress(recurs))
     earliest = _WINDOWS.join(windows.compress(~recurs), firsts)
-    yield _WINDOWS.pack(earliest, (earliest["fingerprint"] >> 32) * shards >> 32)
-    yield _LINKS.pack(links, by_document(links, shards))
+    yield route.send(_WINDOWS, earliest, (earliest["fingerprint"] >> 32) * route.shards >> 32)
+    yield route.send_by_document(_LINKS, links)
 
 
 def _join_into_runs(parcels: pa.Table) -> pa.Table:
-    """Links that advance together in document and owner, as one row. A window that recurs in its document stays alone."""
+    """Links that advance together in document and owner, as one row. A window that its document repeats is alone."""
     links = _LINKS.unpack(parcels)
     pairing = [links[name] for name in ("doc", "variant", "owner", "owner_variant")]
     alone = np.where(links["reach"] > 0, links["start"], -1)
@@ -99,16 +99,17 @@ def _join_into_runs(parcels: pa.Table) -> pa.Table:
 
 def _shared_runs(corpus: Corpus, width: int) -> DataFrame:
     """Runs of windows that a document (key, start, stop) shares with an earlier one (owner, owner_start, windows)."""
-    shards = corpus.shards(_TEXT_BYTES_PER_SHARD)
+    route = Route.to(corpus.shards(_TEXT_BYTES_PER_SHARD))
 
     def link(parcels: pa.Table) -> pa.Table:
         windows = _WINDOWS.unpack(parcels)
         _, links = _link_to_owners(windows.compress(shared(windows["fingerprint"])))
-        return bundle(_LINKS.among(parcels), _LINKS.pack(links, by_document(links, shards)))
+        return pa.table(route.send_by_document(_LINKS, _LINKS.join(_LINKS.unpack(parcels), links)))
 
     texts = in_repeatable_order(corpus.texts(whole_text()))
-    windows = map_texts(texts, partial(_fingerprint, width=width, shards=shards), PARCELS)
-    runs = windows.groupBy("shard").applyInArrow(link, PARCELS).groupBy("shard").applyInArrow(_join_into_runs, _RUNS)
+    windows = map_texts(texts, partial(_fingerprint, width=width, route=route), PARCELS)
+    links = route.deliver(windows, _WINDOWS, _LINKS).groupBy("shard").applyInArrow(link, PARCELS)
+    runs = route.deliver(links, _LINKS).groupBy("shard").applyInArrow(_join_into_runs, _RUNS)
     return runs.select(
         F.struct("doc", "variant").alias("key"),
         "start",

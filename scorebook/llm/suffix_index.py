@@ -13,6 +13,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterator
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from scorebook.llm.anchors import PREFIX_BYTES, find_anchors
 from scorebook.llm.common.arrays import changes, merge_spans
 from scorebook.llm.common.batches import arrays_of, map_texts, ship_library
 from scorebook.llm.common.columns import in_repeatable_order
-from scorebook.llm.common.parcels import LARGE_ROWS, PARCELS, RecordKind, bundle, by_document
+from scorebook.llm.common.parcels import LARGE_ROWS, PARCELS, RecordKind, Route
 from scorebook.sources.storage import Location, literal_path
 
 # The borders between the ranges are broadcast, and take 6 MB at this count.
@@ -57,19 +58,14 @@ def _fused_pieces(*found: np.ndarray) -> np.ndarray:
     return _MATCHES.make(docs[openers], variants[openers], starts[openers], stops - starts[openers])
 
 
-def _packed_matches(shards: int, *found: np.ndarray) -> pa.RecordBatch:
-    matches = _fused_pieces(*found)
-    return _MATCHES.pack(matches, by_document(matches, shards))
-
-
-def _scan_and_merge(parcels: pa.Table, ranges: int, merged_size: int) -> pa.Table:
+def _scan_and_merge(parcels: pa.Table, route: Route, merged_size: int) -> pa.Table:
     """For one range: the new batch's matches, and the level that it forms with the levels below ``merged_size``."""
 
     def array_of(size: int) -> np.ndarray:
         return _SUFFIXES.unpack(parcels.filter(pc.equal(parcels["size"], size)))
 
     new, alike = _scan_neighbours(_merged(array_of(0)))
-    found, absorbed = [alike], []
+    found, absorbed = [_MATCHES.unpack(parcels), alike], []
     for size in sorted(set(parcels["size"].to_pylist()) - {0}):
         level = array_of(size)
         facing = level.take(np.searchsorted(level["prefix"], new["prefix"]), mode="clip")
@@ -80,7 +76,7 @@ def _scan_and_merge(parcels: pa.Table, ranges: int, merged_size: int) -> pa.Tabl
             absorbed.append(level)
     level = _merged(new, *absorbed)
     stored = _SUFFIXES.pack(level, np.full(len(level), parcels["shard"][0].as_py()))
-    return bundle(stored, _packed_matches(ranges, *found), _MATCHES.among(parcels))
+    return pa.Table.from_batches([stored, route.send_by_document(_MATCHES, _fused_pieces(*found))])
 
 
 def _matched_stretches(parcels: pa.Table) -> pa.Table:
@@ -112,6 +108,7 @@ class SuffixIndex:
         layout = json.loads((self._folder / "layout.json").read_text())
         self.min_bytes: int = layout["min_bytes"]
         self._borders = np.frombuffer(bytes.fromhex(layout["borders"]), _PREFIX)
+        self._route = Route(**layout["route"])
 
     @classmethod
     def create(cls, folder: str, sample: DataFrame, sample_bytes: int, ranges: int, min_bytes: int) -> "SuffixIndex":
@@ -124,7 +121,9 @@ class SuffixIndex:
         borders = _range_borders(sample, sample_bytes, min(ranges, MAX_RANGES))
         location = Location(sample.sparkSession, folder)
         (location / "batches").make_folder()
-        (location / "layout.json").publish_text(json.dumps({"min_bytes": min_bytes, "borders": borders.tobytes().hex()}))
+        route = asdict(Route.to(len(borders) + 1))
+        layout = {"min_bytes": min_bytes, "route": route, "borders": borders.tobytes().hex()}
+        (location / "layout.json").publish_text(json.dumps(layout))
         return cls(sample.sparkSession, folder)
 
     @property
@@ -142,28 +141,29 @@ class SuffixIndex:
 
     def _suffix_array(self, texts: DataFrame) -> DataFrame:
         """Parcels of sorted runs of suffixes, by range, and of the matches within each run."""
-        borders, min_bytes = self._spark.sparkContext.broadcast(self._borders), self.min_bytes
+        borders, min_bytes, route = self._spark.sparkContext.broadcast(self._borders), self.min_bytes, self._route
 
         def sort_suffixes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             docs, variants = arrays_of(batch, "doc", "variant")
             for anchors in find_anchors(batch["text"], min_bytes):
                 pieces = docs[anchors.rows], variants[anchors.rows], anchors.starts, anchors.stops - anchors.starts
                 suffixes, alike = _scan_neighbours(_merged(_SUFFIXES.make(*pieces, anchors.prefixes())))
-                yield _SUFFIXES.pack(suffixes, np.searchsorted(borders.value, suffixes["prefix"]))
-                yield _packed_matches(len(borders.value) + 1, alike)
+                yield route.send(_SUFFIXES, suffixes, np.searchsorted(borders.value, suffixes["prefix"]))
+                yield route.send_by_document(_MATCHES, _fused_pieces(alike))
 
-        return map_texts(in_repeatable_order(texts), sort_suffixes, PARCELS, _RUN_BYTES)
+        runs = map_texts(in_repeatable_order(texts), sort_suffixes, PARCELS, _RUN_BYTES)
+        return route.deliver(runs, _SUFFIXES, _MATCHES)
 
     def add(self, texts: DataFrame) -> None:
-        """Index one more batch, in a single shuffle. If the job fails, the index stays as it was."""
-        number, ranges = self.batches + 1, len(self._borders) + 1
+        """Index one more batch. If the job fails, the index stays as it was."""
+        number, route = self.batches + 1, self._route
         arrays = {0: self._suffix_array(texts)} | {
             size: self._stored(_SUFFIXES).where(F.col("batch") == batch).drop("batch")
             for size, batch in self.levels().items()
         }
 
         def scan_and_merge(parcels: pa.Table) -> pa.Table:
-            return _scan_and_merge(parcels, ranges, merged_size=number & -number)
+            return _scan_and_merge(parcels, route, merged_size=number & -number)
 
         together = union_all(array.withColumn("size", F.lit(size)) for size, array in arrays.items())
         result = together.groupBy("shard").applyInArrow(scan_and_merge, PARCELS)
@@ -178,5 +178,6 @@ class SuffixIndex:
         """
         ship_library(self._spark)
         schema = "doc long, variant long, start int, length int"
-        stretches = self._stored(_MATCHES).drop("batch").groupBy("shard").applyInArrow(_matched_stretches, schema)
+        parcels = self._route.deliver(self._stored(_MATCHES).drop("batch"), _MATCHES)
+        stretches = parcels.groupBy("shard").applyInArrow(_matched_stretches, schema)
         return stretches.select(F.struct("doc", "variant").alias("key"), "start", "length")

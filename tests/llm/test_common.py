@@ -5,9 +5,10 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from scorebook.llm.common import parcels
 from scorebook.llm.common.arrays import merge_spans
-from scorebook.llm.common.batches import bounded_slices
-from scorebook.llm.common.parcels import RecordKind, bundle
+from scorebook.llm.common.batches import bounded_slices, ship_library
+from scorebook.llm.common.parcels import RecordKind, Route
 from scorebook.llm.common.piece_cache import PieceCache
 from scorebook.llm.common.samples import balanced_sample, labelled_sample
 from scorebook.llm.common.words import split_words
@@ -38,9 +39,22 @@ def test_slices_are_bounded_and_keep_a_long_text_whole():
 def test_parcels_give_back_the_records_of_their_own_kind():
     kind, other = RecordKind("one", [("number", "i8"), ("tag", "S2")]), RecordKind("other", [("number", "i4")])
     records = kind.make(np.array([5, -1, 7]), np.array([b"a", b"bb", b"c"]))
-    parcels = bundle(kind.pack(records, np.array([300, 2, 300])), other.pack(other.make(np.arange(2)), np.arange(2)))
-    assert kind.among(parcels)["shard"].to_pylist() == [2, 300]
-    assert kind.unpack(parcels).tolist() == [(-1, b"bb"), (5, b"a"), (7, b"c")]
+    mine = kind.pack(records, np.array([300, 2, 300]))
+    mixed = pa.Table.from_batches([mine, other.pack(other.make(np.arange(2)), np.arange(2))])
+    assert mine["shard"].to_pylist() == [2, 300]
+    assert kind.unpack(mixed).tolist() == [(-1, b"bb"), (5, b"a"), (7, b"c")]
+
+
+def test_records_reach_many_shards_in_few_parcels_per_batch(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_PARCELS", 4)
+    ship_library(spark)
+    kind, route = RecordKind("numbers", [("number", "i8")]), Route.to(50)
+    sent = [route.send(kind, kind.make(numbers), numbers % 50) for numbers in np.array_split(np.arange(1000), 7)]
+    delivered = route.deliver(spark.createDataFrame(pa.Table.from_batches(sent)), kind).toArrow()
+    assert max(map(len, sent)) == 4
+    for shard in range(50):
+        arrived = kind.unpack(delivered.filter(np.asarray(delivered["shard"]) == shard))
+        assert sorted(arrived["number"]) == list(range(shard, 1000, 50))
 
 
 @given(st.lists(st.lists(st.text("abc", max_size=4))))

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scorebook.llm import anchors
+from scorebook.llm.common import parcels
 from scorebook.llm.common.columns import Corpus
 from scorebook.llm.repeated_bytes import confirm_repeats, remove_repeated_bytes
 from scorebook.llm.suffix_index import SuffixIndex
 from tests.llm.corpus import Row, assert_listed, documents, odd_rows, prose, runs_of, with_clashes
-from tests.support import assert_rows
+from tests.support import ShuffleThief, assert_rows
 
 
 def plain_removal(rows: list[Row], width: int) -> list[tuple]:
@@ -61,7 +62,8 @@ def test_odd_rows_lose_just_the_bytes_of_earlier_strings(spark):
     assert_listed(cleaned, ("doc_id", "kept_bytes", "n_bytes", "n_removed", "removed_spans"), plain_removal(rows, 100))
 
 
-def test_levels_merge_geometrically_and_keep_every_match(spark, tmp_path, as_if_large):
+def test_levels_merge_geometrically_and_keep_every_match(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_PARCELS", 2)
     chance, phrase = random.Random(0), prose(0, 8)
     parts = [prose(seed, 4) for seed in range(1, 30)]
     rows = [(key, " ".join([*chance.choices(parts, k=2), phrase, prose(key, 5)])) for key in range(100, 190)]
@@ -71,7 +73,8 @@ def test_levels_merge_geometrically_and_keep_every_match(spark, tmp_path, as_if_
     SuffixIndex.create(folder, texts, corpus.n_bytes, ranges=4, min_bytes=40)
     for batch, levels in enumerate([{1: 1}, {2: 2}, {1: 3, 2: 2}, {4: 4}, {1: 5, 4: 4}]):
         index = SuffixIndex(spark, folder)
-        index.add(texts.where(F.col("key.doc") % 5 == batch))
+        with ShuffleThief(spark):
+            index.add(texts.where(F.col("key.doc") % 5 == batch))
         assert index.levels() == levels
 
     spans = confirm_repeats(texts, index.matches(), 40, family_pieces=5).collect()

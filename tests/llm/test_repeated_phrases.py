@@ -3,10 +3,11 @@
 import random
 
 from scorebook import plain_sql
-from scorebook.llm import queries
+from scorebook.llm import queries, repeated_phrases
+from scorebook.llm.common import parcels
 from scorebook.llm.repeated_phrases import remove_repeated_phrases
 from tests.llm.corpus import Row, assert_listed, documents, listed, odd_rows, prose, runs_of, with_clashes, words
-from tests.support import assert_equals_sql, assert_rows
+from tests.support import ShuffleThief, assert_equals_sql, assert_rows
 
 COLUMNS = ("doc_id", "n_words", "n_removed", "removed_spans")
 
@@ -36,12 +37,16 @@ def test_odd_rows_lose_just_the_words_of_earlier_windows(spark):
     assert_listed(cleaned, COLUMNS, plain_removal(rows, 13))
 
 
-def test_tangled_repeats_are_found_across_many_shards_and_copies(spark, as_if_large):
+def test_tangled_repeats_are_found_across_many_shards_despite_lost_shuffles(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_PARCELS", 3)
+    monkeypatch.setattr(repeated_phrases, "_TEXT_BYTES_PER_SHARD", 4000)
     chance = random.Random(0)
     rows = [(chance.randrange(200), " ".join(chance.choices("abcde", k=chance.randrange(40)))) for _ in range(200)]
     rows += [(key, f"{prose(key, 3)} {prose(0, 30)}") for key in range(1000, 1100)]
-    table = with_clashes(documents(spark, rows).repartition(5))
-    assert_listed(remove_repeated_phrases(table, 5, automaton_words=100), COLUMNS, plain_removal(rows, 5))
+    table = with_clashes(documents(spark, rows).repartition(5, "text"))
+    with ShuffleThief(spark):
+        cleaned = remove_repeated_phrases(table, 5, automaton_words=100)
+    assert_listed(cleaned, COLUMNS, plain_removal(rows, 5))
 
 
 def test_the_layout_of_the_remaining_text_is_kept(spark):
