@@ -45,7 +45,8 @@ class Corpus:
 
     @classmethod
     def measure(cls, documents: DataFrame) -> "Corpus":
-        per_id = documents.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size"))
+        size = F.sum(F.octet_length("text")).alias("size")
+        per_id = documents.groupBy("doc_id").agg(F.count("*").alias("rows"), size)
         most_rows, n_bytes = per_id.agg(F.max("rows"), F.sum("size")).first()
         variant = F.lit(0).cast("long") if most_rows == 1 else F.xxhash64("text")
         key = F.struct(F.col("doc_id").cast("long").alias("doc"), variant.alias("variant"))

@@ -54,7 +54,7 @@ def _tf_idf(text: str, rarity: np.ndarray) -> SparseVector:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rarity`` is each bucket's IDF. ``rows`` gives its row of ``weights``; all buckets without weight share row 0."""
+    """``rarity`` is each bucket's IDF. ``rows`` gives its row of ``weights``; buckets without weight share row 0."""
 
     languages: tuple[str, ...]
     rarity: np.ndarray
@@ -99,8 +99,8 @@ def _vectorised(sample: DataFrame, rarity: np.ndarray) -> pa.Table:
     words, ticket = words_of(F.col("text")), F.col("ticket")
     first = F.pmod(F.hash(ticket), F.greatest(F.size(words), F.lit(1))) + 1
     snippet = F.array_join(F.slice(words, first, F.pmod(ticket, F.lit(_SNIPPET_WORDS)).cast("int") + 1), " ")
-    columns = (F.xxhash64(ticket).alias("turn"), "label", vector("text").alias("whole"), vector(snippet).alias("snippet"))
-    return sample.select(*columns).toArrow().sort_by("turn")
+    added = {"turn": F.xxhash64(ticket), "whole": vector("text"), "snippet": vector(snippet)}
+    return sample.withColumns(added).select("label", *added).toArrow().sort_by("turn")
 
 
 def _sparse_vectors(column: pa.ChunkedArray) -> list[SparseVector]:

@@ -81,8 +81,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in the grammar-compressed token files, and a checksum of the ids read back."""
-    folder = scratch_path(spark, "tokens")
-    write_token_shards(read_corpus(spark, data_dir), folder, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=True)
+    folder, tokenizer_file = scratch_path(spark, "tokens"), tokenizer_path(WORD_TOKENIZER)
+    write_token_shards(read_corpus(spark, data_dir), folder, tokenizer_file, END_OF_DOCUMENT, by_word=True)
     return read_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -153,8 +153,8 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, batches: i
     ``removed_spans``, the maximal runs [start, stop) of removed bytes. A cut may fall inside a character, which is why
     the result is binary. The corpus is indexed in ``batches``, whose number does not change the result.
 
-    Null and empty texts have no bytes, and very long ones are read whole. Rows that share an id remove nothing from each
-    other, and rows without an id neither lose bytes nor remove any. An empty table gives an empty one, and input
+    Null and empty texts have no bytes, and very long ones are read whole. Rows that share an id remove nothing from
+    each other, and rows without an id neither lose bytes nor remove any. An empty table gives an empty one, and input
     columns with the name of an output are replaced.
     """
     spark, corpus, held = documents.sparkSession, Corpus.measure(documents), unused_name()

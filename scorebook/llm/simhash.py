@@ -10,7 +10,6 @@ link is lost.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
@@ -122,9 +121,9 @@ def fingerprint_links(
     sliced = attach(placed, sizes.where(F.col("slices") > 1), "cell", how="left").withColumns(
         {"own": F.pmod(F.hash("fingerprint"), slices), "other": F.explode(F.sequence(F.lit(0), slices - 1))}
     )
-    met = sliced.select("fingerprint", "cell", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    link = partial(_link_cell, radius=radius, tile_size=tile_size)
-    return met.groupBy("cell", "a", "b").applyInArrow(lambda cell: link(cell), "source long, target long")
+    met = sliced.select("fingerprint", "cell", F.sort_array(F.array("own", "other")).alias("pair"))
+    meetings = met.groupBy("cell", "pair")
+    return meetings.applyInArrow(lambda cell: _link_cell(cell, radius, tile_size), "source long, target long")
 
 
 def _with_keepers(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
