@@ -33,7 +33,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 13 words or more that a document with a smaller id has, and count the characters anew.
 
-    Every row stays, even if no word is left. Rows that lose nothing, such as those with a null text or id, are unchanged.
+    Every row stays, even if no word is left. Those that lose nothing, as with a null text or id, are unchanged.
     """
     was_cut = F.col("n_removed") > 0
     changed = {
