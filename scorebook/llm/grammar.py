@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from scorebook.llm.common.arrays import changes, leaders, offsets_of
+from scorebook.llm.common.arrays import changes, leaders, offsets_of, ranges
 
 SYMBOL = np.dtype("<u4")
 # Odd, so that multiplying by it shuffles 32-bit numbers without making any two equal.
@@ -61,27 +61,38 @@ class Grammar:
 
 def _sorted_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of neighbours as the number left * symbols + right, in ascending order, and where each starts."""
-    pairs = sequence[:-1].astype(np.int64) * symbols + sequence[1:]
+    pairs = np.multiply(sequence[:-1], symbols, dtype=np.int64)
+    pairs += sequence[1:]
     bits = len(pairs).bit_length()
     if symbols**2 << bits >= 2**63:
         places = np.argsort(pairs)
         return pairs[places], places
     # Sorting numbers that carry their place is several times quicker than an indirect sort.
     pairs <<= bits
-    pairs |= np.arange(len(pairs))
+    pairs |= np.arange(len(pairs), dtype=np.int32)
     pairs.sort()
-    return pairs >> bits, pairs & ((1 << bits) - 1)
+    places = pairs.astype(np.int32) & ((1 << bits) - 1)
+    pairs >>= bits
+    return pairs, places
+
+
+def _frequent_pairs(sequence: np.ndarray, symbols: int, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that occur often enough, how often each, and the places of all their occurrences in the same order."""
+    pairs, places = _sorted_pairs(sequence, symbols)
+    ahead = pairs[min_uses - 1 :]
+    edges = np.flatnonzero(np.diff(pairs[: len(ahead)] == ahead, prepend=False, append=False))
+    firsts, counts = edges[::2], edges[1::2] - edges[::2] + min_uses - 1
+    return pairs[firsts], counts, places[ranges(firsts, counts)].astype(np.intp)
 
 
 def _choose_pairs(sequence: np.ndarray, symbols: int, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs to replace in one pass, how often each, and the places of all replacements in the same order."""
-    pairs, places = _sorted_pairs(sequence, symbols)
-    firsts = np.flatnonzero(changes(pairs))
-    counts = np.diff(firsts, append=len(pairs))
+    pairs, counts, places = _frequent_pairs(sequence, symbols, min_uses)
 
     # Ties go by the pair and not by its place, so that all copies of a passage are rewritten alike.
-    strengths = counts << 32 | np.arange(len(counts), dtype=np.uint32) * _SHUFFLE
-    claims = np.zeros(len(pairs) + 2, np.int64)
+    strengths = np.empty(len(pairs), np.int32)
+    strengths[np.argsort(counts << 32 | np.arange(len(pairs), dtype=np.uint32) * _SHUFFLE)] = np.arange(len(pairs)) + 1
+    claims = np.zeros(len(sequence) + 1, np.int32)
     claims[1:][places] = np.repeat(strengths, counts)
     # In a run of one symbol the same pair overlaps itself; every second occurrence stands back.
     twins = np.flatnonzero(sequence[1:] == sequence[:-1])
@@ -89,9 +100,9 @@ def _choose_pairs(sequence: np.ndarray, symbols: int, min_uses: int) -> tuple[np
     claims[1:][twins[(number - leaders(changes(twins - number))) % 2 == 1]] = 0
 
     wins = ((claims[1:-1] > claims[:-2]) & (claims[1:-1] > claims[2:]))[places]
-    uses = np.add.reduceat(wins, firsts, dtype=np.int32)
+    uses = np.add.reduceat(wins, offsets_of(counts)[:-1], dtype=np.int32)
     worthwhile = uses >= min_uses
-    return pairs[firsts[worthwhile]], uses[worthwhile], places.compress(wins & np.repeat(worthwhile, counts))
+    return pairs[worthwhile], uses[worthwhile], places.compress(wins & np.repeat(worthwhile, counts))
 
 
 def compress(ids: np.ndarray, min_uses: int = 4, min_gain: float = 0.02) -> Grammar:
@@ -101,6 +112,8 @@ def compress(ids: np.ndarray, min_uses: int = 4, min_gain: float = 0.02) -> Gram
     overlap it, and so would have had its turn before them. A rule takes three numbers to store, so it is made only for
     ``min_uses`` occurrences or more. The last pass is the first to save less than ``min_gain`` of the sequence.
     """
+    if min_uses < 2:
+        raise ValueError("a rule must be used at least twice")
     sequence = np.array(ids, SYMBOL)
     terminals = int(sequence.max(initial=0)) + 1
     widths = np.ones(terminals, SYMBOL)

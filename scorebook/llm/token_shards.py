@@ -17,16 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from scorebook.distributed.ordering import running_totals
 from scorebook.llm.common.arrays import offsets_of
 from scorebook.llm.common.batches import map_texts, ship_library
 from scorebook.llm.common.columns import whole_text
 from scorebook.llm.common.parcels import LARGE_ROWS
-from scorebook.llm.common.piece_cache import PieceCache
-from scorebook.llm.common.words import split_words
 from scorebook.llm.grammar import SYMBOL, Grammar, compress
+from scorebook.llm.text_encoders import TextEncoder, WordEncoder
 from scorebook.sources.storage import literal_path
 
 _ARRAYS = ("lefts", "rights", "lengths", "sequence")
@@ -35,34 +33,9 @@ _SHARDS = "n_tokens long, doc_ids array<long>, doc_lengths array<long>, terminal
 )
 
 
-class _Encoder:
-    """A tokenizer of the ``tokenizers`` library. Both methods give the ids of all texts and each text's offset."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = PieceCache(self._encode_words)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoding.word_ids, np.int32)
-        return np.array(encoding.ids, np.int32), np.bincount(owners, minlength=len(words))
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = split_words(texts)
-        ids, offsets = self._cache.encode(words)
-        return ids, offsets[first_words]
-
-    def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
-        return np.concatenate(ids), offsets_of(np.array([len(one) for one in ids]))
-
-
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: str, by_word: bool) -> TextEncoder:
+    return WordEncoder(definition) if by_word else TextEncoder(definition)
 
 
 def write_token_shards(
@@ -75,9 +48,8 @@ def write_token_shards(
 ) -> None:
     """Tokenize every text, append ``end_id`` to each, and write the stream to a new folder.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the machine that starts the job. With
-    ``by_word`` each different word is tokenized once, which is many times quicker. It gives the same ids only for a
-    tokenizer that splits at white space and drops it. A shard holds about ``shard_bytes`` of text at most.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the machine that starts the job. Set
+    ``by_word`` for one that suits the much quicker ``WordEncoder``. A shard holds about ``shard_bytes`` of text.
 
     A null or empty text is stored as its end id alone, and a very long one whole, in a shard as large as it needs.
     Rows that share an id are all stored, ordered by a hash of their text, and null ids come last. An empty table
@@ -87,8 +59,7 @@ def write_token_shards(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def make_shard(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
-        ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
+        ids, offsets = _encoder(definition.value, by_word).encode(batch["text"])
         grammar = compress(np.insert(ids, offsets[1:], end_id))
         shard = {
             "n_tokens": [len(ids) + len(batch)],

@@ -1,6 +1,9 @@
 """Grammar compression and the token files, by exact round trips."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,6 +11,7 @@ from tokenizers import Tokenizer
 
 from scorebook.llm import grammar
 from scorebook.llm.queries import WORD_TOKENIZER, tokenizer_path
+from scorebook.llm.text_encoders import TextEncoder, WordEncoder
 from scorebook.llm.token_shards import read_documents, read_range, write_token_shards
 from tests.llm.corpus import documents, odd_rows, with_clashes
 from tests.support import assert_rows
@@ -37,6 +41,15 @@ def test_repetitive_ids_shrink_to_a_small_grammar(period):
     assert (compressed.extract(0, len(ids)) == ids).all()
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_texts():
+    definition = Path(tokenizer_path(WORD_TOKENIZER)).read_text(encoding="utf-8")
+    awkward = ["<|ENDOFTEXT|> a<|endoftext|>. J\u030c, IT'S. a.'s ΟΔΟΣ! ... \u0958. \u1100\u1161?", ""]
+    texts = pa.array([*awkward, *[f"A{one}. {one}B!? x.{one} {one}" for one in map(chr, range(0x600))]])
+    by_word, by_text = WordEncoder(definition), TextEncoder(definition)
+    for batch in (texts[:700], texts[1:2], texts):
+        assert [part.tolist() for part in by_word.encode(batch)] == [part.tolist() for part in by_text.encode(batch)]
+
+
 @pytest.mark.parametrize("tokenizer_file, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_the_files_hold_the_ids_of_all_documents_in_order(spark, tmp_path, as_if_large, tokenizer_file, by_word):
     rows, folder, path = odd_rows(), str(tmp_path / "tokens [1]"), tokenizer_path(tokenizer_file)
