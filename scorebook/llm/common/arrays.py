@@ -16,7 +16,16 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all ranges [start, start + length), one range after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    numbers = np.repeat(starts - offsets[:-1], lengths)
+    numbers += np.arange(offsets[-1])
+    return numbers
+
+
+def gather(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen sequences end to end, and their offsets."""
+    starts = offsets.take(chosen)
+    lengths = offsets.take(chosen + 1) - starts
+    return values.take(ranges(starts, lengths)), offsets_of(lengths)
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

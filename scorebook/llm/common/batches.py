@@ -47,14 +47,14 @@ def ship_library(spark: SparkSession) -> None:
 
 @cache
 def _reuse_freed_memory() -> None:
-    """Have this worker keep up to 256 MB that it has freed, for the next batch.
+    """Have this worker keep up to 512 MB that it has freed, for the next batch.
 
     Each large array would otherwise be mapped afresh, and the page faults can cost more than the work on it.
     """
     if platform.libc_ver()[0] == "glibc":
         library = ctypes.CDLL(None)
         library.mallopt(_M_MMAP_MAX, 0)
-        library.mallopt(_M_TRIM_THRESHOLD, 256 << 20)
+        library.mallopt(_M_TRIM_THRESHOLD, 512 << 20)
         pa.set_memory_pool(pa.system_memory_pool())
 
 

@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from scorebook.llm.common.arrays import offsets_of, ranges
+from scorebook.llm.common.arrays import gather, offsets_of
 
 Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -15,29 +16,58 @@ _PIECES_PER_CALL = 1000
 class PieceCache:
     """Remembers the ids of pieces of text. Beyond ``max_bytes`` it keeps only the older half, the commoner pieces.
 
-    ``encoder`` gives the ids of some pieces end to end, and how many of them belong to each.
+    ``encoder`` gives the ids of some pieces end to end, and how many of them belong to each. Pieces are found through
+    a sorted array of hashes and then compared in full, in a fraction of the memory that a dictionary would take.
     """
 
-    def __init__(self, encoder: Encoder, max_bytes: int = 48 << 20):
+    def __init__(self, encoder: Encoder, max_bytes: int = 64 << 20):
         self._encoder = encoder
         self._max_bytes = max_bytes
-        self._pieces = pa.array([], pa.string())
-        self._ids = np.empty(0, np.int32)
-        self._lengths = np.empty(0, np.int32)
+        self._pieces = pa.array([""])
+        self._ids, self._offsets = np.empty(0, np.int32), np.zeros(2, np.int64)
+        self._hashes, self._numbers = np.array([hash("")]), np.zeros(1, np.int32)
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces end to end, and the offsets of each piece's ids among them."""
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces.cast(pa.string())]).dictionary_encode()
-        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        encoded = [self._encoder(new[at : at + _PIECES_PER_CALL]) for at in range(0, len(new), _PIECES_PER_CALL)]
-        ids, lengths = (np.concatenate(parts, dtype=np.int32) for parts in zip((self._ids, self._lengths), *encoded))
-        offsets = offsets_of(lengths)
-
-        kept = len(lengths)
-        while numbered.dictionary[:kept].nbytes + 4 * (offsets[kept] + kept) > self._max_bytes:
-            kept //= 2
-        self._pieces, self._ids, self._lengths = numbered.dictionary[:kept], ids[: offsets[kept]], lengths[:kept]
-
-        places = numbered.indices.to_numpy()[known:]
-        return ids[ranges(offsets[places], lengths[places])], offsets_of(lengths[places])
+        """The ids of all pieces end to end, and the offsets of each piece's ids among them. An empty piece has none."""
+        listed = pieces.dictionary_encode()
+        return gather(*self.encode_different(listed.dictionary), listed.indices.to_numpy())
+
+    def encode_different(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for pieces of which few are equal."""
+        numbers = self._number(pieces)
+        encoded = gather(self._ids, self._offsets, numbers)
+        while len(self._pieces) > 1 and self._bytes() > self._max_bytes:
+            self._keep_oldest(len(self._pieces) // 2)
+        return encoded
+
+    def _number(self, different: pa.Array) -> np.ndarray:
+        """Each piece's place in the cache, to which the new ones are added."""
+        spellings = different.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, spellings), np.int64, len(spellings))
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        numbers = np.empty(len(hashes), np.int32)
+        numbers[order] = self._numbers.take(slots, mode="clip")
+        is_new = np.asarray(pc.not_equal(self._pieces.take(numbers), different))
+
+        new = spellings[is_new].tolist()
+        if new:
+            encoded = [self._encoder(new[at : at + _PIECES_PER_CALL]) for at in range(0, len(new), _PIECES_PER_CALL)]
+            ids, lengths = map(np.concatenate, zip(*encoded))
+            numbers[is_new] = len(self._pieces) + np.arange(len(new))
+            self._pieces = pa.concat_arrays([self._pieces, different.filter(is_new)])
+            self._offsets = np.append(self._offsets, len(self._ids) + offsets_of(lengths)[1:])
+            self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
+            slots, added = slots[is_new[order]], order[is_new[order]]
+            self._hashes = np.insert(self._hashes, slots, hashes[added])
+            self._numbers = np.insert(self._numbers, slots, numbers[added])
+        return numbers
+
+    def _bytes(self) -> int:
+        return sum(part.nbytes for part in (self._pieces, self._ids, self._offsets, self._hashes, self._numbers))
+
+    def _keep_oldest(self, count: int) -> None:
+        stays = self._numbers < count
+        self._hashes, self._numbers = self._hashes[stays], self._numbers[stays]
+        self._pieces, self._offsets = self._pieces[:count], self._offsets[: count + 1]
+        self._ids = self._ids[: self._offsets[-1]]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from scorebook.llm.common.arrays import offsets_of, ranges
+from scorebook.llm.common.arrays import gather, offsets_of, ranges
 from scorebook.llm.common.piece_cache import PieceCache
 from scorebook.llm.common.words import Words
 
@@ -51,13 +51,12 @@ class WordEncoder(TextEncoder):
         tokens = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self._ends_word[[number for token, number in tokens.items() if token.endswith(suffix)]] = True
-        self._stems, self._rests = PieceCache(self._encode_stems), PieceCache(self._encode_any)
+        self._stems, self._rests = PieceCache(self._encode_stems), PieceCache(self._encode_any, 16 << 20)
 
     def _encode_stems(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Runs of letters are one word each, so they can be encoded as one text and told apart by their ends."""
-        ids, lengths = self._ids(" ".join(stems)), np.zeros(len(stems), np.int32)
-        lengths[np.fromiter(map(bool, stems), bool)] = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
-        return ids, lengths
+        ids = self._ids(" ".join(stems))
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
 
     def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -68,7 +67,7 @@ class WordEncoder(TextEncoder):
         """A plain word is a *stem* of letters and a *rest* of punctuation. Any other word is all rest."""
         stems, rests = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
         plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(rests)), pc.binary_length(words))
-        stem_ids, stem_offsets = self._stems.encode(pc.if_else(plain, pc.ascii_lower(stems), ""))
+        stem_ids, stem_offsets = self._stems.encode_different(pc.if_else(plain, pc.ascii_lower(stems), ""))
         rest_ids, rest_offsets = self._rests.encode(pc.if_else(plain, rests, words))
         bounds = np.column_stack([stem_offsets, rest_offsets + len(stem_ids)])
         in_turn = ranges(bounds[:-1].ravel(), np.diff(bounds, axis=0).ravel())
@@ -76,6 +75,5 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        ids, offsets = self._encode_spellings(words.vocabulary)
-        lengths = np.diff(offsets)[words.ids]
-        return ids[ranges(offsets[words.ids], lengths)], offsets_of(lengths)[words.offsets]
+        ids, offsets = gather(*self._encode_spellings(words.vocabulary), words.ids)
+        return ids, offsets[words.offsets]

@@ -27,6 +27,7 @@ from scorebook.llm.grammar import SYMBOL, Grammar, compress
 from scorebook.llm.text_encoders import TextEncoder, WordEncoder
 from scorebook.sources.storage import literal_path
 
+_QUICK_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 _ARRAYS = ("lefts", "rights", "lengths", "sequence")
 _SHARDS = "n_tokens long, doc_ids array<long>, doc_lengths array<long>, terminals long, " + ", ".join(
     f"{name} binary" for name in _ARRAYS
@@ -69,11 +70,11 @@ def write_token_shards(
         }
         yield pa.record_batch(shard | {name: [getattr(grammar, name).tobytes()] for name in _ARRAYS})
 
-    rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.xxhash64("text").alias("tie"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
     order = (F.asc_nulls_last("doc_id"), "tie")
-    shards = map_texts(rows.repartitionByRange(*order).sortWithinPartitions(*order), make_shard, _SHARDS, shard_bytes)
-    numbered = shards.withColumn("shard", F.monotonically_increasing_id())
-    numbered.write.options(**LARGE_ROWS).parquet(f"{folder}/shards", compression="zstd")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("text", whole_text())
+    shards = map_texts(in_order, make_shard, _SHARDS, shard_bytes).withColumn("shard", F.monotonically_increasing_id())
+    shards.write.options(**LARGE_ROWS, **_QUICK_ZSTD).parquet(f"{folder}/shards")
 
     ends = running_totals(_shards(spark, folder).select("shard", "n_tokens"), [], ["shard"], stop=F.col("n_tokens"))
     index = ends.select("shard", (F.col("stop") - F.col("n_tokens")).alias("start"), "n_tokens")
@@ -102,12 +103,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, grammar in _opened(batches):
             offsets = offsets_of(np.array(shard["doc_lengths"]))
+            buffers = [None, pa.py_buffer(offsets * SYMBOL.itemsize), pa.py_buffer(grammar.extract(0, len(grammar)))]
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(shard["doc_ids"], pa.int64()),
                     "start": shard["start"] + offsets[:-1],
                     "n_tokens": shard["doc_lengths"],
-                    "ids": [ids.tobytes() for ids in np.split(grammar.extract(0, len(grammar)), offsets[1:-1])],
+                    "ids": pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary()),
                 }
             )
 
