@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.distributed.joins import first_per_group, top_per_group
+from scorebook.distributed.joins import attach, first_per_group
 from scorebook.llm.common.columns import whole_text
 
 
@@ -21,8 +21,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_doc
 
 
 def balanced_sample(rows: DataFrame, max_documents: int) -> DataFrame:
-    """At most ``max_documents`` different (label, text) rows, taken from each label in turn, with a random ticket."""
+    """At most ``max_documents`` different (label, text) rows, about equally many of each label, with a random ticket.
+
+    Tickets are uniform, so a ticket and its label's count tell its turn among that label's rows without sorting them.
+    """
     ticketed = rows.withColumn("ticket", F.xxhash64("label", "text"))
-    turns = top_per_group(ticketed.select("label", "ticket").distinct(), ["label"], ["ticket"], max_documents, "turn")
-    chosen = turns.orderBy("turn", "ticket").limit(max_documents).select("ticket")
-    return ticketed.join(F.broadcast(chosen), "ticket").distinct()
+    tickets = ticketed.select("label", "ticket").distinct()
+    turn = (F.col("ticket") / 2.0**64 + 0.5) * F.col("count")
+    chosen = attach(tickets, tickets.groupBy("label").count(), "label").orderBy(turn, "ticket").limit(max_documents)
+    return ticketed.join(F.broadcast(chosen.select("ticket")), "ticket").distinct()
