@@ -17,6 +17,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
+def narrowed_if_cheap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop early the rows whose key a later join with ``wanted`` will drop anyway, if that takes no shuffle."""
+    keys = wanted.select(key)
+    return rows.join(keys, key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all cores if the scan alone would leave most of them idle.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.distributed.sizing import narrowed_if_cheap
 from scorebook.functions.arithmetic import named, percentage
 from scorebook.functions.measures import in_inning, is_final
 from scorebook.operators.reports.scoring import innings_totals
@@ -48,9 +49,10 @@ def finals_target_analysis(matches: DataFrame, deliveries: DataFrame) -> DataFra
         "target_set": first_innings + 1,
         "second_innings_score": F.sum(in_inning(2, runs)),
     }
+    finals = matches.where(is_final())
     return (
-        innings_totals(deliveries)
-        .join(matches.where(is_final()), "match_id")
+        innings_totals(narrowed_if_cheap(deliveries, finals, "match_id"))
+        .join(finals, "match_id")
         .groupBy("match_id", "season", "match_date", *outcome)
         .agg(
             *named(scores),

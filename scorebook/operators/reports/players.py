@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import first_per_group
+from scorebook.distributed.sizing import narrowed_if_cheap
 from scorebook.functions import measures
 from scorebook.functions.arithmetic import named, ratio, summed
 from scorebook.functions.measures import DEATH_OVERS, POWERPLAY, Phase
@@ -22,6 +23,8 @@ def _player_totals(
     Going through one row per match and player makes the exact match count a plain count, spreads a hot player,
     and keeps single balls out of the join with the matches.
     """
+    if within is not None and not per:
+        deliveries = narrowed_if_cheap(deliveries, within, "match_id")
     per_match = deliveries.groupBy("match_id", role).agg(*named(sums))
     if within is not None:
         per_match = per_match.join(within.select("match_id", *per), "match_id", "inner" if per else "left_semi")
