@@ -143,7 +143,7 @@ def _factor_values() -> dict[str, Column]:
 
 def _line_ups(balls: DataFrame) -> DataFrame:
     """The ``balls`` and ``hits`` of each ``value`` of each ``factor`` in each match, all counted in one scan."""
-    roles = [F.struct(F.lit(factor).alias("factor"), value.alias("value")) for factor, value in _factor_values().items()]
+    roles = [F.struct(F.lit(name).alias("factor"), value.alias("value")) for name, value in _factor_values().items()]
     mentions = balls.select("match_id", "is_boundary", F.inline(F.array(*roles)))
     counts = {"balls": F.count("*"), "hits": F.count_if("is_boundary")}
     return mentions.groupBy("match_id", "factor", "value").agg(*named(counts))

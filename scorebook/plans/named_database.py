@@ -69,7 +69,7 @@ def profile_tables(client: SparkSession, database: str) -> DataFrame:
 
 
 def view_totals(client: SparkSession, database: str) -> DataFrame:
-    """Control totals of each lasting view as a SQL client finds it: its rows, and the sum of all its counts and scores."""
+    """Control totals of each lasting view as a SQL client finds it: its rows, and the sum of its whole numbers."""
 
     def control_totals(name: str) -> DataFrame:
         view = _by_name(client, database, name)

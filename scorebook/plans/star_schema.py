@@ -16,7 +16,10 @@ UNKNOWN_KEY = 0
 
 # For each dimension of names, the columns that refer to it.
 MATCH_ROLES = {"team": ("team1", "team2", "toss_winner", "winner"), "player": ("player_of_match",)}
-BALL_ROLES = {"team": ("batting_team", "bowling_team"), "player": ("batter", "bowler", "non_striker", "player_dismissed")}
+BALL_ROLES = {
+    "team": ("batting_team", "bowling_team"),
+    "player": ("batter", "bowler", "non_striker", "player_dismissed"),
+}
 
 _GROUND = ("venue", "city")
 _MEASURES = (
@@ -81,7 +84,9 @@ def build_star_schema(matches: DataFrame, deliveries: DataFrame, star: Store) ->
     spells = deliveries.select("match_id", _spell()).distinct().join(hosted, "match_id", "left").drop("match_id")
     lookups = materialize(spells.join(teams, "spell", "left").join(players, "spell", "left"))
     keys = [
-        _key_or_unknown(F.try_element_at(kind, F.col(role)), role) for kind, roles in BALL_ROLES.items() for role in roles
+        _key_or_unknown(F.try_element_at(kind, F.col(role)), role)
+        for kind, roles in BALL_ROLES.items()
+        for role in roles
     ]
     facts = deliveries.select("*", _spell()).join(lookups, "spell", "left")
     match = ("match_id", "season", "match_date", _key_or_unknown(F.col("ground_key"), "ground"))

@@ -37,7 +37,7 @@ def load_warehouse(warehouse: Store, matches: DataFrame, deliveries: DataFrame)
 
 
 def import_warehouse(warehouse: Store, matches: DataFrame, deliveries: DataFrame) -> Version:
-    """``load_warehouse`` for rows from elsewhere. Raises ``IntegrityError``, and writes nothing, if they break a rule."""
+    """``load_warehouse`` for rows from elsewhere. Raises ``IntegrityError`` first if they break a constraint."""
     require_integrity(matches.to(WAREHOUSE_TABLES[MATCH_TABLE]), deliveries.to(WAREHOUSE_TABLES[DELIVERY_TABLE]))
     return load_warehouse(warehouse, matches, deliveries)
 

@@ -64,7 +64,7 @@ def _scan_drop(folder: Location, drop_no: int, has_subfolders: bool) -> DataFram
 
 
 def _read_passed_over(spark: SparkSession, files: list[tuple]) -> DataFrame:
-    """The files that Spark's reader skips: empty ones, and those named ``_*`` or ``.*``, which executors open directly."""
+    """The files that Spark's reader skips: empty ones, and those named ``_*`` or ``.*``, read with PyArrow."""
 
     def content_of(path: str) -> bytes:
         system, inner_path = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
@@ -76,7 +76,8 @@ def _read_passed_over(spark: SparkSession, files: list[tuple]) -> DataFrame:
             for row, file in enumerate(batch.to_pylist()):
                 yield batch.slice(row, 1).append_column("doc", [content_of(file["path"]) if file["size"] else b""])
 
-    listed = spark.createDataFrame(pa.Table.from_pylist([dict(zip(_PASSED_OVER.names, one)) for one in files], _PASSED_OVER))
+    rows = [dict(zip(_PASSED_OVER.names, file)) for file in files]
+    listed = spark.createDataFrame(pa.Table.from_pylist(rows, _PASSED_OVER))
     if any(size for *_, size in files):
         contents = listed.mapInArrow(read, f"{listed.schema.toDDL()}, doc binary")
     else:

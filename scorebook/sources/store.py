@@ -138,7 +138,7 @@ class Version:
         return self.store.paths(self.tables[name])
 
     def show_in_catalog(self) -> None:
-        """Point the store's named tables at this version, if the labels ``database`` and ``table_names`` give it any."""
+        """Point the store's named tables at this version, given the labels ``database`` and ``table_names``."""
         if database := self.labels.get("database"):
             spark, nothing = self.store.spark, self.store.root / "no_rows"
             create_database(spark, database, str(self.store.root))
@@ -301,7 +301,7 @@ class Draft:
         return self.rewrite_keys(name, keys, lambda stored: rows)
 
     def compact(self) -> None:
-        """Tidy tables that grow batch by batch: merge a bucket's many small files, and split parts that are too coarse."""
+        """Tidy tables that grow batch by batch: merge a bucket's many small files, and split coarse parts."""
         for name in list(self.tables):
             self._compact(name, self.tables[name])
 
@@ -309,7 +309,10 @@ class Draft:
         buckets = table.buckets
         coarse = {part.folder for part in table.parts if part.buckets < buckets and part.size > 2 * BUCKET_BYTES}
         small_files = Counter(
-            (part.bucket, part.buckets) for part in table.parts for size in part.files.values() if size <= SMALL_FILE_BYTES
+            (part.bucket, part.buckets)
+            for part in table.parts
+            for size in part.files.values()
+            if size <= SMALL_FILE_BYTES
         )
 
         def is_untidy(part: Part, file: str) -> bool:

@@ -47,7 +47,8 @@ def test_a_wicket_ball_belongs_to_the_stand_that_it_ends(spark):
 
 
 def test_a_maiden_needs_six_legal_balls_and_survives_byes_but_not_wides(spark):
-    overs = [[{}] * 5 + [scored(0, byes=4)], [{}] * 4 + [out("bowled")], [{}] * 5 + [out("run out"), scored(0, wides=2)]]
+    dots = [{}] * 5
+    overs = [[*dots, scored(0, byes=4)], [*dots[1:], out("bowled")], [*dots, out("run out"), scored(0, wides=2)]]
     balls = [{"bowler": "X", "over_no": number, **ball} for number, over in enumerate(overs) for ball in over]
     card = innings.bowling_scorecards(deliveries(spark, *balls, scored(1, noballs=1, bowler="Y"), scored(6)))
     assert_rows(card, (1, 1, "X", 17, 1, 2, 1, 0.71), (1, 1, "Y", 0, 0, 2, 0, None))
@@ -102,9 +103,9 @@ def test_each_named_fielder_is_credited_once_and_a_return_catch_goes_to_the_bowl
 def test_form_covers_five_matches_and_a_milestone_is_reached_on_the_dot(spark):
     games = matches(spark, *[{"match_date": day(number)} for number in (1, 0, 1, 2, 3, 4)], {})
     runs = [1, 999, None, 2100, 0, 5, 50]
-    balls = deliveries(spark, *[{"batter": "A", "match_id": key, "batsman_runs": one} for key, one in enumerate(runs, 1)])
+    balls = [{"batter": "A", "match_id": key, "batsman_runs": one} for key, one in enumerate(runs, 1)]
     assert_rows(
-        careers.career_progress(games, balls),
+        careers.career_progress(games, deliveries(spark, *balls)),
         ("A", 2, day(0), 1, 999, 999, 999.0, None),
         ("A", 1, day(1), 2, 1, 1000, 500.0, 1000),
         ("A", 3, day(1), 3, 0, 1000, 333.33, None),
@@ -144,8 +145,8 @@ def test_a_rivalry_ignores_which_side_is_listed_first(spark):
 
 
 def test_a_no_result_ends_a_streak_and_the_earlier_of_tied_streaks_counts(spark):
-    winners = ["Owls", "Owls", None, "Owls", "Owls", "Larks"]
-    games = [{"team1": "Owls", "team2": "Larks", "winner": one, "match_date": day(-at)} for at, one in enumerate(winners)]
+    winners = enumerate(["Owls", "Owls", None, "Owls", "Owls", "Larks"])
+    games = [{"team1": "Owls", "team2": "Larks", "winner": one, "match_date": day(-at)} for at, one in winners]
     streaks = form.winning_streaks(matches(spark, *games, {"team1": "Larks", "winner": "Larks"}))
     assert_rows(streaks, ("Owls", 2, 5, 4, day(-4), day(-3)), ("Larks", 1, 6, 6, day(-5), day(-5)))
 

@@ -217,6 +217,7 @@ def test_json_beyond_the_limits_of_sparks_parser_is_rejected_with_a_reason(spark
 
 
 def test_fractions_in_text_fields_are_respelled_and_integers_are_not(spark):
-    spellings = {"2011": "2011", "9" * 30: "9" * 30, "2011.10": "2011.1", "12345678.5": "1.23456785E7", "1e400": '"Infinity"'}
+    spellings = {"2011": "2011", "9" * 30: "9" * 30}
+    spellings |= {"2011.10": "2011.1", "12345678.5": "1.23456785E7", "1e400": '"Infinity"'}
     stored = raw(spark, {number: f'{{"info": {{"season": {text}}}}}' for number, text in enumerate(spellings)})
     assert_rows(parsing.scan_raw(stored).select("match_id", "info.season"), *enumerate(spellings.values()))

@@ -45,7 +45,7 @@ def test_a_correction_lowers_the_score_and_takes_back_a_wicket(after):
 
 
 def test_a_correction_moves_runs_to_another_batter_and_a_tie_goes_by_name(spark, after):
-    first = [message(number, number, runs, batter=name) for number, (name, runs) in enumerate(zip("ABCD", (6, 4, 4, 1)))]
+    first = [message(ball, ball, runs, batter=name) for ball, (name, runs) in enumerate(zip("ABCD", (6, 4, 4, 1)))]
     second = [message(8, 0, 6, batter="D", revision=1), message(9, 1, 2, batter="A", match_id=404)]
     race = after(ball_feed.cap_race(matches(spark, {"season": "2025"}), places=2), first, second)
     assert_rows(race, ("2025", 1, "D", 7, 2), ("2025", 2, "B", 4, 1), (None, 1, "A", 2, 1))
@@ -53,7 +53,8 @@ def test_a_correction_moves_runs_to_another_batter_and_a_tie_goes_by_name(spark,
 
 def test_a_window_excludes_its_end_and_exactly_ten_minutes_is_not_late(after):
     first = [message(1, 1, runs=4, bowled=3000, sent=3600)]
-    second = [*first, message(2, 2, runs=1, bowled=2999, sent=3600), message(3, 2, revision=1), message(4, 3, bowled=None)]
+    not_counted = [*first, message(3, 2, revision=1), message(4, 3, bowled=None)]
+    second = [message(2, 2, runs=1, bowled=2999, sent=3600), *not_counted]
     expected = [(1200, 1, 1, 1), (1800, 2, 5, 1), (2400, 2, 5, 1), (3000, 1, 4, 0)]
     windows = after(ball_feed.scoring_windows(), first, second)
     assert_rows(windows, *[(1, start * MICROS, balls, runs, 0, late) for start, balls, runs, late in expected])

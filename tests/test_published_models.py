@@ -88,7 +88,7 @@ def test_the_totals_of_the_lasting_views_equal_sql_at_every_moment(spark, small_
             connection.register(name, connection.sql(plain_sql.expand(change(name))).to_arrow_table())
         for view in REPORT_VIEWS:
             rows = connection.sql(plain_sql.statement(view.removeprefix("vw_"))).to_arrow_table().to_pylist()
-            numbers = [value for row in rows for name, value in row.items() if type(value) is int and name != "match_id"]
+            numbers = [cell for row in rows for name, cell in row.items() if type(cell) is int and name != "match_id"]
             expected.append((moment, view, len(rows), sum(numbers)))
     assert_rows(queries.lasting_report_views(spark, small_dir), *expected)
 
@@ -120,8 +120,8 @@ def test_dimensions_are_numbered_in_order_around_an_unknown_member(spark, wareho
         {"venue": "Oval", "city": "Ely"},
         {"city": "Ely"},
     )
-    balls = deliveries(spark, {"batting_team": "C", "bowling_team": "b", "batter": "Z"}, {"match_id": 404, "batter": ""})
-    star = star_schema.build_star_schema(games, balls, warehouse)
+    balls = [{"batting_team": "C", "bowling_team": "b", "batter": "Z"}, {"match_id": 404, "batter": ""}]
+    star = star_schema.build_star_schema(games, deliveries(spark, *balls), warehouse)
     assert_rows(star.read("teams"), *enumerate([None, "C", "b", "É"]))
     assert_rows(star.read("players"), *enumerate([None, "", "Z"]))
     assert_rows(star.read("grounds"), (0, None, None), (1, "Oval", "Ely"), (2, "Oval", None))

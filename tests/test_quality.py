@@ -112,7 +112,8 @@ def test_any_repeated_over_and_any_over_beyond_the_twentieth_is_flagged(spark):
     overs = {1: [19, None, None], 2: [20], 3: [-1], 4: [64, 64], 5: [3, 3]}
     balls = deliveries(spark, *[{"match_id": key, "over_no": over} for key, listed in overs.items() for over in listed])
     reasons = ["", "impossible_over", "impossible_over", "impossible_over,over_listed_twice", "over_listed_twice"]
-    assert_rows(anomalies.flag_unusual_matches(matches(spark), balls).select("match_id", "reasons"), *zip(overs, reasons))
+    verdicts = anomalies.flag_unusual_matches(matches(spark), balls)
+    assert_rows(verdicts.select("match_id", "reasons"), *zip(overs, reasons))
 
 
 def test_planted_scoring_errors_are_flagged_and_little_else(spark, small_dir):

@@ -30,7 +30,8 @@ def test_only_results_that_the_balls_contradict_are_listed(spark):
 def test_copies_share_the_day_the_sides_and_the_order_of_first_innings_runs(spark):
     fixture = {"team1": "Owls", "team2": "Larks", "match_date": date(2020, 5, 1)}
     swapped, later = fixture | {"team1": "Larks", "team2": "Owls"}, fixture | {"match_date": date(2020, 5, 2)}
-    played = [(fixture, [4, 0]), (swapped, [4, None]), (fixture, [0, 4]), (fixture, [4]), (later, [4, 0]), (fixture, [4, 0])]
+    unlike = [(fixture, [0, 4]), (fixture, [4]), (later, [4, 0])]
+    played = [(fixture, [4, 0]), (swapped, [4, None]), *unlike, (fixture, [4, 0])]
     balls = [{"match_id": key, "total_runs": runs} for key, (_, totals) in enumerate(played, 1) for runs in totals]
     tables = matches(spark, *[game for game, _ in played]), deliveries(spark, *balls, scored(6, match_id=6, inning=2))
     assert_rows(reconciliation.duplicate_matches(*tables), (2, 1, 3), (6, 1, 3))
@@ -39,7 +40,7 @@ def test_copies_share_the_day_the_sides_and_the_order_of_first_innings_runs(spar
 def test_the_latest_message_is_compared_with_the_first_official_row(spark):
     official = deliveries(spark, scored(4), scored(6), scored(1, ball=2), scored(2, ball=3), scored(1, match_id=2))
     usual = {"match_id": 1, "inning": 1, "over_no": 0, "ball": 1, "revision": 0, "is_wicket": 0}
-    reports = [scored(0), scored(4, revision=1), scored(1, ball=2, batter="A"), scored(3, ball=4), scored(1, match_id=3)]
+    reports = [scored(0), scored(4, revision=1), scored(1, ball=2, batter="A"), scored(3, ball=4), {"match_id": 3}]
     feed = frame(spark, [usual | one | {"message_id": number} for number, one in enumerate(reports)], schemas.BALL_FEED)
     assert_rows(
         reconciliation.feed_reconciliation(feed, official),

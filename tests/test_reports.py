@@ -23,9 +23,9 @@ GROUND = ("Feroz Shah Kotla", "Delhi")
 
 @pytest.fixture(scope="module")
 def final(spark):
-    documents, rules = parsing.scan_raw(raw(spark, {101: FINAL})), CleaningRules.defaults(spark)
-    tables = flatten.build_matches(documents, rules), flatten.build_deliveries(documents, rules.team_aliases)
-    return tuple(map(materialize, tables))
+    stored, rules = raw(spark, {101: FINAL}), CleaningRules.defaults(spark)
+    games = flatten.build_matches(parsing.scan_raw(stored), rules)
+    return materialize(games), materialize(flatten.build_deliveries(stored, rules.team_aliases))
 
 
 def test_ratios_put_every_half_away_from_zero(spark):

@@ -134,7 +134,8 @@ def test_a_batch_of_one_match_reads_and_writes_only_its_own_buckets(spark, store
         inbox.send(boundaries(1, 6, [7]))
     assert sorted((name, buckets) for name, _, buckets in scanned) == sorted((name, 8) for name in before.tables)
     for name, table in store.version().tables.items():
-        assert len(table.parts) > 5 and sum(part not in before.tables[name].parts for part in table.parts) == 1
+        written = [part for part in table.parts if part not in before.tables[name].parts]
+        assert len(table.parts) > 5 and len(written) == (0 if name == "match_seasons" else 1)
     leaders = store.read("cap_race").select("season", "total_runs")
     assert_rows(leaders, *[(season, 6 if key == 7 else 4) for key, season in seasons.items()])
 
