@@ -69,10 +69,12 @@ def text_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Co
     """A column function that calls ``compute`` on bounded slices of its arguments, the first being the texts."""
     ship_library(SparkSession.active())
 
-    def on_texts(*columns: pa.Array) -> pa.Array:
+    def on_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         _reuse_freed_memory()
-        parts = bounded_slices(columns[0])
-        return pa.concat_arrays([compute(*[column[part] for column in columns]) for part in parts])
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in bounded_slices(columns[0]):
+                yield compute(*[column[part] for column in columns])
 
     # The result is deterministic, but Spark would otherwise compute it a second time for any filter on it.
     return F.arrow_udf(on_texts, returns).asNondeterministic()
