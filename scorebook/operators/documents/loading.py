@@ -21,6 +21,7 @@ from scorebook.operators.documents.rules import (
 )
 from scorebook.operators.quality.integrity import length_fault
 from scorebook.schemas import DEFAULT_LENGTH_LIMIT, DELIVERY_TABLE, MATCH_TABLE, MATCHES, RAW_MATCHES
+from scorebook.sources.file_formats import BULKY
 
 _NAME_HASHES = 4096
 
@@ -58,7 +59,8 @@ def parsed_documents(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
     suspect = F.coalesce("reason", "ball_fault", length_fault(MATCH_TABLE)).isNotNull() | has_risky_name
     spelled = parsed.select("*", risky, *flatten.match_fields())
-    return spelled.withColumn("doc", F.when(suspect, F.col("doc"))).select(*parsed.columns)
+    thinned = spelled.withColumn("doc", F.when(suspect, F.col("doc")))
+    return thinned.select(*parsed.columns).withMetadata("play", BULKY)
 
 
 def verdicts(parsed: DataFrame, rules: CleaningRules, enforce_limits: bool) -> DataFrame:

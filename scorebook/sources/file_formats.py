@@ -25,6 +25,17 @@ WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {}, "orc": {}}
 READ_OPTIONS = WRITE_OPTIONS | {"csv": _CSV_READING}
 FILE_FORMATS = tuple(WRITE_OPTIONS)
 
+# Metadata for a column that holds a whole match in each row.
+BULKY = {"bulky": True}
+_BULKY_ROWS_PER_GROUP = 256
+
+
+def write_options(schema: StructType, file_format: str) -> dict:
+    """Spark decodes thousands of rows of a Parquet row group at once, so ``BULKY`` rows get small groups."""
+    if file_format == "parquet" and any(field.metadata == BULKY for field in schema):
+        return {"parquet.block.row.count.limit": _BULKY_ROWS_PER_GROUP}
+    return WRITE_OPTIONS[file_format]
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the planner knows to be empty, so that joins and unions with it cost nothing."""
@@ -33,7 +44,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_files(rows: DataFrame, folder: str, file_format: str, partition: str | None = None) -> None:
     """Write to a folder that must not exist yet, with a subfolder for each value of any ``partition`` column."""
-    rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(folder, partitionBy=partition)
+    rows.write.options(**write_options(rows.schema, file_format)).save(folder, file_format, partitionBy=partition)
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from scorebook.distributed.sizing import fits_broadcast
 from scorebook.functions.arithmetic import named
+from scorebook.sources.file_formats import write_options
 from scorebook.sources.storage import Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -72,7 +73,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now, once, and return it as a scan of the written rows."""
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.options(**write_options(frame.schema, "parquet")).parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,12 @@ def test_balls_are_flattened_and_numbered_in_playing_order(spark):
     )
 
 
+def test_parsed_matches_are_stored_in_row_groups_small_enough_to_decode(spark):
+    stored = raw(spark, {key: document(1) for key in range(600)}).coalesce(1)
+    (path,) = materialize(loading.parsed_documents(stored, CleaningRules.defaults(spark))).inputFiles()
+    assert pq.read_metadata(path).num_row_groups == 3
+
+
 @pytest.mark.parametrize("name", ["build_matches", "build_deliveries"])
 def test_flattening_parses_once_and_shuffles_nothing(spark, small_dir, settings, name):
     settings({"spark.sql.files.openCostInBytes": 1})
