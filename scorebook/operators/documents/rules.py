@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import attach_salted
+from scorebook.distributed.sizing import fits_broadcast
 from scorebook.functions.cleaning import blank_to_null, fill_city, listed_teams
 
 # Former and variant franchise names, with the name now in use.
@@ -90,12 +91,11 @@ def aliases_in_use(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
 def renames_by_match(documents: DataFrame, team_aliases: DataFrame) -> DataFrame:
     """(match_id, renames): the few entries of the alias table that each document needs. Reads the documents twice."""
     names = documents.select("match_id", F.explode(F.array_distinct(all_team_names())).alias("_old"))
-    return (
-        attach_salted(names, _lookup(team_aliases), "_old", F.col("match_id"))
-        .where(F.col("_new").isNotNull())
-        .groupBy("match_id")
-        .agg(F.map_from_entries(F.collect_set(F.struct("_old", "_new"))).alias("renames"))
-    )
+    if fits_broadcast(team_aliases):
+        found = names.join(_lookup(team_aliases), "_old")
+    else:
+        found = attach_salted(names, _lookup(team_aliases), "_old", F.col("match_id")).where(F.col("_new").isNotNull())
+    return found.groupBy("match_id").agg(F.map_from_entries(F.collect_set(F.struct("_old", "_new"))).alias("renames"))
 
 
 def renamed(name: Column) -> Column:

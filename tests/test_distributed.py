@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scorebook.distributed import graphs, linear, ordering
 from scorebook.distributed.concurrency import run_together
-from scorebook.distributed.joins import attach, first_per_group
+from scorebook.distributed.joins import attach, attach_salted, first_per_group
 from scorebook.distributed.neighbours import nearest_neighbours
 from tests.support import assert_rows, bag, frame, plan_of
 
@@ -166,3 +166,11 @@ def test_jobs_run_together_and_a_failure_is_raised(spark):
     assert sorted(run_together(spark, [meeting.wait, meeting.wait])) == [0, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_a_salted_join_keeps_every_row_and_spreads_a_hot_key(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id > 2 THEN 'hot' WHEN id > 0 THEN string(id) END AS key")
+    summary = frame(spark, [("hot", 1), ("1", 2), ("unused", 3)], "key string, value int")
+    joined = attach_salted(rows, summary, "key", F.col("id")).select("value", F.spark_partition_id()).collect()
+    assert Counter(value for value, _ in joined) == {1: 2997, 2: 1, None: 2}
+    assert max(Counter(task for _, task in joined).values()) < 600

@@ -162,6 +162,18 @@ def test_short_lived_tables_go_when_their_block_ends_and_others_stay(spark):
     assert [Location(spark, table.inputFiles()[0]).exists() for table in (lasting, passing)] == [True, False]
 
 
+def test_a_finished_phase_leaves_its_result_and_nothing_else(spark):
+    working = []
+
+    def phase():
+        working.append(scratch.materialize(spark.range(3)))
+        return working[0].groupBy(F.col("id") % 2).count().toDF("parity", "count")
+
+    assert_rows(scratch.materialize_alone(spark, phase), (0, 2), (1, 1))
+    assert not Location(spark, working[0].inputFiles()[0]).exists()
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
