@@ -1,13 +1,14 @@
 """The warehouse as a star for dashboards: team, player and ground dimensions around a fact table of deliveries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.distributed.concurrency import run_together
-from scorebook.distributed.joins import attach_salted
+from scorebook.distributed.joins import attach, attach_salted
 from scorebook.distributed.ordering import running_totals
+from scorebook.functions.arithmetic import or_zero
 from scorebook.sources.scratch import materialize
 from scorebook.sources.store import Store, Version
 
@@ -34,11 +35,13 @@ _MEASURES = (
     "extra_type",
 )
 _SPELL_BITS = 10
+_SPELL = ["spell_match", "spell_block"]
 
 
-def _spell() -> Column:
+def _spell() -> list[Column]:
     """A run of at most 1,024 balls of one match. It names few players, and is never hot however large its match."""
-    return F.struct("match_id", F.shiftright("delivery_id", _SPELL_BITS).alias("block")).alias("spell")
+    parts = F.col("match_id"), F.shiftright("delivery_id", _SPELL_BITS)
+    return [or_zero(part) for part in parts]
 
 
 def _dimension(mentions: DataFrame, key: str) -> DataFrame:
@@ -54,6 +57,12 @@ def _mentions(rows: DataFrame, roles: Sequence[str], kind: str, *kept: Column) -
     return rows.select(*kept, F.explode(F.array(*roles)).alias(kind)).where(F.col(kind).isNotNull()).distinct()
 
 
+def _shorthand(dimension: DataFrame, kind: str) -> Callable[[str], Column]:
+    """What stands for a name in a shuffle: its hash if no two members share one, and otherwise the name itself."""
+    shared = dimension.groupBy(F.xxhash64(kind)).count().where(F.col("count") > 1)
+    return F.xxhash64 if shared.isEmpty() else F.col
+
+
 def _key_or_unknown(key: Column, name: str) -> Column:
     return F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(f"{name}_key")
 
@@ -62,15 +71,21 @@ def build_star_schema(matches: DataFrame, deliveries: DataFrame, star: Store) ->
     """Publish the tables ``teams``, ``players``, ``grounds`` and ``delivery_facts`` together, replacing earlier ones.
 
     Key 0 of each dimension stands for a null name, a null venue or a missing match. Each spell of balls is first given
-    the keys of its own few names, so the balls are joined once, and never by a team or player that may be hot.
+    the keys of its own few names, so the balls are joined once, and never by a team or player that may be hot. They travel
+    with a shorthand for each name and are not sorted, so they take less room in the shuffle and never spill.
     """
     draft = star.draft()
 
-    def keys_by_spell(kind: str) -> DataFrame:
-        used = materialize(_mentions(deliveries, BALL_ROLES[kind], kind, _spell()))
+    def keys_by_spell(kind: str) -> tuple[DataFrame, list[Column]]:
+        """Each spell's map from shorthand to key, and the shorthand of each column that refers to the dimension."""
+        used = materialize(_mentions(deliveries, BALL_ROLES[kind], kind, *_spell()).toDF(*_SPELL, kind))
         members = used.select(kind).union(_mentions(matches, MATCH_ROLES[kind], kind))
-        keyed = attach_salted(used, draft.replace(f"{kind}s", _dimension(members, f"{kind}_key")), kind, F.col("spell"))
-        return keyed.groupBy("spell").agg(F.map_from_entries(F.collect_list(F.struct(kind, f"{kind}_key"))).alias(kind))
+        dimension = draft.replace(f"{kind}s", _dimension(members, f"{kind}_key"))
+        short = _shorthand(dimension, kind)
+        keyed = attach(used.withColumn(kind, short(kind)), dimension.withColumn(kind, short(kind)), kind)
+        entries = F.map_from_entries(F.collect_list(F.struct(kind, f"{kind}_key")))
+        by_spell = keyed.repartition(*_SPELL).groupBy(*_SPELL).agg(entries.alias(kind))
+        return by_spell, [short(role).alias(role) for role in BALL_ROLES[kind]]
 
     def keys_by_match() -> DataFrame:
         grounds = draft.replace("grounds", _dimension(matches.select(*_GROUND), "ground_key"))
@@ -78,17 +93,23 @@ def build_star_schema(matches: DataFrame, deliveries: DataFrame, star: Store) ->
         hosted = matches.select("match_id", "season", "match_date", ground)
         return attach_salted(hosted, grounds.select(ground, "ground_key"), "ground", F.col("match_id")).drop("ground")
 
-    teams, players, hosted = run_together(
+    (teams, team_roles), (players, player_roles), hosted = run_together(
         star.spark, [lambda: keys_by_spell("team"), lambda: keys_by_spell("player"), keys_by_match]
     )
-    spells = deliveries.select("match_id", _spell()).distinct().join(hosted, "match_id", "left").drop("match_id")
-    lookups = materialize(spells.join(teams, "spell", "left").join(players, "spell", "left"))
+    spells = deliveries.select(*_spell()).toDF(*_SPELL).distinct()
+    placed = spells.join(hosted.withColumnRenamed("match_id", "spell_match"), "spell_match", "left")
+    lookups = materialize(placed.join(teams, _SPELL, "left").join(players, _SPELL, "left"))
     keys = [
         _key_or_unknown(F.try_element_at(kind, F.col(role)), role)
         for kind, roles in BALL_ROLES.items()
         for role in roles
     ]
-    facts = deliveries.select("*", _spell()).join(lookups, "spell", "left")
+    balls = deliveries.select("delivery_id", "match_id", *team_roles, *player_roles, *_MEASURES)
+    same_spell = [part == F.col(name) for part, name in zip(_spell(), _SPELL)]
+    facts = balls.join(lookups.hint("shuffle_hash"), same_spell, "left")
+    # Balls with no match id share their spells with match 0, but not its season, date or ground.
+    of_match = ("season", "match_date", "ground_key")
+    facts = facts.withColumns({name: F.when(F.col("match_id").isNotNull(), F.col(name)) for name in of_match})
     match = ("match_id", "season", "match_date", _key_or_unknown(F.col("ground_key"), "ground"))
     draft.replace(FACT_TABLE, facts.select("delivery_id", *match, *keys, *_MEASURES))
     return draft.publish()

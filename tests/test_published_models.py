@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook import plain_sql, schemas
 from scorebook.operators.documents.rules import CleaningRules
@@ -13,7 +14,7 @@ from scorebook.plans import warehouse as warehouses
 from scorebook.sources import store as stores
 from scorebook.sources.store import Store
 from scorebook.sources.tables import Tables
-from tests.support import assert_equals_sql, assert_rows, deliveries, document, duck, frame, matches, raw
+from tests.support import assert_equals_sql, assert_rows, deliveries, document, duck, frame, matches, plan_of, raw
 
 
 @pytest.fixture
@@ -127,3 +128,27 @@ def test_dimensions_are_numbered_in_order_around_an_unknown_member(spark, wareho
     assert_rows(star.read("grounds"), (0, None, None), (1, "Oval", "Ely"), (2, "Oval", None))
     keys = ("season", "ground_key", "batting_team_key", "bowling_team_key", "batter_key", "bowler_key")
     assert_rows(star.read(star_schema.FACT_TABLE).select(*keys), ("2020", 2, 1, 2, 2, 0), (None, 0, 0, 0, 1, 0))
+
+
+def test_balls_get_their_keys_without_being_sorted(spark, tmp_path, as_if_large):
+    plans = {}
+
+    class Watched(Store):
+        def write(self, name, rows):
+            plans[name] = plan_of(rows)
+            return super().write(name, rows)
+
+    games = matches(spark, {"match_id": 0, "season": "2020", "venue": "Oval"})
+    balls = deliveries(spark, {"match_id": 0, "batter": "A"}, {"match_id": 0, "delivery_id": 5000, "batter": "B"})
+    strays = deliveries(spark, {"delivery_id": 2, "batter": "C"}).withColumn("match_id", F.lit(None).cast("long"))
+    star = star_schema.build_star_schema(games, balls.union(strays), Watched(spark, str(tmp_path)))
+    facts = star.read(star_schema.FACT_TABLE).select("delivery_id", "season", "ground_key", "batter_key")
+    assert_rows(facts, (1, "2020", 1, 1), (5000, "2020", 1, 2), (2, None, 0, 3))
+    assert "Sort" not in plans[star_schema.FACT_TABLE]
+
+
+def test_names_with_the_same_hash_keep_their_own_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda column: F.hash(column) * 0)
+    balls = deliveries(spark, {"batter": "A", "bowler": "B"}, {"batter": "B"})
+    facts = star_schema.build_star_schema(matches(spark, {}), balls, warehouse).read(star_schema.FACT_TABLE)
+    assert_rows(facts.select("batter_key", "bowler_key"), (1, 2), (2, 0))
