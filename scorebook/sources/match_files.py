@@ -1,5 +1,6 @@
 """Folders of landed match files, one JSON document per file."""
 
+import math
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
@@ -28,21 +29,23 @@ def read_match_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
 
     ``doc`` is the file's content, byte for byte. Raises ``NoMatchFilesError`` if a folder has no such file.
     """
-    scans, passed_over = [], []
+    scans, passed_over, scanned_bytes = [], [], 0
     for drop_no, path in folders.items():
         folder = Location(spark, path)
         irregular = folder.irregular_entries()
         skipped = [entry for entry in irregular if entry.is_file and entry.name.endswith(MATCH_FILE_SUFFIX)]
-        scan = _scan_drop(folder, drop_no, has_subfolders=not all(entry.is_file for entry in irregular))
+        scan = _scan_folder(folder, has_subfolders=not all(entry.is_file for entry in irregular))
         if scan is None and not skipped:
             raise NoMatchFilesError(f"no *{MATCH_FILE_SUFFIX} files in {folder}")
-        scans += [] if scan is None else [scan]
+        if scan is not None:
+            scans.append(_documents(scan, folder, drop_no))
+            scanned_bytes += estimated_bytes(scan)
         passed_over += [(drop_no, entry.name, f"{folder}/{entry.name}", entry.size) for entry in skipped]
     others = _read_passed_over(spark, passed_over)
-    return _packed(union_all(scans)).union(others) if scans else others
+    return _packed(union_all(scans), scanned_bytes).union(others) if scans else others
 
 
-def _scan_drop(folder: Location, drop_no: int, has_subfolders: bool) -> DataFrame | None:
+def _scan_folder(folder: Location, has_subfolders: bool) -> DataFrame | None:
     """The match files that Spark's reader yields, or None if there are none. Subfolders are not entered.
 
     Given a folder, Spark would descend into it. A pattern keeps it out, at the price of a request for each file.
@@ -55,8 +58,10 @@ def _scan_drop(folder: Location, drop_no: int, has_subfolders: bool) -> DataFram
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    if not estimated_bytes(files):
-        return None
+    return files if estimated_bytes(files) else None
+
+
+def _documents(files: DataFrame, folder: Location, drop_no: int) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     return files.where(F.col("path") == F.concat(F.lit(f"{folder}/"), name)).select(
         F.lit(drop_no).alias("drop_no"), name.alias("file_name"), F.col("content").cast("string").alias("doc")
@@ -85,7 +90,10 @@ def _read_passed_over(spark: SparkSession, files: list[tuple]) -> DataFrame:
     return contents.select("drop_no", "file_name", F.col("doc").cast("string"))
 
 
-def _packed(files: DataFrame) -> DataFrame:
-    """Size tasks by bytes. Spark charges each file as megabytes, which would give a task per few dozen matches."""
+def _packed(files: DataFrame, file_bytes: int) -> DataFrame:
+    """Size tasks by bytes. Spark charges each file as megabytes, which would give a task per few dozen matches.
+
+    ``file_bytes`` must come from the bare scans: once columns are selected, Spark scales its estimate by their types.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, estimated_bytes(files) // BYTES_PER_TASK))
+    return files.coalesce(max(cores, math.ceil(file_bytes / BYTES_PER_TASK)))

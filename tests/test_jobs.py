@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook import plain_sql
 from scorebook.operators.documents.rules import CleaningRules
@@ -10,6 +11,7 @@ from scorebook.operators.quality.integrity import IntegrityError
 from scorebook.plans import corrections, ingest, publishing, queries, rebuild, refresh
 from scorebook.plans import warehouse as warehouses
 from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, RAW_TABLE, TEAM_ALIASES
+from scorebook.sources import match_files
 from scorebook.sources import store as stores
 from scorebook.sources.match_files import NoMatchFilesError, read_match_files
 from scorebook.sources.storage import Location
@@ -54,6 +56,33 @@ def rules(spark) -> CleaningRules:
     return CleaningRules.defaults(spark)
 
 
+@pytest.fixture
+def large_drop(spark, tmp_path, monkeypatch, settings) -> tuple[str, int]:
+    """A folder of equally long files that fill three tasks for each core, and their number."""
+    count, text = 12 * spark.sparkContext.defaultParallelism, json.dumps(document(4)).encode()
+    monkeypatch.setattr(match_files, "BYTES_PER_TASK", 4 * len(text))
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    return land(tmp_path / "large", {f"{key}.json": text for key in range(count)}), count
+
+
+def bytes_of_largest_task(files) -> int:
+    sizes = files.select(F.spark_partition_id().alias("task"), F.octet_length("doc").alias("size"))
+    return max(size for _, size in sizes.groupBy("task").sum("size").collect())
+
+
+@pytest.fixture
+def reads(monkeypatch) -> list:
+    """The frames of files that the jobs of a test have read."""
+    seen = []
+
+    def read(spark, folders):
+        seen.append(read_match_files(spark, folders))
+        return seen[-1]
+
+    monkeypatch.setattr(ingest, "read_match_files", read)
+    return seen
+
+
 def stock(raw_store: Store, rows) -> None:
     draft = raw_store.draft()
     draft.replace(RAW_TABLE, rows)
@@ -249,3 +278,10 @@ def test_a_dashboard_finds_only_the_latest_export_in_each_fixed_folder(spark, tm
     assert_rows(as_a_dashboard_reads("vw_two"))
     assert_rows(publishing.describe_export(latest, file_format).drop("file_format"), ("vw_one", 2, 0), ("vw_two", 0, 0))
     assert sorted(path.name for path in (tmp_path / file_format).iterdir()) == ["notes.txt", "vw_one", "vw_two"]
+
+
+def test_a_refresh_reads_a_large_drop_in_tasks_of_bounded_size(spark, raw_store, warehouse, rules, large_drop, reads):
+    folder, count = large_drop
+    refresh.files_to_reports(raw_store, warehouse, rules, [folder])
+    assert_rows(spark.table("vw_season_trends"), ("2020", count, 4 * count, count, 0, 24.0))
+    assert bytes_of_largest_task(*reads) <= match_files.BYTES_PER_TASK
