@@ -285,3 +285,10 @@ def test_a_refresh_reads_a_large_drop_in_tasks_of_bounded_size(spark, raw_store,
     refresh.files_to_reports(raw_store, warehouse, rules, [folder])
     assert_rows(spark.table("vw_season_trends"), ("2020", count, 4 * count, count, 0, 24.0))
     assert bytes_of_largest_task(*reads) <= match_files.BYTES_PER_TASK
+
+
+def test_ingest_sizes_its_tasks_by_all_drops_together(raw_store, large_drop, reads):
+    folder, count = large_drop
+    summary = ingest.ingest_folders(raw_store, [folder, folder])
+    assert_rows(summary, (1, count, 0, count, 0, 0, count), (2, count, 0, 0, count, 0, count))
+    assert bytes_of_largest_task(*reads) <= match_files.BYTES_PER_TASK
