@@ -292,3 +292,10 @@ def test_ingest_sizes_its_tasks_by_all_drops_together(raw_store, large_drop, rea
     summary = ingest.ingest_folders(raw_store, [folder, folder])
     assert_rows(summary, (1, count, 0, count, 0, 0, count), (2, count, 0, 0, count, 0, count))
     assert bytes_of_largest_task(*reads) <= match_files.BYTES_PER_TASK
+
+
+def test_tasks_are_sized_by_the_true_bytes_of_the_files(spark, large_drop):
+    folder, count = large_drop
+    files = read_match_files(spark, {1: folder})
+    assert files.count() == count
+    assert bytes_of_largest_task(files) == match_files.BYTES_PER_TASK
