@@ -3,11 +3,11 @@
 The names last as long as the catalog does: with a metastore for good, and without one until the application ends.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import union_all
-from scorebook.functions.arithmetic import total
+from scorebook.functions.arithmetic import or_zero, total
 from scorebook.operators.reports.view_definitions import VIEW_DEFINITIONS
 from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, WAREHOUSE_TABLES
 from scorebook.sources.catalog import create_database, identifier
@@ -15,6 +15,9 @@ from scorebook.sources.store import Store, Version
 
 TABLE_NAMES = {MATCH_TABLE: "matches", DELIVERY_TABLE: "deliveries"}
 
+_WHOLE_NUMBERS = ("int", "bigint")
+_WORD_BITS = 6
+
 
 def publish_named_tables(warehouse: Store, database: str) -> Version:
     """Show the warehouse as the tables ``matches`` and ``deliveries`` of a database, creating either if it is absent.
@@ -41,14 +44,42 @@ def _by_name(client: SparkSession, database: str, name: str) -> DataFrame:
     return client.sql(f"SELECT * FROM {identifier(database, name)}")
 
 
-def _column_profile(table: DataFrame, name: str) -> DataFrame:
+def _cells(table: DataFrame, values: dict[int, Column]) -> DataFrame:
+    """One row (pos, value) for each row and each of the numbered columns."""
+    cells = table.select(F.posexplode(F.array(*values.values())).alias("place", "value"))
+    return cells.select(F.lit(list(values))[F.col("place")].alias("pos"), "value")
+
+
+def _text_tallies(cells: DataFrame) -> DataFrame:
     """Cells are counted by value first, so each task sends a value once, and null is one value among the others."""
-    cells = table.select(F.posexplode(F.array(*[F.col(column).cast("string") for column in table.columns])))
-    counts = cells.groupBy("pos", "col").count()
+    counts = cells.groupBy("pos", "value").count()
+    return counts.select("pos", "count", F.col("value").isNotNull().cast("int").alias("different"))
+
+
+def _number_tallies(cells: DataFrame) -> DataFrame:
+    """Each number sets one bit in a word for 64 neighbours, so a task need not hold an entry for every id it reads."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("value", F.lit(2**_WORD_BITS)).cast("int"))
+    words = cells.groupBy("pos", F.shiftright("value", _WORD_BITS).alias("word"))
+    return words.agg(F.count("*").alias("count"), or_zero(F.bit_count(F.bit_or(bit))).alias("different")).drop("word")
+
+
+def _tallies(table: DataFrame) -> DataFrame:
+    """Each column's cells in disjoint groups, with their ``count`` and ``different`` values. The nulls have none."""
+    numbers, texts = {}, {}
+    for pos, (column, kind) in enumerate(table.dtypes):
+        if kind in _WHOLE_NUMBERS:
+            numbers[pos] = F.col(column).cast("long")
+        else:
+            texts[pos] = F.col(column).cast("string")
+    return _number_tallies(_cells(table, numbers)).unionByName(_text_tallies(_cells(table, texts)))
+
+
+def _column_profile(table: DataFrame, name: str) -> DataFrame:
     every_column = table.sparkSession.range(len(table.columns)).select(F.col("id").cast("int").alias("pos"))
     names, kinds = (F.lit(list(values))[F.col("pos")] for values in zip(*table.dtypes))
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        _tallies(table)
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy("pos")
         .agg(
             F.lit(name).alias("table_name"),
@@ -56,8 +87,8 @@ def _column_profile(table: DataFrame, name: str) -> DataFrame:
             (F.col("pos") + 1).alias("column_no"),
             kinds.alias("data_type"),
             total("count").alias("row_count"),
-            total(F.when(F.col("col").isNull(), F.col("count"))).alias("null_count"),
-            F.count("col").alias("distinct_count"),
+            total(F.when(F.col("different") == 0, F.col("count"))).alias("null_count"),
+            total("different").alias("distinct_count"),
         )
         .drop("pos")
     )
@@ -73,7 +104,7 @@ def view_totals(client: SparkSession, database: str) -> DataFrame:
 
     def control_totals(name: str) -> DataFrame:
         view = _by_name(client, database, name)
-        counted = [column for column, kind in view.dtypes if kind in ("int", "bigint") and column != "match_id"]
+        counted = [column for column, kind in view.dtypes if kind in _WHOLE_NUMBERS and column != "match_id"]
         return view.agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),

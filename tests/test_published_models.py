@@ -75,6 +75,24 @@ def test_the_profile_of_the_named_tables_equals_sql_at_both_moments(spark, odd_d
     assert_rows(queries.publish_named_tables(spark, odd_dir), *expected)
 
 
+def test_the_profile_counts_ids_exactly_without_holding_an_entry_for_each(spark, warehouse, database, settings):
+    def most_groups(node) -> int:
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().endswith("Aggregate") else 0
+        return max([own, *[most_groups(node.children().apply(child)) for child in range(node.children().size())]])
+
+    settings({"spark.sql.adaptive.enabled": False})
+    ids = [*range(-3200, 3200), -(2**63), 2**63 - 1]
+    balls = deliveries(spark, *[{"delivery_id": key} for key in ids], {"delivery_id": 63, "over_no": None})
+    warehouses.load_warehouse(warehouse, matches(spark), balls.coalesce(2))
+    named_database.publish_named_tables(warehouse, database)
+    profile = named_database.profile_tables(spark, database)
+    counts = {(row.table_name, row.column_name): row[-3:] for row in profile.collect()}
+    assert counts["deliveries", "delivery_id"] == (len(ids) + 1, 0, len(ids))
+    assert counts["deliveries", "over_no"] == (len(ids) + 1, 1, 1)
+    assert counts["matches", "match_id"] == (0, 0, 0)
+    assert 0 < most_groups(profile._jdf.queryExecution().executedPlan()) < len(ids) / 10
+
+
 def test_the_totals_of_the_lasting_views_equal_sql_at_every_moment(spark, small_dir):
     connection, expected = duck(small_dir), []
     applied = {schemas.MATCH_TABLE: "{{build_matches}}", schemas.DELIVERY_TABLE: "{{build_deliveries}}"}
