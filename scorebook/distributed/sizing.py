@@ -17,6 +17,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
+def broadcast_within(frame: DataFrame, max_bytes: int) -> DataFrame:
+    """The frame, marked for broadcast if it is known to be within that size and broadcasts are not turned off."""
+    allowed = _settings(frame).autoBroadcastJoinThreshold() >= 0
+    return frame.hint("broadcast") if allowed and estimated_bytes(frame) <= max_bytes else frame
+
+
 def narrowed_if_cheap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop early the rows whose key a later join with ``wanted`` will drop anyway, if that takes no shuffle."""
     keys = wanted.select(key)

@@ -1,9 +1,12 @@
 """The sixteen reports in Spark SQL, because a view that outlives its session can only be stored as text.
 
-Each gives the rows of its DataFrame report, by the same plan: balls are reduced to one row per match before any join.
+Each gives the rows of its DataFrame report. Before any join the balls are reduced to one of three summaries per match:
+by batter, by bowler or by innings. A statement that reads many views computes each summary only once.
 ``{matches}`` and ``{deliveries}`` stand for the two tables.
 """
 
+from collections.abc import Iterable
+
 from scorebook.functions.measures import (
     BALLS_PER_OVER,
     DEATH_OVERS,
@@ -17,26 +20,21 @@ from scorebook.operators.reports.venues import MIN_MATCHES
 
 _LEGAL = f"(extra_type IS NULL OR extra_type NOT IN {ILLEGAL_EXTRAS})"
 _BOUNDARIES = {"fours": "count_if(batsman_runs = 4)", "sixes": "count_if(batsman_runs = 6)"}
-_SUMS = {
-    "batter": {
-        "runs": "sum(batsman_runs)",
-        "balls": "count(*)",
-        "dismissals": "count_if(player_dismissed = batter)",
-        **_BOUNDARIES,
-    },
-    "bowler": {
-        "wickets": f"count_if(is_wicket = 1 AND dismissal_kind NOT IN {NOT_BOWLERS_DISMISSALS})",
-        "balls": f"count_if({_LEGAL})",
-        "off_the_bat": "sum(bigint(total_runs) - extra_runs)",
-        "charged": f"sum(bigint(batsman_runs) + if({_LEGAL}, 0, extra_runs))",
-    },
-    None: {"runs": "sum(total_runs)", "balls": f"count_if({_LEGAL})", **_BOUNDARIES},
+_BATTING = {"runs": "sum(batsman_runs)", "balls": "count(*)"}
+_BOWLING = {
+    "wickets": f"count_if(is_wicket = 1 AND dismissal_kind NOT IN {NOT_BOWLERS_DISMISSALS})",
+    "balls": f"count_if({_LEGAL})",
+}
+_MATCH_SUMS = {
+    "batter": _BATTING | _BOUNDARIES,
+    "bowler": _BOWLING | {"off_the_bat": "sum(bigint(total_runs) - extra_runs)"},
+}
+_PHASE_SUMS = {
+    "batter": _BATTING | {"dismissals": "count_if(player_dismissed = batter)"},
+    "bowler": _BOWLING | {"charged": f"sum(bigint(batsman_runs) + if({_LEGAL}, 0, extra_runs))", "sent": "count(*)"},
 }
+_EVERY_BALL = {"batter": "balls", "bowler": "sent"}
 _SIDES = "(SELECT explode(array(team1, team2)) AS team, * FROM {matches})"
-_INNINGS_SCORES = """(
-    SELECT match_id, sum(if(inning = 1, total_runs, NULL)) AS opening, sum(if(inning = 2, total_runs, NULL)) AS reply,
-           collect_set(if(inning = 2, batting_team, NULL)) AS chasers
-    FROM {deliveries} WHERE inning IN (1, 2) GROUP BY match_id)"""
 
 
 def _ratio(top: str, bottom: str, per: int = 1, places: int = 2) -> str:
@@ -49,24 +47,50 @@ def _per_over(runs: str) -> str:
     return _ratio(runs, "balls", BALLS_PER_OVER)
 
 
-def _within(phase: Phase | None) -> str:
-    return f"WHERE over_no BETWEEN {phase.first_over} AND {phase.last_over}" if phase else ""
+def _summary(source: str, keys: str, sums: dict[str, str]) -> str:
+    """A grouped table that has the same plan in every view, which is what lets Spark reuse its shuffle.
+
+    The generator keeps Spark from pushing each view's own filters and choice of columns into the grouping.
+    """
+    terms = ", ".join(f"{term} AS {name}" for name, term in sums.items())
+    return f"(SELECT inline(array(struct(*))) FROM (SELECT {keys}, {terms} FROM {source} GROUP BY {keys}))"
+
+
+def _within(phase: Phase, sums: dict[str, str]) -> dict[str, str]:
+    """The sums over the balls of one phase, with its name in front of theirs."""
+    overs = f"over_no >= {phase.first_over} AND over_no <= {phase.last_over}"
+    return {f"{phase.name}_{name}": f"{term} FILTER (WHERE {overs})" for name, term in sums.items()}
+
+
+def _player_sums(role: str) -> dict[str, str]:
+    return _MATCH_SUMS[role] | _within(POWERPLAY, _PHASE_SUMS[role]) | _within(DEATH_OVERS, _PHASE_SUMS[role])
 
 
-def _totals(role: str | None, phase: Phase | None = None, by_season: bool = False) -> str:
-    """A table of ``matches_played`` and the role's sums, for each player in that role or, with no role, for all."""
-    player, sums = [role] if role else [], _SUMS[role]
-    per_match = ", ".join(["match_id", *player, *[f"{term} AS {name}" for name, term in sums.items()]])
-    columns = ", ".join([*player, "count(*) AS matches_played", *[f"sum({name}) AS {name}" for name in sums]])
-    source = f"(SELECT {per_match} FROM {{deliveries}} {_within(phase)} GROUP BY ALL)"
-    if by_season:
-        return f"(SELECT season, {columns} FROM {source} JOIN {{matches}} USING (match_id) GROUP BY ALL)"
-    return f"(SELECT {columns} FROM {source} GROUP BY ALL)"
+def _per_match(role: str) -> str:
+    return _summary("{deliveries}", f"match_id, {role}", _player_sums(role))
+
+
+def _careers(role: str) -> str:
+    """Each player's matches and sums in that role, in all and for each phase."""
+    played = {f"{one.name}_played": f"count_if({one.name}_{_EVERY_BALL[role]} > 0)" for one in (POWERPLAY, DEATH_OVERS)}
+    sums = {name: f"sum({name})" for name in _player_sums(role)}
+    return _summary(_per_match(role), role, {"matches_played": "count(*)"} | played | sums)
+
+
+def _phase_totals(role: str, phase: Phase) -> str:
+    sums = ", ".join(f"{phase.name}_{name} AS {name}" for name in _PHASE_SUMS[role])
+    return f"(SELECT {role}, {phase.name}_played AS matches_played, {sums} FROM {_careers(role)})"
+
+
+def _by_season(per_match: str, keys: str, sums: Iterable[str]) -> str:
+    columns = ", ".join([keys, "count(*) AS matches_played", *[f"sum({name}) AS {name}" for name in sums]])
+    return f"(SELECT {columns} FROM {per_match} JOIN {{matches}} USING (match_id) GROUP BY {keys})"
 
 
 def _season_leaders(role: str, merit: str) -> str:
     place = f"row_number() OVER (PARTITION BY season ORDER BY {merit}, {role} NULLS LAST)"
-    return f"(SELECT *, {place} AS place FROM {_totals(role, by_season=True)}) WHERE place = 1"
+    totals = _by_season(_per_match(role), f"season, {role}", _MATCH_SUMS[role])
+    return f"(SELECT *, {place} AS place FROM {totals}) WHERE place = 1"
 
 
 def _phase_batting(phase: Phase, min_runs: int) -> str:
@@ -74,7 +98,7 @@ def _phase_batting(phase: Phase, min_runs: int) -> str:
         SELECT batter, matches_played, runs AS {phase.name}_runs, balls AS {phase.name}_balls_faced,
                {_ratio("runs", "balls", 100)} AS {phase.name}_strike_rate, dismissals,
                {_ratio("runs", "dismissals")} AS {phase.name}_average
-        FROM {_totals("batter", phase)} WHERE runs >= {min_runs} ORDER BY 3 DESC, 1"""
+        FROM {_phase_totals("batter", phase)} WHERE runs >= {min_runs} ORDER BY 3 DESC, 1"""
 
 
 def _phase_bowling(phase: Phase, min_wickets: int) -> str:
@@ -83,8 +107,22 @@ def _phase_bowling(phase: Phase, min_wickets: int) -> str:
                charged AS {phase.name}_runs_conceded, {_per_over("charged")} AS {phase.name}_economy,
                {_ratio("charged", "wickets")} AS {phase.name}_bowling_average,
                {_ratio("balls", "wickets")} AS {phase.name}_strike_rate
-        FROM {_totals("bowler", phase)} WHERE wickets >= {min_wickets} ORDER BY 3 DESC, 1"""
+        FROM {_phase_totals("bowler", phase)} WHERE wickets >= {min_wickets} ORDER BY 3 DESC, 1"""
+
 
+_SCORING = {"runs": "sum(total_runs)", "balls": f"count_if({_LEGAL})", **_BOUNDARIES}
+_INNINGS = _summary(
+    "{deliveries}",
+    "match_id, inning, batting_team, bowling_team",
+    _SCORING | _within(POWERPLAY, {"runs": "sum(total_runs)", "wickets": "sum(is_wicket)", "sent": "count(*)"}),
+)
+_MATCH_SCORING = f"""(
+    SELECT match_id, sum(runs) AS runs, sum(balls) AS balls, sum(fours) AS fours, sum(sixes) AS sixes
+    FROM {_INNINGS} GROUP BY match_id)"""
+_INNINGS_SCORES = f"""(
+    SELECT match_id, sum(if(inning = 1, runs, NULL)) AS opening, sum(if(inning = 2, runs, NULL)) AS reply,
+           collect_set(if(inning = 2, batting_team, NULL)) AS chasers
+    FROM {_INNINGS} WHERE inning IN (1, 2) GROUP BY match_id)"""
 
 VIEW_DEFINITIONS = {
     "vw_team_performance": f"""
@@ -99,10 +137,10 @@ VIEW_DEFINITIONS = {
               FROM {{matches}} GROUP BY ALL)""",
     "vw_orange_cap": f"""
         SELECT batter, matches_played, runs AS total_runs, fours, sixes, {_ratio("runs", "balls", 100)} AS strike_rate
-        FROM {_totals("batter")} WHERE runs >= 1000 ORDER BY 3 DESC, 1""",
+        FROM {_careers("batter")} WHERE runs >= 1000 ORDER BY 3 DESC, 1""",
     "vw_purple_cap": f"""
         SELECT bowler, matches_played, wickets, {_per_over("off_the_bat")} AS economy_rate
-        FROM {_totals("bowler")} WHERE wickets >= 50 ORDER BY 3 DESC, 1""",
+        FROM {_careers("bowler")} WHERE wickets >= 50 ORDER BY 3 DESC, 1""",
     "vw_venue_insights": f"""
         SELECT venue, city, hosted AS total_matches, defended AS won_batting_first, chased AS won_chasing,
                {_ratio("defended", "hosted", 100)} AS bat_first_win_pct,
@@ -118,7 +156,7 @@ VIEW_DEFINITIONS = {
     "vw_season_trends": f"""
         SELECT season, matches_played AS total_matches, runs AS total_runs, fours AS total_fours, sixes AS total_sixes,
                {_per_over("runs")} AS season_run_rate
-        FROM {_totals(None, by_season=True)} ORDER BY 1 NULLS LAST""",
+        FROM {_by_season(_MATCH_SCORING, "season", _SCORING)} ORDER BY 1 NULLS LAST""",
     "vw_finals_summary": f"""
         SELECT team, reached AS finals_reached, won AS finals_won, reached - won AS finals_lost,
                {_ratio("won", "reached", 100)} AS win_percentage
@@ -153,9 +191,8 @@ VIEW_DEFINITIONS = {
         WHERE stage = 'Final' ORDER BY season DESC NULLS FIRST, match_id""",
     "vw_highest_powerplay_scores": f"""
         SELECT season, match_date, scores.*, venue, city
-        FROM (SELECT match_id, inning, batting_team, bowling_team,
-                     sum(total_runs) AS powerplay_runs, sum(is_wicket) AS powerplay_wickets
-              FROM {{deliveries}} {_within(POWERPLAY)} GROUP BY ALL) scores
+        FROM (SELECT match_id, inning, batting_team, bowling_team, powerplay_runs, powerplay_wickets
+              FROM {_INNINGS} WHERE powerplay_sent > 0) scores
         JOIN {{matches}} USING (match_id) ORDER BY 7 DESC NULLS FIRST, 3, 4""",
     "vw_powerplay_batting_stats": _phase_batting(POWERPLAY, min_runs=300),
     "vw_powerplay_bowling_stats": _phase_bowling(POWERPLAY, min_wickets=15),

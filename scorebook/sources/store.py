@@ -5,7 +5,8 @@ tables, appears under ``_versions``. Files are never changed or removed, so a fa
 earlier version can still be read. A store expects one writer at a time; a second one fails to publish.
 
 A table that is changed key by key is partitioned by a hash of its key. The number of *buckets* doubles as the table
-grows, so that a change reads and rewrites a bounded amount for each key that it touches.
+grows, so that a change reads and rewrites a bounded amount for each key that it touches. A table that was loaded in
+bulk goes into buckets file by file, as local changes reach it; a change all over it leaves it laid out as it was.
 """
 
 import json
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorebook.distributed.sizing import broadcast_within
 from scorebook.sources.catalog import create_database, point_table
 from scorebook.sources.file_formats import read_files, write_files
 from scorebook.sources.scratch import scratch_path, with_known_size
@@ -32,6 +34,8 @@ SMALL_FILE_BYTES = 2**20
 MAX_SMALL_FILES = 64
 BUCKET_BYTES = 32 * 2**20
 MAX_BUCKETS = 2**15
+# Keys up to this size are sent to every executor, which spares the far wider rows a shuffle and a sort.
+MAX_BROADCAST_KEY_BYTES = 16 * 2**20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -65,7 +69,8 @@ def match_ids(rows: DataFrame) -> DataFrame:
 
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     (key,) = keys.columns
-    return rows.join(keys.toDF("_wanted"), F.col(key).eqNullSafe(F.col("_wanted")), how)
+    wanted = broadcast_within(keys.toDF("_wanted"), MAX_BROADCAST_KEY_BYTES)
+    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)
 
 
 def _bucket(key: str, buckets: int) -> Column:
@@ -103,10 +108,14 @@ class Table:
     def from_json(cls, fields: dict[str, Any]) -> "Table":
         return cls(**fields | {"parts": tuple(Part(**part) for part in fields["parts"])})
 
+    @property
+    def size(self) -> int:
+        return sum(part.size for part in self.parts)
+
     @property
     def buckets(self) -> int:
         """Into how many buckets new rows go: a power of two, so that each lies within one bucket of any older part."""
-        full = sum(part.size for part in self.parts) // BUCKET_BYTES
+        full = self.size // BUCKET_BYTES
         return min(1 << full.bit_length(), MAX_BUCKETS) if self.key else 1
 
     def split(self, chosen: Callable[[Part, str], bool]) -> tuple["Table", "Table"]:
@@ -148,6 +157,21 @@ class Version:
                 point_table(spark, database, public_name, schema, self.paths(name) or [str(nothing)])
 
 
+def _is_searched(part: Part, file: str) -> bool:
+    return part.buckets == 1 and part.files[file] > SMALL_FILE_BYTES
+
+
+def _is_sweeping(table: Table, holding: Table, keys: DataFrame) -> bool:
+    """Whether a change rewrites most of a table that is not in buckets yet, and has too many keys to gain from them.
+
+    Dealing those rows into buckets would shuffle and sort the whole table on top of writing it.
+    """
+    if table.buckets == 1 or any(part.buckets > 1 for part in table.parts):
+        return False
+    searched, _ = holding.split(_is_searched)
+    return 2 * searched.size > table.size and keys.count() > table.buckets
+
+
 def _is_write_id(name: str) -> bool:
     return re.fullmatch("[0-9a-f]{32}", name) is not None
 
@@ -293,7 +317,8 @@ class Draft:
         stored = self.store.scan(holding)
         before = _join_keys(stored, keys, "left_semi")
         rows = _join_keys(stored, keys, "left_anti").unionByName(rewrite(before))
-        return Rewritten(before, _join_keys(self._extend(name, others, rows, table.buckets), keys, "left_semi"))
+        buckets = 1 if _is_sweeping(table, holding, keys) else table.buckets
+        return Rewritten(before, _join_keys(self._extend(name, others, rows, buckets), keys, "left_semi"))
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> Rewritten:
         """Remove the rows with these keys from a table and add ``rows`` in their place."""
@@ -327,7 +352,7 @@ class Draft:
         """The files that may hold these keys, and the others.
 
         A bucket is chosen by its number alone. Large files that were written without buckets are searched by their key
-        column, and go into buckets when they are rewritten.
+        column.
         """
         moduli = {part.buckets for part in table.parts}
         touched = set()
@@ -336,7 +361,7 @@ class Draft:
             touched = {(bucket % buckets, buckets) for (bucket,) in finest for buckets in moduli}
 
         found = set()
-        large, _ = table.split(lambda part, file: part.buckets == 1 and part.files[file] > SMALL_FILE_BYTES)
+        large, _ = table.split(_is_searched)
         if large.parts:
             located = self.store.scan(large).select(table.key, F.col("_metadata.file_name").alias("_file"))
             hits = _join_keys(located, keys, "left_semi").select("_file").distinct()

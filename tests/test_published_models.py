@@ -39,6 +39,15 @@ def test_every_lasting_view_has_the_rows_and_columns_of_its_report(spark, data_d
         assert_equals_sql(view, data_dir, plain_sql.statement(name.removeprefix("vw_")))
 
 
+def test_all_lasting_views_together_scan_the_deliveries_three_times(spark, warehouse, database, settings, as_if_large):
+    settings({"spark.sql.adaptive.enabled": False})
+    warehouses.load_warehouse(warehouse, matches(spark, {"stage": "Final"}), deliveries(spark, {}, {"over_no": 19}))
+    named_database.publish_named_tables(warehouse, database)
+    named_database.publish_lasting_views(spark, database)
+    plan = named_database.view_totals(spark, database)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"FileScan parquet spark_catalog.{database}.deliveries[") == 3
+
+
 def test_names_follow_each_publish_and_outlast_a_failed_one(spark, warehouse, database, tmp_path, monkeypatch):
     def seen(client):
         return client.sql(f"SELECT total_matches FROM {database}.vw_season_trends")

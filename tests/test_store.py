@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from scorebook.distributed.concurrency import run_together
 from scorebook.sources import scratch
 from scorebook.sources import store as stores
-from scorebook.sources.file_formats import FILE_FORMATS
+from scorebook.sources.file_formats import FILE_FORMATS, write_files
 from scorebook.sources.storage import Location
 from scorebook.sources.store import ConcurrentWriteError, MissingTableError, Store
-from tests.support import AWKWARD_TEXT, assert_rows, bag, frame
+from tests.support import AWKWARD_TEXT, assert_rows, bag, frame, plan_of
 
 
 @pytest.fixture
@@ -110,6 +110,29 @@ def test_only_files_that_hold_a_changed_match_are_rewritten(spark, store, monkey
     assert len(files_before & set(store.read("table").inputFiles())) == 2
 
 
+def test_a_change_all_over_a_table_shuffles_no_rows_and_later_ones_are_local(spark, store, monkeypatch, settings):
+    def recording_write(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        write_files(rows, *arguments, **options)
+
+    plans = []
+    monkeypatch.setattr(stores, "write_files", recording_write)
+    monkeypatch.setattr(stores, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 1000)
+    settings({"spark.sql.autoBroadcastJoinThreshold": 1})
+    draft = store.draft()
+    draft.replace("table", spark.range(0, 400, numPartitions=4).toDF("match_id"))
+    change = draft.replace_keys("table", stores.match_ids(ids(spark, *range(0, 400, 10))), ids(spark, 10))
+    assert_rows(change.after, (10,))
+    assert "hashpartitioning" not in plans[-1] and "Sort" not in plans[-1]
+
+    files_before = set(draft.read("table").inputFiles())
+    draft.replace_keys("table", ids(spark, 7), ids(spark))
+    assert len(files_before - set(draft.read("table").inputFiles())) == 1
+    assert any(part.buckets > 1 for part in draft.tables["table"].parts)
+    assert_rows(draft.read("table"), (10,), *[(key,) for key in range(400) if key % 10 and key != 7])
+
+
 def test_many_small_files_are_merged(spark, store, monkeypatch):
     monkeypatch.setattr(stores, "MAX_SMALL_FILES", 2)
     draft = store.draft()
