@@ -16,6 +16,7 @@ from scorebook.sources.storage import Location, literal_path
 
 MATCH_FILE_SUFFIX = ".json"
 BYTES_PER_TASK = 128 * 2**20
+FILES_PER_TASK = 2**14
 
 _PASSED_OVER = pa.schema({"drop_no": pa.int32(), "file_name": pa.string(), "path": pa.string(), "size": pa.int64()})
 
@@ -28,30 +29,61 @@ def read_match_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
     """One row (drop_no, file_name, doc) for each ``*.json`` file directly inside each numbered folder.
 
     ``doc`` is the file's content, byte for byte. Raises ``NoMatchFilesError`` if a folder has no such file.
+    A task scans at most ``BYTES_PER_TASK``, unless one file is larger.
     """
-    scans, passed_over, scanned_bytes = [], [], 0
+    scanning = _scanning_session(spark, len(folders))
+    scans, passed_over = [], []
     for drop_no, path in folders.items():
         folder = Location(spark, path)
         irregular = folder.irregular_entries()
         skipped = [entry for entry in irregular if entry.is_file and entry.name.endswith(MATCH_FILE_SUFFIX)]
-        scan = _scan_folder(folder, has_subfolders=not all(entry.is_file for entry in irregular))
+        scan = _scan_folder(scanning, folder, has_subfolders=not all(entry.is_file for entry in irregular))
         if scan is None and not skipped:
             raise NoMatchFilesError(f"no *{MATCH_FILE_SUFFIX} files in {folder}")
         if scan is not None:
             scans.append(_documents(scan, folder, drop_no))
-            scanned_bytes += estimated_bytes(scan)
         passed_over += [(drop_no, entry.name, f"{folder}/{entry.name}", entry.size) for entry in skipped]
-    others = _read_passed_over(spark, passed_over)
-    return _packed(union_all(scans), scanned_bytes).union(others) if scans else others
+    # A union belongs to the session of its first frame, which must be the caller's.
+    return union_all([_read_passed_over(spark, passed_over), *scans])
 
 
-def _scan_folder(folder: Location, has_subfolders: bool) -> DataFrame | None:
+def _scanning_session(spark: SparkSession, folder_count: int) -> SparkSession:
+    """A copy of the session whose scans fill each task with files up to a size, however unequal the files are.
+
+    Spark charges each file as megabytes, which would give a task per few dozen matches. A scan takes that charge from
+    the session that made it, so the caller's other scans keep theirs.
+    """
+    task_bytes = BYTES_PER_TASK
+    packing = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": task_bytes // FILES_PER_TASK,
+        "spark.sql.files.minPartitionNum": math.ceil(spark.sparkContext.defaultParallelism / max(folder_count, 1)),
+    }
+    session = _copy_of(spark)
+    for name, value in packing.items():
+        session.conf.set(name, value)
+    return session
+
+
+def _copy_of(spark: SparkSession) -> SparkSession:
+    """A new session with this one's settings, such as a store's login, except those that are fixed at start-up."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as error:
+            if error.getCondition() not in ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG"):
+                raise
+    return session
+
+
+def _scan_folder(spark: SparkSession, folder: Location, has_subfolders: bool) -> DataFrame | None:
     """The match files that Spark's reader yields, or None if there are none. Subfolders are not entered.
 
     Given a folder, Spark would descend into it. A pattern keeps it out, at the price of a request for each file.
     """
     pattern = f"*{MATCH_FILE_SUFFIX}"
-    reader = folder.spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     try:
         files = reader.load(literal_path(str(folder)) + (f"/{pattern}" if has_subfolders else ""))
     except AnalysisException as error:
@@ -88,12 +120,3 @@ def _read_passed_over(spark: SparkSession, files: list[tuple]) -> DataFrame:
     else:
         contents = listed.withColumn("doc", F.lit(""))
     return contents.select("drop_no", "file_name", F.col("doc").cast("string"))
-
-
-def _packed(files: DataFrame, file_bytes: int) -> DataFrame:
-    """Size tasks by bytes. Spark charges each file as megabytes, which would give a task per few dozen matches.
-
-    ``file_bytes`` must come from the bare scans: once columns are selected, Spark scales its estimate by their types.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, math.ceil(file_bytes / BYTES_PER_TASK)))

@@ -11,6 +11,7 @@ from scorebook.operators.quality.integrity import IntegrityError
 from scorebook.plans import corrections, ingest, publishing, queries, rebuild, refresh
 from scorebook.plans import warehouse as warehouses
 from scorebook.schemas import DELIVERY_TABLE, MATCH_TABLE, RAW_TABLE, TEAM_ALIASES
+from scorebook.session import build_session
 from scorebook.sources import match_files
 from scorebook.sources import store as stores
 from scorebook.sources.match_files import NoMatchFilesError, read_match_files
@@ -65,6 +66,15 @@ def large_drop(spark, tmp_path, monkeypatch, settings) -> tuple[str, int]:
     return land(tmp_path / "large", {f"{key}.json": text for key in range(count)}), count
 
 
+@pytest.fixture
+def uneven_drop(spark, tmp_path, monkeypatch) -> tuple[str, int]:
+    """A folder in which one file in ten is far longer than the others, and the number of all its files."""
+    count = 20 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(match_files, "BYTES_PER_TASK", 25_000)
+    files = {f"{key}.json": {"note": "x" * (1 if key % 10 else 10_000)} for key in range(count)}
+    return land(tmp_path / "uneven", files), count
+
+
 def bytes_of_largest_task(files) -> int:
     sizes = files.select(F.spark_partition_id().alias("task"), F.octet_length("doc").alias("size"))
     return max(size for _, size in sizes.groupBy("task").sum("size").collect())
@@ -299,3 +309,14 @@ def test_tasks_are_sized_by_the_true_bytes_of_the_files(spark, large_drop):
     files = read_match_files(spark, {1: folder})
     assert files.count() == count
     assert bytes_of_largest_task(files) == match_files.BYTES_PER_TASK
+
+
+def test_ingest_does_not_give_all_the_long_files_to_one_task(raw_store, uneven_drop, reads):
+    folder, count = uneven_drop
+    assert_rows(ingest.ingest_folders(raw_store, [folder]), (1, count, 0, count, 0, 0, count))
+    assert bytes_of_largest_task(*reads) <= match_files.BYTES_PER_TASK
+
+
+def test_ingest_runs_in_a_session_that_was_asked_for_again_with_other_start_up_settings(raw_store, tmp_path):
+    build_session({"spark.executor.memory": "2g"})
+    assert_rows(ingest.ingest_folders(raw_store, [land(tmp_path / "a", {"1.json": {}})]), (1, 1, 0, 1, 0, 0, 1))
