@@ -1,12 +1,17 @@
 """Plan choices that depend on the size of an input, made from Spark's statistics without running a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task of a file scan is to read: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate: file bytes for a scan, and a huge number when the size is unknown."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

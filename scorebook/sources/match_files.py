@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.distributed.joins import union_all
-from scorebook.distributed.sizing import estimated_bytes
+from scorebook.distributed.sizing import estimated_bytes, split_bytes
 from scorebook.sources.storage import Location, literal_path
 
 MATCH_FILE_SUFFIX = ".json"
@@ -29,7 +29,7 @@ def read_match_files(spark: SparkSession, folders: Mapping[int, str]) -> DataFra
     """One row (drop_no, file_name, doc) for each ``*.json`` file directly inside each numbered folder.
 
     ``doc`` is the file's content, byte for byte. Raises ``NoMatchFilesError`` if a folder has no such file.
-    A task scans at most ``BYTES_PER_TASK``, unless one file is larger.
+    A task scans at most ``BYTES_PER_TASK``, or the session's split size if that is less, unless one file is larger.
     """
     scanning = _scanning_session(spark, len(folders))
     scans, passed_over = [], []
@@ -53,7 +53,7 @@ def _scanning_session(spark: SparkSession, folder_count: int) -> SparkSession:
     Spark charges each file as megabytes, which would give a task per few dozen matches. A scan takes that charge from
     the session that made it, so the caller's other scans keep theirs.
     """
-    task_bytes = BYTES_PER_TASK
+    task_bytes = min(BYTES_PER_TASK, split_bytes(spark))
     packing = {
         "spark.sql.files.maxPartitionBytes": task_bytes,
         "spark.sql.files.openCostInBytes": task_bytes // FILES_PER_TASK,

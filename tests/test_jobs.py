@@ -320,3 +320,13 @@ def test_ingest_does_not_give_all_the_long_files_to_one_task(raw_store, uneven_d
 def test_ingest_runs_in_a_session_that_was_asked_for_again_with_other_start_up_settings(raw_store, tmp_path):
     build_session({"spark.executor.memory": "2g"})
     assert_rows(ingest.ingest_folders(raw_store, [land(tmp_path / "a", {"1.json": {}})]), (1, 1, 0, 1, 0, 0, 1))
+
+
+def test_reading_keeps_to_a_smaller_split_size_and_leaves_the_session_as_it_was(spark, uneven_drop, settings):
+    folder, count = uneven_drop
+    settings({"spark.sql.files.maxPartitionBytes": "12k"})
+    before = spark.conf.getAll
+    files = read_match_files(spark, {1: folder})
+    assert files.count() == count
+    assert bytes_of_largest_task(files) <= 12 * 2**10
+    assert files.sparkSession is spark and spark.conf.getAll == before
